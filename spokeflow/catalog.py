@@ -1,19 +1,16 @@
 """The station features: what each one measures, and over how long."""
 
-import re
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import DAY, HOUR, MINUTE
+from spokeflow.functions.times import MINUTE, parse_duration
 
 PICKUP = "pickup"
 DROPOFF = "dropoff"
 
-_UNITS = {"m": MINUTE, "h": HOUR, "d": DAY}
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -31,10 +28,7 @@ class Feature:
 
     @property
     def length(self) -> timedelta:
-        match = re.fullmatch(r"([1-9]\d*)([mhd])", self.window_len)
-        if match is None:
-            raise ValueError(f"{self.window_len!r} is not a duration such as 30m, 5h or 7d")
-        return int(match[1]) * _UNITS[match[2]]
+        return parse_duration(self.window_len)
 
     @property
     def column(self) -> str:
@@ -53,9 +47,8 @@ class Feature:
         """Whether an event is of a kind that this feature measures. Kinds compare exactly."""
         return F.col("kind").isin(*self.kinds)
 
-    def aggregate(self, in_window: Column | None = None) -> Column:
-        """The feature's value over a group of events, or over those that are ``in_window``."""
-        counted = self.matches_event() if in_window is None else self.matches_event() & in_window
+    def aggregate(self, counted: Column) -> Column:
+        """The feature's measure over those events of a group that are ``counted``."""
         match self.measure:
             case "count":
                 return F.count_if(counted)

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions, and none depends on the session time zone."""
+"""Column expressions made of built-in functions. None depends on the session time zone."""

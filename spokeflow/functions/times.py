@@ -4,6 +4,7 @@ Everything works on microseconds since the epoch, so the session time zone never
 edge or a day boundary.
 """
 
+import re
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -24,6 +25,14 @@ _SENSOR_TIME = rf"\A{_DATE}[T ]{_CLOCK}(?:\.\d{{1,6}})?{_ZONE}?\z"
 _ZONED_TIME = rf"\A{_DATE}T{_CLOCK}(?:\.\d+)?{_ZONE}\z"
 
 
+def parse_duration(label: str) -> timedelta:
+    """The length of a label such as ``30m``, ``5h`` or ``7d``."""
+    match = re.fullmatch(r"([1-9]\d*)([mhd])", label)
+    if match is None:
+        raise ValueError(f"{label!r} is not a duration such as 30m, 5h or 7d")
+    return int(match[1]) * {"m": MINUTE, "h": HOUR, "d": DAY}[match[2]]
+
+
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC."""
     if moment.tzinfo is None:

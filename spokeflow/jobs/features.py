@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow import schemas
 from spokeflow.catalog import WINDOW_COUNTS, both_counts
-from spokeflow.functions.times import DAY, MICROSECOND, as_utc, instant, midnight, shifted, utc_date
+from spokeflow.functions.times import DAY, as_utc, instant, midnight, utc_date
 from spokeflow.operators import audit, upsert, windows
 from spokeflow.operators.messages import parse_event_lines
 from spokeflow.sources.feature_table import FeatureTable, MergeReport
@@ -94,6 +94,15 @@ def refresh_trailing_features(
     return FeatureTable(spark, feature_table).merge(windows.trailing(events, features, run_time))
 
 
+def merge_late_events(
+    spark: SparkSession, event_table: str, feature_table: str, last_run: datetime
+) -> MergeReport:
+    """Correct the windows that had closed by ``last_run`` and have gained events since."""
+    events = read_table(spark, event_table, schemas.RAW_EVENTS)
+    corrected = windows.changed_since(events, last_run).drop("old_value")
+    return FeatureTable(spark, feature_table).merge(corrected)
+
+
 def features_from_json_lines(spark: SparkSession, source: str, output: str) -> LinesReport:
     """Count pickups and dropoffs from JSON-lines event files into JSON files."""
     with cached(parse_event_lines(read_lines(spark, source))) as lines:
@@ -103,7 +112,9 @@ def features_from_json_lines(spark: SparkSession, source: str, output: str) -> L
     return LinesReport(*counts)
 
 
-def audit_windows(spark: SparkSession, event_table: str, audit_root: str, run_time: datetime) -> str:
+def audit_windows(
+    spark: SparkSession, event_table: str, audit_root: str, run_time: datetime
+) -> str:
     """Write every window's counts as JSON arrays into a new run folder, and return that folder."""
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
     stations = events.agg(F.approx_count_distinct("station_id", rsd=0.2)).first()[0]
@@ -147,7 +158,6 @@ def backfill_features(
         raise ValueError("the last day lies before the first")
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
     table = FeatureTable(spark, feature_table)
-    table.recover()
     Folder(spark, progress).make()
 
     def reported() -> DataFrame:
@@ -168,23 +178,16 @@ def _backfill_step(events: DataFrame, table: FeatureTable, days: list[date]) ->
     ts = F.col("ts_iso")
     in_range = (ts >= instant(midnight(days[0]))) & (ts < instant(midnight(days[-1]) + DAY))
     events = events.where(in_range & utc_date(ts).isin(days) & F.col("station_id").isNotNull())
-    # A day's last window ends at midnight, so it is stored under the next day.
-    stored = table.read_partitions(str(each) for day in days for each in (day, day + DAY))
-    with staged(windows.tumbling(events)) as counts:
-        read = dict(events.groupBy(utc_date(ts)).count().collect())
-        changes = {row.run_day: row.asDict() for row in _changes_by_day(counts, stored).collect()}
-        table.merge_staged(counts)
-    nothing = {"feature_rows": 0, "inserted_rows": 0, "updated_rows": 0}
+    read = dict(events.groupBy(utc_date(ts)).count().collect())
+    merged = table.merge(windows.tumbling(events)).by_day
+    changes = {day: merged.get(str(day), MergeReport()) for day in days}
     return [
-        {"run_day": day, "events_read": read.get(day, 0), **changes.get(day, nothing)}
-        for day in days
+        {
+            "run_day": day,
+            "events_read": read.get(day, 0),
+            "feature_rows": change.staged_rows,
+            "inserted_rows": change.inserted_rows,
+            "updated_rows": change.updated_rows,
+        }
+        for day, change in changes.items()
     ]
-
-
-def _changes_by_day(counts: DataFrame, stored: DataFrame) -> DataFrame:
-    matched = upsert.with_stored_copies(counts, stored)
-    return matched.groupBy(utc_date(shifted("as_of", -MICROSECOND)).alias("run_day")).agg(
-        F.count("*").alias("feature_rows"),
-        F.count_if(F.col("copies") == 0).alias("inserted_rows"),
-        F.sum("copies").alias("updated_rows"),
-    )

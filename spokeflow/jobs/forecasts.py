@@ -13,11 +13,12 @@ from spokeflow.models.forecast import (
     apply_forecaster,
     fit_forecaster,
     forecast,
+    forecast_errors,
     forecast_inputs,
     history_from_events,
 )
 from spokeflow.operators.predictions import region_or_unknown, with_batch_name
-from spokeflow.sources.folders import cached
+from spokeflow.sources.folders import cached, materialize, staged
 from spokeflow.sources.forecast_models import ForecastModels
 from spokeflow.sources.formats import write_avro, write_json, write_parquet
 from spokeflow.sources.predictions import HOURLY_PREDICTION, PREDICTION, write_by_region_day
@@ -39,7 +40,7 @@ def run_nightly_forecast(
     if not env:
         raise ValueError("a run needs an environment")
     run_time = as_utc(run_time)
-    validation_day = run_time.date() - DAY
+    validation_day = F.lit(run_time.date() - DAY).alias("dt")
     outlook = Outlook(run_time, periods=1, period=DAY)
     listed = read_table(spark, stations, schemas.STATIONS)
     with cached(_inputs(event_table, listed, outlook)) as inputs:
@@ -49,8 +50,9 @@ def run_nightly_forecast(
         _save_metadata(spark, f"{home}/metadata", env, run_time)
 
         model = read_table(spark, f"{home}/models", NIGHTLY_MODEL).where(F.col("env") == env)
-        metrics = _errors(apply_forecaster(inputs.where(last_day), model, per_city=False))
-        write_json(metrics.withColumn("dt", F.lit(validation_day)), f"{home}/metrics", ["env", "dt"])
+        validated = apply_forecaster(inputs.where(last_day), model, per_city=False)
+        metrics = validated.groupBy("env", validation_day).agg(*forecast_errors())
+        write_json(metrics, f"{home}/metrics", folders=["env", "dt"])
         predictions = with_batch_name(forecast(inputs, model, outlook, run_time, per_city=False))
         write_avro(predictions, f"{home}/predictions", PREDICTION, ["env", "batch_name"])
 
@@ -120,6 +122,25 @@ def run_regional_forecast(
         write_by_region_day(predictions.where(in_region), output, HOURLY_PREDICTION)
 
 
+def backtest_city_forecasts(
+    spark: SparkSession,
+    event_table: str,
+    stations: str,
+    run_time: datetime,
+    hours: int = 3,
+    test_days: int = 2,
+) -> DataFrame:
+    """Each city's hourly errors over the last days, under a model trained on the days before."""
+    listed = read_table(spark, stations, schemas.STATIONS)
+    tested = F.col("period").between(-24 * test_days, -1)
+    with (
+        cached(_inputs(event_table, listed, Outlook(run_time, hours))) as inputs,
+        staged(fit_forecaster(inputs.where(~tested), per_city=True)) as models,
+    ):
+        predicted = apply_forecaster(inputs.where(tested), models, per_city=True)
+        return materialize(predicted.groupBy("city_id").agg(*forecast_errors()))
+
+
 def _inputs(event_table: str, stations: DataFrame, outlook: Outlook) -> DataFrame:
     events = read_table(stations.sparkSession, event_table, schemas.RAW_EVENTS)
     return forecast_inputs(history_from_events(events, outlook), stations, outlook)
@@ -135,15 +156,3 @@ def _save_metadata(spark: SparkSession, path: str, env: str, run_time: datetime)
     # A folder's column is left out of its files, so the folder takes a copy of env.
     document = small_table(spark, [record], MODEL_METADATA).withColumn("environment", F.col("env"))
     write_json(document, path, folders=["environment"])
-
-
-def _errors(validated: DataFrame) -> DataFrame:
-    """The model's errors, beside that of predicting no change at all."""
-    error = F.col("net_change") - F.col("actual")
-    return validated.groupBy("env").agg(
-        F.count("*").alias("station_count"),
-        F.avg(error).alias("bias"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error**2)).alias("rmse"),
-        F.sqrt(F.avg(F.col("actual") ** 2)).alias("no_change_rmse"),
-    )

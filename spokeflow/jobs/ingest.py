@@ -10,7 +10,9 @@ from spokeflow.sources.folders import cached, require_locations
 from spokeflow.sources.tables import read_table
 
 
-def ingest_envelopes(spark: SparkSession, envelopes: str, event_table: str, quarantine: str) -> None:
+def ingest_envelopes(
+    spark: SparkSession, envelopes: str, event_table: str, quarantine: str
+) -> None:
     """Decode pushed envelopes, append their events and quarantine the rest with a reason."""
     require_locations(envelopes=envelopes, event_table=event_table, quarantine=quarantine)
     parsed = parse_envelopes(read_table(spark, envelopes, schemas.PUSH_ENVELOPES))

@@ -1,5 +1,7 @@
 """Jobs that lay tables out by day, and keep them that way."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def cluster_features(spark: SparkSession, source: str, stations: str, feature_ta
     table.load(features.withColumn("city_id", F.coalesce("city_id", "listed_city")))
 
 
+def compact_events(spark: SparkSession, event_table: str, day: date) -> None:
+    """Rewrite the many small files that a stream leaves for one day as a few large ones."""
+    open_events(spark, event_table).rewrite([day.isoformat()], lambda events: events)
+
+
 def repair_event_partitions(spark: SparkSession, event_table: str) -> DataFrame:
     """Move events that are filed under no day or the wrong day, and report the moves per day.
 

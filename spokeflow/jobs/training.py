@@ -102,16 +102,11 @@ def train_select_publish(
     return small_table(spark, models, COMPARISON)
 
 
-def score_rows(
-    spark: SparkSession, scoring_rows: str, model_table: str, env: str, output: str | None = None
-) -> DataFrame:
-    """Score every row with an environment's published model, optionally into a new table."""
+def score_rows(spark: SparkSession, scoring_rows: str, model_table: str, env: str) -> DataFrame:
+    """Score every row with an environment's published model, which must be usable."""
     model = registry.serving_model(read_table(spark, model_table, schemas.MODEL_RUNS), env)
     rows = read_table(spark, scoring_rows, schemas.SCORING_ROWS)
-    predictions = linear.score(rows, model).select("row_id", "model_id", "prediction")
-    if output:
-        write_parquet(predictions, output)
-    return predictions
+    return linear.score(rows, model).select("row_id", "model_id", "prediction")
 
 
 def _record_run(spark: SparkSession, table: str, models: list[dict], run_time: datetime) -> None:

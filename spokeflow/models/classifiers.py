@@ -16,7 +16,7 @@ from spokeflow.functions.numbers import all_of, is_finite
 from spokeflow.models.errors import TrainingError, UnusableModelError
 from spokeflow.sources.tables import small_table
 
-MAX_CLASSES = 1000
+MAX_CLASSES = 200
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 
@@ -81,22 +81,22 @@ def positive_probability(model: ClassWeights) -> Column:
 
 def class_probabilities(samples: DataFrame, classes: list[ClassWeights]) -> DataFrame:
     """One row per sample and class with its ``probability``."""
-    margins = samples.select("sample_id", F.array(*(c.margin() for c in classes)).alias("margins"))
+    margins = {f"margin_{i}": each.margin() for i, each in enumerate(classes)}
     # Subtracting the largest margin keeps the exponentials from overflowing.
-    odds = [F.exp(F.col("margins")[i] - F.col("largest")) for i in range(len(classes))]
-    weighed = margins.withColumn("largest", F.array_max("margins")).select(
-        "sample_id", F.array(*odds).alias("odds")
-    )
-    total = F.aggregate("odds", F.lit(0.0), lambda so_far, each: so_far + each)
-    labels = F.lit([each.label for each in classes])
-    return (
-        weighed.withColumn("total", total)
-        .select("sample_id", "total", F.posexplode("odds").alias("position", "own"))
-        .select(
-            "sample_id",
-            F.get(labels, "position").alias("class_label"),
-            (F.col("own") / F.col("total")).alias("probability"),
+    odds = {f"odds_{i}": F.exp(F.col(name) - F.col("largest")) for i, name in enumerate(margins)}
+    shares = [
+        F.struct(
+            F.lit(each.label).alias("class_label"),
+            (F.col(name) / F.col("total")).alias("probability"),
         )
+        for each, name in zip(classes, odds)
+    ]
+    return (
+        samples.withColumns(margins)
+        .withColumn("largest", F.greatest(*margins))
+        .withColumns(odds)
+        .withColumn("total", F.expr(" + ".join(odds)))
+        .select("sample_id", F.inline(F.array(*shares)))
     )
 
 

@@ -1,4 +1,4 @@
-"""Judging classifiers: confusion matrices, and curves over rows of ``score`` and ``positive``."""
+"""Confusion matrices, and curves over rows of ``score`` and ``positive``."""
 
 import math
 
@@ -64,8 +64,8 @@ def precision_recall_curve(scores: DataFrame) -> DataFrame:
 
     That is the sum of precision times the rise in recall, without interpolation.
     """
-    hits = F.col("positives_through")
-    points = _at_or_above(scores).withColumn("precision", hits / (hits + F.col("negatives_through")))
+    hits, misses = F.col("positives_through"), F.col("negatives_through")
+    points = _at_or_above(scores).withColumn("precision", hits / (hits + misses))
     average = points.agg(F.sum(F.col("precision") * F.try_divide("positives", "positives_total")))
     return points.select(
         "threshold",

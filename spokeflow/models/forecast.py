@@ -36,6 +36,8 @@ DEFAULT_WEIGHTS = [1.0, 0.0, 0.0]
 # The mean of fewer days than this is too noisy to learn weights from.
 MIN_DAYS_SEEN = 3
 
+FROM_COUNTS = Regression(("pickups_30m", "dropoffs_60m"), "target")
+
 _INT_MAX = 2**31 - 1
 
 
@@ -168,6 +170,18 @@ def forecast(
     )
 
 
+def forecast_errors() -> list[Column]:
+    """Aggregates of ``net_change`` against ``actual``, beside the error of predicting no change."""
+    error = F.col("net_change") - F.col("actual")
+    return [
+        F.count("*").alias("prediction_count"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error**2)).alias("rmse"),
+        F.sqrt(F.avg(F.col("actual") ** 2)).alias("no_change_rmse"),
+    ]
+
+
 def fit_count_models(examples: DataFrame, horizons: int = 3) -> DataFrame:
     """Per city and ``horizon``, fit the coming net change on the counts of ``hourly_examples``."""
     targets = [
@@ -175,7 +189,7 @@ def fit_count_models(examples: DataFrame, horizons: int = 3) -> DataFrame:
         for horizon in range(1, horizons + 1)
     ]
     stacked = examples.select("*", F.inline(F.array(*targets)))
-    models = Regression(("pickups_30m", "dropoffs_60m"), "target").fit(stacked, ["city_id", "horizon"])
+    models = FROM_COUNTS.fit(stacked, ["city_id", "horizon"])
     return models.select(
         "city_id",
         "horizon",

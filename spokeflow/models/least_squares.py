@@ -75,11 +75,13 @@ class Regression:
             for i, j in combinations(indexes, 2)
         ]
         goals = [f"try_divide({_cov('moments', i, width)}, {spread[i]}) AS _g{i}" for i in indexes]
-        matrix = [["1" if i == j else f"_r{min(i, j)}{max(i, j)}" for j in indexes] for i in indexes]
+        matrix = [
+            ["1" if i == j else f"_r{min(i, j)}{max(i, j)}" for j in indexes] for i in indexes
+        ]
 
         def weight(column: int) -> str:
-            """Cramer's rule on the standardised features, scaled back."""
-            replaced = [[*row[:column], f"_g{i}", *row[column + 1 :]] for i, row in enumerate(matrix)]
+            """Cramer's rule on the symmetric system of standardised features, scaled back."""
+            replaced = [*matrix[:column], [f"_g{i}" for i in indexes], *matrix[column + 1 :]]
             return f"if(is_unique, {_determinant(replaced)} / _det / {spread[column]}, 0)"
 
         varying = " AND ".join(f"{_cov('moments', i, i)} > 0" for i in indexes)
@@ -125,7 +127,7 @@ class Regression:
         return r_squared(self.squared_error(moments), F.col(_cov(moments, width, width)), noise)
 
     def with_earlier_moments(self, summaries: DataFrame, order_by: str, own: str) -> DataFrame:
-        """Rename ``moments`` to ``own`` and put the pooled moments of all earlier rows in its place.
+        """Rename ``moments`` to ``own``, and put those of all earlier rows in their place.
 
         The rows meet in one task, so there must be few, such as one per period of the calendar.
         Sums are taken about the first row's means, which keeps them precise far from zero.

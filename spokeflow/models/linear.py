@@ -93,8 +93,8 @@ def error_metrics(models: DataFrame, rows: DataFrame) -> DataFrame:
         )
     )
     variance = F.when(F.min("target") < F.max("target"), F.var_pop("target")).otherwise(0.0)
-    r2 = r_squared(F.col("mse"), rows.agg(variance).scalar())
-    return errors.select("model_id", "row_count", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
+    r2 = r_squared(F.col("mse"), rows.agg(variance).scalar()).alias("r2")
+    return errors.select("model_id", "row_count", "mae", F.sqrt("mse").alias("rmse"), r2)
 
 
 def score_by_city(training: DataFrame, rows: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def profile_columns(texts: DataFrame) -> DataFrame:
     profiles = []
     for position, name in enumerate(texts.columns, start=1):
         value = F.col("`" + name.replace("`", "``") + "`")
-        width = F.when(parse_integer(value).isNotNull(), 1).when(is_decimal(value), 2).otherwise(3)
+        width = F.when(~is_decimal(value), 3).when(parse_integer(value).isNull(), 2).otherwise(1)
         widest = F.zeroifnull(F.max(F.when(value != "", width)))
         profiles.append(
             F.struct(

@@ -53,7 +53,8 @@ def attach_each(rows: DataFrame, few: DataFrame) -> DataFrame:
     texts = few.select(F.to_json(F.struct("*"), JSON_OPTIONS)).take(CONSTANT_ROWS + 1)
     if len(texts) <= CONSTANT_ROWS:
         document = F.lit(f"[{','.join(text[0] for text in texts)}]")
-        return rows.select("*", F.inline(F.from_json(document, ArrayType(few.schema), JSON_OPTIONS)))
+        constant = F.from_json(document, ArrayType(few.schema), JSON_OPTIONS)
+        return rows.select("*", F.inline(constant))
     tasks = task_count(rows)
     dealt = rows.withColumn("_block", F.pmod(F.hash(*rows.columns), F.lit(tasks)))
     copies = few.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))

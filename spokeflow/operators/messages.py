@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.strict_json import FlatObject
+from spokeflow.functions.strict_json import FlatObject, evaluated_once
 from spokeflow.functions.text import decode_base64
 from spokeflow.functions.times import parse_date, parse_sensor_time, utc_date
 from spokeflow.schemas import EVENT_COLUMNS
@@ -73,7 +73,7 @@ def _parse_payloads(payloads: DataFrame, derive_day: bool) -> DataFrame:
     )
     required = REQUIRED_FIELDS if derive_day else (*REQUIRED_FIELDS, "event_date")
     reason = F.when(F.col("undecodable"), "base64").otherwise(_first_fault(required))
-    parsed = _typed_fields(texts, EVENT_COLUMNS).withColumn("reason", reason)
+    parsed = _typed_fields(texts, EVENT_COLUMNS).withColumn("reason", evaluated_once(reason))
     if derive_day:
         parsed = parsed.withColumn("event_date", utc_date("ts_iso"))
     body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
@@ -84,10 +84,8 @@ def _typed_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``is_object`` and the named event fields of ``text``; a malformed field is null."""
     document = FlatObject(F.col("text"), F.col("_parsed"))
     fields = [_typed_field(document, name).alias(name) for name in names]
-    # As a generator, the fields are computed once however many filters use them.
-    typed = F.inline(F.array(F.struct(document.is_valid().alias("is_object"), *fields)))
     parsed = rows.withColumn("_parsed", FlatObject.parse(F.col("text"), names))
-    return parsed.select(*rows.columns, typed)
+    return parsed.select(*rows.columns, document.is_valid().alias("is_object"), *fields)
 
 
 def _typed_field(document: FlatObject, name: str) -> Column:

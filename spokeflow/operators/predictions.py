@@ -1,4 +1,4 @@
-"""Working with stored predictions: placing them, judging them and acting on them."""
+"""Working with stored predictions: placing them, measuring them and acting on them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

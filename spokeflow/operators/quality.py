@@ -1,14 +1,14 @@
 """Checks and monitors on the event and feature tables."""
 
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.catalog import WINDOW_COUNTS
+from spokeflow.catalog import WINDOW_COUNTS, Feature
 from spokeflow.functions.numbers import any_of, is_finite
-from spokeflow.functions.times import utc_date
+from spokeflow.functions.times import instant, utc_date
 from spokeflow.operators.upsert import has_key
 from spokeflow.operators.windows import tumbling
 from spokeflow.schemas import EVENT_COLUMNS, FEATURE_KEY
@@ -69,6 +69,45 @@ def reconcile(events: DataFrame, tall: DataFrame) -> DataFrame:
     return problems.select(*FEATURE_KEY, "status", "expected_value", "stored_rows", "stored_value")
 
 
+def freshness(
+    tall: DataFrame, stations: DataFrame, features: Sequence[Feature], run_time: datetime
+) -> DataFrame:
+    """Per city and feature: the listed stations whose newest value is fresh, stale or missing.
+
+    A value is fresh for one window length. Values from after ``run_time`` do not count.
+    """
+    known = tall.where((F.col("as_of") <= instant(run_time)) & is_finite(F.col("value")))
+    newest = known.groupBy("station_id").agg(
+        *(F.max(F.when(each.matches_row(), F.col("as_of"))).alias(each.column) for each in features)
+    )
+    expiries = {each: instant(run_time - each.length) for each in features}
+    states = [
+        F.struct(*each.labels(), (F.col(each.column) > expiry).alias("fresh"))
+        for each, expiry in expiries.items()
+    ]
+    listed = stations.join(newest, "station_id", "left")
+    fresh = F.col("fresh")
+    return (
+        listed.select("city_id", F.inline(F.array(*states)))
+        .groupBy("city_id", "feature_name", "window_len")
+        .agg(
+            F.count_if(fresh).alias("fresh_stations"),
+            F.count_if(~fresh).alias("stale_stations"),
+            F.count_if(fresh.isNull()).alias("missing_stations"),
+        )
+    )
+
+
+def delivery_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per source, day and ``outcome``, which is ``accepted`` or a reason: messages and repeats."""
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    day = utc_date("publish_time").alias("publish_date")
+    messages = F.count_distinct("message_id")
+    return parsed.groupBy("source", day, outcome).agg(
+        messages.alias("messages"), (F.count("*") - messages).alias("redeliveries")
+    )
+
+
 def ingest_delays(events: DataFrame, target: timedelta = INGEST_TARGET) -> DataFrame:
     """Per city and day of ingest: the events over ``target``, and delay quantiles in seconds."""
     delay = (F.unix_micros("ingested_at") - F.unix_micros("ts_iso")) / 1e6

@@ -1,4 +1,4 @@
-"""SQL ``MERGE`` semantics as joins, for one set of updates or a whole queue of batches."""
+"""SQL ``MERGE`` semantics on feature rows, for one set of updates or a whole queue of batches."""
 
 from collections.abc import Sequence
 
@@ -16,30 +16,44 @@ def has_key(keys: Sequence[str]) -> Column:
     return all_of(F.col(key).isNotNull() for key in keys)
 
 
-def upsert(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], size: int | None = None
-) -> DataFrame:
-    """The stored rows after a merge, with an ``action`` of kept, updated or inserted.
+def match_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates, one row per key, with how each relates to the stored rows.
 
-    Every stored row that matches an update takes its ``value``, even a null one; updates that
-    match nothing are inserted. ``updates`` must not repeat a key; ``size`` is its size in bytes,
-    if known. Two one-sided joins stand in for a full outer join, which could neither broadcast
-    small updates nor split a key with many stored copies.
+    ``staged`` is the number of updates with the key and ``copies`` the number of stored rows;
+    ``differs`` says whether any of those has another value. Updates with a null in their key stay
+    separate rows and match nothing. As an aggregate rather than a join, this collapses a key with
+    many copies before the shuffle.
     """
-    keyed = updates.where(has_key(keys))
-    changes = keyed.select(*keys, F.col("value").alias("_new"), F.lit(True).alias("_matched"))
-    existing = lookup(stored, changes, keys, size).withColumns(
-        {
-            "value": F.when(F.col("_matched"), F.col("_new")).otherwise(F.col("value")),
-            "action": F.when(F.col("_matched"), "updated").otherwise("kept"),
-        }
-    )
-    unmatched = keyed.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    inserted = unmatched.unionByName(updates.where(~has_key(keys)))
-    merged = existing.unionByName(
-        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
+    keyed = has_key(FEATURE_KEY)
+    updates = updates.withColumn("staged", F.lit(1))
+    old = stored.select(*FEATURE_KEY, F.col("value").alias("old"), F.lit(1).alias("copies"))
+    carried = [name for name in updates.columns if name not in (*FEATURE_KEY, "staged")]
+    all_alike = F.min("old").eqNullSafe(F.max("old")) & F.count("old").isin(0, F.count("copies"))
+    up_to_date = all_alike & F.max("old").eqNullSafe(F.max("value"))
+    per_key = (
+        updates.unionByName(old, allowMissingColumns=True)
+        .where(keyed)
+        .groupBy(*FEATURE_KEY)
+        .agg(
+            *(F.max(name).alias(name) for name in carried),
+            F.count("staged").alias("staged"),
+            F.count("copies").alias("copies"),
+            ((F.count("copies") > 0) & ~up_to_date).alias("differs"),
+        )
     )
-    return merged.select(*stored.columns, "action")
+    keyless = updates.where(~keyed).withColumns({"copies": F.lit(0), "differs": F.lit(False)})
+    return per_key.where(F.col("staged") > 0).unionByName(keyless)
+
+
+def set_values(stored: DataFrame, changes: DataFrame, size: int | None = None) -> DataFrame:
+    """The stored rows, each with the ``value`` of the change that has its key, even a null one.
+
+    ``changes`` must not repeat a key; ``size`` is its size in bytes, if known.
+    """
+    # Inside a struct, a null value can be told from no match.
+    new = changes.select(*FEATURE_KEY, F.struct("value").alias("_new"))
+    value = F.when(F.col("_new").isNull(), F.col("value")).otherwise(F.col("_new.value"))
+    return lookup(stored, new, FEATURE_KEY, size).withColumn("value", value).drop("_new")
 
 
 def mark_refused(batches: DataFrame, refused: DataFrame) -> DataFrame:
@@ -97,9 +111,3 @@ def batch_effects(batches: DataFrame, stored: DataFrame) -> DataFrame:
         )
     )
     return effects.withColumn("affected_rows", F.col("inserted_rows") + F.col("updated_rows"))
-
-
-def with_stored_copies(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``copies`` to updates that repeat no key: how many stored rows each would match."""
-    copies = stored.groupBy(*FEATURE_KEY).agg(F.count("*").alias("copies"))
-    return updates.join(copies, FEATURE_KEY, "left").fillna({"copies": 0})

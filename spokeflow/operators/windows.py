@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.catalog import IS_PEAK_STATION, TRAILING_FEATURES, WINDOW_COUNTS, Feature
 from spokeflow.functions.times import HALF_HOUR, instant, shifted, window_end
+from spokeflow.operators.joins import task_count
 from spokeflow.operators.reshape import to_tall
 
 
@@ -30,7 +31,7 @@ def tumbling(
         marked = events.schema[watermark_of].metadata
         rows = rows.drop(watermark_of).withMetadata("as_of", marked)
     values = rows.groupBy("station_id", "_feature", "as_of")
-    value = _choose([feature.aggregate().cast("double") for feature in features])
+    value = _choose([feature.aggregate(F.lit(True)).cast("double") for feature in features])
     return _labelled(values.agg(value.alias("value")), features, "value", "as_of")
 
 
@@ -81,17 +82,19 @@ def slot_counts(events: DataFrame, step: timedelta = HALF_HOUR) -> DataFrame:
     """Pickups and dropoffs per station and slot of ``step``, for slots with events of any kind."""
     slot = window_end("ts_iso", step).alias("as_of")
     slots = events.where(F.col("ts_iso").isNotNull()).groupBy("station_id", slot)
-    return slots.agg(*(feature.aggregate().alias(feature.name) for feature in WINDOW_COUNTS))
+    return slots.agg(*(F.count_if(each.matches_event()).alias(each.name) for each in WINDOW_COUNTS))
 
 
 def sliding_counts(slots: DataFrame, length: timedelta, step: timedelta = HALF_HOUR) -> DataFrame:
     """Sum ``slot_counts`` over windows of ``length``, one of which ends at every ``step``.
 
-    Slots, not events, are copied into the windows that cover them.
+    Slots, not events, are copied into the windows that cover them, and only after the shuffle.
+    Even the busiest station has just one slot per step.
     """
     if length % step:
         raise ValueError(f"a window of {length} is not a whole number of steps of {step}")
-    covering = slots.withColumn("_later", F.explode(F.lit(list(range(length // step)))))
+    by_station = slots.repartition(task_count(slots), "station_id")
+    covering = by_station.withColumn("_later", F.explode(F.lit(list(range(length // step)))))
     windows = covering.groupBy("station_id", shifted("as_of", step, F.col("_later")).alias("as_of"))
     return windows.agg(*(F.sum(feature.name).alias(feature.name) for feature in WINDOW_COUNTS))
 
@@ -133,7 +136,10 @@ def _since(start: datetime) -> Column:
 
 
 def _trailing_values(features: Sequence[Feature], run_time: datetime) -> list[Column]:
-    return [each.aggregate(_since(run_time - each.length)).alias(each.column) for each in features]
+    return [
+        each.aggregate(each.matches_event() & _since(run_time - each.length)).alias(each.column)
+        for each in features
+    ]
 
 
 def _in_windows(events: DataFrame, features: Sequence[Feature]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that train classifiers and judge their scores."""
+"""Queries that train classifiers and evaluate their scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.jobs import layout
 from spokeflow.operators import quality
+from spokeflow.plans.working_copies import copy_event_table
 from spokeflow.schemas import EVENT_COLUMNS
 from spokeflow.sources.event_table import open_events
-from spokeflow.sources.folders import workspace
-from spokeflow.sources.tables import load_table, table_path
+from spokeflow.sources.tables import load_table
 
 
 def layout_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time span of each partition of the event table, laid out by day."""
-    return quality.events_per_day(open_events(spark, _events_by_day(spark, data_dir)).read())
+    return quality.events_per_day(open_events(spark, copy_event_table(spark, data_dir)).read())
 
 
 def repair_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moving misfiled events to their own day does to each partition."""
-    return layout.repair_event_partitions(spark, _events_by_day(spark, data_dir))
+    return layout.repair_event_partitions(spark, copy_event_table(spark, data_dir))
 
 
 def recent_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -43,9 +43,3 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations reported and how many events arrived, per day and overall."""
     return quality.coverage(load_table(spark, data_dir, "raw_events"))
-
-
-def _events_by_day(spark: SparkSession, data_dir: str) -> str:
-    table = workspace(spark, "events")
-    layout.load_events(spark, table_path(data_dir, "raw_events"), table)
-    return table

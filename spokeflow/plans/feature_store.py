@@ -8,25 +8,13 @@ from spokeflow.catalog import STORED_FEATURES, both_counts
 from spokeflow.jobs import features as jobs
 from spokeflow.jobs import layout
 from spokeflow.operators import quality, reshape, upsert
-from spokeflow.plans.defaults import FIRST_DAY, LAST_DAY, RUN_TIME
-from spokeflow.schemas import FEATURE_COLUMNS
+from spokeflow.plans.defaults import FIRST_DAY, LAST_DAY, PREVIOUS_RUN_TIME, RUN_TIME
+from spokeflow.plans.working_copies import copy_feature_table, stored_features
 from spokeflow.sources.feature_table import FeatureTable
 from spokeflow.sources.folders import workspace
 from spokeflow.sources.tables import load_table, table_path
 
 
-def copy_feature_table(spark: SparkSession, data_dir: str) -> str:
-    """Copy the data folder's feature table to a new location that jobs may merge into."""
-    table = workspace(spark, "features")
-    layout.load_features(spark, table_path(data_dir, "station_features"), table)
-    return table
-
-
-def stored_features(spark: SparkSession, table: str) -> DataFrame:
-    """The key and value of every row of a feature table."""
-    return FeatureTable(spark, table).read().select(*FEATURE_COLUMNS)
-
-
 def daily_feature_run(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -69,6 +57,15 @@ def backfill_tumbling_features(
     return jobs.backfill_features(spark, events, table, progress, first_day, last_day)
 
 
+def merge_late_events(
+    spark: SparkSession, data_dir: str, last_run: datetime = PREVIOUS_RUN_TIME
+) -> DataFrame:
+    """The feature table after the closed windows that late events changed have been corrected."""
+    table = copy_feature_table(spark, data_dir)
+    jobs.merge_late_events(spark, table_path(data_dir, "raw_events"), table, last_run)
+    return stored_features(spark, table)
+
+
 def layout_features_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table rewritten by day, city and station, with its layout columns filled."""
     table = workspace(spark, "clustered-features")
@@ -112,6 +109,14 @@ def reconcile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(events, load_table(spark, data_dir, "station_features"))
 
 
+def feature_freshness(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, window_len: str = "5h"
+) -> DataFrame:
+    """Per city, how many stations have a fresh, a stale or no value of each trailing count."""
+    stored, stations = (load_table(spark, data_dir, n) for n in ("station_features", "stations"))
+    return quality.freshness(stored, stations, both_counts(window_len), run_time)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored feature's distribution per day, to watch it for drift."""
     return quality.feature_quantiles(load_table(spark, data_dir, "station_features"))

@@ -1,6 +1,7 @@
 """What the queries of ``feature_store`` return, stated in DuckDB SQL."""
 
 from spokeflow.plans.common_sql import KEY, RUN_TIME, merged_into_features, window_counts
+from spokeflow.plans.features_sql import LATE_EVENT_REPAIR
 
 _HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in KEY.split(", "))
 _REFUSED = f"""
@@ -22,6 +23,7 @@ _WIDE_COLUMNS = {
         ("is_peak_station", "all_time"),
     ]
 }
+_WIDE_VALUES = [f"max(value) FILTER ({own}) AS {name}" for name, own in _WIDE_COLUMNS.items()]
 
 DAILY_FEATURE_RUN = merged_into_features(window_counts(condition="event_date = DATE '2025-09-24'"))
 
@@ -70,6 +72,8 @@ BACKFILL_TUMBLING_FEATURES = f"""
            coalesce(inserts, 0) AS inserted_rows, coalesce(updates, 0) AS updated_rows
     FROM days LEFT JOIN seen USING (run_day) LEFT JOIN changes USING (run_day)"""
 
+MERGE_LATE_EVENTS = merged_into_features(LATE_EVENT_REPAIR)
+
 LAYOUT_FEATURES_CLUSTERED = """
     SELECT coalesce(stored.city_id, stations.city_id) AS city_id, station_id, feature_name,
            window_len, value, as_of, as_of::DATE AS event_date
@@ -90,8 +94,7 @@ PIVOT_LATEST_FEATURES = f"""
     FROM ({LATEST_FEATURES}) WHERE window_len = '2h' GROUP BY ALL"""
 
 WIDE_FEATURE_HISTORY = f"""
-    SELECT station_id, as_of,
-           {", ".join(f"max(value) FILTER ({own}) AS {name}" for name, own in _WIDE_COLUMNS.items())}
+    SELECT station_id, as_of, {", ".join(_WIDE_VALUES)}
     FROM station_features
     WHERE station_id IS NOT NULL AND as_of IS NOT NULL AND ({" OR ".join(_WIDE_COLUMNS.values())})
     GROUP BY ALL"""
@@ -114,3 +117,15 @@ RECONCILE_FEATURES = f"""
                 WHEN stored_value IS DISTINCT FROM value THEN 'wrong' END AS status,
            value AS expected_value, coalesce(copies, 0) AS stored_rows, stored_value
     FROM ({_STATION_COUNTS}) FULL JOIN stored USING ({KEY}) WHERE status IS NOT NULL"""
+
+FEATURE_FRESHNESS = f"""
+    SELECT city_id, feature_name, '5h' AS window_len,
+           count(*) FILTER (newest > {RUN_TIME} - INTERVAL 5 HOUR) AS fresh_stations,
+           count(*) FILTER (newest <= {RUN_TIME} - INTERVAL 5 HOUR) AS stale_stations,
+           count(*) FILTER (newest IS NULL) AS missing_stations
+    FROM (SELECT *, unnest(['pickup_count', 'dropoff_count']) AS feature_name FROM stations)
+    LEFT JOIN (
+        SELECT station_id, feature_name, max(as_of) AS newest FROM station_features
+        WHERE window_len = '5h' AND as_of <= {RUN_TIME} AND isfinite(value) GROUP BY ALL
+    ) USING (station_id, feature_name)
+    GROUP BY city_id, feature_name"""

@@ -38,7 +38,9 @@ def trailing_counts_wide(
     return wide.toDF("station_id", *(feature.name for feature in features), "computed_at")
 
 
-def avg_delta_pickup(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def avg_delta_pickup(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Each station's mean number of bikes per pickup over the last 24 hours."""
     pickups = load_table(spark, data_dir, "raw_events").where(AVG_DELTA_PICKUP.matches_event())
     return windows.trailing(pickups, [AVG_DELTA_PICKUP], run_time)

@@ -28,7 +28,8 @@ def csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_sorted_key_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a plain text dump of the event table."""
-    return jobs.dump_event_lines(spark, table_path(data_dir, "raw_events"), workspace(spark, "dump"))
+    events = table_path(data_dir, "raw_events")
+    return jobs.dump_event_lines(spark, events, workspace(spark, "dump"))
 
 
 def json_lines_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from spokeflow.models.forecast import fit_count_models
 from spokeflow.operators import labels
 from spokeflow.operators import predictions as operators
 from spokeflow.plans.defaults import FIRST_EXAMPLE, LAST_EXAMPLE, NIGHTLY_RUN_TIME, RUN_TIME
-from spokeflow.plans.feature_store import copy_feature_table
+from spokeflow.plans.working_copies import copy_feature_table
 from spokeflow.sources.folders import workspace
 from spokeflow.sources.formats import read_avro, read_json
 from spokeflow.sources.predictions import HOURLY_COLUMNS, read_batches, read_by_region_day
@@ -64,6 +64,13 @@ def regional_forecast(
     return written.select("region", "city_id", "station_id", "horizon", "net_change")
 
 
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """How well each city's model forecasts two held-out days, against predicting no change."""
+    return jobs.backtest_city_forecasts(spark, *_events_and_stations(data_dir), run_time)
+
+
 def messages_to_forecasts(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.times import instant
 from spokeflow.jobs import ingest as jobs
-from spokeflow.operators.messages import REQUIRED_FIELDS
+from spokeflow.operators.messages import REQUIRED_FIELDS, parse_envelopes, parse_messages
+from spokeflow.operators.quality import delivery_outcomes
 from spokeflow.plans.defaults import MAINTENANCE_TIME
 from spokeflow.schemas import EVENT_COLUMNS
 from spokeflow.sources.event_table import open_events, open_message_archive, open_quarantine
@@ -79,3 +80,10 @@ def unify_ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.rebuild_event_table(spark, *archives, f"{home}/events", f"{home}/quarantine")
     events = open_events(spark, f"{home}/events").read()
     return events.select("source", "message_id", *EVENT_COLUMNS)
+
+
+def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each ingest path accepts, refuses and gets again, per day and reason."""
+    streamed = parse_messages(load_table(spark, data_dir, "sensor_messages"))
+    pushed = parse_envelopes(load_table(spark, data_dir, "push_envelopes"))
+    return delivery_outcomes(streamed.unionByName(pushed))

@@ -6,12 +6,21 @@ _BASE64 = "([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 _COMPLETE = " AND ".join(
     f"{name} IS NOT NULL" for name in ("event_id", "station_id", "ts_iso", "kind", "delta")
 )
+_FAULT = """
+    CASE WHEN text IS NULL THEN 'encoding'
+         WHEN document IS NULL THEN 'json'
+         WHEN event_id IS NULL THEN 'event_id'
+         WHEN station_id IS NULL THEN 'station_id'
+         WHEN ts_iso IS NULL THEN 'ts_iso'
+         WHEN kind IS NULL THEN 'kind'
+         WHEN delta IS NULL THEN 'delta' END"""
+_MESSAGE_FAULT = f"coalesce({_FAULT}, CASE WHEN event_date IS NULL THEN 'event_date' END)"
 
 
 def _parsed(deliveries: str) -> str:
     delta = "json_extract_string(document, '$.delta')"
     return f"""
-        SELECT message_id, publish_time, text, document,
+        SELECT message_id, publish_time, body, text, document,
                {json_string("document", "event_id")} AS event_id,
                {json_string("document", "station_id")} AS station_id,
                {json_string("document", "city_id")} AS city_id,
@@ -54,15 +63,7 @@ PUSH_INGEST_EVENTS = f"""
     SELECT event_id, station_id, ts_iso, kind, delta FROM ({_ENVELOPES}) WHERE {_COMPLETE}"""
 
 QUARANTINE_MESSAGES = f"""
-    SELECT message_id, publish_time,
-           CASE WHEN text IS NULL THEN 'encoding'
-                WHEN document IS NULL THEN 'json'
-                WHEN event_id IS NULL THEN 'event_id'
-                WHEN station_id IS NULL THEN 'station_id'
-                WHEN ts_iso IS NULL THEN 'ts_iso'
-                WHEN kind IS NULL THEN 'kind'
-                WHEN delta IS NULL THEN 'delta'
-                WHEN event_date IS NULL THEN 'event_date' END AS reason
+    SELECT message_id, publish_time, {_MESSAGE_FAULT} AS reason
     FROM ({_MESSAGES}) WHERE reason IS NOT NULL"""
 
 UNIFY_INGEST_PATHS = f"""
@@ -71,3 +72,10 @@ UNIFY_INGEST_PATHS = f"""
     FROM (SELECT 'stream' AS source, * FROM ({_MESSAGES})
           UNION ALL SELECT 'push', * FROM ({_ENVELOPES}))
     WHERE {_COMPLETE}"""
+
+INGEST_OUTCOMES = f"""
+    SELECT source, publish_time::DATE AS publish_date, coalesce(reason, 'accepted') AS outcome,
+           count(DISTINCT message_id) AS messages, count(*) - messages AS redeliveries
+    FROM (SELECT 'stream' AS source, *, {_MESSAGE_FAULT} AS reason FROM ({_MESSAGES})
+          UNION ALL SELECT 'push', *, if(body IS NULL, 'base64', {_FAULT}) FROM ({_ENVELOPES}))
+    GROUP BY source, publish_date, outcome"""

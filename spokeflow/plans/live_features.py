@@ -6,7 +6,7 @@ Each replays its table in two deliveries, with a stop and a restart between them
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import schemas
-from spokeflow.plans.feature_store import copy_feature_table, stored_features
+from spokeflow.plans.working_copies import copy_feature_table, stored_features
 from spokeflow.sources.folders import workspace
 from spokeflow.sources.tables import load_table, read_table
 from spokeflow.streaming import features as streams

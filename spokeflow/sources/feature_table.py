@@ -1,15 +1,16 @@
 """The tall feature table: by day of ``as_of``, clustered by city and station."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
-from spokeflow.functions.times import utc_date
+from spokeflow.functions.times import MICROSECOND, shifted, utc_date
 from spokeflow.operators.joins import row_bytes
-from spokeflow.operators.upsert import has_key, upsert
+from spokeflow.operators.upsert import match_updates, set_values
 from spokeflow.schemas import FEATURE_KEY
 from spokeflow.sources.folders import Folder, require_locations, staged
 from spokeflow.sources.partitioned import PartitionedTable
@@ -23,11 +24,18 @@ class RepeatedKeyError(ValueError):
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What a merge did. Every stored copy of a key counts as one updated row."""
+    """What a merge did. Every stored row that matches counts as updated, changed or not.
+
+    ``by_day`` has the same counts for each ISO day that the merged windows cover; a window that
+    ends at midnight covers the day before.
+    """
 
     staged_rows: int = 0
     inserted_rows: int = 0
     updated_rows: int = 0
+    by_day: Mapping[str | None, "MergeReport"] = field(
+        default_factory=dict, repr=False, compare=False
+    )
 
     @property
     def affected_rows(self) -> int:
@@ -67,34 +75,66 @@ class FeatureTable(PartitionedTable):
         """Upsert rows that are cheap to read more than once.
 
         A match changes only ``value``, other rows are inserted, and nothing is deleted. Updates
-        that repeat a key are refused before the table is touched.
+        that repeat a key are refused before the table is touched. A day is rewritten only if one
+        of its values really changes; otherwise its new rows are appended. So the usual refresh
+        costs no more than its own rows, and a repeated merge writes nothing.
         """
         self.create_if_absent()
-        day = utc_date("as_of")
-        updates = updates.withColumns({"event_date": day, self.partition_by: day})
-        days = self._summarise_by_day(updates).collect()
-        if any(row.repeats_key for row in days):
-            raise RepeatedKeyError(f"the rows to merge into {self.folder.path} repeat a key")
-        if not days:
-            return MergeReport()
-
-        size = sum(row.bytes for row in days)
-        inserted, updated = self.rewrite(
-            [row.day for row in days],
-            lambda stored: upsert(stored, updates, FEATURE_KEY, size),
-            tally=[F.count_if(F.col("action") == action) for action in ("inserted", "updated")],
-        )
-        report = MergeReport(sum(row.rows for row in days), inserted, updated)
+        self.recover()
+        with staged(match_updates(updates, self._rows_around(updates))) as matched:
+            days = _summarise_by_day(matched).collect()
+            if any(day.repeats_key for day in days):
+                raise RepeatedKeyError(f"the rows to merge into {self.folder.path} repeat a key")
+            self._apply(matched, days)
+        by_day = {
+            covered: MergeReport(*_totals(day for day in days if day.covered == covered))
+            for covered in {day.covered for day in days}
+        }
+        report = MergeReport(*_totals(days), by_day)
         log.info("Staged %d rows, affected %d", report.staged_rows, report.affected_rows)
         return report
 
-    def _summarise_by_day(self, updates: DataFrame) -> DataFrame:
-        per_key = updates.groupBy(*FEATURE_KEY).agg(
-            F.count("*").alias("rows"), F.sum(row_bytes(updates)).alias("bytes")
-        )
-        per_day = per_key.groupBy(utc_date("as_of").alias("day")).agg(
-            F.sum("rows").alias("rows"),
-            F.sum("bytes").alias("bytes"),
-            F.bool_or(has_key(FEATURE_KEY) & (F.col("rows") > 1)).alias("repeats_key"),
-        )
-        return per_day.withColumn("day", F.col("day").cast("string"))
+    def _rows_around(self, updates: DataFrame) -> DataFrame:
+        """The stored rows within the days and the time span of the updates."""
+        days, first, last = updates.agg(
+            F.collect_set(utc_date("as_of")).cast("array<string>"),
+            F.unix_micros(F.min("as_of")),
+            F.unix_micros(F.max("as_of")),
+        ).first()
+        span = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)]
+        return self.read_partitions(days).where(F.col("as_of").between(*span))
+
+    def _apply(self, matched: DataFrame, days: list[Row]) -> None:
+        own_day = utc_date("as_of")
+        new_rows = matched.where(F.col("copies") == 0)
+        new_rows = new_rows.withColumns({"event_date": own_day, self.partition_by: own_day})
+        changing = {day.partition for day in days if day.changed_bytes}
+        in_changing_day = own_day.isin([F.lit(day).cast("date") for day in changing])
+
+        def merged(stored: DataFrame) -> DataFrame:
+            size = sum(day.changed_bytes for day in days)
+            updated = set_values(stored, matched.where("differs"), size)
+            return updated.unionByName(new_rows.where(in_changing_day), allowMissingColumns=True)
+
+        if changing:
+            self.rewrite(changing, merged)
+        if any(day.inserted and day.partition not in changing for day in days):
+            self.append(new_rows.where(own_day.isNull() | ~in_changing_day))
+
+
+def _summarise_by_day(matched: DataFrame) -> DataFrame:
+    """At most two rows per day of the calendar, however many rows are merged."""
+    days = {"partition": utc_date("as_of"), "covered": utc_date(shifted("as_of", -MICROSECOND))}
+    summary = matched.groupBy(*(day.alias(name) for name, day in days.items())).agg(
+        F.sum("staged").alias("staged"),
+        F.count_if(F.col("copies") == 0).alias("inserted"),
+        F.sum("copies").alias("updated"),
+        F.sum(F.when(F.col("differs"), row_bytes(matched)).otherwise(0)).alias("changed_bytes"),
+        (F.max("staged") > 1).alias("repeats_key"),
+    )
+    return summary.withColumns({name: F.col(name).cast("string") for name in days})
+
+
+def _totals(days: Iterable[Row]) -> list[int]:
+    days = list(days)
+    return [sum(day[name] for day in days) for name in ("staged", "inserted", "updated")]

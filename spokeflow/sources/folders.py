@@ -109,7 +109,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are computed once and survive the loss of any executor. The files stay, because the
     result is read lazily; use ``staged`` where the rows are needed only for a while.
     """
-    return through_files(rows, workspace(rows.sparkSession, "rows"))
+    return _through_files(rows, workspace(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -117,7 +117,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files are dropped when the block ends."""
     folder = ScratchFolder(shared_folder(rows.sparkSession), "staged")
     try:
-        yield through_files(rows, folder.path)
+        yield _through_files(rows, folder.path)
     finally:
         folder.remove()
 
@@ -131,7 +131,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def through_files(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet folder and read them back from it."""
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,11 +5,11 @@ The folder stays plain Parquet, which any reader can open. One writer at a time
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.sources.folders import Folder, ScratchFolder, require_locations, through_files
+from spokeflow.sources.folders import Folder, ScratchFolder, require_locations
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -95,9 +95,8 @@ class PartitionedTable:
         partitions: Iterable[Partition],
         change: Callable[[DataFrame], DataFrame],
         emptied: Iterable[Partition] = (),
-        tally: Sequence[Column] = (),
-    ) -> Row | None:
-        """Replace some partitions by ``change`` of their rows, and return ``tally`` of the result.
+    ) -> None:
+        """Replace some partitions by ``change`` of their rows.
 
         Spark swaps partitions one by one, so a crash can strike between two of them. The new rows
         are therefore staged in full first, and ``recover`` finishes the swap from that copy.
@@ -107,8 +106,8 @@ class PartitionedTable:
         self.recover()
         staging = ScratchFolder(self.folder / "_staging", "rewrite")
         try:
-            rows = through_files(change(self.read_partitions(partitions)), (staging / "rows").path)
-            totals = rows.agg(*tally).first() if tally else None
+            rows = self._conformed(change(self.read_partitions(partitions)))
+            rows.write.parquet((staging / "rows").path)
             for partition in emptied:
                 self._inside(staging / "emptied", partition).make()
         except Exception:
@@ -117,7 +116,6 @@ class PartitionedTable:
         _ready(staging).make()
         self._swap_in(staging)
         staging.remove()
-        return totals
 
     def recover(self) -> None:
         """Finish a rewrite that was staged in full but stopped while it was being swapped in."""

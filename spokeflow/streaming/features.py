@@ -96,24 +96,33 @@ def count_messages(
     checkpoint: str,
     every: str | None = None,
     features: Sequence[Feature] = WINDOW_COUNTS,
+    other_events: str | None = None,
 ) -> StreamingQuery:
-    """Go from raw messages to the event and feature tables, counting each message once."""
+    """Go from raw messages to the event and feature tables, counting each message once.
+
+    Events that another ingest path delivers to ``other_events`` count towards the same features.
+    """
     events, rejects = open_events(spark, event_table), open_quarantine(spark, quarantine)
     table, totals = FeatureTable(spark, feature_table), FeatureLedger(spark, ledger, features)
     for each in (events, rejects, table):
         each.create_if_absent()
+    arrivals = read_stream(spark, source, schemas.SENSOR_MESSAGES)
+    if other_events:
+        others = read_stream(spark, other_events, schemas.RAW_EVENTS)
+        arrivals = arrivals.unionByName(others, allowMissingColumns=True)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with cached(parse_messages(batch)) as parsed:
+        is_message = F.col("message_id").isNotNull()
+        with cached(parse_messages(batch.where(is_message))) as parsed:
             rejects.append_once(first_deliveries(refused(parsed), rejects), load_id)
             with staged(first_deliveries(accepted(parsed, F.current_timestamp()), events)) as new:
+                counted = new.unionByName(batch.where(~is_message), True) if other_events else new
                 # The ledger goes first: once events are stored, a replay no longer finds them new.
-                changed = totals.add_events(new, load_id)
+                changed = totals.add_events(counted, load_id)
                 events.append_once(new, load_id)
         table.merge(changed)
 
-    messages = read_stream(spark, source, schemas.SENSOR_MESSAGES)
-    return start_batches(messages, update, checkpoint, every)
+    return start_batches(arrivals, update, checkpoint, every)
 
 
 def count_trailing_windows(

@@ -22,7 +22,7 @@ from spokeflow.sources.folders import cached
 from spokeflow.sources.forecast_models import ForecastModels
 from spokeflow.sources.partitioned import PartitionedTable
 from spokeflow.sources.tables import read_table
-from spokeflow.streaming.features import count_messages, upsert_window_counts
+from spokeflow.streaming.features import count_messages
 from spokeflow.streaming.ledger import FeatureLedger
 from spokeflow.streaming.runner import finish, read_stream, start_batches
 
@@ -92,11 +92,18 @@ def run_forecast_cycle(
     table up to date, retrains the city models if they are due, and issues forecasts from the
     stored features. Its own tables and checkpoints live under ``home``. A turn can be repeated.
     """
-    features = (*WINDOW_COUNTS, HOURLY_NET_CHANGE)
-    shared = {"feature_table": feature_table, "ledger": f"{home}/ledger", "features": features}
-    finish(upsert_window_counts(spark, events, checkpoint=f"{home}/checkpoints/events", **shared))
-    ingest = {"event_table": f"{home}/events", "quarantine": f"{home}/quarantine", **shared}
-    finish(count_messages(spark, messages, checkpoint=f"{home}/checkpoints/messages", **ingest))
+    ingest = count_messages(
+        spark,
+        source=messages,
+        other_events=events,
+        event_table=f"{home}/events",
+        quarantine=f"{home}/quarantine",
+        feature_table=feature_table,
+        ledger=f"{home}/ledger",
+        checkpoint=f"{home}/checkpoint",
+        features=(*WINDOW_COUNTS, HOURLY_NET_CHANGE),
+    )
+    finish(ingest)
 
     outlook = Outlook(floor_time(run_time, HOUR), hours)
     stored = FeatureTable(spark, feature_table).read_partitions(map(str, outlook.history_days()))

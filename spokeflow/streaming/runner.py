@@ -1,5 +1,6 @@
-"""Reading a folder as a stream, and starting, draining and replaying streaming jobs."""
+"""Reading a folder as a stream, and starting and stopping streaming jobs."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.sources.folders import Folder, require_locations
 
+log = logging.getLogger(__name__)
+
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 1024**3
 
@@ -54,30 +57,29 @@ def start_batches(
     return writer.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}")).start()
 
 
-def finish(started: Started) -> None:
-    """Wait until a job stops by itself. If one of its queries fails, stop the others and raise."""
-    queries = _queries(started)
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
+def finish(started: Started, drain_when: Callable[[], bool] = lambda: False) -> None:
+    """Wait until a job stops by itself, or drain it as soon as ``drain_when`` says so.
 
-def drain(started: Started) -> None:
-    """Let a running job finish all pending input, then stop it."""
-    queries = _queries(started)
+    Draining lets it finish all pending input first. If one of the job's queries fails, the others
+    are stopped and the error is raised.
+    """
+    queries = started if isinstance(started, Sequence) else [started]
     try:
-        for query in queries:
-            query.processAllAvailable()
+        while not all([query.awaitTermination(1) for query in queries]):
+            if drain_when():
+                for query in queries:
+                    query.processAllAvailable()
+                break
     finally:
         for query in queries:
             query.stop()
+            _warn_of_dropped_rows(query)
 
 
-def _queries(started: Started) -> Sequence[StreamingQuery]:
-    return started if isinstance(started, Sequence) else [started]
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("Stream %s dropped rows that came out of order; backfill their days", query.id)
 
 
 def _stream_name(checkpoint: Folder) -> str:
