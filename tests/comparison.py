@@ -26,6 +26,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | pa.Table | list, expected: list, tolerance: float = 1e-9):
     """Assert that both hold the same rows in any order, with doubles equal within a tolerance."""
     actual = actual if isinstance(actual, list) else rows_of(actual)

@@ -11,7 +11,7 @@ from spokeflow.plans.index import named_queries
 from spokeflow.sources.tables import table_path
 from tests.awkward import write_awkward_tables
 from tests.builders import write_file
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 EXPECTED = {
@@ -39,7 +39,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 
     def compare(name, tables):
         result = QUERIES[name](spark, folders[tables])
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(result)
         assert not [operator for operator in SLOW_OPERATORS if operator in plan]
         assert_matches_sql(result, EXPECTED[name], folders[tables])
 
