@@ -1,9 +1,6 @@
 """Numeric checks, strict number parsing and repeatable row splits."""
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,16 +9,6 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
-
-
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)

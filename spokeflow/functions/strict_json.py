@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.numbers import parse_integer
 
 _STRICT = {
@@ -20,15 +21,6 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _OTHER_THAN_STRING = r'\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*)\z)'
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a one-row generator.
-
-    Filters are pushed below a projection by copying its expressions, which would repeat a costly
-    parse for every condition. They are not pushed below a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one strict JSON object, else null."""
     items = F.try_parse_json(_sealed(text))

@@ -12,7 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.numbers import all_of, is_finite
+from spokeflow.functions.columns import all_of
+from spokeflow.functions.numbers import is_finite
 from spokeflow.models.errors import TrainingError, UnusableModelError
 from spokeflow.sources.tables import small_table
 

@@ -7,10 +7,11 @@ set of weights serves a city or the whole network. Training and prediction share
 ``forecast_inputs``, so they cannot drift apart.
 """
 
+import calendar
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import HOURLY_NET_CHANGE, signed_delta
@@ -30,11 +31,14 @@ from spokeflow.operators.joins import attach_each, lookup
 from spokeflow.operators.labels import fill_gaps, movements
 from spokeflow.operators.predictions import region_or_unknown
 
-BLEND = Regression(("usual", "usual_on_like_days", "recent_surprise"), "actual")
+BLEND = Regression(("usual", "usual_on_like_days", "recent_surprise"), "plausible")
 # Where the examples do not determine the weights, the forecast is the station's usual change.
 DEFAULT_WEIGHTS = [1.0, 0.0, 0.0]
 # The mean of fewer days than this is too noisy to learn weights from.
 MIN_DAYS_SEEN = 3
+# A change is believed up to this many times the normal one, plus this many bikes.
+PLAUSIBLE_FACTOR = 2
+PLAUSIBLE_BIKES = 10
 
 FROM_COUNTS = Regression(("pickups_30m", "dropoffs_60m"), "target")
 
@@ -88,36 +92,28 @@ def history_from_features(tall: DataFrame, outlook: Outlook) -> DataFrame:
 def forecast_inputs(history: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
     """The model's inputs for every listed station and period from its first activity onwards.
 
-    Past periods also have their ``actual`` net change. Inputs use earlier periods only. A window
-    holds one row per period of the history at most, however busy the station is.
+    Past periods also have their ``actual`` net change. Inputs average earlier periods only. A
+    window holds one row per period of the history at most, however busy the station is.
     """
-    openers = stations.select("station_id", F.lit(0).alias("period"))
-    grid = fill_gaps(history.unionByName(openers, True), "period", outlook.periods).select(
-        "station_id",
-        "period",
-        F.when(F.col("period") < 0, F.col("net_change")).cast("double").alias("actual"),
-        F.pmod("period", F.lit(DAY // outlook.period)).alias("time_of_day"),
-        (F.weekday(utc_date(outlook.period_start())) >= 5).alias("weekend"),
-    )
-    earlier_days = Window.partitionBy("station_id", "time_of_day").orderBy("period")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    actual, weekend = F.col("actual"), F.col("weekend")
-    habits = grid.withColumns(
+    earlier_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, -1)
+    change, weekend = F.col("plausible"), F.col("weekend")
+    habits = _with_plausible_change(_period_grid(history, stations, outlook)).withColumns(
         {
-            "days_seen": F.count(actual).over(earlier_days),
-            "usual": F.avg(actual).over(earlier_days),
-            "on_weekends": F.avg(F.when(weekend, actual)).over(earlier_days),
-            "on_weekdays": F.avg(F.when(~weekend, actual)).over(earlier_days),
+            "days_seen": F.count(change).over(earlier_days),
+            "usual": F.avg(change).over(earlier_days),
+            "on_weekends": F.avg(F.when(weekend, change)).over(earlier_days),
+            "on_weekdays": F.avg(F.when(~weekend, change)).over(earlier_days),
         }
     )
     on_like_days = F.when(weekend, F.col("on_weekends")).otherwise(F.col("on_weekdays"))
     timeline = Window.partitionBy("station_id").orderBy("period")
-    surprise = F.lag(actual - F.col("usual"), outlook.periods).over(timeline)
+    surprise = F.lag(change - F.col("usual"), outlook.periods).over(timeline)
     inputs = habits.select(
         "station_id",
         "period",
         "days_seen",
         "actual",
+        "plausible",
         F.zeroifnull("usual").alias("usual"),
         F.coalesce(on_like_days, "usual", F.lit(0.0)).alias("usual_on_like_days"),
         F.zeroifnull(surprise).alias("recent_surprise"),
@@ -198,3 +194,31 @@ def fit_count_models(examples: DataFrame, horizons: int = 3) -> DataFrame:
         F.col("coef")[0].alias("coef_pickups"),
         F.col("coef")[1].alias("coef_dropoffs"),
     )
+
+
+def _period_grid(history: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
+    """Every period from a station's first activity, or else the outlook's start, to its end."""
+    openers = stations.select("station_id", F.lit(0).alias("period"))
+    sparse = history.unionByName(openers, allowMissingColumns=True)
+    return fill_gaps(sparse, "period", stop=outlook.periods).select(
+        "station_id",
+        "period",
+        F.when(F.col("period") < 0, F.col("net_change")).cast("double").alias("actual"),
+        F.pmod("period", F.lit(DAY // outlook.period)).alias("time_of_day"),
+        (F.weekday(utc_date(outlook.period_start())) >= calendar.SATURDAY).alias("weekend"),
+    )
+
+
+def _with_plausible_change(grid: DataFrame) -> DataFrame:
+    """Add ``plausible``: the actual change, held within a few times what is normal for its hour.
+
+    Otherwise one stuck sensor, repeating an event for an hour, would decide a whole model.
+    """
+    all_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    normal = F.percentile_approx(F.abs("actual"), 0.75, 100).over(all_days)
+    limit = PLAUSIBLE_FACTOR * normal + PLAUSIBLE_BIKES
+    return grid.withColumn("plausible", F.signum("actual") * F.least(F.abs("actual"), limit))
+
+
+def _same_time_of_day() -> WindowSpec:
+    return Window.partitionBy("station_id", "time_of_day").orderBy("period")

@@ -12,7 +12,8 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.numbers import all_of, is_finite
+from spokeflow.functions.columns import all_of
+from spokeflow.functions.numbers import is_finite
 
 # Below this determinant of their correlation matrix, the features are taken to be collinear.
 MIN_DETERMINANT = 1e-9

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.strict_json import evaluated_once
+from spokeflow.functions.columns import evaluated_once
 from spokeflow.operators.running import running_totals
 from spokeflow.schemas import FEATURE_COLUMNS, FEATURE_ROWS
 from spokeflow.sources.formats import JSON_OPTIONS, TIME_OPTIONS

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
+from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.numbers import is_decimal, parse_integer
-from spokeflow.functions.strict_json import FlatObject, evaluated_once, member, parse_object
+from spokeflow.functions.strict_json import FlatObject, member, parse_object
 from spokeflow.functions.text import csv_header, csv_record_count
 from spokeflow.functions.times import parse_date, parse_zoned_time, utc_text
 

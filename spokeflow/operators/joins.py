@@ -24,6 +24,11 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def table_bytes(rows: DataFrame) -> int:
+    """The approximate size in memory of all rows. Finding it out computes them once."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -38,7 +43,7 @@ def lookup(
     Otherwise both sides are shuffled and the rows of frequent keys are spread over all tasks.
     """
     if size is None:
-        size = dimension.agg(F.sum(row_bytes(dimension))).first()[0] or 0
+        size = table_bytes(dimension)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(keys), "left")
     return _salted_lookup(facts, dimension, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import DROPOFF, PICKUP, Feature, bikes_moved, signed_delta
-from spokeflow.functions.numbers import any_of
+from spokeflow.functions.columns import any_of
 from spokeflow.functions.times import (
     HALF_HOUR,
     HOUR,
@@ -127,7 +127,8 @@ def hourly_examples(
         for horizon in range(1, horizons + 1)
     }
     openers = stations.select("station_id", F.lit(-1).alias("hour"))
-    grid = fill_gaps(activity.unionByName(openers, True), "hour", hours + horizons)
+    sparse = activity.unionByName(openers, allowMissingColumns=True)
+    grid = fill_gaps(sparse, "hour", stop=hours + horizons)
     examples = grid.withColumns({"as_of": as_of, **targets}).where(grid.hour.between(0, hours - 1))
     return examples.join(stations, "station_id").select(
         "station_id", "city_id", "as_of", "pickups_30m", "dropoffs_60m", *targets

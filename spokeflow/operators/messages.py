@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.strict_json import FlatObject, evaluated_once
+from spokeflow.functions.columns import evaluated_once
+from spokeflow.functions.strict_json import FlatObject
 from spokeflow.functions.text import decode_base64
 from spokeflow.functions.times import parse_date, parse_sensor_time, utc_date
 from spokeflow.schemas import EVENT_COLUMNS

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.times import parse_zoned_time, utc_date
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.labels import net_change_over
+from spokeflow.sources.folders import materialize
 
 UNKNOWN_REGION = "unknown"
 
@@ -22,7 +24,8 @@ def predicted_at() -> Column:
 
 def timed(predictions: DataFrame) -> DataFrame:
     """The predictions that have a real time, with its instant as ``predicted_at``."""
-    return predictions.withColumn("predicted_at", predicted_at()).dropna(subset=["predicted_at"])
+    parsed = predictions.withColumn("predicted_at", evaluated_once(predicted_at()))
+    return parsed.where(F.col("predicted_at").isNotNull())
 
 
 def with_batch_name(predictions: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def daily_accuracy(
     Equal predictions are counted first, so that their copies do not meet in a join.
     """
     start = F.col("predicted_at").alias("start")
-    distinct = timed(predictions).groupBy("station_id", start, "net_change").count()
+    distinct = materialize(timed(predictions).groupBy("station_id", start, "net_change").count())
     compared = distinct.join(net_change_over(distinct, events, hours), ["station_id", "start"])
     error = (F.col("net_change") - F.col("actual")).cast("double")
 

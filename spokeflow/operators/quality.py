@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import WINDOW_COUNTS, Feature
-from spokeflow.functions.numbers import any_of, is_finite
+from spokeflow.functions.columns import any_of, none_null
+from spokeflow.functions.numbers import is_finite
 from spokeflow.functions.times import instant, utc_date
-from spokeflow.operators.upsert import has_key
 from spokeflow.operators.windows import tumbling
 from spokeflow.schemas import EVENT_COLUMNS, FEATURE_KEY
 
@@ -50,7 +50,8 @@ def id_conflicts(events: DataFrame) -> DataFrame:
 def reconcile(events: DataFrame, tall: DataFrame) -> DataFrame:
     """The window counts that are ``missing``, ``surplus``, ``repeated`` or ``wrong`` in a table."""
     expected = tumbling(events.where(F.col("station_id").isNotNull()))
-    stored = tall.where(has_key(FEATURE_KEY) & any_of(each.matches_row() for each in WINDOW_COUNTS))
+    is_window_count = any_of(feature.matches_row() for feature in WINDOW_COUNTS)
+    stored = tall.where(is_window_count & none_null(FEATURE_KEY))
     both = expected.withColumnRenamed("value", "expected").unionByName(
         stored.select(*FEATURE_KEY, "value"), allowMissingColumns=True
     )
@@ -146,7 +147,7 @@ def coverage(events: DataFrame) -> DataFrame:
 def feature_quantiles(tall: DataFrame) -> DataFrame:
     """Each feature's daily distribution. Null, NaN and infinite values count as missing."""
     finite = is_finite(F.col("value"))
-    named = tall.where(has_key(["feature_name", "window_len", "as_of"]))
+    named = tall.where(none_null(["feature_name", "window_len", "as_of"]))
     return named.groupBy("feature_name", "window_len", utc_date("as_of").alias("feature_date")).agg(
         F.count_if(finite).alias("value_count"),
         F.count_if(~finite).alias("missing_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import Feature
-from spokeflow.functions.numbers import any_of
+from spokeflow.functions.columns import any_of
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.running import running_totals
 from spokeflow.schemas import FEATURE_SERIES

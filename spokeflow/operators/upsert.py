@@ -1,21 +1,17 @@
-"""SQL ``MERGE`` semantics on feature rows, for one set of updates or a whole queue of batches."""
+"""SQL ``MERGE`` semantics on feature rows, for one set of updates or a whole queue of batches.
 
-from collections.abc import Sequence
+A key that holds a null equals no other key.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.numbers import all_of
+from spokeflow.functions.columns import none_null
 from spokeflow.operators.joins import lookup
 from spokeflow.schemas import FEATURE_COLUMNS, FEATURE_KEY
 from spokeflow.sources.folders import materialize
 
 
-def has_key(keys: Sequence[str]) -> Column:
-    """Whether no key column is null. A key that holds a null equals no other key."""
-    return all_of(F.col(key).isNotNull() for key in keys)
-
-
 def match_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The updates, one row per key, with how each relates to the stored rows.
 
@@ -24,7 +20,7 @@ def match_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     separate rows and match nothing. As an aggregate rather than a join, this collapses a key with
     many copies before the shuffle.
     """
-    keyed = has_key(FEATURE_KEY)
+    keyed = none_null(FEATURE_KEY)
     updates = updates.withColumn("staged", F.lit(1))
     old = stored.select(*FEATURE_KEY, F.col("value").alias("old"), F.lit(1).alias("copies"))
     carried = [name for name in updates.columns if name not in (*FEATURE_KEY, "staged")]
@@ -64,7 +60,7 @@ def mark_refused(batches: DataFrame, refused: DataFrame) -> DataFrame:
 
 def refused_batches(batches: DataFrame) -> DataFrame:
     """The ``batch_id`` of every batch that holds a key twice and so cannot be merged."""
-    copies = batches.where(has_key(FEATURE_KEY)).groupBy("batch_id", *FEATURE_KEY).count()
+    copies = batches.where(none_null(FEATURE_KEY)).groupBy("batch_id", *FEATURE_KEY).count()
     return copies.where(F.col("count") > 1).select("batch_id").distinct()
 
 
@@ -73,9 +69,9 @@ def net_updates(batches: DataFrame) -> DataFrame:
 
     The last batch decides each key's value; every row with a null in its key is kept.
     """
-    keyed = batches.where(has_key(FEATURE_KEY)).groupBy(*FEATURE_KEY)
+    keyed = batches.where(none_null(FEATURE_KEY)).groupBy(*FEATURE_KEY)
     last = keyed.agg(F.max_by("value", "batch_id").alias("value"))
-    return batches.where(~has_key(FEATURE_KEY)).select(*FEATURE_COLUMNS).unionByName(last)
+    return batches.where(~none_null(FEATURE_KEY)).select(*FEATURE_COLUMNS).unionByName(last)
 
 
 def batch_effects(batches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -89,7 +85,7 @@ def batch_effects(batches: DataFrame, stored: DataFrame) -> DataFrame:
     sightings = marked.where(accepted).select(*FEATURE_KEY, "batch_id")
     sightings = sightings.unionByName(stored.select(*FEATURE_KEY), allowMissingColumns=True)
     per_key = (
-        sightings.where(has_key(FEATURE_KEY))
+        sightings.where(none_null(FEATURE_KEY))
         .groupBy(*FEATURE_KEY)
         .agg(
             F.min("batch_id").alias("first_batch"),
@@ -98,7 +94,7 @@ def batch_effects(batches: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("first_batch").isNotNull())
     )
     first_of_new_key = (F.col("copies") == 0) & (F.col("batch_id") == F.col("first_batch"))
-    inserts = ~has_key(FEATURE_KEY) | first_of_new_key
+    inserts = ~none_null(FEATURE_KEY) | first_of_new_key
     matches = F.when(accepted & ~inserts, F.greatest("copies", F.lit(1))).otherwise(0)
     effects = (
         lookup(marked, materialize(per_key), FEATURE_KEY)

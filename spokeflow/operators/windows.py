@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.catalog import IS_PEAK_STATION, TRAILING_FEATURES, WINDOW_COUNTS, Feature
 from spokeflow.functions.times import HALF_HOUR, instant, shifted, window_end
-from spokeflow.operators.joins import task_count
+from spokeflow.operators.joins import lookup, table_bytes, task_count
 from spokeflow.operators.reshape import to_tall
 
 
@@ -116,7 +116,9 @@ def flag_peaks(counts: DataFrame, stations: DataFrame) -> DataFrame:
     )
     # A whole number is above a mean exactly if it is above that mean's whole part.
     is_peak = (F.col("event_count") > F.col("_whole_mean")).cast("double")
-    flagged = listed.join(cities, "city_id").withColumn(IS_PEAK_STATION.column, is_peak)
+    # The cities are measured from the stations alone, which spares a second pass over the events.
+    size = table_bytes(stations.groupBy("city_id").count())
+    flagged = lookup(listed, cities, ["city_id"], size).withColumn(IS_PEAK_STATION.column, is_peak)
     return flagged.drop("_whole_mean")
 
 

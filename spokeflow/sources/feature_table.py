@@ -81,7 +81,9 @@ class FeatureTable(PartitionedTable):
         """
         self.create_if_absent()
         self.recover()
-        with staged(match_updates(updates, self._rows_around(updates))) as matched:
+        self._require_days_filled()
+        stored = self.read_around(updates.withColumn(self.partition_by, utc_date("as_of")), "as_of")
+        with staged(match_updates(updates, stored)) as matched:
             days = _summarise_by_day(matched).collect()
             if any(day.repeats_key for day in days):
                 raise RepeatedKeyError(f"the rows to merge into {self.folder.path} repeat a key")
@@ -94,15 +96,12 @@ class FeatureTable(PartitionedTable):
         log.info("Staged %d rows, affected %d", report.staged_rows, report.affected_rows)
         return report
 
-    def _rows_around(self, updates: DataFrame) -> DataFrame:
-        """The stored rows within the days and the time span of the updates."""
-        days, first, last = updates.agg(
-            F.collect_set(utc_date("as_of")).cast("array<string>"),
-            F.unix_micros(F.min("as_of")),
-            F.unix_micros(F.max("as_of")),
-        ).first()
-        span = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)]
-        return self.read_partitions(days).where(F.col("as_of").between(*span))
+    def _require_days_filled(self) -> None:
+        """Refuse a table whose rows a merge would not find, because they are under no day."""
+        if self.partition_by != "event_date":
+            return
+        if not self.read_partitions([None]).where(F.col("as_of").isNotNull()).isEmpty():
+            raise ValueError(f"{self.folder.path} has rows without a day; lay it out first")
 
     def _apply(self, matched: DataFrame, days: list[Row]) -> None:
         own_day = utc_date("as_of")

@@ -33,7 +33,8 @@ def lay_out(objects: DataFrame, root: str) -> None:
     """
     folder = Folder(objects.sparkSession, root)
     folder.make()
-    uri = quote(folder.uri(), safe=":/@")
+    # Hadoop and Arrow name the same kind of object store differently.
+    uri = quote(folder.uri(), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write_files(batches):
         system, base = pyarrow.fs.FileSystem.from_uri(uri)

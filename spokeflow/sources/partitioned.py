@@ -59,6 +59,23 @@ class PartitionedTable:
         present = [partition for partition in self.partitions() if partition in wanted]
         return self._scan([self._inside(self.folder, partition).path for partition in present])
 
+    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that could match ``rows``: in their partitions and range of ``column``.
+
+        The column holds whole numbers or times. Its range reaches the scan and skips whole files.
+        """
+        partition, position = F.col(self.partition_by), F.col(column).cast("long")
+        partitions, has_null, low, high = rows.agg(
+            F.collect_set(partition).cast("array<string>"),
+            F.bool_or(partition.isNull()),
+            F.min(position),
+            # As a number, a time has lost its fraction of a second.
+            F.max(F.coalesce(F.try_add(position, F.lit(1)), position)),
+        ).first()
+        bounds = [F.lit(bound).cast(self.schema[column].dataType) for bound in (low, high)]
+        stored = self.read_partitions([*partitions, None] if has_null else partitions)
+        return stored.where(F.col(column).between(*bounds))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Declared columns they lack are null."""
         self.recover()

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.catalog import WINDOW_COUNTS, Feature
+from spokeflow.functions.columns import none_null
 from spokeflow.functions.times import DAY, HOUR, shifted, utc_date, window_index
 from spokeflow.operators import reshape, windows
 from spokeflow.operators.messages import accepted, parse_messages, refused
-from spokeflow.operators.upsert import has_key
 from spokeflow.sources.event_table import open_events, open_quarantine
 from spokeflow.sources.feature_table import FeatureTable
 from spokeflow.sources.folders import cached, staged
@@ -112,11 +112,11 @@ def count_messages(
         arrivals = arrivals.unionByName(others, allowMissingColumns=True)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        is_message = F.col("message_id").isNotNull()
+        is_message = F.col("message_id").isNotNull() if other_events else F.lit(True)
         with cached(parse_messages(batch.where(is_message))) as parsed:
             rejects.append_once(first_deliveries(refused(parsed), rejects), load_id)
             with staged(first_deliveries(accepted(parsed, F.current_timestamp()), events)) as new:
-                counted = new.unionByName(batch.where(~is_message), True) if other_events else new
+                counted = new.unionByName(batch.where(~is_message), allowMissingColumns=True)
                 # The ledger goes first: once events are stored, a replay no longer finds them new.
                 changed = totals.add_events(counted, load_id)
                 events.append_once(new, load_id)
@@ -171,7 +171,7 @@ def serve_latest_features(
     table.create_if_absent()
 
     def update(batch: DataFrame, _: str) -> None:
-        rows = batch.where(has_key(schemas.FEATURE_KEY))
+        rows = batch.where(none_null(schemas.FEATURE_KEY))
         bucket = F.pmod(F.xxhash64("station_id"), F.lit(SERVING_BUCKETS)).cast("int")
 
         def newest(stored: DataFrame) -> DataFrame:

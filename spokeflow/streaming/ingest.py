@@ -67,7 +67,7 @@ def first_deliveries(deliveries: DataFrame, table: PartitionedTable) -> DataFram
     takes the place of a state store that would have to keep every id for ever.
     """
     identity = [name for name in ("source", "message_id") if name in deliveries.columns]
-    stored = table.read_partitions(table.partitions_of(deliveries))
+    stored = table.read_around(deliveries, "message_id")
     return deliveries.dropDuplicates(identity).join(stored, identity, "left_anti")
 
 

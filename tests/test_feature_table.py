@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokeflow import schemas
-from spokeflow.jobs import features as jobs
 from spokeflow.jobs import layout
+from spokeflow.jobs import features as jobs
 from spokeflow.operators import joins
 from spokeflow.sources.event_table import open_events
 from spokeflow.sources.feature_table import FeatureTable, MergeReport, RepeatedKeyError
@@ -134,6 +134,13 @@ def test_the_clustered_layout_is_sorted_and_can_be_merged_into(spark, home):
         FeatureTable(spark, source)
 
 
+def test_a_table_with_rows_under_no_day_is_refused_rather_than_doubled(spark, home):
+    rows = features_table(spark, [feature("a", 1.0, NOON)])
+    rows.write.partitionBy("event_date").parquet(f"{home}/legacy")
+    with pytest.raises(ValueError, match="without a day"):
+        FeatureTable(spark, f"{home}/legacy").merge(rows)
+
+
 def test_the_daily_run_reads_one_partition_and_writes_only_the_chosen_sinks(spark, home, table):
     events = f"{home}/events"
     rows = [event("a", at("11:45"))] * 2 + [event("a", at("11:45", 23))]

@@ -107,6 +107,13 @@ def test_inputs_use_earlier_days_only(spark):
     )
 
 
+def test_a_flood_of_copies_does_not_decide_the_forecast(spark):
+    outlook = Outlook(RUN_TIME, periods=1)
+    history = history_from_events(events_table(spark, HABITS + HABITS[:1] * 2000), outlook)
+    inputs = forecast_inputs(history, small_table(spark, STATIONS[:1], schemas.STATIONS), outlook)
+    assert inputs.where("period = 0").first().usual == pytest.approx(5, abs=1.5)
+
+
 def test_periods_must_divide_a_day():
     with pytest.raises(ValueError):
         Outlook(RUN_TIME, periods=3, period=timedelta(hours=7))

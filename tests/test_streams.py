@@ -179,6 +179,16 @@ def test_a_message_counts_once_wherever_its_batch_crashes(
     assert open_quarantine(spark, f"{home}/quarantine").read().count() == 1
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, home, stream):
+    outputs = "event_table", "quarantine", "feature_table", "ledger"
+    job = stream(features.count_messages, schemas.SENSOR_MESSAGES, *outputs)
+    first = body(ts_iso='"0001-01-01T00:00:00+05:00"', event_date='"0001-01-01"')
+    last = body(ts_iso='"9999-12-31T23:59:59Z"', event_date='"9999-12-31"')
+    job.process([message(-(2**63), first), message(2**63 - 1, last)])
+    job.process([message(1, first), message(2, last), message(2**63 - 1, last)])
+    assert_rows(stored(spark, home).select("value"), [(2.0,), (2.0,)])
+
+
 def test_a_late_event_corrects_trailing_counts_across_midnight(spark, home, stream):
     job = stream(features.count_trailing_windows, schemas.RAW_EVENTS, "counts_table", "ledger")
     job.process([event("a", at("00:10"), "dropoff")])
