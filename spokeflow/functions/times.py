@@ -45,6 +45,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """All days from ``first`` through ``last``."""
+    return [first + offset * DAY for offset in range((last - first).days + 1)]
+
+
 def floor_time(moment: datetime, length: timedelta) -> datetime:
     """The start of the epoch-aligned window that holds ``moment``."""
     return EPOCH + (as_utc(moment) - EPOCH) // length * length
@@ -55,9 +60,9 @@ def iso_text(moment: datetime) -> str:
     return as_utc(moment).isoformat().replace("+00:00", "Z")
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal that does not depend on the machine's zone."""
-    return F.lit(as_utc(moment))
+def instant(moment: datetime, plus: timedelta = timedelta()) -> Column:
+    """A timestamp literal, ``plus`` some elapsed time, whatever the machine's zone."""
+    return F.lit(as_utc(moment) + plus)
 
 
 def shifted(ts: Column | str, step: timedelta, steps: Column | int = 1) -> Column:

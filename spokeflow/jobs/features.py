@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow import schemas
 from spokeflow.catalog import WINDOW_COUNTS, both_counts
-from spokeflow.functions.times import DAY, as_utc, instant, midnight, utc_date
+from spokeflow.functions.times import DAY, as_utc, days_between, instant, midnight, utc_date
 from spokeflow.operators import audit, upsert, windows
 from spokeflow.operators.messages import parse_event_lines
 from spokeflow.sources.feature_table import FeatureTable, MergeReport
@@ -165,8 +165,7 @@ def backfill_features(
         return days.where(F.col("run_day").between(first_day, last_day))
 
     done = {row.run_day for row in reported().collect()}
-    days = (first_day + offset * DAY for offset in range((last_day - first_day).days + 1))
-    pending = [day for day in days if day not in done]
+    pending = [day for day in days_between(first_day, last_day) if day not in done]
     for start in range(0, len(pending), days_per_step):
         report = _backfill_step(events, table, pending[start : start + days_per_step])
         small_table(spark, report, BACKFILL_REPORT).write.mode("append").parquet(progress)

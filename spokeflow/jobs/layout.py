@@ -23,7 +23,7 @@ def load_events(spark: SparkSession, source: str, event_table: str) -> None:
 
 def load_features(spark: SparkSession, source: str, feature_table: str) -> None:
     """Copy feature rows, unchanged, into a table that can be merged into."""
-    FeatureTable(spark, feature_table).load(read_table(spark, source, schemas.STATION_FEATURES))
+    FeatureTable(spark, feature_table).append(read_table(spark, source, schemas.STATION_FEATURES))
 
 
 def cluster_features(spark: SparkSession, source: str, stations: str, feature_table: str) -> None:
@@ -38,7 +38,7 @@ def cluster_features(spark: SparkSession, source: str, stations: str, feature_ta
         "station_id", F.col("city_id").alias("listed_city")
     )
     features = lookup(read_table(spark, source, schemas.STATION_FEATURES), cities, ["station_id"])
-    table.load(features.withColumn("city_id", F.coalesce("city_id", "listed_city")))
+    table.append(features.withColumn("city_id", F.coalesce("city_id", "listed_city")))
 
 
 def compact_events(spark: SparkSession, event_table: str, day: date) -> None:

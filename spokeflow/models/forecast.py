@@ -20,6 +20,7 @@ from spokeflow.functions.times import (
     DAY,
     HOUR,
     as_utc,
+    days_between,
     instant,
     iso_text,
     shifted,
@@ -60,8 +61,8 @@ class Outlook:
 
     def history_days(self) -> list[date]:
         """The UTC days that the history reaches into."""
-        first, last = as_utc(self.start - self.history).date(), as_utc(self.start).date()
-        return [first + offset * DAY for offset in range((last - first).days + 1)]
+        start = as_utc(self.start)
+        return days_between((start - self.history).date(), start.date())
 
     def period_start(self) -> Column:
         """The instant at which a row's ``period`` starts."""
@@ -71,7 +72,7 @@ class Outlook:
 def history_from_events(events: DataFrame, outlook: Outlook) -> DataFrame:
     """Net change per station and past ``period``, from the events known at the outlook's start."""
     start = instant(outlook.start)
-    recent = F.col("ts_iso") >= instant(outlook.start - outlook.history)
+    recent = F.col("ts_iso") >= instant(outlook.start, -outlook.history)
     known = movements(events).where(recent & (F.col("ts_iso") < start))
     period = window_index("ts_iso", outlook.period, outlook.start).alias("period")
     periods = known.where(F.col("ingested_at") < start).groupBy("station_id", period)
@@ -83,7 +84,7 @@ def history_from_features(tall: DataFrame, outlook: Outlook) -> DataFrame:
     if outlook.period != HOURLY_NET_CHANGE.length:
         raise ValueError("stored net changes can only feed an hourly outlook")
     period = (window_index("as_of", HOUR, outlook.start) - 1).alias("period")
-    oldest = instant(outlook.start - outlook.history + HOUR)
+    oldest = instant(outlook.start, HOUR - outlook.history)
     closed = tall.where(HOURLY_NET_CHANGE.matches_row() & is_finite(F.col("value")))
     closed = closed.where(F.col("as_of").between(oldest, instant(outlook.start)))
     return closed.groupBy("station_id", period).agg(F.max("value").alias("net_change"))
@@ -212,7 +213,8 @@ def _period_grid(history: DataFrame, stations: DataFrame, outlook: Outlook) -> D
 def _with_plausible_change(grid: DataFrame) -> DataFrame:
     """Add ``plausible``: the actual change, held within a few times what is normal for its hour.
 
-    Otherwise one stuck sensor, repeating an event for an hour, would decide a whole model.
+    Otherwise one stuck sensor, repeating an event for an hour, would decide a whole model. What is
+    normal is taken from all days of the history, so that a fault on the first day is caught too.
     """
     all_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     normal = F.percentile_approx(F.abs("actual"), 0.75, 100).over(all_days)

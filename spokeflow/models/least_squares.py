@@ -70,12 +70,12 @@ class Regression:
         """
         width = len(self.features)
         indexes = range(width)
-        spread = [f"sqrt({_cov('moments', i, i)})" for i in indexes]
+        scale = [f"sqrt({_cov('moments', i, i)})" for i in indexes]
         correlations = [
-            f"try_divide({_cov('moments', i, j)}, {spread[i]} * {spread[j]}) AS _r{i}{j}"
+            f"try_divide({_cov('moments', i, j)}, {scale[i]} * {scale[j]}) AS _r{i}{j}"
             for i, j in combinations(indexes, 2)
         ]
-        goals = [f"try_divide({_cov('moments', i, width)}, {spread[i]}) AS _g{i}" for i in indexes]
+        goals = [f"try_divide({_cov('moments', i, width)}, {scale[i]}) AS _g{i}" for i in indexes]
         matrix = [
             ["1" if i == j else f"_r{min(i, j)}{max(i, j)}" for j in indexes] for i in indexes
         ]
@@ -83,7 +83,7 @@ class Regression:
         def weight(column: int) -> str:
             """Cramer's rule on the symmetric system of standardised features, scaled back."""
             replaced = [*matrix[:column], [f"_g{i}" for i in indexes], *matrix[column + 1 :]]
-            return f"if(is_unique, {_determinant(replaced)} / _det / {spread[column]}, 0)"
+            return f"if(is_unique, {_determinant(replaced)} / _det / {scale[column]}, 0)"
 
         varying = " AND ".join(f"{_cov('moments', i, i)} > 0" for i in indexes)
         explained = " + ".join(f"coef[{i}] * {_cov('moments', i, width)}" for i in indexes)

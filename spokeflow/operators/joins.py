@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from spokeflow.functions.columns import each_step
+from spokeflow.operators.parallelism import task_count
 from spokeflow.sources.formats import JSON_OPTIONS
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -29,11 +31,6 @@ def table_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], size: int | None = None
 ) -> DataFrame:
@@ -62,7 +59,7 @@ def attach_each(rows: DataFrame, few: DataFrame) -> DataFrame:
         return rows.select("*", F.inline(constant))
     tasks = task_count(rows)
     dealt = rows.withColumn("_block", F.pmod(F.hash(*rows.columns), F.lit(tasks)))
-    copies = few.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    copies = few.withColumn("_block", each_step(tasks))
     return dealt.join(copies.hint("merge"), "_block").drop("_block")
 
 
@@ -71,6 +68,6 @@ def _salted_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str])
     digest = F.xxhash64(*keys)
     hot = facts.select(digest.alias("digest")).freqItems(["digest"], HOT_SHARE).first()[0]
     salts = F.when(digest.isin(hot), task_count(facts)).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copies = dimension.withColumn("_salt", each_step(salts))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

@@ -1,5 +1,6 @@
 """The prediction target, a station's net change, and the training sets built around it."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -7,18 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import DROPOFF, PICKUP, Feature, bikes_moved, signed_delta
-from spokeflow.functions.columns import any_of
+from spokeflow.functions.columns import any_of, each_step
 from spokeflow.functions.times import (
     HALF_HOUR,
     HOUR,
     MICROSECOND,
+    as_utc,
     instant,
     shifted,
     window_end,
     window_index,
     window_start,
 )
-from spokeflow.operators.joins import lookup, task_count
+from spokeflow.operators.joins import lookup
+from spokeflow.operators.parallelism import task_count
+from spokeflow.operators.reshape import to_wide
 
 
 def movements(events: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def net_change_over(spans: DataFrame, events: DataFrame, hours: int) -> DataFram
     instants; for all others, hourly sums do.
     """
     spans = spans.select("station_id", "start").distinct()
-    steps = spans.withColumn("step", F.explode(F.lit(list(range(hours)))))
+    steps = spans.withColumn("step", each_step(hours))
     covered = steps.withColumn(
         "hour_start", shifted(window_start("start", HOUR), HOUR, F.col("step"))
     )
@@ -68,20 +72,24 @@ def attach_features_asof(
     it is valid, which makes this an equi-join on station and hour: no station's history has to be
     sorted in one task.
     """
-    known = tall.dropna(subset=["station_id", "as_of", "value"])
-    known = known.where(any_of(feature.matches_row() for feature in features))
-    expiry = F.coalesce(*(F.when(f.matches_row(), shifted("as_of", f.length)) for f in features))
-    most_hours = max(-(-feature.length // HOUR) for feature in features)
+    wide = to_wide(tall.dropna(subset=["value"]), features)
+    most_hours = max(math.ceil(feature.length / HOUR) for feature in features)
     first_hour = window_end(shifted("as_of", -MICROSECOND), HOUR)
-    valid = (
-        known.withColumns({"expiry": expiry, "first_hour": first_hour})
-        .withColumn("step", F.explode(F.lit(list(range(most_hours)))))
-        .withColumn("label_ts", shifted("first_hour", HOUR, F.col("step")))
-        .where(F.col("label_ts") < F.col("expiry"))
-    )
-    dated = F.struct("as_of", "value")
-    values = valid.groupBy("station_id", "label_ts").agg(
-        *(F.max(F.when(each.matches_row(), dated))["value"].alias(each.column) for each in features)
+    is_valid = {
+        each.column: F.col(each.column).isNotNull()
+        & (F.col("label_ts") < shifted("as_of", each.length))
+        for each in features
+    }
+    newest = [
+        F.max_by(name, F.when(valid, F.col("as_of"))).alias(name)
+        for name, valid in is_valid.items()
+    ]
+    values = (
+        wide.withColumn("step", each_step(most_hours))
+        .withColumn("label_ts", shifted(first_hour, HOUR, F.col("step")))
+        .where(any_of(is_valid.values()))
+        .groupBy("station_id", "label_ts")
+        .agg(*newest)
     )
     attached = labels.join(values, ["station_id", "label_ts"], "left")
     return attached.fillna({feature.column: 0.0 for feature in features})
@@ -102,14 +110,13 @@ def hourly_examples(
     net change of the h-th hour from ``as_of``. A station's rows meet in one task only after they
     are reduced to one per hour.
     """
-    hours = (last - first) // HOUR + 1
-    origin = first - HOUR
-    in_range = (F.col("ts_iso") >= instant(origin)) & (
-        F.col("ts_iso") < instant(last + horizons * HOUR)
-    )
+    origin = as_utc(first) - HOUR
+    hours = (as_utc(last) - origin) // HOUR
+    ts = F.col("ts_iso")
+    in_range = (ts >= instant(origin)) & (ts < instant(last, horizons * HOUR))
     as_of = shifted(instant(first), HOUR, F.col("hour"))
     seen = F.col("ingested_at") < as_of if only_known else F.lit(True)
-    in_last_half = F.col("ts_iso") >= shifted(as_of, -HALF_HOUR)
+    in_last_half = ts >= shifted(as_of, -HALF_HOUR)
     activity = (
         movements(events)
         .where(in_range)

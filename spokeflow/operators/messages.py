@@ -9,6 +9,7 @@ from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.strict_json import FlatObject
 from spokeflow.functions.text import decode_base64
 from spokeflow.functions.times import parse_date, parse_sensor_time, utc_date
+from spokeflow.operators.parallelism import spread
 from spokeflow.schemas import EVENT_COLUMNS
 
 # The fields that every event must have, in the order in which they are checked.
@@ -22,7 +23,7 @@ def parse_messages(messages: DataFrame, derive_day: bool = False) -> DataFrame:
     Only refused rows keep their ``body``. ``event_date`` is required and taken as sent, unless
     ``derive_day`` asks for the UTC date of ``ts_iso``.
     """
-    payloads = messages.withColumns({"source": F.lit("stream"), "payload": F.col("body")})
+    payloads = spread(messages).withColumns({"source": F.lit("stream"), "payload": F.col("body")})
     return _parse_payloads(payloads, derive_day)
 
 
@@ -33,7 +34,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     always derived. The ``body`` of a refused envelope is its data as pushed.
     """
     data = F.col("data")
-    payloads = envelopes.withColumns(
+    payloads = spread(envelopes).withColumns(
         {"source": F.lit("push"), "body": data.cast("binary"), "payload": decode_base64(data)}
     )
     return _parse_payloads(payloads, derive_day=True)

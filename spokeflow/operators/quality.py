@@ -81,7 +81,7 @@ def freshness(
     newest = known.groupBy("station_id").agg(
         *(F.max(F.when(each.matches_row(), F.col("as_of"))).alias(each.column) for each in features)
     )
-    expiries = {each: instant(run_time - each.length) for each in features}
+    expiries = {each: instant(run_time, -each.length) for each in features}
     states = [
         F.struct(*each.labels(), (F.col(each.column) > expiry).alias("fresh"))
         for each, expiry in expiries.items()

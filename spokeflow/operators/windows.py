@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import IS_PEAK_STATION, TRAILING_FEATURES, WINDOW_COUNTS, Feature
+from spokeflow.functions.columns import each_step
 from spokeflow.functions.times import HALF_HOUR, instant, shifted, window_end
-from spokeflow.operators.joins import lookup, table_bytes, task_count
+from spokeflow.operators.joins import lookup, table_bytes
+from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.reshape import to_tall
 
 
@@ -68,7 +70,7 @@ def trailing_wide(events: DataFrame, features: Sequence[Feature], run_time: date
     upper bound: a live run also counts events from sensors whose clocks run fast.
     """
     longest = max(feature.length for feature in features)
-    recent = events.where(_since(run_time - longest))
+    recent = events.where(_within(longest, run_time))
     values = recent.groupBy("station_id").agg(*_trailing_values(features, run_time))
     return values.withColumn("as_of", instant(run_time))
 
@@ -94,7 +96,7 @@ def sliding_counts(slots: DataFrame, length: timedelta, step: timedelta = HALF_H
     if length % step:
         raise ValueError(f"a window of {length} is not a whole number of steps of {step}")
     by_station = slots.repartition(task_count(slots), "station_id")
-    covering = by_station.withColumn("_later", F.explode(F.lit(list(range(length // step)))))
+    covering = by_station.withColumn("_later", each_step(length // step))
     windows = covering.groupBy("station_id", shifted("as_of", step, F.col("_later")).alias("as_of"))
     return windows.agg(*(F.sum(feature.name).alias(feature.name) for feature in WINDOW_COUNTS))
 
@@ -133,13 +135,13 @@ def catalog_snapshot(events: DataFrame, stations: DataFrame, run_time: datetime)
     return to_tall(wide, (*TRAILING_FEATURES, IS_PEAK_STATION), ids=["city_id", "station_id"])
 
 
-def _since(start: datetime) -> Column:
-    return F.col("ts_iso") >= instant(start)
+def _within(length: timedelta, run_time: datetime) -> Column:
+    return F.col("ts_iso") >= instant(run_time, -length)
 
 
 def _trailing_values(features: Sequence[Feature], run_time: datetime) -> list[Column]:
     return [
-        each.aggregate(each.matches_event() & _since(run_time - each.length)).alias(each.column)
+        each.aggregate(each.matches_event() & _within(each.length, run_time)).alias(each.column)
         for each in features
     ]
 

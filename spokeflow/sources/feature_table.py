@@ -1,7 +1,8 @@
 """The tall feature table: by day of ``as_of``, clustered by city and station."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -54,18 +55,12 @@ class FeatureTable(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, by_event_date: bool = False):
         require_locations(feature_table=path)
         stored = [child.name for child in Folder(spark, path).children()]
-        if any(name.endswith(".parquet") for name in stored):
-            raise ValueError(f"{path} is not partitioned by day; lay it out first")
         if by_event_date or any(name.startswith("event_date=") for name in stored):
             schema, day = schemas.STATION_FEATURES, "event_date"
         else:
             schema, day = f"{schemas.STATION_FEATURES}, as_of_date date", "as_of_date"
         super().__init__(spark, path, schema, day, cluster_by=["city_id", *FEATURE_KEY])
 
-    def load(self, features: DataFrame) -> None:
-        """Add feature rows as they are, repeated keys included."""
-        self.append(features.withColumn(self.partition_by, utc_date("as_of")))
-
     def merge(self, updates: DataFrame) -> MergeReport:
         """Stage feature rows, upsert them and drop the staged copy."""
         with staged(updates) as rows:
@@ -82,20 +77,19 @@ class FeatureTable(PartitionedTable):
         self.create_if_absent()
         self.recover()
         self._require_days_filled()
-        stored = self.read_around(updates.withColumn(self.partition_by, utc_date("as_of")), "as_of")
+        stored = self.read_around(self._conformed(updates), "as_of")
         with staged(match_updates(updates, stored)) as matched:
             days = _summarise_by_day(matched).collect()
             if any(day.repeats_key for day in days):
                 raise RepeatedKeyError(f"the rows to merge into {self.folder.path} repeat a key")
             self._apply(matched, days)
-        by_day = {
-            covered: MergeReport(*_totals(day for day in days if day.covered == covered))
-            for covered in {day.covered for day in days}
-        }
-        report = MergeReport(*_totals(days), by_day)
+        report = _report(days)
         log.info("Staged %d rows, affected %d", report.staged_rows, report.affected_rows)
         return report
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return super()._conformed(rows.withColumn(self.partition_by, utc_date("as_of")))
+
     def _require_days_filled(self) -> None:
         """Refuse a table whose rows a merge would not find, because they are under no day."""
         if self.partition_by != "event_date":
@@ -105,8 +99,7 @@ class FeatureTable(PartitionedTable):
 
     def _apply(self, matched: DataFrame, days: list[Row]) -> None:
         own_day = utc_date("as_of")
-        new_rows = matched.where(F.col("copies") == 0)
-        new_rows = new_rows.withColumns({"event_date": own_day, self.partition_by: own_day})
+        new_rows = matched.where(F.col("copies") == 0).withColumn("event_date", own_day)
         changing = {day.partition for day in days if day.changed_bytes}
         in_changing_day = own_day.isin([F.lit(day).cast("date") for day in changing])
 
@@ -134,6 +127,12 @@ def _summarise_by_day(matched: DataFrame) -> DataFrame:
     return summary.withColumns({name: F.col(name).cast("string") for name in days})
 
 
-def _totals(days: Iterable[Row]) -> list[int]:
-    days = list(days)
-    return [sum(day[name] for day in days) for name in ("staged", "inserted", "updated")]
+def _report(days: list[Row]) -> MergeReport:
+    def totals(rows: list[Row]) -> list[int]:
+        return [sum(row[name] for row in rows) for name in ("staged", "inserted", "updated")]
+
+    by_covered_day = defaultdict(list)
+    for day in days:
+        by_covered_day[day.covered].append(day)
+    by_day = {day: MergeReport(*totals(rows)) for day, rows in by_covered_day.items()}
+    return MergeReport(*totals(days), by_day)

@@ -98,6 +98,16 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return ScratchFolder(shared_folder(spark), purpose).path
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``workspace``, but the folder is dropped when the block ends."""
+    folder = ScratchFolder(shared_folder(spark), purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def run_folder(root: str, run_time: datetime) -> str:
     """A new path ``run/<run time>_<unique id>``, so that no run touches another's files."""
     return f"{root}/run/{as_utc(run_time):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:12]}"
@@ -115,11 +125,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files are dropped when the block ends."""
-    folder = ScratchFolder(shared_folder(rows.sparkSession), "staged")
-    try:
-        yield _through_files(rows, folder.path)
-    finally:
-        folder.remove()
+    with temporary_workspace(rows.sparkSession, "staged") as path:
+        yield _through_files(rows, path)
 
 
 @contextmanager

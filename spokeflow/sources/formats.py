@@ -37,9 +37,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read what ``write_csv`` wrote. Without a schema, the header names columns of text."""
-    return spark.read.options(**CSV_OPTIONS, **TIME_OPTIONS).csv(path, schema=schema)
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
+) -> DataFrame:
+    """Read what ``write_csv`` wrote.
+
+    Without a schema, the header names the columns. They hold text unless ``infer_types`` spends an
+    extra pass on finding their types.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, timeZone="UTC")
+    return reader.csv(path, schema=schema, inferSchema=infer_types)
 
 
 def write_json(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:

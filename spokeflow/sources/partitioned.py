@@ -4,8 +4,9 @@ The folder stays plain Parquet, which any reader can open. One writer at a time
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,11 +38,16 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self.cluster_by = list(cluster_by)
+        # Beside loose files or a file sink's log, added partitions would go unread.
+        if any(c.name.endswith((".parquet", "_spark_metadata")) for c in self.folder.children()):
+            raise ValueError(f"{path} is not a folder of plain partitions; load it into one first")
 
     def create_if_absent(self) -> None:
+        """Make the table readable, as an empty one if nothing is stored."""
         self.folder.make()
 
     def read(self) -> DataFrame:
+        """All rows. A filter on the partition column opens only the partitions that it selects."""
         return self._scan([self.folder.path])
 
     def partitions(self) -> list[Partition]:
@@ -50,8 +56,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that these rows belong to."""
-        values = rows.select(self.partition_by).distinct()
-        return [row[0] for row in values.select(values[0].cast("string")).collect()]
+        return rows.agg(self._partition_names()).first()[0]
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """Read some partitions without listing the files of the others."""
@@ -64,17 +69,15 @@ class PartitionedTable:
 
         The column holds whole numbers or times. Its range reaches the scan and skips whole files.
         """
-        partition, position = F.col(self.partition_by), F.col(column).cast("long")
-        partitions, has_null, low, high = rows.agg(
-            F.collect_set(partition).cast("array<string>"),
-            F.bool_or(partition.isNull()),
+        position = F.col(column).cast("long")
+        partitions, low, high = rows.agg(
+            self._partition_names(),
             F.min(position),
             # As a number, a time has lost its fraction of a second.
             F.max(F.coalesce(F.try_add(position, F.lit(1)), position)),
         ).first()
         bounds = [F.lit(bound).cast(self.schema[column].dataType) for bound in (low, high)]
-        stored = self.read_partitions([*partitions, None] if has_null else partitions)
-        return stored.where(F.col(column).between(*bounds))
+        return self.read_partitions(partitions).where(F.col(column).between(*bounds))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Declared columns they lack are null."""
@@ -121,10 +124,11 @@ class PartitionedTable:
         without rows.
         """
         self.recover()
+        stored = self.read_partitions(partitions)
+        self._require_declared_columns(stored)
         staging = ScratchFolder(self.folder / "_staging", "rewrite")
         try:
-            rows = self._conformed(change(self.read_partitions(partitions)))
-            rows.write.parquet((staging / "rows").path)
+            self._conformed(change(stored)).write.parquet((staging / "rows").path)
             for partition in emptied:
                 self._inside(staging / "emptied", partition).make()
         except Exception:
@@ -140,6 +144,13 @@ class PartitionedTable:
             if _ready(staging).exists():
                 self._swap_in(staging)
 
+    def _require_declared_columns(self, stored: DataFrame) -> None:
+        """Refuse to rewrite files with more columns, which would be lost. One file is checked."""
+        for file in stored.inputFiles()[:1]:
+            found = self.spark.read.parquet(unquote(file)).columns
+            if undeclared := sorted(set(found) - set(self.schema.names)):
+                raise ValueError(f"rewriting {self.folder.path} would drop {undeclared}")
+
     def _swap_in(self, staging: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet((staging / "rows").path)
         self.overwrite_partitions(rows)
@@ -150,11 +161,12 @@ class PartitionedTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self._conformed(self.spark.range(0).select().limit(0))
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the declared columns and types."""
         present = set(rows.columns)
         return rows.selectExpr(
             *(
@@ -170,13 +182,21 @@ class PartitionedTable:
         if self.cluster_by:
             order = [self.partition_by, *self.cluster_by]
             # The last key splits even a run of identical rows.
-            spread = rows.withColumn("_origin", F.spark_partition_id())
-            rows = spread.repartitionByRange(*order, "_origin").drop("_origin")
-            rows = rows.sortWithinPartitions(*order)
+            rows = (
+                rows.withColumn("_origin", F.spark_partition_id())
+                .repartitionByRange(*order, "_origin")
+                .drop("_origin")
+                .sortWithinPartitions(*order)
+            )
         else:
             rows = rows.hint("rebalance", self.partition_by)
         return rows.write.partitionBy(self.partition_by)
 
+    def _partition_names(self) -> Column:
+        """An aggregate of the distinct partitions. The struct keeps the null one in the set."""
+        values = F.collect_set(F.struct(self.partition_by))[self.partition_by]
+        return values.cast("array<string>")
+
     def _inside(self, parent: Folder, partition: Partition) -> Folder:
         return parent / f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 

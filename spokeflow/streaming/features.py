@@ -1,5 +1,6 @@
 """Streams that keep feature tables current."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -143,7 +144,7 @@ def count_trailing_windows(
     table = PartitionedTable(spark, counts_table, schema, "computed_date")
     table.create_if_absent()
     slots = Ledger(spark, ledger, SLOT_COUNTS)
-    reach = range(-(-length // DAY) + 1)
+    reach = range(math.ceil(length / DAY) + 1)
 
     def update(batch: DataFrame, load_id: str) -> None:
         placed = batch.where(F.col("station_id").isNotNull())

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from spokeflow import schemas
 from spokeflow.jobs import layout
 from spokeflow.sources.event_table import open_events
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.partitioned import PartitionedTable
-from tests.builders import at, data_files, event, events_table, fail_once
+from tests.builders import add_file, at, data_files, event, events_table, fail_once
 from tests.comparison import assert_rows, physical_plan
 
 REPAIRED = [
@@ -95,3 +96,16 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, home):
 
     assert len(data_files(home)) == 1
     assert_rows(table.read().select("station_id"), [("a",), ("b",), ("c",)])
+
+
+def test_a_folder_of_loose_files_is_not_taken_for_a_table(spark, home):
+    with pytest.raises(ValueError, match="plain partitions"):
+        open_events(spark, add_file(home, [], schemas.RAW_EVENTS))
+
+
+def test_a_rewrite_refuses_to_drop_columns_it_does_not_know(spark, home):
+    path = f"{home}/their events"
+    rows = events_table(spark, [event("a", at("10:00"))]).selectExpr("*", "7 AS firmware")
+    rows.write.partitionBy("event_date").parquet(path)
+    with pytest.raises(ValueError, match="firmware"):
+        layout.compact_events(spark, path, date(2025, 9, 24))

@@ -42,7 +42,7 @@ def table(spark, home):
         feature("old", 9.0, at("12:00", 1)),
     ]
     table = FeatureTable(spark, f"{home}/features")
-    table.load(features_table(spark, stored))
+    table.append(features_table(spark, stored))
     return table
 
 
@@ -130,8 +130,6 @@ def test_the_clustered_layout_is_sorted_and_can_be_merged_into(spark, home):
     assert file.startswith("event_date=2025-09-24/")
     stored = pq.ParquetFile(f"{home}/table/{file}").read(["city_id", "station_id", "value"])
     assert rows_of(stored) == [("c1", "b", 1), ("c1", "d", 1), ("c2", "a", 2), ("c2", "c", 1)]
-    with pytest.raises(ValueError, match="not partitioned"):
-        FeatureTable(spark, source)
 
 
 def test_a_table_with_rows_under_no_day_is_refused_rather_than_doubled(spark, home):
@@ -175,7 +173,7 @@ def test_a_queue_of_batches_equals_merging_them_one_by_one(spark, home, table):
         3: [feature("a", 14.0, NOON)] + [feature("y", 15.0, NOON)] * 2,
     }
     one_by_one = FeatureTable(spark, f"{home}/one_by_one")
-    one_by_one.load(table.read())
+    one_by_one.append(table.read())
     for batch_id in (1, 2):
         one_by_one.merge(features_table(spark, batches[batch_id]))
     rows = [{**row, "batch_id": batch_id} for batch_id in (3, 2, 1) for row in batches[batch_id]]

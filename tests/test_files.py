@@ -42,6 +42,14 @@ def test_text_formats_keep_white_space_quotes_and_microseconds(spark, home, writ
     assert_rows(read(spark, f"{home}/out", schemas.RAW_EVENTS), rows_of(events))
 
 
+def test_csv_types_can_be_inferred(spark, home):
+    events = events_table(spark, [event("a", at("10:00:00.5"), delta=2**40, city_id="c1")])
+    formats.write_csv(events, f"{home}/out")
+    inferred = formats.read_csv(spark, f"{home}/out", infer_types=True)
+    assert inferred.dtypes == events.dtypes
+    assert_rows(inferred, rows_of(events))
+
+
 def test_the_consumer_waits_for_a_complete_export(spark, home):
     formats.write_csv(spark.range(3), f"{home}/partial")
     with pytest.raises(FileNotFoundError):

@@ -93,17 +93,18 @@ def test_the_backtest_covers_every_city(spark, data_root):
     assert all(0 < city.mae <= city.rmse < city.no_change_rmse for city in cities)
 
 
-def test_inputs_use_earlier_days_only(spark):
+def test_inputs_average_earlier_days_only(spark):
     changes = {19: 2, 20: 10, 22: 6, 23: 100}
     rows = [event("a", at("18:30", day), "dropoff", change) for day, change in changes.items()]
     outlook = Outlook(RUN_TIME, periods=1)
     history = history_from_events(events_table(spark, rows), outlook)
     inputs = forecast_inputs(history, small_table(spark, STATIONS[:1], schemas.STATIONS), outlook)
     evenings = inputs.where("period IN (-72, -24, 0)")
-    # The 20th and 21st are a weekend, and the 21st had no events.
+    # The 20th and 21st are a weekend, and the 21st had no events. A change of 10 is normal, so
+    # the 100 enters the means as 2 * 10 + 10.
     assert_rows(
         evenings.select("period", "days_seen", "usual", "usual_on_like_days", "actual"),
-        [(-72, 2, 6.0, 10.0, 0.0), (-24, 4, 4.5, 4.0, 100.0), (0, 5, 23.6, 36.0, None)],
+        [(-72, 2, 6.0, 10.0, 0.0), (-24, 4, 4.5, 4.0, 100.0), (0, 5, 48 / 5, 38 / 3, None)],
     )
 
 

@@ -68,7 +68,7 @@ def test_history_is_sorted_and_splits_a_time_that_most_rows_share(spark, many_ta
 
 def test_identical_feature_rows_are_written_by_several_tasks(spark, many_tasks, home):
     copies = features_table(spark, [feature("a", 1.0, at("10:00"))] * 800).repartition(8)
-    FeatureTable(spark, home).load(copies)
+    FeatureTable(spark, home).append(copies)
     assert len(data_files(home)) >= 4
 
 

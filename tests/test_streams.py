@@ -143,7 +143,7 @@ def test_windows_close_by_ingest_time_and_their_state_is_dropped(spark, home, st
 
 def test_totals_replace_stored_values_however_late_an_event_is(spark, home, stream):
     old = [feature("a", 50.0, at("10:30", 1))] * 2 + [feature("other", 7.0, at("10:30", 1))]
-    FeatureTable(spark, f"{home}/feature_table").load(features_table(spark, old))
+    FeatureTable(spark, f"{home}/feature_table").append(features_table(spark, old))
     job = stream(features.upsert_window_counts, schemas.RAW_EVENTS, "feature_table", "ledger")
 
     job.process([event("a", at("10:00", 1)), event("a", at("10:00")), event(None, at("10:00"))])
