@@ -43,6 +43,14 @@ class LinesReport:
     lines_skipped: int
 
 
+@dataclass(frozen=True)
+class AuditReport:
+    """Where an audit was written, and about how many stations it covers."""
+
+    folder: str
+    stations: int
+
+
 @dataclass(frozen=True)
 class QueueReport:
     """The merge of a queue of batches, and where its refused batches were put."""
@@ -84,13 +92,20 @@ def refresh_trailing_features(
     feature_table: str,
     run_time: datetime,
     window_len: str = "5h",
+    trust_event_date: bool = False,
 ) -> MergeReport:
-    """Merge each active station's trailing pickup and dropoff counts into the feature table."""
+    """Merge each active station's trailing pickup and dropoff counts into the feature table.
+
+    Events may be filed under any day, so only file statistics narrow the scan. For a table that is
+    kept repaired, ``trust_event_date`` skips older partitions altogether.
+    """
     require_locations(event_table=event_table, feature_table=feature_table)
     features = both_counts(window_len)
     if set(features) & set(WINDOW_COUNTS):
         raise ValueError(f"trailing counts over {window_len} would overwrite the tumbling counts")
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
+    if trust_event_date:
+        events = events.where(F.col("event_date") >= (as_utc(run_time) - features[0].length).date())
     return FeatureTable(spark, feature_table).merge(windows.trailing(events, features, run_time))
 
 
@@ -114,13 +129,13 @@ def features_from_json_lines(spark: SparkSession, source: str, output: str) -> L
 
 def audit_windows(
     spark: SparkSession, event_table: str, audit_root: str, run_time: datetime
-) -> str:
-    """Write every window's counts as JSON arrays into a new run folder, and return that folder."""
+) -> AuditReport:
+    """Write every window's counts as JSON arrays into a new run folder."""
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
     stations = events.agg(F.approx_count_distinct("station_id", rsd=0.2)).first()[0]
     folder = run_folder(audit_root, run_time)
     audit.batch_lines(windows.tumbling(events), stations).write.text(folder)
-    return folder
+    return AuditReport(folder, stations)
 
 
 def merge_batches(
@@ -147,12 +162,14 @@ def backfill_features(
     first_day: date,
     last_day: date,
     days_per_step: int = 31,
+    trust_event_date: bool = False,
 ) -> DataFrame:
     """Recount a range of days into the feature table, and report what each day changed.
 
     A step's report is added to ``progress`` after its merge, and a restart skips the days found
     there. A step that was cut short is merged again, which gives the same table; rows that it had
-    already inserted are then reported as updated.
+    already inserted are then reported as updated. With ``trust_event_date``, a step reads only the
+    partitions of its own days.
     """
     if last_day < first_day:
         raise ValueError("the last day lies before the first")
@@ -167,7 +184,9 @@ def backfill_features(
     done = {row.run_day for row in reported().collect()}
     pending = [day for day in days_between(first_day, last_day) if day not in done]
     for start in range(0, len(pending), days_per_step):
-        report = _backfill_step(events, table, pending[start : start + days_per_step])
+        days = pending[start : start + days_per_step]
+        candidates = events.where(F.col("event_date").isin(days)) if trust_event_date else events
+        report = _backfill_step(candidates, table, days)
         small_table(spark, report, BACKFILL_REPORT).write.mode("append").parquet(progress)
     return reported()
 

@@ -119,14 +119,12 @@ def out_of_fold_scores(
     samples: DataFrame, folds: int = 3, trees: int = 50, depth: int = 6, seed: int = 0
 ) -> DataFrame:
     """Each sample's ``score`` for ``positive``, from a forest trained on the other folds only."""
-    fold = F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(folds)).cast("int")
-    examples = samples.select(
-        "sample_id",
-        "positive",
-        fold.alias("fold"),
-        _as_label(F.col("positive"), classes=2),
-        array_to_vector("features").alias("features", metadata=_vector_metadata(samples)),
-    )
+    fold = F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(folds)).cast("int").alias("fold")
+    if samples.isEmpty():
+        return samples.select("sample_id", "positive", fold, F.lit(0.0).alias("score"))
+    label = _as_label(F.col("positive"), classes=2)
+    vector = array_to_vector("features").alias("features")
+    examples = samples.select("sample_id", "positive", fold, label, vector)
 
     def scores_of(number: int) -> DataFrame:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed + number)
@@ -171,13 +169,6 @@ def _as_label(position: Column, classes: int) -> Column:
     return position.cast("double").alias("label", metadata=metadata)
 
 
-def _vector_metadata(samples: DataFrame) -> dict:
-    first = samples.select(F.array_size("features")).first()
-    if first is None:
-        raise TrainingError("there is no usable sample")
-    return {"ml_attr": {"num_attrs": first[0]}}
-
-
 def _faults(classes: list[ClassWeights]) -> Iterator[str]:
     if not 2 <= len(classes) <= MAX_CLASSES:
         yield f"has {len(classes)} classes"

@@ -1,6 +1,6 @@
 """Feature rows gathered into batches per window, as lines of JSON for auditing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import evaluated_once
@@ -20,18 +20,13 @@ def batch_lines(features: DataFrame, stations: int, batch_size: int = BATCH_SIZE
 
     ``stations`` is about how many stations there are. It decides only how the work is spread.
     """
-    order = F.col("station_id").asc_nulls_first()
-    if stations <= STATIONS_PER_TASK:
-        place = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(order))
-        numbered = features.withColumn("rows_through", place)
-    else:
-        numbered = running_totals(features.withColumn("rows", F.lit(1)), [order], ["rows"], _WINDOW)
-    batches = numbered.groupBy(*_WINDOW, F.expr(f"(rows_through - 1) div {batch_size}"))
+    numbered = _with_place(features, F.col("station_id"), stations)
+    batches = numbered.groupBy(*_WINDOW, F.expr(f"place div {batch_size}"))
     rows = F.sort_array(F.collect_list(F.struct(*FEATURE_COLUMNS)))
     return batches.agg(F.to_json(rows, JSON_OPTIONS).alias("line")).select("line")
 
 
-def parse_batch_lines(lines: DataFrame) -> DataFrame:
+def parse_batch_lines(lines: DataFrame, stations: int) -> DataFrame:
     """One row per line of ``batch_lines``: its window, ``batch_no``, stations and values."""
     rows = F.from_json("line", f"array<struct<{FEATURE_ROWS}>>", TIME_OPTIONS)
     batches = lines.select(evaluated_once(rows).alias("rows")).select(
@@ -39,6 +34,16 @@ def parse_batch_lines(lines: DataFrame) -> DataFrame:
         F.col("rows.station_id").alias("station_ids"),
         F.col("rows.value").alias("counts"),
     )
-    in_order = Window.partitionBy(*_WINDOW).orderBy(F.col("station_ids")[0].asc_nulls_first())
-    batch_no = (F.row_number().over(in_order) - 1).alias("batch_no")
-    return batches.select(*_WINDOW, batch_no, "station_ids", "counts")
+    numbered = _with_place(batches, F.col("station_ids")[0], stations)
+    batch_no = F.col("place").cast("int").alias("batch_no")
+    return numbered.select(*_WINDOW, batch_no, "station_ids", "counts")
+
+
+def _with_place(rows: DataFrame, station: Column, stations: int) -> DataFrame:
+    """Add each row's ``place`` within its window, from 0 in the order of ``station``."""
+    order = station.asc_nulls_first()
+    if stations <= STATIONS_PER_TASK:
+        in_order = Window.partitionBy(*_WINDOW).orderBy(order)
+        return rows.withColumn("place", F.row_number().over(in_order) - 1)
+    counted = running_totals(rows.withColumn("rows", F.lit(1)), [order], ["rows"], _WINDOW)
+    return counted.select(*rows.columns, (F.col("rows_through") - 1).alias("place"))

@@ -46,6 +46,16 @@ def lookup(
     return _salted_lookup(facts, dimension, keys)
 
 
+def narrowed_to(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the facts that match no row of ``wanted``, if it is small enough to broadcast.
+
+    Otherwise all facts stay. So this only saves work; the caller must still filter its result.
+    """
+    if table_bytes(wanted) > BROADCAST_BYTES:
+        return facts
+    return facts.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def attach_each(rows: DataFrame, few: DataFrame) -> DataFrame:
     """Repeat every row once per row of ``few``, such as the models to score it with.
 

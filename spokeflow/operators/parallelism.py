@@ -1,8 +1,12 @@
 """Choosing how many tasks share a piece of work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_SPLIT = 8
+TASKS_PER_FOLDER = 4
 
 
 def task_count(rows: DataFrame) -> int:
@@ -20,3 +24,12 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(min(cores, splits * MAX_SPLIT)) if 0 < 2 * splits < cores else scan
+
+
+def gather_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder into a few tasks, so that it gets a few files.
+
+    No folder is left to one task, and adaptive execution splits a large one further by its size.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(TASKS_PER_FOLDER)))
+    return salted.hint("rebalance", *folders, "_salt").drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokeflow.catalog import IS_PEAK_STATION, TRAILING_FEATURES, WINDOW_COUNTS, Feature
 from spokeflow.functions.columns import each_step
 from spokeflow.functions.times import HALF_HOUR, instant, shifted, window_end
-from spokeflow.operators.joins import lookup, table_bytes
+from spokeflow.operators.joins import lookup, narrowed_to, table_bytes
 from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.reshape import to_tall
 
@@ -47,17 +47,17 @@ def window_of(features: Sequence[Feature] = WINDOW_COUNTS) -> Column:
 def changed_since(events: DataFrame, last_run: datetime) -> DataFrame:
     """The window counts that had closed by ``last_run`` and that late events have raised since.
 
-    ``old_value`` is what that run saw, and ``value`` the count now.
+    ``old_value`` is what that run saw, and ``value`` the count now. Late events are usually few,
+    and then only their windows are counted again.
     """
-    closed = events.where(F.col("station_id").isNotNull() & (F.col("ts_iso") < instant(last_run)))
-    counts = (
-        _in_windows(closed, WINDOW_COUNTS)
-        .where(F.col("as_of") <= instant(last_run))
-        .groupBy("station_id", "_feature", "as_of")
-        .agg(
-            F.count_if(F.col("ingested_at") < instant(last_run)).cast("double").alias("old_value"),
-            F.count("*").cast("double").alias("value"),
-        )
+    cut = instant(last_run)
+    earlier = events.where(F.col("station_id").isNotNull() & (F.col("ts_iso") < cut))
+    closed = _in_windows(earlier, WINDOW_COUNTS).where(F.col("as_of") <= cut)
+    window, seen = ["station_id", "_feature", "as_of"], F.col("ingested_at") < cut
+    affected = narrowed_to(closed, closed.where(~seen).select(*window))
+    counts = affected.groupBy(*window).agg(
+        F.count_if(seen).cast("double").alias("old_value"),
+        F.count("*").cast("double").alias("value"),
     )
     changed = counts.where(F.col("value") > F.col("old_value"))
     return _labelled(changed, WINDOW_COUNTS, "as_of", "old_value", "value")

@@ -85,8 +85,8 @@ def audit_window_batches(
 ) -> DataFrame:
     """The batches of each window's counts, as read back from their JSON audit files."""
     events = table_path(data_dir, "raw_events")
-    folder = audit_windows(spark, events, workspace(spark, "audit"), run_time)
-    return audit.parse_batch_lines(spark.read.text(folder).toDF("line"))
+    written = audit_windows(spark, events, workspace(spark, "audit"), run_time)
+    return audit.parse_batch_lines(spark.read.text(written.folder).toDF("line"), written.stations)
 
 
 def hourly_net_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from spokeflow.operators.parallelism import gather_by
+
 # The short name "avro" needs an extra jar; this class ships with Spark itself.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -85,5 +87,5 @@ def read_avro(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     if not folders:
         return rows.write
-    writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
+    writer = gather_by(rows, folders).write.partitionBy(*folders)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

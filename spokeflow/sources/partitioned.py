@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeflow.operators.parallelism import gather_by
 from spokeflow.sources.folders import Folder, ScratchFolder, require_locations
 
 # The folder name that Spark gives to the partition of null values.
@@ -189,7 +190,7 @@ class PartitionedTable:
                 .sortWithinPartitions(*order)
             )
         else:
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = gather_by(rows, [self.partition_by])
         return rows.write.partitionBy(self.partition_by)
 
     def _partition_names(self) -> Column:

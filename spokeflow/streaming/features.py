@@ -20,7 +20,7 @@ from spokeflow.sources.folders import cached, staged
 from spokeflow.sources.partitioned import PartitionedTable
 from spokeflow.streaming.ingest import first_deliveries
 from spokeflow.streaming.ledger import FeatureLedger, Ledger
-from spokeflow.streaming.runner import read_stream, start_batches
+from spokeflow.streaming.runner import Source, read_stream, start_batches
 
 SLOT_COUNTS = "station_id string, as_of timestamp, pickup_count bigint, dropoff_count bigint"
 TRAILING_COUNTS = (
@@ -31,7 +31,7 @@ SERVING_BUCKETS = 8
 
 def count_closing_windows(
     spark: SparkSession,
-    source: str,
+    source: Source,
     feature_table: str,
     late_table: str,
     checkpoint: str,
@@ -67,7 +67,7 @@ def count_closing_windows(
 
 def upsert_window_counts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     feature_table: str,
     ledger: str,
     checkpoint: str,
@@ -89,7 +89,7 @@ def upsert_window_counts(
 
 def count_messages(
     spark: SparkSession,
-    source: str,
+    source: Source,
     event_table: str,
     quarantine: str,
     feature_table: str,
@@ -128,7 +128,7 @@ def count_messages(
 
 def count_trailing_windows(
     spark: SparkSession,
-    source: str,
+    source: Source,
     counts_table: str,
     ledger: str,
     checkpoint: str,
@@ -160,7 +160,11 @@ def count_trailing_windows(
 
 
 def serve_latest_features(
-    spark: SparkSession, source: str, serving_table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    serving_table: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of the newest value of every feature as batches arrive in any order.
 

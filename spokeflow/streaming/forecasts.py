@@ -24,7 +24,7 @@ from spokeflow.sources.partitioned import PartitionedTable
 from spokeflow.sources.tables import read_table
 from spokeflow.streaming.features import count_messages
 from spokeflow.streaming.ledger import FeatureLedger
-from spokeflow.streaming.runner import finish, read_stream, start_batches
+from spokeflow.streaming.runner import Source, finish, read_stream, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def open_forecasts(spark: SparkSession, path: str) -> PartitionedTable:
 
 def refresh_forecasts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     stations: str,
     model_table: str,
     forecast_table: str,

@@ -14,7 +14,7 @@ from spokeflow.sources.folders import cached
 from spokeflow.sources.formats import CSV_OPTIONS
 from spokeflow.sources.objects import object_name
 from spokeflow.sources.partitioned import PartitionedTable
-from spokeflow.streaming.runner import BYTES_PER_BATCH, read_stream, start_batches
+from spokeflow.streaming.runner import BYTES_PER_BATCH, Source, read_stream, start_batches
 
 CSV_FIELDS = "id string, label string, created_at string, malformed string"
 CSV_RECORDS = "object_name string, id bigint, label string, created_at string, delivery_date date"
@@ -23,7 +23,7 @@ CSV_QUARANTINED = f"object_name string, {CSV_FIELDS}, reason string, delivery_da
 
 def ingest_messages(
     spark: SparkSession,
-    source: str,
+    source: Source,
     event_table: str,
     quarantine: str,
     checkpoint: str,
@@ -47,7 +47,7 @@ def ingest_messages(
 
 
 def drop_redeliveries(
-    spark: SparkSession, source: str, archive: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: Source, archive: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each message to an archive once, however often and however late it is delivered."""
     table = open_message_archive(spark, archive)

@@ -9,7 +9,7 @@ from spokeflow.models import linear, registry
 from spokeflow.models.linear import LINEAR
 from spokeflow.sources.partitioned import PartitionedTable
 from spokeflow.sources.tables import read_table
-from spokeflow.streaming.runner import configured, read_stream
+from spokeflow.streaming.runner import Source, configured, read_stream
 
 SCORED_ROWS = "row_id bigint, env string, model_id bigint, prediction double"
 RETRAINED = "intercept double, coef array<double>, train_rows bigint, r2 double, delivery bigint"
@@ -17,7 +17,7 @@ RETRAINED = "intercept double, coef array<double>, train_rows bigint, r2 double,
 
 def score_arrivals(
     spark: SparkSession,
-    source: str,
+    source: Source,
     model_table: str,
     output: str,
     checkpoint: str,
@@ -34,7 +34,7 @@ def score_arrivals(
 
 
 def retrain_on_delivery(
-    spark: SparkSession, source: str, model_table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: Source, model_table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """After each delivery, save the model of all usable rows so far.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.sources.folders import temporary_workspace
+from spokeflow.sources.folders import temporary_workspace, workspace
 from spokeflow.streaming.runner import Started, finish
 
 
@@ -31,7 +31,8 @@ def deliver(rows: DataFrame, inbox: str) -> None:
 def replay(deliveries: Sequence[DataFrame], job: Callable[..., Started], **outputs: str) -> None:
     """Feed deliveries to ``job``, which is stopped after each and resumed for the next."""
     spark = deliveries[0].sparkSession
-    with temporary_workspace(spark, "replay") as home:
+    checkpoint = workspace(spark, "replay-checkpoint")
+    with temporary_workspace(spark, "replay-inbox") as inbox:
         for delivery in deliveries:
-            deliver(delivery, f"{home}/inbox")
-            finish(job(spark, source=f"{home}/inbox", checkpoint=f"{home}/state", **outputs))
+            deliver(delivery, inbox)
+            finish(job(spark, source=inbox, checkpoint=checkpoint, **outputs))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from spokeflow.sources.folders import Folder, require_locations
 
@@ -14,13 +15,17 @@ log = logging.getLogger(__name__)
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 1024**3
 
+# A folder that receives Parquet files, or any streaming DataFrame, such as one from a broker.
+Source = str | DataFrame
 Started = StreamingQuery | Sequence[StreamingQuery]
 
 
 def read_stream(
-    spark: SparkSession, source: str, schema: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+    spark: SparkSession, source: Source, schema: str, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files at ``source``, oldest first, under a declared schema."""
+    """Stream a source under a declared schema. Files are read oldest first."""
+    if isinstance(source, DataFrame):
+        return source.to(StructType.fromDDL(schema))
     require_locations(source=source)
     reader = spark.readStream.schema(schema)
     if bytes_per_batch:

@@ -142,6 +142,7 @@ def test_a_forest_never_sees_the_samples_it_scores(spark):
     )
     scored = classifiers.out_of_fold_scores(noise, trees=10, depth=12).toPandas()
     assert exact_areas(scored.score.to_numpy(), scored.positive.to_numpy())[0] < 0.6
+    assert classifiers.out_of_fold_scores(noise.limit(0)).columns == list(scored.columns)
 
 
 def test_curves_of_four_samples(spark, many_tasks):

@@ -159,6 +159,21 @@ def test_the_daily_run_reads_one_partition_and_writes_only_the_chosen_sinks(spar
         jobs.run_daily_features(spark, events, NOON)
 
 
+def test_trusting_the_event_date_leaves_other_days_unopened(spark, home, table):
+    events, day = f"{home}/events", NOON.date()
+    rows = [event("a", at("11:45")), event("a", at("11:45", 23))]
+    open_events(spark, events).append(events_table(spark, rows))
+    # A made-up damaged file: reading the other day would fail.
+    Path(events, "event_date=2025-09-23", "damaged.parquet").write_text("not Parquet")
+    tables = spark, events, table.folder.path
+
+    refresh = jobs.refresh_trailing_features(*tables, NOON, trust_event_date=True)
+    backfill = jobs.backfill_features(*tables, f"{home}/progress", day, day, trust_event_date=True)
+
+    assert refresh == MergeReport(2, 2, 0)
+    assert_rows(backfill, [(day, 1, 1, 0, 1)])
+
+
 def test_the_refresh_needs_both_tables_and_a_label_of_its_own(spark, home):
     with pytest.raises(ValueError, match="event_table, feature_table"):
         jobs.refresh_trailing_features(spark, "", None, NOON)

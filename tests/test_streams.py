@@ -107,6 +107,17 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, home
     assert open_events(spark, f"{home}/event_table").read().count() == 2
 
 
+def test_any_streaming_frame_can_be_the_source(spark, home, stream):
+    record = "offset bigint, timestamp timestamp, value binary"
+    job = stream(ingest.ingest_messages, record, "event_table", "quarantine")
+    add_file(job.inbox, [{"offset": 7, "timestamp": at("10:00"), "value": body()}], record)
+    broker = spark.readStream.schema(record).parquet(job.inbox)
+
+    finish(job.start(source=broker.toDF("message_id", "publish_time", "body")))
+
+    assert_rows(open_events(spark, f"{home}/event_table").read().select("message_id"), [(7,)])
+
+
 def test_redeliveries_are_recognised_across_batches_and_restarts(spark, home, stream):
     job = stream(ingest.drop_redeliveries, schemas.SENSOR_MESSAGES, "archive")
     early = message(1, BROKEN, at("10:00", 1))

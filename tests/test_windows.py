@@ -105,7 +105,7 @@ def test_audit_batches_are_cut_in_station_order(spark, many_tasks, stations):
     rows = [event(name, at("10:00")) for name in reversed(names)] + [event("a", at("11:00"))] * 2
     lines = audit.batch_lines(windows.tumbling(events_table(spark, rows)), stations, batch_size=3)
     assert_rows(
-        audit.parse_batch_lines(lines).drop("feature_name", "window_len"),
+        audit.parse_batch_lines(lines, stations).drop("feature_name", "window_len"),
         [
             (at("10:30"), 0, names[:3], [1.0] * 3),
             (at("10:30"), 1, names[3:6], [1.0] * 3),
