@@ -6,9 +6,10 @@ import logging
 import typing
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from types import UnionType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.functions.times import parse_duration
 from spokeflow.jobs import (
@@ -29,7 +30,7 @@ from spokeflow.streaming import features as feature_streams
 from spokeflow.streaming import forecasts as forecast_streams
 from spokeflow.streaming import ingest as ingest_streams
 from spokeflow.streaming import models as model_streams
-from spokeflow.streaming.runner import finish
+from spokeflow.streaming.runner import run_then_drain
 
 JOBS = (
     ingest.ingest_envelopes,
@@ -122,10 +123,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spokeflow").setLevel(logging.INFO)
 
     spark = build_session(f"spokeflow {function.__name__}")
-    result = function(spark, **options)
     if kind == "stream":
-        finish(result, lambda: bool(drain_when) and Folder(spark, drain_when).exists())
-    elif isinstance(result, DataFrame) and save_to:
+        _run_stream(spark, function, options, drain_when)
+    else:
+        _present(function(spark, **options), save_to)
+
+
+def _run_stream(spark: SparkSession, job: Callable, options: dict, drain_when: str | None) -> None:
+    def should_drain() -> bool:
+        return drain_when is not None and Folder(spark, drain_when).exists()
+
+    run_then_drain(partial(job, spark, **options), options["every"], should_drain)
+
+
+def _present(result: object, save_to: str | None) -> None:
+    if isinstance(result, DataFrame) and save_to:
         write_parquet(result, save_to)
     elif isinstance(result, DataFrame):
         result.show(truncate=40)

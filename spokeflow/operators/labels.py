@@ -42,24 +42,20 @@ def hourly_net_change(events: DataFrame) -> DataFrame:
 
 
 def net_change_over(spans: DataFrame, events: DataFrame, hours: int) -> DataFrame:
-    """The ``actual`` net change in the ``hours`` from each ``station_id`` and ``start``.
+    """Add to distinct rows the ``actual`` net change of their station in ``hours`` from ``start``.
 
     A range join would pair each span with every event of its station. Instead a span is the whole
     hours from the one it starts in, less the part of that hour before its start, plus the part of
     its last hour before its end. Only the hours in which some span starts or ends need single
     instants; for all others, hourly sums do.
     """
-    spans = spans.select("station_id", "start").distinct()
-    steps = spans.withColumn("step", each_step(hours))
-    covered = steps.withColumn(
-        "hour_start", shifted(window_start("start", HOUR), HOUR, F.col("step"))
-    )
-    whole_hours = covered.join(hourly_net_change(events), ["station_id", "hour_start"])
-    parts = whole_hours.select("station_id", "start", "net_change").unionByName(
-        _edge_corrections(spans, events, hours * HOUR)
-    )
-    totals = parts.groupBy("station_id", "start")
-    return totals.agg(F.zeroifnull(F.sum("net_change")).alias("actual"))
+    hour = shifted(window_start("start", HOUR), HOUR, F.col("step"))
+    covered = spans.withColumn("step", each_step(hours)).withColumn("hour_start", hour)
+    hourly = hourly_net_change(events).withColumnRenamed("net_change", "change")
+    whole_hours = covered.join(hourly, ["station_id", "hour_start"])
+    corrections = _edge_corrections(spans, events, hours * HOUR)
+    parts = whole_hours.select(*corrections.columns).unionByName(corrections)
+    return parts.groupBy(*spans.columns).agg(F.zeroifnull(F.sum("change")).alias("actual"))
 
 
 def attach_features_asof(
@@ -181,5 +177,5 @@ def _edge_corrections(spans: DataFrame, events: DataFrame, length: timedelta) ->
     before = Window.partitionBy("station_id", "hour").orderBy("ts_iso", F.col("sign").isNull())
     so_far = F.sum("change").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     timeline = edges.unionByName(instants, allowMissingColumns=True)
-    corrections = timeline.withColumn("net_change", F.col("sign") * so_far)
-    return corrections.where(F.col("sign").isNotNull()).select("station_id", "start", "net_change")
+    corrections = timeline.withColumn("change", F.col("sign") * so_far)
+    return corrections.where(F.col("sign").isNotNull()).select(*spans.columns, "change")

@@ -58,7 +58,7 @@ def daily_accuracy(
     """
     start = F.col("predicted_at").alias("start")
     distinct = materialize(timed(predictions).groupBy("station_id", start, "net_change").count())
-    compared = distinct.join(net_change_over(distinct, events, hours), ["station_id", "start"])
+    compared = net_change_over(distinct, events, hours)
     error = (F.col("net_change") - F.col("actual")).cast("double")
 
     def mean(value: Column) -> Column:

@@ -62,25 +62,35 @@ def start_batches(
     return writer.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}")).start()
 
 
-def finish(started: Started, drain_when: Callable[[], bool] = lambda: False) -> None:
-    """Wait until a job stops by itself, or drain it as soon as ``drain_when`` says so.
+def finish(started: Started, stop_when: Callable[[], bool] = lambda: False) -> None:
+    """Wait until a job stops by itself, or stop it as soon as ``stop_when`` says so.
 
-    Draining lets it finish all pending input first. If one of the job's queries fails, the others
-    are stopped and the error is raised.
+    If one of the job's queries fails, the others are stopped and the error is raised.
     """
     queries = started if isinstance(started, Sequence) else [started]
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            if drain_when():
-                for query in queries:
-                    query.processAllAvailable()
-                break
+        while True:
+            ended = [query.awaitTermination(1) for query in queries]
+            if all(ended) or stop_when():
+                return
     finally:
         for query in queries:
             query.stop()
             _warn_of_dropped_rows(query)
 
 
+def run_then_drain(
+    start: Callable[..., Started], every: str | None, drain_when: Callable[[], bool]
+) -> None:
+    """Run a job until ``drain_when`` says so, then finish all input that has arrived by then.
+
+    Waiting for the stream to fall idle instead would never end while producers keep delivering.
+    """
+    if every:
+        finish(start(every=every), stop_when=drain_when)
+    finish(start(every=None))
+
+
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     states = [state for progress in query.recentProgress for state in progress.stateOperators]
     if any(state.numRowsDroppedByWatermark for state in states):

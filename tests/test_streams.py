@@ -15,7 +15,7 @@ from spokeflow.sources.folders import Folder
 from spokeflow.sources.forecast_models import FORECAST_MODELS, ForecastModels
 from spokeflow.sources.tables import load_table, read_table, small_table, table_path
 from spokeflow.streaming import features, forecasts, ingest, models
-from spokeflow.streaming.runner import finish
+from spokeflow.streaming.runner import finish, run_then_drain
 from tests.builders import (
     add_file,
     at,
@@ -85,19 +85,20 @@ def test_ingest_writes_each_delivery_once_across_a_crash(spark, home, stream, mo
     assert_rows(refused.select("message_id", "body", "reason"), [(2, BROKEN, "json")])
 
 
-def test_draining_finishes_pending_input_before_it_stops(spark, home, stream):
+def test_draining_a_busy_stream_finishes_pending_input_and_stops(spark, home, stream):
     job = stream(ingest.ingest_messages, schemas.SENSOR_MESSAGES, "event_table", "quarantine")
-    add_file(job.inbox, [message(1, body())], job.schema)
-    running = job.start(every="200 milliseconds")
+    add_file(job.inbox, [message(0, body())], job.schema)
+    still_to_come = [1, 2, 3]
 
-    def last_delivery():
-        add_file(job.inbox, [message(2, body())], job.schema)
-        return True
+    def after_the_last_delivery():
+        add_file(job.inbox, [message(still_to_come.pop(), body())], job.schema)
+        return not still_to_come
 
-    finish(running, drain_when=last_delivery)
+    run_then_drain(job.start, "200 milliseconds", after_the_last_delivery)
 
-    assert not running.isActive
-    assert open_events(spark, f"{home}/event_table").read().count() == 2
+    assert not spark.streams.active
+    events = open_events(spark, f"{home}/event_table").read()
+    assert_rows(events.select("message_id"), [(0,), (1,), (2,), (3,)])
 
 
 def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, home, stream):
