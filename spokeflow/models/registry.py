@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from spokeflow.functions.numbers import is_finite
 from spokeflow.models.errors import UnusableModelError
 from spokeflow.models.linear import LINEAR
+from spokeflow.sources.tables import small_table
+
+SERVING_MODEL = "env string, model_id bigint, intercept double, coef array<double>"
 
 
 def is_usable() -> Column:
@@ -34,7 +37,7 @@ def serving_models(models: DataFrame) -> DataFrame:
 
 def serving_model(models: DataFrame, env: str) -> DataFrame:
     """The published model of one environment. An older model never stands in for a broken one."""
-    model = serving_models(models.where(F.col("env") == env))
-    if model.isEmpty():
+    model = serving_models(models.where(F.col("env") == env)).first()
+    if model is None:
         raise UnusableModelError(f"environment {env!r} has no usable published model")
-    return model
+    return small_table(models.sparkSession, [model.asDict()], SERVING_MODEL)

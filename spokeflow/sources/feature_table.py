@@ -100,18 +100,22 @@ class FeatureTable(PartitionedTable):
     def _apply(self, matched: DataFrame, days: list[Row]) -> None:
         own_day = utc_date("as_of")
         new_rows = matched.where(F.col("copies") == 0).withColumn("event_date", own_day)
-        changing = {day.partition for day in days if day.changed_bytes}
-        in_changing_day = own_day.isin([F.lit(day).cast("date") for day in changing])
+        rewritten = {day.partition for day in days if day.changed_bytes}
+        growing = {day.partition for day in days if day.inserted}
+        if rewritten:
+            # A new day has nothing to copy, so it joins the rewrite and spares a second write.
+            rewritten |= growing - {None, *self.partitions()}
+        is_rewritten = own_day.isin([F.lit(day).cast("date") for day in rewritten])
 
         def merged(stored: DataFrame) -> DataFrame:
             size = sum(day.changed_bytes for day in days)
             updated = set_values(stored, matched.where("differs"), size)
-            return updated.unionByName(new_rows.where(in_changing_day), allowMissingColumns=True)
+            return updated.unionByName(new_rows.where(is_rewritten), allowMissingColumns=True)
 
-        if changing:
-            self.rewrite(changing, merged)
-        if any(day.inserted and day.partition not in changing for day in days):
-            self.append(new_rows.where(own_day.isNull() | ~in_changing_day))
+        if rewritten:
+            self.rewrite(rewritten, merged)
+        if growing - rewritten:
+            self.append(new_rows.where(own_day.isNull() | ~is_rewritten))
 
 
 def _summarise_by_day(matched: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.text import without_carriage_return
 from spokeflow.functions.times import as_utc
+from spokeflow.operators.parallelism import spread
 from spokeflow.sources.folders import Folder
 
 # Parts of a name that a file system or Spark would act on, with their percent escapes: a leading
@@ -50,7 +51,7 @@ def lay_out(objects: DataFrame, root: str) -> None:
                 system.move(partial, path)
         return iter(())
 
-    files = objects.select(
+    files = spread(objects).select(
         _relative_path(F.col("object_name")).alias("path"),
         F.col("content").cast("binary"),
         F.unix_micros("updated_at").alias("micros"),

@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and starting and stopping streaming jobs."""
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -63,7 +64,7 @@ def start_batches(
 
 
 def finish(started: Started, stop_when: Callable[[], bool] = lambda: False) -> None:
-    """Wait until a job stops by itself, or stop it as soon as ``stop_when`` says so.
+    """Wait until a job stops by itself, or stop it after the batch in which ``stop_when`` holds.
 
     If one of the job's queries fails, the others are stopped and the error is raised.
     """
@@ -72,7 +73,9 @@ def finish(started: Started, stop_when: Callable[[], bool] = lambda: False) -> N
         while True:
             ended = [query.awaitTermination(1) for query in queries]
             if all(ended) or stop_when():
-                return
+                break
+        for query in queries:
+            _stop_between_batches(query)
     finally:
         for query in queries:
             query.stop()
@@ -91,6 +94,17 @@ def run_then_drain(
     finish(start(every=None))
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    def last_batch() -> int | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.batchId
+
+    completed = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == completed:
+        time.sleep(0.02)
+    query.stop()
+
+
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     states = [state for progress in query.recentProgress for state in progress.stateOperators]
     if any(state.numRowsDroppedByWatermark for state in states):

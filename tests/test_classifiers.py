@@ -25,10 +25,16 @@ def data_dir(request, spark, data_root, tmp_path_factory):
         return f"{data_root}/sf0.01"
     rng = np.random.default_rng(1)
     scales = 10.0 ** np.arange(-3, 7)
-    features = [(rng.normal(i % 2, 2, 10) * scales + 5).tolist() for i in range(300)]
+    features = [(rng.normal(i % 3, 2, 10) * scales + 5).tolist() for i in range(1200)]
     features += [None, [], [1.0], [None, 1.0], [math.nan] * 10, [5.0, 5.0], [5.0] * 11]
+    odd_scores = [None, math.nan, math.inf, 0.0, -0.0]
     rows = [
-        {"sample_id": i, "features": values, "label": None if i % 17 == 0 else [-7, 2][i % 2]}
+        {
+            "sample_id": i,
+            "features": values,
+            "label": None if i % 17 == 0 else [-7, 2, 1][i % 3],
+            "logged_score": odd_scores[i % 5] if i % 7 == 0 else float(rng.integers(9) + i % 3),
+        }
         for i, values in enumerate(features)
     ]
     folder = str(tmp_path_factory.mktemp("samples"))
@@ -124,8 +130,7 @@ def test_one_class_cannot_be_fitted_and_leaves_nothing_to_validate(spark, home):
         jobs.validate_classifier(spark, models, "dev")
 
 
-def test_out_of_fold_scores_rank_well(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+def test_out_of_fold_scores_rank_well(spark, data_dir):
     scored = classification.out_of_fold_scores(spark, data_dir).toPandas()
     usable = [row for row in complete_samples(data_dir, 10, True) if row["label"] is not None]
     assert sorted(scored.sample_id) == sorted(row["sample_id"] for row in usable)
@@ -179,6 +184,15 @@ def test_approximate_areas_are_close_for_any_distribution(spark, share, distort)
     assert areas == pytest.approx(exact_areas(scores, positive), abs=5e-4)
 
 
+def test_approximate_metrics_of_the_log_skip_unusable_samples(spark, data_dir):
+    log = pq.read_table(table_path(data_dir, "class_samples")).to_pandas()
+    log = log[log.label.notna() & np.isfinite(log.logged_score)]
+    positive = (log.label == 1).to_numpy()
+    counts = int(positive.sum()), int((~positive).sum())
+    expected = (*counts, *exact_areas(log.logged_score.to_numpy(), positive))
+    assert_rows(classification.approx_ranking_metrics(spark, data_dir), [expected], 5e-4)
+
+
 def test_accuracy_is_the_share_on_the_diagonal(spark):
     log = spark.createDataFrame([(0, 0), (0, 0), (1, 1), (1, 0), (None, 1)], "truth int, guess int")
     assert evaluation.accuracy(evaluation.class_pairs(log, "truth", "guess")) == 0.75

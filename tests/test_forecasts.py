@@ -1,5 +1,6 @@
 """Forecasts beat predicting no change on held-out hours, and see nothing they should not."""
 
+import math
 from datetime import date, timedelta
 
 import pytest
@@ -16,7 +17,7 @@ from spokeflow.plans.defaults import NIGHTLY_RUN_TIME, RUN_TIME
 from spokeflow.sources.forecast_models import ForecastModels
 from spokeflow.sources.objects import read_texts
 from spokeflow.sources.predictions import HOURLY_COLUMNS, read_batches, read_by_region_day
-from spokeflow.sources.tables import small_table
+from spokeflow.sources.tables import small_table, table_path
 from tests.builders import add_file, at, data_files, event, events_table, fail_once, station
 from tests.comparison import assert_rows, connect, rows_of
 
@@ -37,8 +38,8 @@ UNKNOWABLE = [
 
 @pytest.fixture
 def sources(spark, home):
-    events = add_file(f"{home}/events", HABITS + UNKNOWABLE, schemas.RAW_EVENTS)
-    return events, add_file(f"{home}/stations", STATIONS, schemas.STATIONS)
+    events = add_file(table_path(home, "raw_events"), HABITS + UNKNOWABLE, schemas.RAW_EVENTS)
+    return events, add_file(table_path(home, "stations"), STATIONS, schemas.STATIONS)
 
 
 def error_ratio(data_dir, predictions, start, hours):
@@ -120,6 +121,16 @@ def test_periods_must_divide_a_day():
         Outlook(RUN_TIME, periods=3, period=timedelta(hours=7))
 
 
+def test_fixed_habits_are_forecast_exactly_despite_unknowable_events(spark, home, sources):
+    predictions = forecasts.six_hour_forecast(spark, home)
+    moving = predictions.where("net_change != 0").select("station_id", "hour_start", "net_change")
+    assert predictions.count() == 6 * len(STATIONS)
+    assert_rows(moving, [("a", at("18:00"), 5), ("b", at("19:00"), -2)])
+    no_change_rmse = math.sqrt((5**2 + 2**2) / 48)
+    backtest = forecasts.forecast_backtest(spark, home)
+    assert_rows(backtest, [("c1", 96, 0.0, 0.0, 0.0, no_change_rmse)])
+
+
 def test_a_regional_rerun_replaces_only_its_region(spark, home, sources):
     outputs = f"{home}/models", f"{home}/forecast"
     jobs.run_regional_forecast(spark, *sources, *outputs, RUN_TIME)
