@@ -65,18 +65,20 @@ def run_daily_features(
     run_time: datetime,
     feature_table: str | None = None,
     audit_root: str | None = None,
+    days_back: int = 0,
 ) -> DailyRunReport:
     """Count the run day's pickups and dropoffs into audit files, the feature table or both.
 
-    Only the partition of the run's UTC day is read. Repeating a run stores the same values again.
+    Only the partition of the run's UTC day is read. A day's first run can add ``days_back`` to
+    count what arrived after the previous day's last. Repeating a run stores the same values again.
     """
     if not (feature_table or audit_root):
         raise ValueError("give a feature table, an audit folder or both")
     run_day = as_utc(run_time).date()
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
-    events = events.where(F.col("event_date") == F.lit(run_day))
+    events = events.where(F.col("event_date").between(run_day - days_back * DAY, run_day))
     events_read = events.count()
-    log.info("Read %d events of %s", events_read, run_day)
+    log.info("Read %d events for the run of %s", events_read, run_day)
 
     audit_folder = run_folder(audit_root, run_time) if audit_root else None
     with staged(windows.tumbling(events)) as counts:

@@ -63,7 +63,9 @@ class FeatureTable(PartitionedTable):
 
     def merge(self, updates: DataFrame) -> MergeReport:
         """Stage feature rows, upsert them and drop the staged copy."""
-        with staged(updates) as rows:
+        # A stateful stream's own session runs without adaptive execution, and would write one
+        # small file per shuffle partition.
+        with staged(updates, reader=self.spark) as rows:
             return self.merge_staged(rows)
 
     def merge_staged(self, updates: DataFrame) -> MergeReport:

@@ -119,14 +119,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are computed once and survive the loss of any executor. The files stay, because the
     result is read lazily; use ``staged`` where the rows are needed only for a while.
     """
-    return _through_files(rows, workspace(rows.sparkSession, "rows"))
+    return _through_files(rows, workspace(rows.sparkSession, "rows"), rows.sparkSession)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the files are dropped when the block ends."""
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files are dropped when the block ends.
+
+    They are read back in the session ``reader``, or else in that of the rows.
+    """
     with temporary_workspace(rows.sparkSession, "staged") as path:
-        yield _through_files(rows, path)
+        yield _through_files(rows, path, reader or rows.sparkSession)
 
 
 @contextmanager
@@ -138,6 +141,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _through_files(rows: DataFrame, path: str) -> DataFrame:
+def _through_files(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

@@ -147,7 +147,7 @@ class PartitionedTable:
 
     def _require_declared_columns(self, stored: DataFrame) -> None:
         """Refuse to rewrite files with more columns, which would be lost. One file is checked."""
-        for file in stored.inputFiles()[:1]:
+        for (file,) in stored.select(F.input_file_name()).take(1):
             found = self.spark.read.parquet(unquote(file)).columns
             if undeclared := sorted(set(found) - set(self.schema.names)):
                 raise ValueError(f"rewriting {self.folder.path} would drop {undeclared}")

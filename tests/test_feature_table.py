@@ -155,6 +155,8 @@ def test_the_daily_run_reads_one_partition_and_writes_only_the_chosen_sinks(spar
     assert report == jobs.DailyRunReport(2, None, MergeReport(1, 0, 1))
     quiet_day = jobs.run_daily_features(spark, events, at("12:00", 2), table.folder.path)
     assert quiet_day == jobs.DailyRunReport(0, None, MergeReport())
+    next_morning = at("00:20", 25), table.folder.path
+    assert jobs.run_daily_features(spark, events, *next_morning, days_back=1) == report
     with pytest.raises(ValueError, match="or both"):
         jobs.run_daily_features(spark, events, NOON)
 
