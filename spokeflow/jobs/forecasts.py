@@ -41,10 +41,10 @@ def run_nightly_forecast(
         raise ValueError("a run needs an environment")
     run_time = as_utc(run_time)
     validation_day = F.lit(run_time.date() - DAY).alias("dt")
-    outlook = Outlook(run_time, periods=1, period=DAY)
+    outlook = Outlook(run_time, periods=1, period=DAY, held_out=1)
     listed = read_table(spark, stations, schemas.STATIONS)
     with cached(_inputs(event_table, listed, outlook)) as inputs:
-        last_day = F.col("period") == -1
+        last_day = outlook.is_test_period()
         fitted = fit_forecaster(inputs.where(~last_day), per_city=False).drop("city_id")
         write_parquet(fitted.withColumn("env", F.lit(env)), f"{home}/models", folders=["env"])
         _save_metadata(spark, f"{home}/metadata", env, run_time)
@@ -132,9 +132,10 @@ def backtest_city_forecasts(
 ) -> DataFrame:
     """Each city's hourly errors over the last days, under a model trained on the days before."""
     listed = read_table(spark, stations, schemas.STATIONS)
-    tested = F.col("period").between(-24 * test_days, -1)
+    outlook = Outlook(run_time, hours, held_out=24 * test_days)
+    tested = outlook.is_test_period()
     with (
-        cached(_inputs(event_table, listed, Outlook(run_time, hours))) as inputs,
+        cached(_inputs(event_table, listed, outlook)) as inputs,
         staged(fit_forecaster(inputs.where(~tested), per_city=True)) as models,
     ):
         predicted = apply_forecaster(inputs.where(tested), models, per_city=True)

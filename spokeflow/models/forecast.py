@@ -48,12 +48,16 @@ _INT_MAX = 2**31 - 1
 
 @dataclass(frozen=True)
 class Outlook:
-    """A forecast of ``periods`` consecutive periods from ``start``, which is period 0."""
+    """A forecast of ``periods`` consecutive periods from ``start``, which is period 0.
+
+    The last ``held_out`` periods of the history are kept for testing; nothing is learned from them.
+    """
 
     start: datetime
     periods: int
     period: timedelta = HOUR
     history: timedelta = 28 * DAY
+    held_out: int = 0
 
     def __post_init__(self):
         if self.periods < 1 or DAY % self.period:
@@ -64,6 +68,14 @@ class Outlook:
         start = as_utc(self.start)
         return days_between((start - self.history).date(), start.date())
 
+    def is_training_period(self) -> Column:
+        """Whether a row's ``period`` lies before the held-out ones."""
+        return F.col("period") < -self.held_out
+
+    def is_test_period(self) -> Column:
+        """Whether a row's ``period`` is held out."""
+        return F.col("period").between(-self.held_out, -1)
+
     def period_start(self) -> Column:
         """The instant at which a row's ``period`` starts."""
         return shifted(instant(self.start), self.period, F.col("period"))
@@ -98,7 +110,8 @@ def forecast_inputs(history: DataFrame, stations: DataFrame, outlook: Outlook) -
     """
     earlier_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, -1)
     change, weekend = F.col("plausible"), F.col("weekend")
-    habits = _with_plausible_change(_period_grid(history, stations, outlook)).withColumns(
+    grid = _period_grid(history, stations, outlook)
+    habits = _with_plausible_change(grid, outlook).withColumns(
         {
             "days_seen": F.count(change).over(earlier_days),
             "usual": F.avg(change).over(earlier_days),
@@ -210,14 +223,15 @@ def _period_grid(history: DataFrame, stations: DataFrame, outlook: Outlook) -> D
     )
 
 
-def _with_plausible_change(grid: DataFrame) -> DataFrame:
+def _with_plausible_change(grid: DataFrame, outlook: Outlook) -> DataFrame:
     """Add ``plausible``: the actual change, held within a few times what is normal for its hour.
 
     Otherwise one stuck sensor, repeating an event for an hour, would decide a whole model. What is
-    normal is taken from all days of the history, so that a fault on the first day is caught too.
+    normal is taken from all training days, so that a fault on the first day is caught too.
     """
     all_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    normal = F.percentile_approx(F.abs("actual"), 0.75, 100).over(all_days)
+    size = F.when(outlook.is_training_period(), F.abs("actual"))
+    normal = F.percentile_approx(size, 0.75, 100).over(all_days)
     limit = PLAUSIBLE_FACTOR * normal + PLAUSIBLE_BIKES
     return grid.withColumn("plausible", F.signum("actual") * F.least(F.abs("actual"), limit))
 

@@ -116,6 +116,19 @@ def test_a_flood_of_copies_does_not_decide_the_forecast(spark):
     assert inputs.where("period = 0").first().usual == pytest.approx(5, abs=1.5)
 
 
+def test_held_out_days_do_not_affect_the_training_inputs(spark):
+    outlook = Outlook(RUN_TIME, periods=1, held_out=24 * 7)
+    stations = small_table(spark, STATIONS[:1], schemas.STATIONS)
+
+    def training_inputs(rows):
+        history = history_from_events(events_table(spark, rows), outlook)
+        return forecast_inputs(history, stations, outlook).where(outlook.is_training_period())
+
+    early_flood = HABITS + HABITS[:1] * 50
+    late_rush = [event("a", at("18:10", day), "dropoff", 500) for day in range(17, 24)]
+    assert_rows(training_inputs(early_flood + late_rush), rows_of(training_inputs(early_flood)))
+
+
 def test_periods_must_divide_a_day():
     with pytest.raises(ValueError):
         Outlook(RUN_TIME, periods=3, period=timedelta(hours=7))
