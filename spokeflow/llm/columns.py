@@ -3,7 +3,7 @@
 import string
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,3 +42,10 @@ def long_array(values: Iterable[int]) -> Column:
 def quoted(names: Iterable[str]) -> list[Column]:
     """The columns of these exact names, even if they hold dots or backticks."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add a struct's fields as columns, in place of any columns of the same names."""
+    paired = rows.select(F.struct("*").alias("old"), record.alias("new"))
+    kept = rows.drop(*paired.schema["new"].dataType.names).columns
+    return paired.select(*(F.col("old")[name].alias(name) for name in kept), "new.*")

@@ -1,11 +1,53 @@
-"""Each corpus operator with production settings, over the tables of a data folder."""
+"""The corpus operators with production settings, over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm import tables
+from spokeflow.llm import bpe, tables
+from spokeflow.llm.columns import or_empty
 from spokeflow.llm.jaccard_join import link_similar
+from spokeflow.llm.mixing import interleave, level_mixture
+from spokeflow.llm.quality_classifier import classify_quality, train_text_model
+from spokeflow.llm.quality_rules import judge_quality
+from spokeflow.llm.sharding import write_shards
 from spokeflow.llm.substrings import remove_repeats
+from spokeflow.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from spokeflow.sources.folders import workspace
+
+SHARDS = 8
+
+# The crawl's policy: verdict, host and path.
+URL_RULES = [
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+]
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page may be used, and the rule that says so."""
+    judged = judge_urls(tables.pages(spark, sf_dir), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoding."""
+    docs = tables.documents(spark, sf_dir)
+    return bpe.encode(docs, bpe.load_vocabulary(spark), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's slot in the most even mix of sources that uses four fifths of the corpus."""
+    docs = tables.documents(spark, sf_dir)
+    scheduled = interleave(docs.select("doc_id", "source"), level_mixture(docs))
+    return scheduled.withColumn("selected", F.isnotnull("position"))
 
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -14,8 +56,33 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the fixed rules and resembles its peers."""
+    return judge_quality(tables.documents(spark, sf_dir))
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the documents as shuffled shards of equal row counts, and list what the files hold."""
+    written = write_shards(tables.documents(spark, sf_dir), workspace(spark, "shards"), SHARDS)
+    return written.select(
+        "doc_id",
+        (F.octet_length(or_empty("text")).cast("long") + 1).alias("size"),
+        F.crc32(or_empty("text")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats 20 or more earlier words, and a digest of the rest."""
     cut = remove_repeats(tables.documents(spark, sf_dir).select("doc_id", "text"))
-    spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = F.trim(F.regexp_replace(or_empty("kept_text"), r"\s{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, given its text, its source and its language there."""
+    docs = tables.documents(spark, sf_dir)
+    judged = classify_quality(docs, train_text_model(docs, tables.labels(spark, sf_dir)))
+    return judged.select("doc_id", "kept", "p_quality", "evidence", "site_prior")

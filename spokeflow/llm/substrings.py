@@ -90,6 +90,17 @@ def remove_repeats(
     return cut.select("others.*", "text", *added.names).select(*quoted(docs.columns), *added.names)
 
 
+def drop_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """Put what ``remove_repeats`` keeps into ``text`` and ``n_chars``; other columns do not change.
+
+    A document that loses all its words is dropped.
+    """
+    others = F.struct(*quoted(docs.drop("text").columns)).alias("others")
+    cut = remove_repeats(docs.select("doc_id", "text", others), min_words)
+    left = cut.where("n_removed = 0 OR n_removed < n_words").selectExpr("others.*", "kept_text AS text")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*quoted(docs.columns))
+
+
 def _shared_passages(blocks: DataFrame, census: Census, width: int) -> DataFrame:
     """Runs of windows that may occur twice, with the count of their rarest and commonest one."""
 

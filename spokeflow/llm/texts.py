@@ -1,11 +1,13 @@
 """Words and word windows of many texts at once, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import contiguous, offsets_of, ranges, scramble, sum_lists
 
@@ -37,6 +39,15 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.string(), len(self.offsets) - 1, buffers)
 
+    def repaired(self) -> "Texts":
+        """The texts with U+FFFD in place of any bytes that are not UTF-8."""
+        try:
+            self.to_arrow().validate(full=True)
+        except pa.ArrowInvalid:
+            raw = self.to_arrow().view(pa.binary()).to_pylist()
+            return Texts.of(pa.array([text.decode(errors="replace") for text in raw]))
+        return self
+
     def lower(self) -> "Texts":
         """The texts with A to Z, and no other letters, in lower case."""
         return Texts(self.data.lower(), self.offsets)
@@ -105,3 +116,13 @@ def in_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Texts]:
     cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(column)]):
         yield Texts.of(column[start:end])
+
+
+def chunked_udf(task: Callable[[Texts], pa.Array], result_type: str) -> Callable[..., Column]:
+    """A Spark function of a text column that runs ``task``, one value a text, on each chunk."""
+
+    @F.arrow_udf(result_type)
+    def over_chunks(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([task(texts) for texts in in_chunks(column)])
+
+    return over_chunks

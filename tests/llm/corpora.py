@@ -3,8 +3,11 @@
 import random
 import re
 
+import duckdb
+
 from spokeflow.llm.tables import DOCUMENTS
-from spokeflow.sources.tables import small_table
+from spokeflow.sources.tables import small_table, table_path
+from tests.comparison import physical_plan
 
 
 def words_in(text):
@@ -60,3 +63,27 @@ ODD_ROWS = [
     (-(2**63), "y" * 100_000, "en", "web"),
     (2**63 - 2, prose(9009, 60_000), "en", "web"),
 ]
+
+
+def assert_built_in_only(result):
+    """Assert that no Python runs on the executors for these rows."""
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD", physical_plan(result))
+
+
+def assert_as_sql(result, sql, data_dir):
+    """Assert that the rows are those that DuckDB finds in the corpus tables of a folder."""
+    connection = duckdb.connect()
+    for name in ("documents", "pages"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+    assert in_order(result.collect()) == in_order(connection.sql(sql).fetchall())
+
+
+def junk(seed, kind):
+    """A text spoilt in one of four ways."""
+    words = prose(seed, 60 + seed % 200).split()
+    return [
+        " ".join(f"{word}$$$" for word in words),
+        " ".join(f"{word.upper()}!!" for word in words[:30] * 4),
+        " | ".join(words),
+        " ".join(word for word in words[:6] for _ in range(20)),
+    ][kind % 4]

@@ -8,11 +8,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokeflow.llm import queries
+from spokeflow.llm import queries, queries_sql
 from spokeflow.llm.arrays import offsets_of
 from spokeflow.llm.fm_index import FMIndex
 from spokeflow.llm.substrings import OCCURRENCES_PER_SHARD, remove_repeats
-from tests.llm.corpora import ODD_ROWS, corpus, edited, in_order, prose, with_clashes, words_in
+from tests.comparison import physical_plan
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_as_sql,
+    corpus,
+    edited,
+    in_order,
+    prose,
+    with_clashes,
+    words_in,
+)
 
 
 def kept_words(rows, width):
@@ -115,5 +125,5 @@ def test_the_query_matches_brute_force_and_shuffles_the_texts_once(spark, data_d
         for size in [len(words_in(text))]
     ]
     assert in_order(result.collect()) == in_order(expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert plan.partition("== Initial Plan ==")[0].count("FileScan") == 1
+    assert_as_sql(result, queries_sql.SUBSTRING_DEDUP, data_dir)
+    assert physical_plan(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
