@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,17 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def write_text(self, text: str) -> None:
+        """Write a small file at this path."""
+        system, path = self._resolve()
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: "Folder") -> None:
         system, path = self._resolve()
         if not system.rename(path, target._resolve()[1]):
@@ -88,8 +100,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='spokeflow-')}")
-        path = spark.sparkContext.getCheckpointDir()
+        path = _local_stand_in()
     return Folder(spark, path) / "spokeflow"
 
 
@@ -141,6 +152,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_stand_in() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='spokeflow-')}"
+
+
 def _through_files(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

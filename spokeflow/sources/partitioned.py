@@ -1,10 +1,12 @@
 """Writes to a partitioned Parquet folder that are safe to repeat after a crash.
 
-The folder stays plain Parquet, which any reader can open. One writer at a time is assumed.
+The folder stays plain Parquet, which any reader can open that also looks into the subfolders of a
+partition, as Spark does. One writer at a time is assumed.
 """
 
+import json
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -88,23 +90,27 @@ class PartitionedTable:
     def append_once(self, rows: DataFrame, load_id: str) -> list[Partition]:
         """Add rows unless this load was added before, and return the load's partitions.
 
-        The files are written aside and then moved in. A repeat moves only those that are left, so
-        a replayed micro-batch adds nothing twice. The emptied folders remain as a receipt.
+        The load is written aside, and each of its partitions is then moved in as one folder,
+        however many files it has. A repeat moves only those that are left, so a replayed
+        micro-batch adds nothing twice. A small receipt remains, which outlasts any compaction.
         """
         self.recover()
-        attempts = self.folder / "_loads" / load_id
+        attempts = self._attempts(load_id)
         written = next((each for each in attempts.children() if _ready(each).exists()), None)
         if written is None:
-            written = ScratchFolder(attempts, "attempt")
+            written = ScratchFolder(attempts, "load")
             self._writer(rows).parquet(written.path)
+            (written / "_PARTITIONS").write_text(json.dumps(self._partitions_under(written)))
             _ready(written).make()
-        partitions = self._partitions_under(written)
-        for partition in partitions:
+        for partition in self._partitions_under(written):
             target = self._inside(self.folder, partition)
-            target.make()
-            for file in self._inside(written, partition).children():
-                file.move_to(target / file.name)
-        return partitions
+            target = target / written.name if target.exists() else target
+            self._inside(written, partition).move_to(target)
+        return json.loads((written / "_PARTITIONS").read_text())
+
+    def has_begun(self, load_id: str) -> bool:
+        """Whether ``append_once`` has started on this load."""
+        return self._attempts(load_id).exists()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. They must not come from this table."""
@@ -198,6 +204,9 @@ class PartitionedTable:
         values = F.collect_set(F.struct(self.partition_by))[self.partition_by]
         return values.cast("array<string>")
 
+    def _attempts(self, load_id: str) -> Folder:
+        return self.folder / "_loads" / quote(load_id, safe="")
+
     def _inside(self, parent: Folder, partition: Partition) -> Folder:
         return parent / f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 

@@ -73,7 +73,7 @@ def test_a_repair_stopped_in_the_swap_loses_and_doubles_nothing(spark, home, tab
     assert_rows(filed(table), REPAIRED)
 
 
-def test_a_load_is_added_once_even_if_it_stops_between_two_files(spark, home, monkeypatch):
+def test_a_load_is_added_once_even_if_it_stops_between_two_days(spark, home, monkeypatch):
     table = open_events(spark, home)
     rows = events_table(spark, [event("a", at("10:00", day)) for day in (1, 2, 3)])
     fail_once(monkeypatch, Folder, "move_to", after_calls=1)
@@ -87,6 +87,14 @@ def test_a_load_is_added_once_even_if_it_stops_between_two_files(spark, home, mo
     assert table.read().count() == 6
 
 
+def test_a_load_takes_one_move_a_day_however_many_files_it_has(spark, table, many_tasks, monkeypatch):
+    before = data_files(table.folder.path)
+    fail_once(monkeypatch, Folder, "move_to", after_calls=1)
+    table.append_once(events_table(spark, [event("a", at("10:00"))] * 40).repartition(8), "load")
+    assert len(data_files(table.folder.path) - before) > 1
+    assert spark.read.parquet(table.folder.path).where("event_date = '2025-09-24'").count() == 41
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, home):
     table = open_events(spark, home)
     for name in "abc":

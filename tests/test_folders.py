@@ -19,7 +19,7 @@ def session_with(master, setting):
     session = Mock()
     session.conf.get.return_value = setting
     session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.side_effect = [None, "file:/made/here"]
+    session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
@@ -36,7 +36,10 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_a_local_session_may_go_without_one():
-    assert folders.shared_folder(session_with("local[8]", None)).path == "file:/made/here/spokeflow"
+    session = session_with("local[8]", None)
+    first, second = (folders.shared_folder(session).path for _ in range(2))
+    assert first == second and first.startswith("file:///")
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_staged_rows_are_dropped_even_after_an_error(spark, shared):
