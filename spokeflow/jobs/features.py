@@ -168,29 +168,33 @@ def backfill_features(
 ) -> DataFrame:
     """Recount a range of days into the feature table, and report what each day changed.
 
-    A step's report is added to ``progress`` after its merge, and a restart skips the days found
-    there. A step that was cut short is merged again, which gives the same table; rows that it had
-    already inserted are then reported as updated. With ``trust_event_date``, a step reads only the
-    partitions of its own days.
+    A step's report is added to ``progress`` after its merge. An unfinished run of the same range is
+    resumed from there, while a finished one is done anew. A step that was cut short is merged
+    again, which gives the same table; rows that it had already inserted are then reported as
+    updated. With ``trust_event_date``, a step reads only the partitions of its own days.
     """
     if last_day < first_day:
         raise ValueError("the last day lies before the first")
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
     table = FeatureTable(spark, feature_table)
-    Folder(spark, progress).make()
-
-    def reported() -> DataFrame:
-        days = read_table(spark, progress, BACKFILL_REPORT)
-        return days.where(F.col("run_day").between(first_day, last_day))
-
-    done = {row.run_day for row in reported().collect()}
-    pending = [day for day in days_between(first_day, last_day) if day not in done]
+    runs = Folder(spark, progress) / f"{first_day}_{last_day}"
+    run, pending = _unfinished_run(runs, days_between(first_day, last_day))
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]
         candidates = events.where(F.col("event_date").isin(days)) if trust_event_date else events
         report = _backfill_step(candidates, table, days)
-        small_table(spark, report, BACKFILL_REPORT).write.mode("append").parquet(progress)
-    return reported()
+        small_table(spark, report, BACKFILL_REPORT).write.mode("append").parquet(run.path)
+    return read_table(spark, run.path, BACKFILL_REPORT)
+
+
+def _unfinished_run(runs: Folder, days: list[date]) -> tuple[Folder, list[date]]:
+    """The latest run of a range and the days that it has left; a new run if it has none left."""
+    earlier = runs.children()
+    for run in earlier[-1:]:
+        done = {row.run_day for row in read_table(runs.spark, run.path, BACKFILL_REPORT).collect()}
+        if pending := [day for day in days if day not in done]:
+            return run, pending
+    return runs / f"{int(earlier[-1].name) + 1 if earlier else 0:06}", days
 
 
 def _backfill_step(events: DataFrame, table: FeatureTable, days: list[date]) -> list[dict]:

@@ -7,22 +7,31 @@ from spokeflow import schemas
 from spokeflow.operators.messages import accepted, parse_envelopes, parse_messages, refused
 from spokeflow.sources.event_table import open_events, open_quarantine
 from spokeflow.sources.folders import cached, require_locations
-from spokeflow.sources.tables import read_table
+from spokeflow.sources.tables import load_id_of, read_table
 
 
 def ingest_envelopes(
-    spark: SparkSession, envelopes: str, event_table: str, quarantine: str
+    spark: SparkSession,
+    envelopes: str,
+    event_table: str,
+    quarantine: str,
+    run_id: str | None = None,
 ) -> None:
-    """Decode pushed envelopes, append their events and quarantine the rest with a reason."""
+    """Decode pushed envelopes, append their events and quarantine the rest with a reason.
+
+    Running again with the same ``run_id``, or by default on the same files, adds only what an
+    earlier attempt left out.
+    """
     require_locations(envelopes=envelopes, event_table=event_table, quarantine=quarantine)
     parsed = parse_envelopes(read_table(spark, envelopes, schemas.PUSH_ENVELOPES))
-    _store(parsed.withColumn("ingested_at", F.current_timestamp()), event_table, quarantine)
+    stamped = parsed.withColumn("ingested_at", F.current_timestamp())
+    _store(stamped, event_table, quarantine, run_id or load_id_of(spark, envelopes))
 
 
 def quarantine_messages(spark: SparkSession, messages: str, quarantine: str) -> None:
-    """Write the deliveries that ingest must refuse to the quarantine, with their bodies."""
+    """Write the deliveries that ingest must refuse to the quarantine, once, with their bodies."""
     parsed = parse_messages(read_table(spark, messages, schemas.SENSOR_MESSAGES))
-    open_quarantine(spark, quarantine).append(refused(parsed))
+    open_quarantine(spark, quarantine).append_once(refused(parsed), load_id_of(spark, messages))
 
 
 def rebuild_event_table(
@@ -31,18 +40,21 @@ def rebuild_event_table(
     """Build a new event table from both message archives.
 
     Each message counts once, its day is derived from its time, and it is taken to have been
-    ingested when it was published.
+    ingested when it was published. A rebuild that was stopped can be run again.
     """
-    if open_events(spark, event_table).partitions():
+    table = open_events(spark, event_table)
+    load_id = f"rebuild-{load_id_of(spark, messages, envelopes)}"
+    if table.partitions() and not table.has_begun(load_id):
         raise ValueError(f"{event_table} holds events already; rebuild into a new location")
     streamed = parse_messages(read_table(spark, messages, schemas.SENSOR_MESSAGES), derive_day=True)
     pushed = parse_envelopes(read_table(spark, envelopes, schemas.PUSH_ENVELOPES))
     # Redeliveries repeat the whole row, and parsed rows are smaller to shuffle than bodies.
     parsed = streamed.unionByName(pushed).distinct()
-    _store(parsed.withColumn("ingested_at", F.col("publish_time")), event_table, quarantine)
+    _store(parsed.withColumn("ingested_at", parsed.publish_time), event_table, quarantine, load_id)
 
 
-def _store(parsed: DataFrame, event_table: str, quarantine: str) -> None:
+def _store(parsed: DataFrame, event_table: str, quarantine: str, load_id: str) -> None:
+    spark = parsed.sparkSession
     with cached(parsed) as rows:
-        open_quarantine(rows.sparkSession, quarantine).append(refused(rows))
-        open_events(rows.sparkSession, event_table).append(accepted(rows, rows.ingested_at))
+        open_quarantine(spark, quarantine).append_once(refused(rows), load_id)
+        open_events(spark, event_table).append_once(accepted(rows, rows.ingested_at), load_id)

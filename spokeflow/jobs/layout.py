@@ -11,19 +11,19 @@ from spokeflow.operators.joins import lookup
 from spokeflow.sources.event_table import open_events
 from spokeflow.sources.feature_table import FeatureTable
 from spokeflow.sources.folders import materialize
-from spokeflow.sources.tables import read_table
+from spokeflow.sources.tables import load_id_of, read_table
 
 
 def load_events(spark: SparkSession, source: str, event_table: str) -> None:
-    """Append events, unchanged, to a table partitioned by their ``event_date``."""
-    table = open_events(spark, event_table)
-    table.create_if_absent()
-    table.append(read_table(spark, source, schemas.RAW_EVENTS))
+    """Append events, unchanged and once, to a table partitioned by their ``event_date``."""
+    events = read_table(spark, source, schemas.RAW_EVENTS)
+    open_events(spark, event_table).append_once(events, load_id_of(spark, source))
 
 
 def load_features(spark: SparkSession, source: str, feature_table: str) -> None:
-    """Copy feature rows, unchanged, into a table that can be merged into."""
-    FeatureTable(spark, feature_table).append(read_table(spark, source, schemas.STATION_FEATURES))
+    """Copy feature rows, unchanged and once, into a table that can be merged into."""
+    rows = read_table(spark, source, schemas.STATION_FEATURES)
+    FeatureTable(spark, feature_table).append_once(rows, load_id_of(spark, source))
 
 
 def cluster_features(spark: SparkSession, source: str, stations: str, feature_table: str) -> None:

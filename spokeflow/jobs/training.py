@@ -73,8 +73,9 @@ def train_select_publish(
     """Train two linear models, publish the better one and return their comparison.
 
     The higher holdout R2 wins, or in ``local`` mode the higher training R2; the first model wins a
-    tie. Under ``home``, the run gets a folder of its own, the winner replaces
-    ``published/env=<env>``, and both models are appended to the table ``model_runs``.
+    tie. Under ``home``, the run gets a folder of its own and both models are appended to the table
+    ``model_runs``. ``published/env=<env>`` then gets the model that this table serves: the winner,
+    unless a run for a later time has published one.
     """
     if not env or first_name == second_name:
         raise ValueError("a run needs an environment and two different model names")
@@ -97,8 +98,9 @@ def train_select_publish(
         model["published"] = model is winner
 
     _record_run(spark, f"{home}/model_runs", models, as_utc(run_time))
-    write_parquet(small_table(spark, [winner], COMPARISON), f"{home}/published", folders=["env"])
-    log.info("Published %s for %s", winner["label"], env)
+    runs = read_table(spark, f"{home}/model_runs", schemas.MODEL_RUNS)
+    write_parquet(registry.published(runs.where(runs.env == env)), f"{home}/published", ["env"])
+    log.info("Published %s for %s as of %s", winner["label"], env, run_time)
     return small_table(spark, models, COMPARISON)
 
 

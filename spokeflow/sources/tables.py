@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def load_id_of(spark: SparkSession, *paths: str) -> str:
+    """A name for loading these inputs, which stays the same as long as their files do."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return f"files-{files.agg(F.hex(digest)).first()[0]}"
+
+
 def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A few records, such as a model's weights or a run's metadata, as one partition."""
     struct = StructType.fromDDL(schema)

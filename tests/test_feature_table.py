@@ -216,3 +216,11 @@ def test_a_stopped_backfill_resumes_with_the_days_that_are_left(spark, home, tab
 
     assert [row[1:] for row in sorted(rows_of(report))] == [(1, 1, 1, 0), (0,) * 4, (2, 1, 0, 1)]
     assert_rows(values(table), [*expected, ("x", 1.0)])
+
+
+def test_a_new_backfill_of_a_finished_range_counts_it_again(spark, home, table):
+    for count in (1, 2):
+        events = add_file(f"{home}/events", [event("x", at("11:45"))], schemas.RAW_EVENTS)
+        locations = events, table.folder.path, f"{home}/progress"
+        report = jobs.backfill_features(spark, *locations, NOON.date(), NOON.date())
+        assert report.first().events_read == count and ("x", count) in values(table)

@@ -9,8 +9,9 @@ from spokeflow import schemas
 from spokeflow.jobs import ingest
 from spokeflow.operators.messages import parse_envelopes, parse_messages
 from spokeflow.sources.event_table import open_events, open_quarantine
+from spokeflow.sources.folders import Folder
 from spokeflow.sources.tables import small_table
-from tests.builders import add_file, at, body, event, events_table, message
+from tests.builders import add_file, at, body, event, events_table, fail_once, message
 from tests.comparison import assert_rows, rows_of
 
 
@@ -135,3 +136,23 @@ def test_push_ingest_keeps_earlier_events_and_the_refused_data(spark, home):
 def test_push_ingest_needs_an_event_table(spark, home):
     with pytest.raises(ValueError, match="event_table"):
         ingest.ingest_envelopes(spark, f"{home}/in", "", f"{home}/quarantine")
+
+
+@pytest.mark.parametrize("rebuild", [False, True])
+def test_batch_ingest_stores_every_delivery_once_across_a_crash(spark, home, monkeypatch, rebuild):
+    # The broken deliveries are made up for the test.
+    bodies = [body(), body(ts_iso='"2025-09-23T10:00:00Z"'), b"{"]
+    pushed = [{**message(n, b), "data": base64.b64encode(b).decode()} for n, b in enumerate(bodies)]
+    sources = [add_file(f"{home}/envelopes", pushed, schemas.PUSH_ENVELOPES)]
+    if rebuild:
+        sources.insert(0, add_file(f"{home}/messages", [message(7, b"")], schemas.SENSOR_MESSAGES))
+    job = ingest.rebuild_event_table if rebuild else ingest.ingest_envelopes
+    fail_once(monkeypatch, Folder, "move_to", after_calls=2)
+    with pytest.raises(OSError):
+        job(spark, *sources, f"{home}/events", f"{home}/refused")
+
+    job(spark, *sources, f"{home}/events", f"{home}/refused")
+
+    assert_rows(open_events(spark, f"{home}/events").read().select("message_id"), [(0,), (1,)])
+    refused = open_quarantine(spark, f"{home}/refused").read().select("message_id", "reason")
+    assert_rows(refused, [(2, "json")] + [(7, "json")] * rebuild)

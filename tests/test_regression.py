@@ -93,6 +93,15 @@ def test_each_run_publishes_the_model_that_scoring_then_uses(spark, home, data_r
     assert spark.read.parquet(f"{home}/model_runs").count() == 4
 
 
+def test_a_run_for_an_earlier_time_leaves_location_and_scorer_in_agreement(spark, home):
+    rows = add_file(f"{home}/rows", examples(), schemas.TRAINING_ROWS)
+    for clock in ("18:00", "16:00"):
+        training.train_select_publish(spark, rows, home, "prod", at(clock), version=clock)
+    served = training.score_rows(spark, rows, f"{home}/model_runs", "prod").first()
+    published = spark.read.parquet(f"{home}/published").select("model_id", "version")
+    assert_rows(published, [(served.model_id, "18:00")])
+
+
 def test_the_first_model_wins_a_tie(spark, home):
     rows = add_file(f"{home}/rows", examples(target=lambda *_: 2.5), schemas.TRAINING_ROWS)
     run = training.train_select_publish(spark, rows, home, "dev", at("01:00"), "z", "a")
