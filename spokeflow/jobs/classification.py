@@ -9,7 +9,7 @@ from spokeflow import schemas
 from spokeflow.functions.numbers import hashed_share
 from spokeflow.models import classifiers, evaluation
 from spokeflow.models.linear import HOLDOUT_SEED
-from spokeflow.sources.folders import materialize
+from spokeflow.sources.folders import cached, materialize
 from spokeflow.sources.formats import write_parquet
 from spokeflow.sources.tables import read_table
 
@@ -80,8 +80,8 @@ def cross_validate_forest(
     spark: SparkSession, samples: str, curve: str, label: int = 1, folds: int = 3, trees: int = 50
 ) -> DataFrame:
     """Return each sample's score from a forest that never saw it; save the ROC at ``curve``."""
-    rows = _one_against_rest(spark, samples, label)
-    scores = materialize(classifiers.out_of_fold_scores(rows, folds, trees))
+    with cached(_one_against_rest(spark, samples, label)) as rows:
+        scores = materialize(classifiers.out_of_fold_scores(rows, folds, trees))
     write_parquet(evaluation.roc_curve(scores), curve)
     return scores
 

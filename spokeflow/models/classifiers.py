@@ -1,5 +1,6 @@
 """Logistic models and random forests, trained with MLlib."""
 
+import json
 import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,12 +13,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import all_of
+from spokeflow.functions.columns import all_of, evaluated_once
 from spokeflow.functions.numbers import is_finite
 from spokeflow.models.errors import TrainingError, UnusableModelError
 from spokeflow.sources.tables import small_table
 
-MAX_CLASSES = 200
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 
@@ -82,22 +82,25 @@ def positive_probability(model: ClassWeights) -> Column:
 
 def class_probabilities(samples: DataFrame, classes: list[ClassWeights]) -> DataFrame:
     """One row per sample and class with its ``probability``."""
-    margins = {f"margin_{i}": each.margin() for i, each in enumerate(classes)}
-    # Subtracting the largest margin keeps the exponentials from overflowing.
-    odds = {f"odds_{i}": F.exp(F.col(name) - F.col("largest")) for i, name in enumerate(margins)}
-    shares = [
-        F.struct(
-            F.lit(each.label).alias("class_label"),
-            (F.col(name) / F.col("total")).alias("probability"),
-        )
-        for each, name in zip(classes, odds)
-    ]
+    document = json.dumps([asdict(each) for each in classes])
+    model = F.from_json(F.lit(document), f"array<struct<{CLASS_WEIGHTS}>>")
+
+    def margin(each: Column) -> Column:
+        terms = F.zip_with("features", each["coef"], lambda value, weight: value * weight)
+        return F.aggregate(terms, each["intercept"], lambda total, term: total + term)
+
     return (
-        samples.withColumns(margins)
-        .withColumn("largest", F.greatest(*margins))
-        .withColumns(odds)
-        .withColumn("total", F.expr(" + ".join(odds)))
-        .select("sample_id", F.inline(F.array(*shares)))
+        samples.withColumn("margins", F.transform(model, margin))
+        # Subtracting the largest margin keeps the exponentials from overflowing.
+        .withColumn("largest", evaluated_once(F.array_max("margins")))
+        .withColumn("odds", F.expr("transform(margins, margin -> exp(margin - largest))"))
+        .withColumn("total", F.expr("aggregate(odds, 0d, (total, more) -> total + more)"))
+        .select("sample_id", "total", F.posexplode("odds").alias("position", "own"))
+        .select(
+            "sample_id",
+            model["label"][F.col("position")].alias("class_label"),
+            F.expr("own / total AS probability"),
+        )
     )
 
 
@@ -108,7 +111,7 @@ def classes_to_table(spark: SparkSession, classes: list[ClassWeights]) -> DataFr
 
 def classes_from_table(table: DataFrame) -> list[ClassWeights]:
     """The model of ``classes_to_table``. It is an error unless the model is fit to classify."""
-    rows = table.select("label", "intercept", "coef", "train_rows").take(MAX_CLASSES + 1)
+    rows = table.select("label", "intercept", "coef", "train_rows").collect()
     classes = [ClassWeights(*row) for row in rows]
     if fault := next(_faults(classes), None):
         raise UnusableModelError(f"the saved classifier {fault}")
@@ -141,9 +144,9 @@ def out_of_fold_scores(
 
 def _class_counts(samples: DataFrame) -> dict[int, int]:
     labelled = samples.where(F.col("label").isNotNull())
-    counts = dict(sorted(labelled.groupBy("label").count().take(MAX_CLASSES + 1)))
-    if not 2 <= len(counts) <= MAX_CLASSES:
-        raise TrainingError(f"a classifier needs samples of 2 to {MAX_CLASSES} classes")
+    counts = dict(sorted(labelled.groupBy("label").count().collect()))
+    if len(counts) < 2:
+        raise TrainingError("a classifier needs samples of at least two classes")
     return counts
 
 
@@ -170,7 +173,7 @@ def _as_label(position: Column, classes: int) -> Column:
 
 
 def _faults(classes: list[ClassWeights]) -> Iterator[str]:
-    if not 2 <= len(classes) <= MAX_CLASSES:
+    if len(classes) < 2:
         yield f"has {len(classes)} classes"
     if len({each.label for each in classes} - {None}) < len(classes):
         yield "repeats or lacks a label"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import is_finite
+from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.running import running_totals
 
 # The approximate metrics cut the positives into this many slices of about equal size.
@@ -41,6 +42,7 @@ def confusion_matrix(pairs: DataFrame) -> DataFrame:
     zeros = (
         seen.agg(F.collect_set("class").alias("classes"))
         .withColumn("actual_class", F.explode("classes"))
+        .repartition(task_count(pairs), "actual_class")
         .select("actual_class", F.explode("classes").alias("predicted_class"))
         .withColumn("sample_count", F.lit(0))
     )

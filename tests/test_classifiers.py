@@ -130,6 +130,15 @@ def test_one_class_cannot_be_fitted_and_leaves_nothing_to_validate(spark, home):
         jobs.validate_classifier(spark, models, "dev")
 
 
+def test_hundreds_of_labels_train_reload_and_score(spark, home):
+    rows = [{"sample_id": n, "features": [n // 201, 1.0], "label": n % 201} for n in range(402)]
+    samples = add_file(f"{home}/samples", rows, schemas.CLASS_SAMPLES)
+    jobs.train_classifier(spark, samples, f"{home}/model", "dev")
+    assert jobs.validate_classifier(spark, f"{home}/model", "dev").count() == 201
+    scored = jobs.classify_samples(spark, samples, f"{home}/model", "dev").where("sample_id = 5")
+    assert_rows(scored, [(5, label, 1 / 201) for label in range(201)], 1e-6)
+
+
 def test_out_of_fold_scores_rank_well(spark, data_dir):
     scored = classification.out_of_fold_scores(spark, data_dir).toPandas()
     usable = [row for row in complete_samples(data_dir, 10, True) if row["label"] is not None]
