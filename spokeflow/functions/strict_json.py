@@ -17,25 +17,12 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_broken",
 }
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OTHER_THAN_STRING = r'\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*)\z)'
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one strict JSON object, else null."""
-    items = F.try_parse_json(_sealed(text))
-    whole = F.try_variant_get(items, "$[1]._seal", "long") == F.xxhash64(text)
-    return F.when(text.rlike(_OPENS_OBJECT) & whole, F.try_variant_get(items, "$[0]", "variant"))
-
-
-def member(document: Column, name: str, data_type: str) -> Column:
-    """A member of a variant object if it already has the given SQL type, else null."""
-    value = F.try_variant_get(document, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
-
-
 class FlatObject:
-    """The top-level scalar members of a JSON object, for high-volume input.
+    """The top-level members of a JSON object, for high-volume input.
 
     Members are first read as plain text, which is more than twice as fast as reading variants.
     Only where that hides the type, as with ``12`` and ``"12"``, is the member read again.
@@ -78,6 +65,23 @@ class FlatObject:
         unquoted = F.when(F.schema_of_variant(value) != "STRING", value.try_cast("long"))
         return F.coalesce(parse_integer(self.text(name)), unquoted)
 
+    def exact_integer(self, name: str) -> Column:
+        """A member if it is a JSON integer of 64 bits, else null."""
+        return _if_typed(self._variant(name), "bigint")
+
+    def objects(self, name: str, fields: Sequence[str]) -> Column:
+        """For each element of an array member, those of the given fields that it has as strings."""
+        array = F.when(self.text(name).startswith("[") & self.string(name).isNull(), self.text(name))
+        schema = ", ".join(f"`{field}` variant" for field in fields)
+
+        def strings(element: Column, outline: Column) -> Column:
+            found = F.from_json(F.when(outline.startswith("{"), element), schema, _STRICT)
+            return F.struct(*(_if_typed(found[field], "string").alias(field) for field in fields))
+
+        # With all strings emptied, a string element can no longer look like an object.
+        outlines = F.from_json(F.regexp_replace(array, _STRING, '""'), "array<string>")
+        return F.zip_with(F.from_json(array, "array<string>"), outlines, strings)
+
     def _members(self) -> Column:
         return F.get(self._parsed["items"], 0)
 
@@ -85,6 +89,10 @@ class FlatObject:
         return F.from_json(self._text, f"`{name}` variant", _STRICT)[name]
 
 
+def _if_typed(variant: Column, data_type: str) -> Column:
+    return F.when(F.schema_of_variant(variant) == data_type.upper(), variant.try_cast(data_type))
+
+
 def _sealed(text: Column) -> Column:
     """A JSON array of the text and a seal, which is its second element only if the text is exactly
     one value. The seal is the text's own hash, so a text cannot bring a seal of its own.

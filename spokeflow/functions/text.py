@@ -26,12 +26,21 @@ def csv_record_count(content: Column) -> Column:
     return F.regexp_count(content, F.lit(_RECORD))
 
 
+def csv_records(content: Column) -> Column:
+    """The text of each record of CSV text, header included. Empty lines are no records."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+
+
+def csv_fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, _unquoted)
+
+
 def csv_header(content: Column) -> Column:
     """The unquoted fields of the first record of CSV text; empty if there is no record."""
     record = F.regexp_extract(content, _RECORD, 0)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    no_fields = F.array().cast("array<string>")
-    return F.when(record == "", no_fields).otherwise(F.transform(fields, _unquoted))
+    return F.when(record == "", F.array().cast("array<string>")).otherwise(csv_fields(record))
 
 
 def _unquoted(field: Column) -> Column:

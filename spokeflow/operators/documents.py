@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, TimestampType
 
 from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.numbers import is_decimal, parse_integer
-from spokeflow.functions.strict_json import FlatObject, member, parse_object
+from spokeflow.functions.strict_json import FlatObject
 from spokeflow.functions.text import csv_header, csv_record_count
 from spokeflow.functions.times import parse_date, parse_zoned_time, utc_text
 
@@ -22,22 +22,17 @@ def roster_people(responses: DataFrame, greeting: str = GREETING) -> DataFrame:
     """One row per person in responses ``{number, people: [{craft, name}]}``.
 
     Broken responses give no row. Elements without a name and a craft are skipped, but keep their
-    ``position``.
+    ``position``. Of a repeated JSON name, the last one counts.
     """
-    document, person = F.col("document"), F.col("person")
-    people = F.try_variant_get(document, "$.people", "array<variant>")
-    elements = (
-        responses.withColumn("document", evaluated_once(parse_object(F.col("content"))))
-        .withColumn("number", member(document, "number", "bigint"))
-        .select("object_name", "number", F.posexplode(people).alias("position", "person"))
+    document = FlatObject(F.col("content"), F.col("parsed"))
+    parsed = responses.withColumn("parsed", FlatObject.parse(F.col("content"), ["number", "people"]))
+    elements = parsed.where(document.is_valid()).withColumn("number", document.exact_integer("number"))
+    people = F.posexplode(document.objects("people", ["name", "craft"])).alias("position", "person")
+    named = (
+        elements.select("object_name", "number", people)
+        .select("object_name", "position", "person.name", "person.craft", "number")
+        .dropna(subset=["name", "craft"])
     )
-    named = elements.select(
-        "object_name",
-        "position",
-        member(person, "name", "string").alias("name"),
-        member(person, "craft", "string").alias("craft"),
-        "number",
-    ).dropna(subset=["name", "craft"])
     return named.withColumn("line", F.format_string(ROSTER_LINE, "name", "craft", F.lit(greeting)))
 
 

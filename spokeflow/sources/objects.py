@@ -94,14 +94,19 @@ def read_listed_texts(
 ) -> DataFrame:
     """The listed objects, each with the ``content`` of its file; empty files are included.
 
-    With ``changed_after``, only objects whose ``updated_at`` is strictly later.
+    With ``changed_after``, only objects whose ``updated_at`` is strictly later. Reading fails if an
+    object that is listed with some content has no file.
     """
     if changed_after is not None:
         if changed_after.tzinfo is None:
             raise ValueError("the cut-off needs a time zone")
         listing = listing.where(F.col("updated_at") > F.lit(changed_after))
     texts = read_texts(listing.sparkSession, root, changed_after)
-    return listing.drop("content").join(texts, "object_name", "left").fillna({"content": ""})
+    expected = listing.withColumn("is_empty", F.col("content") == "").drop("content")
+    missing = F.raise_error(F.concat(F.lit("a listed file is missing: "), "object_name"))
+    content = F.coalesce("content", F.when(F.col("is_empty"), ""), missing)
+    found = expected.join(texts, "object_name", "left")
+    return found.withColumn("content", content).drop("is_empty")
 
 
 def _relative_path(name: Column) -> Column:

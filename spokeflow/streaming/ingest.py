@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.functions.numbers import parse_integer
-from spokeflow.functions.text import without_carriage_return
+from spokeflow.functions.text import csv_fields, csv_records
 from spokeflow.functions.times import utc_date
 from spokeflow.operators.messages import accepted, parse_messages, refused, with_publish_date
 from spokeflow.sources.event_table import open_events, open_message_archive, open_quarantine
 from spokeflow.sources.folders import cached
-from spokeflow.sources.formats import CSV_OPTIONS
 from spokeflow.sources.objects import object_name
 from spokeflow.sources.partitioned import PartitionedTable
 from spokeflow.streaming.runner import BYTES_PER_BATCH, Source, read_stream, start_batches
 
+WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+CSV_HEADER = ("id", "label", "created_at")
 CSV_FIELDS = "id string, label string, created_at string, malformed string"
 CSV_RECORDS = "object_name string, id bigint, label string, created_at string, delivery_date date"
 CSV_QUARANTINED = f"object_name string, {CSV_FIELDS}, reason string, delivery_date date"
@@ -82,7 +83,7 @@ def load_csv_deliveries(
     """Load each delivered CSV file of ``id,label,created_at`` once.
 
     A record with another number of fields, or whose id is no integer, is quarantined with its
-    file's name.
+    file's name. A file is read whole, so it must fit in a task's memory.
     """
     records = PartitionedTable(spark, table, CSV_RECORDS, "delivery_date")
     rejects = PartitionedTable(spark, quarantine, CSV_QUARANTINED, "delivery_date")
@@ -90,28 +91,30 @@ def load_csv_deliveries(
     rejects.create_if_absent()
 
     def store(batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as rows:
-            checked = _checked_records(rows)
+        with cached(_checked_records(batch)) as checked:
             records.append_once(checked.where(F.col("reason").isNull()), load_id)
             rejects.append_once(checked.where(F.col("reason").isNotNull()), load_id)
 
-    reader = spark.readStream.schema(CSV_FIELDS).options(
-        **CSV_OPTIONS,
-        columnNameOfCorruptRecord="malformed",
+    # Spark's CSV reader cannot take both LF and CRLF line ends and still keep a quoted CR.
+    reader = spark.readStream.format("binaryFile").schema(WHOLE_FILES)
+    reader = reader.options(
         recursiveFileLookup=True,
         maxBytesPerTrigger=BYTES_PER_BATCH,
         # By default, a file dated a week before the newest one would be ignored.
         maxFileAge="36500d",
     )
-    delivered = utc_date("_metadata.file_modification_time").alias("delivery_date")
-    files = reader.csv(source).select("*", object_name(spark, source), delivered)
+    delivered = utc_date("modificationTime").alias("delivery_date")
+    files = reader.load(source).select("content", object_name(spark, source), delivered)
     return start_batches(files, store, checkpoint, every)
 
 
-def _checked_records(rows: DataFrame) -> DataFrame:
-    """Add the ``reason`` to refuse a record, after removing what CRLF line ends leave behind."""
-    blank_line = F.col("id").eqNullSafe("\r") & F.col("malformed").eqNullSafe("")
-    last_field = F.nullif(without_carriage_return(F.col("created_at")), F.lit(""))
-    reason = F.when(F.col("malformed").isNotNull(), "field_count")
-    reason = reason.when(parse_integer(F.col("id")).isNull(), "id")
-    return rows.where(~blank_line).withColumns({"created_at": last_field, "reason": reason})
+def _checked_records(files: DataFrame) -> DataFrame:
+    """The records after each file's header, with the ``reason`` to refuse them, if any."""
+    records = F.posexplode(csv_records(F.col("content").cast("string"))).alias("number", "record")
+    rows = files.select("object_name", "delivery_date", records).where("number > 0")
+    split = rows.withColumn("fields", csv_fields(F.col("record")))
+    fields = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(CSV_HEADER)}
+    misshapen = F.size("fields") != len(CSV_HEADER)
+    reason = F.when(misshapen, "field_count").when(parse_integer(fields["id"]).isNull(), "id")
+    checks = {"malformed": F.when(misshapen, F.col("record")), "reason": reason}
+    return split.withColumns(fields | checks).drop("number", "record", "fields")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from spokeflow import schemas
 from spokeflow.jobs import features, files, predictions, training
@@ -14,6 +15,8 @@ from spokeflow.operators import documents
 from spokeflow.sources import formats, objects
 from spokeflow.sources.predictions import read_by_region_day
 from spokeflow.sources.tables import small_table, table_path
+from spokeflow.streaming.ingest import load_csv_deliveries
+from spokeflow.streaming.runner import finish
 from tests.builders import add_file, at, body, data_files, event, events_table, station
 from tests.comparison import assert_rows, rows_of
 
@@ -80,6 +83,52 @@ def test_csv_shapes_agree_with_the_standard_csv_module(spark):
     assert_rows(documents.csv_shapes(listing(spark, contents)), expected)
 
 
+def test_streamed_csv_agrees_with_the_standard_csv_module(spark, home):
+    rng = random.Random(3)
+    contents = {"blank first": "\r\n7,x,y\r\n2,a,t\r\n", "quoted return": 'h\n1,a,"t\r"'}
+    for name in map(str, range(40)):
+        text = io.StringIO()
+        for number in range(rng.randint(1, 6)):
+            text.write(rng.choice(["", "", "\n", "\r\n"]))
+            csv.writer(text).writerow([number, *rng.choices(TEXTS, k=rng.choice([1, 2, 2, 2, 3]))])
+        contents[name] = text.getvalue().removesuffix(rng.choice(["", "\r\n"]))
+    objects.lay_out(listing(spark, contents), f"{home}/in")
+
+    finish(load_csv_deliveries(spark, *(f"{home}/{name}" for name in ("in", "out", "bad", "state"))))
+
+    expected = [
+        (name, int(record[0]), record[1] or None, record[2] or None)
+        for name, content in contents.items()
+        for record in list(filter(None, csv.reader(io.StringIO(content, newline=""))))[1:]
+        if len(record) == 3
+    ]
+    assert_rows(spark.read.parquet(f"{home}/out").drop("delivery_date"), expected)
+
+
+def test_the_dump_files_hold_one_sorted_line_per_event(spark, home):
+    events = add_file(f"{home}/in", [event("a,b", at("10:00"), delta=None)] * 2, schemas.RAW_EVENTS)
+    files.dump_event_lines(spark, events, f"{home}/out")
+    written = "".join(Path(home, "out", name).read_text() for name in data_files(f"{home}/out"))
+    time = "2025-09-24 10:00:00+00:00"
+    assert written == f"None,None,2025-09-24,e,{time},pickup,a,b,{time}\n" * 2
+
+
+def test_the_last_of_a_repeated_name_counts_in_every_response(spark):
+    content = """{"fact": "a", "fact": "b", "number": 1, "number": 2, "people": 0, "people": [
+        "{\\"name\\": \\"S\\", \\"craft\\": \\"C\\"}", {"name": "M", "name": "N", "craft": "C"}]}"""
+    responses = listing(spark, {"r": content})
+    assert_rows(documents.text_field(responses, "fact"), [("r", "b")])
+    assert_rows(documents.roster_people(responses).drop("line"), [("r", 1, "N", "C", 2)])
+
+
+def test_a_listed_file_that_is_missing_is_not_taken_for_an_empty_one(spark, home):
+    present = listing(spark, {"full": "text", "empty": ""})
+    objects.lay_out(present, home)
+    assert_rows(objects.read_listed_texts(present, home).select("content"), [("text",), ("",)])
+    with pytest.raises(SparkRuntimeException, match="missing: gone"):
+        objects.read_listed_texts(listing(spark, {"gone": "text"}), home).collect()
+
+
 def test_objects_keep_their_names_and_stay_inside_their_folder(spark, home):
     names = ["notes/dt=1/f.txt", "../out", "/rooted", "_a/.b", "x.gz", "a b+%41ü", "dir/", "[*]"]
     root = f"{home}/a root"
