@@ -23,6 +23,11 @@ def none_null(names: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def one_of(value: Column, wanted: Iterable) -> Column:
+    """Whether a value is among the wanted ones; false for null."""
+    return value.isin(list(wanted)).eqNullSafe(True)
+
+
 def each_step(count: Column | int) -> Column:
     """A generator that repeats a row ``count`` times, numbering the copies from 0."""
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1, F.lit(1)))

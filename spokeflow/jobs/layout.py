@@ -9,7 +9,7 @@ from spokeflow import schemas
 from spokeflow.functions.times import utc_date
 from spokeflow.operators.joins import lookup
 from spokeflow.sources.event_table import open_events
-from spokeflow.sources.feature_table import FeatureTable
+from spokeflow.sources.feature_table import BY_DAY, BY_EVENT_DATE, BY_HOUR, FeatureTable
 from spokeflow.sources.folders import materialize
 from spokeflow.sources.tables import load_id_of, read_table
 
@@ -20,10 +20,16 @@ def load_events(spark: SparkSession, source: str, event_table: str) -> None:
     open_events(spark, event_table).append_once(events, load_id_of(spark, source))
 
 
-def load_features(spark: SparkSession, source: str, feature_table: str) -> None:
-    """Copy feature rows, unchanged and once, into a table that can be merged into."""
+def load_features(
+    spark: SparkSession, source: str, feature_table: str, by_day: bool = False
+) -> None:
+    """Copy feature rows, unchanged and once, into a table that can be merged into.
+
+    A new table is partitioned by hour, or with ``by_day`` into fewer and larger files.
+    """
+    table = FeatureTable(spark, feature_table, BY_DAY if by_day else BY_HOUR)
     rows = read_table(spark, source, schemas.STATION_FEATURES)
-    FeatureTable(spark, feature_table).append_once(rows, load_id_of(spark, source))
+    table.append_once(rows, load_id_of(spark, source))
 
 
 def cluster_features(spark: SparkSession, source: str, stations: str, feature_table: str) -> None:
@@ -31,7 +37,7 @@ def cluster_features(spark: SparkSession, source: str, stations: str, feature_ta
 
     The day is derived from ``as_of``, and a missing city is taken from the list of stations.
     """
-    table = FeatureTable(spark, feature_table, by_event_date=True)
+    table = FeatureTable(spark, feature_table, BY_EVENT_DATE)
     if table.folder.children():
         raise ValueError(f"{feature_table} is not empty; lay the table out in a new location")
     cities = read_table(spark, stations, schemas.STATIONS).select(

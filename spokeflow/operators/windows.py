@@ -19,20 +19,13 @@ from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.reshape import to_tall
 
 
-def tumbling(
-    events: DataFrame, features: Sequence[Feature] = WINDOW_COUNTS, watermark_of: str | None = None
-) -> DataFrame:
+def tumbling(events: DataFrame, features: Sequence[Feature] = WINDOW_COUNTS) -> DataFrame:
     """Tall feature rows over epoch-aligned windows.
 
     A window includes its start but not its end, which is its ``as_of``. An empty window gives no
-    row, and events without a time are left out. In a stream, ``watermark_of`` names a column with
-    a watermark; a window's state is dropped once that watermark passes the window's end.
+    row, and events without a time are left out.
     """
-    rows = _in_windows(events, features)
-    if watermark_of:
-        marked = events.schema[watermark_of].metadata
-        rows = rows.drop(watermark_of).withMetadata("as_of", marked)
-    values = rows.groupBy("station_id", "_feature", "as_of")
+    values = _in_windows(events, features).groupBy("station_id", "_feature", "as_of")
     value = _choose([feature.aggregate(F.lit(True)).cast("double") for feature in features])
     return _labelled(values.agg(value.alias("value")), features, "value", "as_of")
 

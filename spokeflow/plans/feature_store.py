@@ -1,4 +1,7 @@
-"""Queries that merge into the feature table, lay it out and read from it."""
+"""Queries that merge into the feature table, lay it out and read from it.
+
+A query that merges whole days, or only inserts, works on a copy by day; the others on one by hour.
+"""
 
 from datetime import date, datetime
 
@@ -10,7 +13,7 @@ from spokeflow.jobs import features as jobs
 from spokeflow.operators import quality, reshape, upsert
 from spokeflow.plans.defaults import FIRST_DAY, LAST_DAY, PREVIOUS_RUN_TIME, RUN_TIME
 from spokeflow.plans.working_copies import copy_feature_table, stored_features
-from spokeflow.sources.feature_table import FeatureTable
+from spokeflow.sources.feature_table import BY_DAY, BY_EVENT_DATE, FeatureTable
 from spokeflow.sources.folders import workspace
 from spokeflow.sources.tables import load_table, table_path
 
@@ -19,7 +22,7 @@ def daily_feature_run(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The feature table after the scheduled job has merged one day's window counts into it."""
-    events, table = table_path(data_dir, "raw_events"), copy_feature_table(spark, data_dir)
+    events, table = table_path(data_dir, "raw_events"), copy_feature_table(spark, data_dir, BY_DAY)
     jobs.run_daily_features(spark, events, run_time, table, workspace(spark, "audit"))
     return stored_features(spark, table)
 
@@ -28,7 +31,7 @@ def refresh_trailing_features(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The feature table after one refresh of the five-hour trailing counts."""
-    table = copy_feature_table(spark, data_dir)
+    table = copy_feature_table(spark, data_dir, BY_DAY)
     jobs.refresh_trailing_features(spark, table_path(data_dir, "raw_events"), table, run_time)
     return stored_features(spark, table)
 
@@ -37,7 +40,8 @@ def merge_staged_features(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The feature table after all staged batches without a repeated key have been merged."""
-    batches, table = table_path(data_dir, "staged_features"), copy_feature_table(spark, data_dir)
+    batches = table_path(data_dir, "staged_features")
+    table = copy_feature_table(spark, data_dir, BY_DAY)
     jobs.merge_batches(spark, batches, table, workspace(spark, "refused-batches"), run_time)
     return stored_features(spark, table)
 
@@ -52,7 +56,7 @@ def backfill_tumbling_features(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """What each day changes when a range of days is recounted into the feature table."""
-    events, table = table_path(data_dir, "raw_events"), copy_feature_table(spark, data_dir)
+    events, table = table_path(data_dir, "raw_events"), copy_feature_table(spark, data_dir, BY_DAY)
     progress = workspace(spark, "backfill-progress")
     return jobs.backfill_features(spark, events, table, progress, first_day, last_day)
 
@@ -71,7 +75,7 @@ def layout_features_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     table = workspace(spark, "clustered-features")
     sources = [table_path(data_dir, name) for name in ("station_features", "stations")]
     layout.cluster_features(spark, *sources, table)
-    return FeatureTable(spark, table, by_event_date=True).read()
+    return FeatureTable(spark, table, BY_EVENT_DATE).read()
 
 
 def feature_lookup(

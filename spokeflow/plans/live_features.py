@@ -15,10 +15,15 @@ from spokeflow.streaming.replay import replay, split_in_half
 
 def stream_tumbling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts of a stream that closes windows after two hours and diverts the rest."""
-    table, late = workspace(spark, "features"), workspace(spark, "late-events")
-    deliveries = _event_deliveries(spark, data_dir)
-    replay(deliveries, streams.count_closing_windows, feature_table=table, late_table=late)
-    return stored_features(spark, table)
+    home = workspace(spark, "closing-windows")
+    replay(
+        _event_deliveries(spark, data_dir),
+        streams.count_closing_windows,
+        feature_table=f"{home}/features",
+        late_table=f"{home}/late",
+        ledger=f"{home}/ledger",
+    )
+    return stored_features(spark, f"{home}/features")
 
 
 def stream_upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def stream_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ledger = workspace(spark, "trailing-counts"), workspace(spark, "ledger")
     deliveries = _event_deliveries(spark, data_dir)
     replay(deliveries, streams.count_trailing_windows, counts_table=table, ledger=ledger)
-    return read_table(spark, table, streams.TRAILING_COUNTS).drop("computed_date")
+    return read_table(spark, table, streams.TRAILING_COUNTS).drop("computed_hour")
 
 
 def stream_messages_to_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.jobs import layout
 from spokeflow.schemas import FEATURE_COLUMNS
-from spokeflow.sources.feature_table import FeatureTable
+from spokeflow.sources.feature_table import BY_HOUR, FeatureTable
 from spokeflow.sources.folders import workspace
-from spokeflow.sources.tables import table_path
+from spokeflow.sources.tables import load_table, table_path
 
 
 def copy_event_table(spark: SparkSession, data_dir: str) -> str:
@@ -16,11 +16,11 @@ def copy_event_table(spark: SparkSession, data_dir: str) -> str:
     return table
 
 
-def copy_feature_table(spark: SparkSession, data_dir: str) -> str:
+def copy_feature_table(spark: SparkSession, data_dir: str, partition_by: str = BY_HOUR) -> str:
     """Copy the features to a new table that can be merged into, and return its location."""
-    table = workspace(spark, "features")
-    layout.load_features(spark, table_path(data_dir, "station_features"), table)
-    return table
+    table = FeatureTable(spark, workspace(spark, "features"), partition_by)
+    table.append(load_table(spark, data_dir, "station_features"))
+    return table.folder.path
 
 
 def stored_features(spark: SparkSession, table: str) -> DataFrame:

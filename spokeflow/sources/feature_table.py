@@ -1,15 +1,16 @@
-"""The tall feature table: by day of ``as_of``, clustered by city and station."""
+"""The tall feature table: by hour or day of ``as_of``, clustered by city and station."""
 
 import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
-from spokeflow.functions.times import MICROSECOND, shifted, utc_date
+from spokeflow.functions.columns import one_of
+from spokeflow.functions.times import HOUR, MICROSECOND, shifted, utc_date, window_index
 from spokeflow.operators.joins import row_bytes
 from spokeflow.operators.upsert import match_updates, set_values
 from spokeflow.schemas import FEATURE_KEY
@@ -18,6 +19,13 @@ from spokeflow.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+BY_HOUR, BY_DAY, BY_EVENT_DATE = "as_of_hour", "as_of_date", "event_date"
+_SCHEMAS = {
+    BY_HOUR: f"{schemas.STATION_FEATURES}, as_of_hour bigint",
+    BY_DAY: f"{schemas.STATION_FEATURES}, as_of_date date",
+    BY_EVENT_DATE: schemas.STATION_FEATURES,
+}
+
 
 class RepeatedKeyError(ValueError):
     """Two rows of one merge have the same key, so the value to store is ambiguous."""
@@ -44,22 +52,21 @@ class MergeReport:
 
 
 class FeatureTable(PartitionedTable):
-    """Feature rows partitioned by the UTC day of ``as_of``.
+    """Feature rows partitioned by the time of ``as_of``, in one of three layouts.
+
+    - ``BY_HOUR``: its hours since the epoch, so that a late event rewrites one hour
+    - ``BY_DAY``: its UTC day, for a table that is small or is only ever merged by whole days
+    - ``BY_EVENT_DATE``: the same day in ``event_date``, which older rows often lack
 
-    The day follows from the key, so a merge reads and rewrites only the days that it touches.
-    Older rows often lack ``event_date``, so the day is kept in a column of its own, ``as_of_date``.
-    A table whose ``event_date`` was filled by the layout job is partitioned by that instead; the
-    layout of an existing table is recognised from its folders.
+    The partition follows from the key, so a merge reads and rewrites only those that it touches.
+    ``layout`` is that of a new table; an existing table's is recognised from its folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_event_date: bool = False):
+    def __init__(self, spark: SparkSession, path: str, layout: str = BY_HOUR):
         require_locations(feature_table=path)
-        stored = [child.name for child in Folder(spark, path).children()]
-        if by_event_date or any(name.startswith("event_date=") for name in stored):
-            schema, day = schemas.STATION_FEATURES, "event_date"
-        else:
-            schema, day = f"{schemas.STATION_FEATURES}, as_of_date date", "as_of_date"
-        super().__init__(spark, path, schema, day, cluster_by=["city_id", *FEATURE_KEY])
+        stored = {child.name.partition("=")[0] for child in Folder(spark, path).children()}
+        layout = min(stored & set(_SCHEMAS), default=layout)
+        super().__init__(spark, path, _SCHEMAS[layout], layout, ["city_id", *FEATURE_KEY])
 
     def merge(self, updates: DataFrame) -> MergeReport:
         """Stage feature rows, upsert them and drop the staged copy."""
@@ -72,8 +79,8 @@ class FeatureTable(PartitionedTable):
         """Upsert rows that are cheap to read more than once.
 
         A match changes only ``value``, other rows are inserted, and nothing is deleted. Updates
-        that repeat a key are refused before the table is touched. A day is rewritten only if one
-        of its values really changes; otherwise its new rows are appended. So the usual refresh
+        that repeat a key are refused before the table is touched. A partition is rewritten only if
+        one of its values really changes; otherwise its new rows are appended. So the usual refresh
         costs no more than its own rows, and a repeated merge writes nothing.
         """
         self.create_if_absent()
@@ -81,48 +88,50 @@ class FeatureTable(PartitionedTable):
         self._require_days_filled()
         stored = self.read_around(self._conformed(updates), "as_of")
         with staged(match_updates(updates, stored)) as matched:
-            days = _summarise_by_day(matched).collect()
-            if any(day.repeats_key for day in days):
+            parts = _summarise(matched, self._partition()).collect()
+            if any(part.repeats_key for part in parts):
                 raise RepeatedKeyError(f"the rows to merge into {self.folder.path} repeat a key")
-            self._apply(matched, days)
-        report = _report(days)
+            self._apply(matched, parts)
+        report = _report(parts)
         log.info("Staged %d rows, affected %d", report.staged_rows, report.affected_rows)
         return report
 
+    def _partition(self) -> Column:
+        return window_index("as_of", HOUR) if self.partition_by == BY_HOUR else utc_date("as_of")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return super()._conformed(rows.withColumn(self.partition_by, utc_date("as_of")))
+        return super()._conformed(rows.withColumn(self.partition_by, self._partition()))
 
     def _require_days_filled(self) -> None:
         """Refuse a table whose rows a merge would not find, because they are under no day."""
-        if self.partition_by != "event_date":
+        if self.partition_by != BY_EVENT_DATE:
             return
         if not self.read_partitions([None]).where(F.col("as_of").isNotNull()).isEmpty():
             raise ValueError(f"{self.folder.path} has rows without a day; lay it out first")
 
-    def _apply(self, matched: DataFrame, days: list[Row]) -> None:
-        own_day = utc_date("as_of")
-        new_rows = matched.where(F.col("copies") == 0).withColumn("event_date", own_day)
-        rewritten = {day.partition for day in days if day.changed_bytes}
-        growing = {day.partition for day in days if day.inserted}
+    def _apply(self, matched: DataFrame, parts: list[Row]) -> None:
+        new_rows = matched.where(F.col("copies") == 0).withColumn("event_date", utc_date("as_of"))
+        rewritten = {part.partition for part in parts if part.changed_bytes}
+        growing = {part.partition for part in parts if part.inserted}
         if rewritten:
-            # A new day has nothing to copy, so it joins the rewrite and spares a second write.
+            # A new partition has nothing to copy, so it joins the rewrite and spares a second write.
             rewritten |= growing - {None, *self.partitions()}
-        is_rewritten = own_day.isin([F.lit(day).cast("date") for day in rewritten])
+        is_rewritten = one_of(self._partition().cast("string"), rewritten)
 
         def merged(stored: DataFrame) -> DataFrame:
-            size = sum(day.changed_bytes for day in days)
+            size = sum(part.changed_bytes for part in parts)
             updated = set_values(stored, matched.where("differs"), size)
             return updated.unionByName(new_rows.where(is_rewritten), allowMissingColumns=True)
 
         if rewritten:
             self.rewrite(rewritten, merged)
         if growing - rewritten:
-            self.append(new_rows.where(own_day.isNull() | ~is_rewritten))
+            self.append(new_rows.where(~is_rewritten))
 
 
-def _summarise_by_day(matched: DataFrame) -> DataFrame:
-    """At most two rows per day of the calendar, however many rows are merged."""
-    days = {"partition": utc_date("as_of"), "covered": utc_date(shifted("as_of", -MICROSECOND))}
+def _summarise(matched: DataFrame, partition: Column) -> DataFrame:
+    """At most two rows per partition of the calendar, however many rows are merged."""
+    days = {"partition": partition, "covered": utc_date(shifted("as_of", -MICROSECOND))}
     summary = matched.groupBy(*(day.alias(name) for name, day in days.items())).agg(
         F.sum("staged").alias("staged"),
         F.count_if(F.col("copies") == 0).alias("inserted"),

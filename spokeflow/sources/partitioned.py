@@ -112,6 +112,11 @@ class PartitionedTable:
         """Whether ``append_once`` has started on this load."""
         return self._attempts(load_id).exists()
 
+    def added_loads(self, partition: Partition) -> int:
+        """How many loads have joined a partition since it was made or last rewritten."""
+        inside = self._inside(self.folder, partition).children()
+        return sum(child.name.startswith("load-") for child in inside)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. They must not come from this table."""
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,6 +1,5 @@
 """Streams that keep feature tables current."""
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -10,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.catalog import WINDOW_COUNTS, Feature
-from spokeflow.functions.columns import none_null
-from spokeflow.functions.times import DAY, HOUR, shifted, utc_date, window_index
+from spokeflow.functions.columns import none_null, one_of
+from spokeflow.functions.times import DAY, HALF_HOUR, HOUR, shifted, window_index
 from spokeflow.operators import reshape, windows
 from spokeflow.operators.messages import accepted, parse_messages, refused
 from spokeflow.sources.event_table import open_events, open_quarantine
 from spokeflow.sources.feature_table import FeatureTable
-from spokeflow.sources.folders import cached, staged
+from spokeflow.sources.folders import Folder, cached, staged
 from spokeflow.sources.partitioned import PartitionedTable
 from spokeflow.streaming.ingest import first_deliveries
 from spokeflow.streaming.ledger import FeatureLedger, Ledger
@@ -26,7 +25,6 @@ SLOT_COUNTS = "station_id string, as_of timestamp, pickup_count bigint, dropoff_
 TRAILING_COUNTS = (
     "station_id string, computed_at timestamp, pickup_count bigint, dropoff_count bigint"
 )
-SERVING_BUCKETS = 8
 
 
 def count_closing_windows(
@@ -34,35 +32,28 @@ def count_closing_windows(
     source: Source,
     feature_table: str,
     late_table: str,
+    ledger: str,
     checkpoint: str,
     every: str | None = None,
     close_after: timedelta = 2 * HOUR,
-    disorder: timedelta = HOUR,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the window counts current, closing each window some time after its end.
 
-    An event ingested after its window closed goes to ``late_table`` instead. Lateness and the
-    watermark both follow ``ingested_at``: sensor clocks can run a day fast, and a watermark on
-    them would discard everyone else's events. The source must be in ``ingested_at`` order, give or
-    take ``disorder``; a window's state is kept that much longer.
+    An event ingested after its window closed goes to ``late_table``, and every other is counted.
+    That depends on the row alone, so the source may deliver in any order.
     """
     features, late_events = FeatureTable(spark, feature_table), open_events(spark, late_table)
     features.create_if_absent()
     late_events.create_if_absent()
-    # Files written together are in no order among themselves, so a batch takes all that are there.
-    events = read_stream(spark, source, schemas.RAW_EVENTS, bytes_per_batch=None)
-    events = events.where(F.col("station_id").isNotNull())
-    is_late = F.col("ingested_at") >= shifted(windows.window_of(), close_after)
-
-    delay = f"{int((close_after + disorder).total_seconds())} seconds"
-    on_time = events.withWatermark("ingested_at", delay).where(~is_late)
-    counts = windows.tumbling(on_time, watermark_of="ingested_at")
-    return [
-        start_batches(
-            counts, lambda batch, _: features.merge(batch), f"{checkpoint}/counts", every, "update"
-        ),
-        start_batches(events.where(is_late), late_events.append_once, f"{checkpoint}/late", every),
-    ]
+    totals = FeatureLedger(spark, ledger, WINDOW_COUNTS)
+    closed = F.col("ingested_at") >= shifted(windows.window_of(), close_after)
+    is_late = F.col("station_id").isNotNull() & closed.eqNullSafe(True)
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        late_events.append_once(batch.where(is_late), load_id)
+        features.merge(totals.add_events(batch.where(~is_late), load_id))
+
+    return start_batches(read_stream(spark, source, schemas.RAW_EVENTS), update, checkpoint, every)
 
 
 def upsert_window_counts(
@@ -137,24 +128,27 @@ def count_trailing_windows(
 ) -> StreamingQuery:
     """Keep each station's trailing counts current for every half-hourly refresh time.
 
-    Every event counts, however late. The days that a batch can change are rebuilt from the
-    ledger's half-hour counts, so a replay also mends a write that was cut short.
+    Every event counts, however late. The table is partitioned by hour, and the hours that a batch
+    changes are rebuilt from the ledger's half-hour counts, so a replay also mends a write that was
+    cut short.
     """
-    schema = f"{TRAILING_COUNTS}, computed_date date"
-    table = PartitionedTable(spark, counts_table, schema, "computed_date")
+    schema = f"{TRAILING_COUNTS}, computed_hour bigint"
+    table = PartitionedTable(spark, counts_table, schema, "computed_hour")
     table.create_if_absent()
-    slots = Ledger(spark, ledger, SLOT_COUNTS)
-    reach = range(math.ceil(length / DAY) + 1)
+    slots = Ledger(spark, ledger, SLOT_COUNTS, [feature.name for feature in WINDOW_COUNTS])
+    slot, reach = window_index("as_of", HALF_HOUR), range(length // HALF_HOUR)
 
     def update(batch: DataFrame, load_id: str) -> None:
         placed = batch.where(F.col("station_id").isNotNull())
-        touched = slots.record(windows.slot_counts(placed), load_id)
-        changed = {day + ahead for day in touched for ahead in reach}
-        needed = {day - back for day in changed for back in reach}
-        counts = windows.sliding_counts(slots.entries(needed), length)
-        counts = counts.where(window_index("as_of", DAY).isin(changed))
-        stamps = {"computed_at": F.col("as_of"), "computed_date": utc_date("as_of")}
-        table.overwrite_partitions(counts.withColumns(stamps))
+        own = slots.entries(slots.record(windows.slot_counts(placed), load_id))
+        touched = own.where(own.load_id == load_id).agg(F.collect_set(slot)).first()[0]
+        hours = {(number + ahead) // 2 for number in touched for ahead in reach}
+        changed = {2 * hour + half for hour in hours for half in (0, 1)}
+        needed = {number - back for number in changed for back in reach}
+        entries = slots.entries({number * HALF_HOUR // DAY for number in needed})
+        counts = windows.sliding_counts(entries.where(one_of(slot, needed)), length)
+        stamps = {"computed_at": F.col("as_of"), "computed_hour": window_index("as_of", HOUR)}
+        table.overwrite_partitions(counts.where(one_of(slot, changed)).withColumns(stamps))
 
     return start_batches(read_stream(spark, source, schemas.RAW_EVENTS), update, checkpoint, every)
 
@@ -165,25 +159,33 @@ def serve_latest_features(
     serving_table: str,
     checkpoint: str,
     every: str | None = None,
+    buckets: int = 128,
 ) -> StreamingQuery:
     """Keep a table of the newest value of every feature as batches arrive in any order.
 
-    Taking the newest of stored and arriving rows gives the same table when it is repeated. The
-    table is split by a hash of the station, so a small batch rewrites only part of it.
+    Taking the newest of stored and arriving rows gives the same table when it is repeated. A new
+    table is split into ``buckets`` by a hash of the station, and keeps that number in its folder
+    names. A batch rewrites only the buckets for which it has something newer.
     """
-    schema = f"{schemas.STAGED_FEATURES}, bucket int"
-    table = PartitionedTable(spark, serving_table, schema, "bucket")
+    stored_as = (child.name.partition("=")[0] for child in Folder(spark, serving_table).children())
+    column = next((name for name in stored_as if name.startswith("bucket_of_")), None)
+    column = column or f"bucket_of_{buckets}"
+    bucket = F.pmod(F.xxhash64("station_id"), F.lit(int(column.rpartition("_")[2]))).cast("int")
+    table = PartitionedTable(spark, serving_table, f"{schemas.STAGED_FEATURES}, {column} int", column)
     table.create_if_absent()
 
     def update(batch: DataFrame, _: str) -> None:
-        rows = batch.where(none_null(schemas.FEATURE_KEY))
-        bucket = F.pmod(F.xxhash64("station_id"), F.lit(SERVING_BUCKETS)).cast("int")
+        rows = batch.where(none_null(schemas.FEATURE_KEY)).withColumn(column, bucket)
 
         def newest(stored: DataFrame) -> DataFrame:
-            both = stored.drop("bucket").unionByName(rows)
-            return reshape.latest(both, tie_breakers=["batch_id"]).withColumn("bucket", bucket)
-
-        table.rewrite(table.partitions_of(rows.withColumn("bucket", bucket)), newest)
+            latest = reshape.latest(stored.unionByName(rows), tie_breakers=["batch_id"])
+            return latest.withColumn(column, bucket).select(stored.columns)
+
+        table.recover()
+        served = table.read_partitions(table.partitions_of(rows))
+        if outdated := table.partitions_of(newest(served).subtract(served)):
+            is_outdated = one_of(F.col(column).cast("string"), outdated)
+            table.rewrite(outdated, lambda stored: newest(stored).where(is_outdated))
 
     arrivals = read_stream(spark, source, schemas.STAGED_FEATURES)
     return start_batches(arrivals, update, checkpoint, every)

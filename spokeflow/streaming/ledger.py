@@ -2,7 +2,7 @@
 
 A streaming aggregate without a watermark would hold every window ever seen in the state store.
 Here each micro-batch instead appends its own partial sums to a table partitioned by day. A total
-is the sum of a window's entries, so a batch reads only the days it touches, and old days cost
+is the sum of a window's entries, so a batch adds up only the windows it touches, and old days cost
 nothing until a late event arrives for them.
 """
 
@@ -13,21 +13,38 @@ from pyspark.sql import functions as F
 
 from spokeflow.catalog import Feature
 from spokeflow.functions.times import DAY, window_index
+from spokeflow.operators.joins import narrowed_to
 from spokeflow.operators.windows import tumbling
 from spokeflow.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURE_ROWS
 from spokeflow.sources.partitioned import PartitionedTable
 
+LOADS_PER_DAY = 24
+
 
 class Ledger(PartitionedTable):
-    """Partial sums with an ``as_of``, partitioned by ``day``, its days since the epoch."""
+    """Partial sums of ``amounts`` with an ``as_of``, partitioned by its ``day`` since the epoch."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str, amounts: Sequence[str]):
         super().__init__(spark, path, f"{columns}, load_id string, day bigint", "day")
+        self.amounts = amounts
 
     def record(self, sums: DataFrame, load_id: str) -> list[int]:
-        """Enter a load's sums exactly once, and return the days that they touch."""
+        """Enter a load's sums exactly once, and return the days that they touch.
+
+        Once a day has gathered ``LOADS_PER_DAY`` loads, all before this one are added up. Only the
+        latest load can be replayed, so only its entries need to stay apart.
+        """
         entries = sums.withColumns({"load_id": F.lit(load_id), "day": window_index("as_of", DAY)})
-        return [int(day) for day in self.append_once(entries, load_id)]
+        days = self.append_once(entries, load_id)
+
+        def added_up(stored: DataFrame) -> DataFrame:
+            marked = stored.withColumn("load_id", F.when(stored.load_id == load_id, load_id))
+            totals = (F.sum(name).alias(name) for name in self.amounts)
+            return marked.groupBy(marked.drop(*self.amounts).columns).agg(*totals)
+
+        if crowded := [day for day in days if self.added_loads(day) >= LOADS_PER_DAY]:
+            self.rewrite(crowded, added_up)
+        return [int(day) for day in days]
 
     def entries(self, days: Iterable[int]) -> DataFrame:
         return self.read_partitions(str(day) for day in days)
@@ -39,19 +56,19 @@ class FeatureLedger(Ledger):
     def __init__(self, spark: SparkSession, path: str, features: Sequence[Feature]):
         if any(feature.measure == "mean_delta" for feature in features):
             raise ValueError("means do not add up across batches")
-        super().__init__(spark, path, FEATURE_ROWS)
+        super().__init__(spark, path, FEATURE_ROWS, ["value"])
         self.features = features
 
+    def record_events(self, events: DataFrame, load_id: str) -> DataFrame:
+        """Enter a load of events exactly once, and return all entries of the days it touches."""
+        placed = events.where(F.col("station_id").isNotNull())
+        return self.entries(self.record(tumbling(placed, self.features), load_id))
+
     def add_events(self, events: DataFrame, load_id: str) -> DataFrame:
         """Enter a load of events exactly once, and return the totals of the windows it changes."""
-        placed = events.where(F.col("station_id").isNotNull())
-        days = self.record(tumbling(placed, self.features), load_id)
-        windows = self.entries(days).groupBy(*FEATURE_KEY)
-        totals = windows.agg(
-            F.sum("value").alias("value"), F.bool_or(F.col("load_id") == load_id).alias("changed")
+        entries, is_new = self.record_events(events, load_id), F.col("load_id") == load_id
+        touched = narrowed_to(entries, entries.where(is_new).select(*FEATURE_KEY))
+        totals = touched.groupBy(*FEATURE_KEY).agg(
+            F.sum("value").alias("value"), F.bool_or(is_new).alias("changed")
         )
         return totals.where("changed").select(*FEATURE_COLUMNS)
-
-    def totals(self, days: Iterable[int]) -> DataFrame:
-        """The current feature rows of some days."""
-        return self.entries(days).groupBy(*FEATURE_KEY).agg(F.sum("value").alias("value"))

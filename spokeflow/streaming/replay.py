@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.sources.folders import temporary_workspace, workspace
-from spokeflow.streaming.runner import Started, finish
+from spokeflow.streaming.runner import finish
 
 
 def split_at(rows: DataFrame, arrival: Column, cuts: Sequence) -> list[DataFrame]:
@@ -28,7 +29,9 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     rows.write.mode("append").parquet(inbox)
 
 
-def replay(deliveries: Sequence[DataFrame], job: Callable[..., Started], **outputs: str) -> None:
+def replay(
+    deliveries: Sequence[DataFrame], job: Callable[..., StreamingQuery], **outputs: str
+) -> None:
     """Feed deliveries to ``job``, which is stopped after each and resumed for the next."""
     spark = deliveries[0].sparkSession
     checkpoint = workspace(spark, "replay-checkpoint")

@@ -1,9 +1,8 @@
 """Reading a folder as a stream, and starting and stopping streaming jobs."""
 
-import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,26 +10,19 @@ from pyspark.sql.types import StructType
 
 from spokeflow.sources.folders import Folder, require_locations
 
-log = logging.getLogger(__name__)
-
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 1024**3
 
 # A folder that receives Parquet files, or any streaming DataFrame, such as one from a broker.
 Source = str | DataFrame
-Started = StreamingQuery | Sequence[StreamingQuery]
 
 
-def read_stream(
-    spark: SparkSession, source: Source, schema: str, bytes_per_batch: int | None = BYTES_PER_BATCH
-) -> DataFrame:
+def read_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """Stream a source under a declared schema. Files are read oldest first."""
     if isinstance(source, DataFrame):
         return source.to(StructType.fromDDL(schema))
     require_locations(source=source)
-    reader = spark.readStream.schema(schema)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if Folder(spark, source).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         source = f"{source[:-1]}[{source[-1]}]"
@@ -63,27 +55,19 @@ def start_batches(
     return writer.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}")).start()
 
 
-def finish(started: Started, stop_when: Callable[[], bool] = lambda: False) -> None:
-    """Wait until a job stops by itself, or stop it after the batch in which ``stop_when`` holds.
-
-    If one of the job's queries fails, the others are stopped and the error is raised.
-    """
-    queries = started if isinstance(started, Sequence) else [started]
+def finish(query: StreamingQuery, stop_when: Callable[[], bool] = lambda: False) -> None:
+    """Wait until a job stops by itself, or stop it after the batch in which ``stop_when`` holds."""
     try:
-        while True:
-            ended = [query.awaitTermination(1) for query in queries]
-            if all(ended) or stop_when():
+        while not query.awaitTermination(1):
+            if stop_when():
+                _stop_between_batches(query)
                 break
-        for query in queries:
-            _stop_between_batches(query)
     finally:
-        for query in queries:
-            query.stop()
-            _warn_of_dropped_rows(query)
+        query.stop()
 
 
 def run_then_drain(
-    start: Callable[..., Started], every: str | None, drain_when: Callable[[], bool]
+    start: Callable[..., StreamingQuery], every: str | None, drain_when: Callable[[], bool]
 ) -> None:
     """Run a job until ``drain_when`` says so, then finish all input that has arrived by then.
 
@@ -105,12 +89,6 @@ def _stop_between_batches(query: StreamingQuery) -> None:
     query.stop()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("Stream %s dropped rows that came out of order; backfill their days", query.id)
-
-
 def _stream_name(checkpoint: Folder) -> str:
     """A name that lives as long as the checkpoint. Batch numbers alone restart with a new one."""
     names = checkpoint / "stream_name"

@@ -22,7 +22,7 @@ def parse(command):
 def test_options_have_the_types_of_the_parameters():
     backfill = parse("query backfill_tumbling_features --data-dir d --first-day 2025-09-20")
     assert (backfill.first_day, backfill.last_day) == (date(2025, 9, 20), date(2025, 9, 24))
-    paths = "--source s --feature-table f --late-table l --checkpoint c"
+    paths = "--source s --feature-table f --late-table l --ledger g --checkpoint c"
     closing = parse(f"stream count_closing_windows {paths} --close-after 90m")
     assert closing.close_after == timedelta(minutes=90)
     paths = "--training-rows r --home h --env dev"

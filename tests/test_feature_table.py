@@ -12,7 +12,13 @@ from spokeflow.jobs import layout
 from spokeflow.jobs import features as jobs
 from spokeflow.operators import joins
 from spokeflow.sources.event_table import open_events
-from spokeflow.sources.feature_table import FeatureTable, MergeReport, RepeatedKeyError
+from spokeflow.sources.feature_table import (
+    BY_DAY,
+    BY_HOUR,
+    FeatureTable,
+    MergeReport,
+    RepeatedKeyError,
+)
 from spokeflow.sources.formats import read_json
 from spokeflow.sources.partitioned import PartitionedTable
 from tests.builders import (
@@ -29,10 +35,11 @@ from tests.builders import (
 from tests.comparison import assert_rows, rows_of
 
 NOON = at("12:00")
+NOON_FOLDER = f"as_of_hour={int(NOON.timestamp()) // 3600}"
 
 
 @pytest.fixture
-def table(spark, home):
+def table(request, spark, home):
     stored = [
         feature("a", 1.0, NOON),
         feature("b", 2.0, NOON, city_id="c1", event_date=date(2020, 1, 1)),
@@ -41,7 +48,7 @@ def table(spark, home):
         feature(None, 4.0, NOON),
         feature("old", 9.0, at("12:00", 1)),
     ]
-    table = FeatureTable(spark, f"{home}/features")
+    table = FeatureTable(spark, f"{home}/features", getattr(request, "param", BY_HOUR))
     table.append(features_table(spark, stored))
     return table
 
@@ -82,7 +89,11 @@ def test_a_repeated_key_is_refused_before_anything_is_written(spark, table):
     assert data_files(table.folder.path) == before
 
 
-def test_only_days_with_a_changed_value_are_rewritten(spark, table):
+@pytest.mark.parametrize(
+    ("table", "folder"), [(BY_HOUR, NOON_FOLDER), (BY_DAY, "as_of_date=2025-09-24")], indirect=["table"]
+)
+def test_only_partitions_with_a_changed_value_are_rewritten(spark, table, folder):
+    table.append(features_table(spark, [feature("a", 1.0, at("13:00"))]))
     original = data_files(table.folder.path)
     table.merge(features_table(spark, [feature("new", 1.0, NOON), feature("a", 1.0, NOON)]))
     assert original < data_files(table.folder.path)
@@ -90,7 +101,7 @@ def test_only_days_with_a_changed_value_are_rewritten(spark, table):
     change = features_table(spark, [feature("a", 7.0, NOON)])
     table.merge(change)
     changed = data_files(table.folder.path)
-    assert original & changed == {path for path in original if "2025-09-01" in path}
+    assert original & changed == {path for path in original if not path.startswith(folder)}
 
     assert table.merge(change) == MergeReport(1, 0, 1)
     assert data_files(table.folder.path) == changed
@@ -109,7 +120,7 @@ def test_a_partition_lost_during_the_swap_is_restored_by_the_next_merge(spark, t
     fail_once(monkeypatch, PartitionedTable, "overwrite_partitions")
     with pytest.raises(OSError):
         table.merge(features_table(spark, [feature("a", 7.0, NOON)]))
-    shutil.rmtree(Path(table.folder.path, "as_of_date=2025-09-24"))
+    shutil.rmtree(Path(table.folder.path, NOON_FOLDER))
 
     table.merge(features_table(spark, [feature("c", 8.0, NOON)]))
     table.recover()

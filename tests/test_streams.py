@@ -1,6 +1,5 @@
 """Streams across several batches, restarts, late events and crashes within a batch."""
 
-import logging
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from spokeflow.sources.feature_table import FeatureTable
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.forecast_models import FORECAST_MODELS, ForecastModels
 from spokeflow.sources.tables import load_table, read_table, small_table, table_path
-from spokeflow.streaming import features, forecasts, ingest, models
+from spokeflow.streaming import features, forecasts, ingest, ledger, models
 from spokeflow.streaming.runner import finish, run_then_drain
 from tests.builders import (
     add_file,
@@ -44,9 +43,7 @@ class Stream:
 
     def process(self, rows):
         add_file(self.inbox, rows, self.schema)
-        started = self.start()
-        finish(started)
-        return started
+        finish(self.start())
 
     def replay_last_batch(self):
         """Restart as if the job had died after writing its last batch but before recording it."""
@@ -129,16 +126,17 @@ def test_redeliveries_are_recognised_across_batches_and_restarts(spark, home, st
     assert_rows(archived, [(1, BROKEN), (2, b""), (3, BROKEN)])
 
 
-def test_windows_close_by_ingest_time_and_their_state_is_dropped(spark, home, stream, caplog):
-    job = stream(features.count_closing_windows, schemas.RAW_EVENTS, "feature_table", "late_table")
+def test_every_event_is_counted_or_diverted_in_any_order_of_delivery(spark, home, stream):
+    outputs = "feature_table", "late_table", "ledger"
+    job = stream(features.count_closing_windows, schemas.RAW_EVENTS, *outputs)
 
     def arriving(clock, ts=at("10:00")):
         return event("a", ts, ingested_at=at(clock))
 
-    job.process([arriving("10:00"), arriving("10:01", ts=at("10:00", 26))])
+    job.process([arriving("20:00", ts=at("20:00")), arriving("20:01")])
     job.process([arriving("12:29:59.999999"), arriving("12:30")])
     job.replay_last_batch()
-    counting, _ = job.process([arriving("20:00", ts=at("20:00")), arriving("20:01")])
+    job.process([arriving("10:00"), arriving("10:01", ts=at("10:00", 26))])
 
     assert_rows(
         stored(spark, home),
@@ -146,11 +144,22 @@ def test_windows_close_by_ingest_time_and_their_state_is_dropped(spark, home, st
     )
     late = open_events(spark, f"{home}/late_table").read().select("ingested_at")
     assert_rows(late, [(at("12:30"),), (at("20:01"),)])
-    assert counting.lastProgress.stateOperators[0].numRowsTotal == 2
-    with caplog.at_level(logging.WARNING):
-        assert "out of order" not in caplog.text
-        job.process([arriving("10:05")])
-        assert "out of order" in caplog.text
+
+
+def test_a_late_event_rewrites_its_hour_and_the_ledger_stays_small(spark, home, stream, monkeypatch):
+    monkeypatch.setattr(ledger, "LOADS_PER_DAY", 2)
+    job = stream(features.upsert_window_counts, schemas.RAW_EVENTS, "feature_table", "ledger")
+    job.process([event("a", at(f"{hour}:10")) for hour in range(10, 14)])
+    job.process([event("a", at("11:10"))])
+    before = data_files(f"{home}/feature_table")
+
+    job.process([event("a", at("11:20"))])
+    job.replay_last_batch()
+
+    assert len(before - data_files(f"{home}/feature_table")) == 1 < len(before)
+    assert_rows(stored(spark, home).select("value"), [(1.0,)] * 3 + [(3.0,)])
+    assert len(data_files(f"{home}/ledger")) == 1
+    assert spark.read.parquet(f"{home}/ledger").count() == 5
 
 
 def test_totals_replace_stored_values_however_late_an_event_is(spark, home, stream):
@@ -205,8 +214,10 @@ def test_a_late_event_corrects_trailing_counts_across_midnight(spark, home, stre
     job = stream(features.count_trailing_windows, schemas.RAW_EVENTS, "counts_table", "ledger")
     job.process([event("a", at("00:10"), "dropoff")])
     job.process([event("a", at("23:10", 23))])
+    before = data_files(f"{home}/counts_table")
     job.process([event("a", at("00:20"), "dropoff")])
     job.replay_last_batch()
+    assert len(before) == 4 and before & data_files(f"{home}/counts_table") == {min(before)}
     counts = read_table(spark, f"{home}/counts_table", features.TRAILING_COUNTS)
     assert_rows(
         counts.select("computed_at", "pickup_count", "dropoff_count"),
@@ -225,8 +236,11 @@ def test_an_older_row_never_replaces_a_served_one(spark, home, stream):
     job = stream(features.serve_latest_features, schemas.STAGED_FEATURES, "serving_table")
     job.process([feature(name, 1.0, at("10:00"), batch_id=5) for name in "abc"])
     older = feature("a", 2.0, at("09:00"), batch_id=9)
+    before = data_files(f"{home}/serving_table")
+    job.start = partial(job.start, buckets=1)
     job.process([older, feature("b", None, at("10:00"), batch_id=6)])
     job.replay_last_batch()
+    assert len(before) == 3 and len(before - data_files(f"{home}/serving_table")) == 1
     served = spark.read.parquet(f"{home}/serving_table").select("station_id", "value", "batch_id")
     assert_rows(served, [("a", 1.0, 5), ("b", None, 6), ("c", 1.0, 5)])
 
