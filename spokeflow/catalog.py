@@ -62,8 +62,11 @@ class Feature:
 
 
 def bikes_moved(kind: str) -> Column:
-    """An event's ``delta`` if it is of this kind; 0 for other kinds and a null delta."""
-    return F.coalesce(F.when(F.col("kind") == kind, F.col("delta")), F.lit(0))
+    """An event's ``delta`` if it is of this kind; 0 for other kinds and a null delta.
+
+    It is a decimal, so that no ``delta`` that ingest accepts can overflow a sum.
+    """
+    return F.zeroifnull(F.when(F.col("kind") == kind, F.col("delta"))).cast("decimal(25, 0)")
 
 
 def signed_delta() -> Column:

@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.catalog import DROPOFF, PICKUP, Feature, bikes_moved, signed_delta
@@ -32,30 +32,44 @@ def movements(events: DataFrame) -> DataFrame:
 
 
 def hourly_net_change(events: DataFrame) -> DataFrame:
-    """The bikes that each station gained and lost in each UTC hour with a pickup or dropoff."""
+    """The bikes that each station gained and lost in each UTC hour with a pickup or dropoff.
+
+    Here and below, a sum that does not fit 64 bits is null.
+    """
     hour = window_start("ts_iso", HOUR).alias("hour_start")
+    gained, lost = F.sum(bikes_moved(DROPOFF)), F.sum(bikes_moved(PICKUP))
+    flows = {"bikes_in": gained, "bikes_out": lost, "net_change": gained - lost}
     hours = movements(events).groupBy("station_id", hour)
-    flows = hours.agg(
-        F.sum(bikes_moved(DROPOFF)).alias("bikes_in"), F.sum(bikes_moved(PICKUP)).alias("bikes_out")
-    )
-    return flows.withColumn("net_change", F.col("bikes_in") - F.col("bikes_out"))
+    return hours.agg(*(total.try_cast("long").alias(name) for name, total in flows.items()))
 
 
-def net_change_over(spans: DataFrame, events: DataFrame, hours: int) -> DataFrame:
+def net_change_over(spans: DataFrame, events: DataFrame, hours: Column | int) -> DataFrame:
     """Add to distinct rows the ``actual`` net change of their station in ``hours`` from ``start``.
 
-    A range join would pair each span with every event of its station. Instead a span is the whole
-    hours from the one it starts in, less the part of that hour before its start, plus the part of
-    its last hour before its end. Only the hours in which some span starts or ends need single
-    instants; for all others, hourly sums do.
+    A range join would pair each span with every event of its station. Instead each station's hours
+    are cut where one of its spans starts or ends, and the events are summed per piece. A span then
+    meets only the few pieces of its own hours, however busy the station is.
     """
+    end = shifted("start", HOUR, hours)
     hour = shifted(window_start("start", HOUR), HOUR, F.col("step"))
-    covered = spans.withColumn("step", each_step(hours)).withColumn("hour_start", hour)
-    hourly = hourly_net_change(events).withColumnRenamed("net_change", "change")
-    whole_hours = covered.join(hourly, ["station_id", "hour_start"])
-    corrections = _edge_corrections(spans, events, hours * HOUR)
-    parts = whole_hours.select(*corrections.columns).unionByName(corrections)
-    return parts.groupBy(*spans.columns).agg(F.zeroifnull(F.sum("change")).alias("actual"))
+    covered = spans.withColumn("step", each_step(F.lit(hours) + 1)).withColumn("hour", hour)
+    edges = spans.select("station_id", F.explode(F.array("start", end)).alias("edge"))
+    met = covered.join(changes_between(edges, events), ["station_id", "hour"], "left")
+    inside = F.when((F.col("since") >= F.col("start")) & (F.col("since") < end), F.col("change"))
+    actual = F.zeroifnull(F.sum(inside)).try_cast("long").alias("actual")
+    return met.groupBy(*spans.columns).agg(actual)
+
+
+def changes_between(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``change`` per station and ``hour`` ``since`` the full hour and since each ``edge``."""
+    hour = window_start("edge", HOUR).alias("hour")
+    inner = edges.where(F.col("edge") > window_start("edge", HOUR))
+    cuts = inner.groupBy("station_id", hour).agg(F.collect_set("edge").alias("edges"))
+    timed = movements(events).withColumn("hour", window_start("ts_iso", HOUR))
+    passed = F.filter("edges", lambda edge: edge <= F.col("ts_iso"))
+    since = F.coalesce(F.array_max(passed), "hour").alias("since")
+    pieces = lookup(timed, cuts, ["station_id", "hour"]).groupBy("station_id", "hour", since)
+    return pieces.agg(F.sum(signed_delta()).alias("change"))
 
 
 def attach_features_asof(
@@ -126,7 +140,7 @@ def hourly_examples(
     )
     timeline = Window.partitionBy("station_id").orderBy("hour")
     targets = {
-        f"net_change_{horizon}": F.lead("net_change", horizon).over(timeline)
+        f"net_change_{horizon}": F.lead("net_change", horizon).over(timeline).try_cast("long")
         for horizon in range(1, horizons + 1)
     }
     openers = stations.select("station_id", F.lit(-1).alias("hour"))
@@ -156,26 +170,3 @@ def fill_gaps(activity: DataFrame, index: str, stop: int) -> DataFrame:
         F.col("_step").alias(index),
         *(F.zeroifnull(F.when(original, F.col(name))).alias(name) for name in amounts),
     )
-
-
-def _edge_corrections(spans: DataFrame, events: DataFrame, length: timedelta) -> DataFrame:
-    """For both ends of each span, the signed net change between the full hour and that end."""
-    ends = F.array(
-        F.struct(F.col("start").alias("ts_iso"), F.lit(-1).alias("sign")),
-        F.struct(shifted("start", length).alias("ts_iso"), F.lit(1).alias("sign")),
-    )
-    hour = window_start("ts_iso", HOUR)
-    edges = spans.select("*", F.inline(ends)).withColumn("hour", hour)
-    last_edges = edges.groupBy("hour").agg(F.max("ts_iso").alias("last_edge"))
-    instants = (
-        lookup(movements(events).withColumn("hour", hour), last_edges, ["hour"])
-        .where(F.col("ts_iso") < F.col("last_edge"))
-        .groupBy("station_id", "hour", "ts_iso")
-        .agg(F.sum(signed_delta()).alias("change"))
-    )
-    # An edge sorts before the events of its own instant.
-    before = Window.partitionBy("station_id", "hour").orderBy("ts_iso", F.col("sign").isNull())
-    so_far = F.sum("change").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timeline = edges.unionByName(instants, allowMissingColumns=True)
-    corrections = timeline.withColumn("change", F.col("sign") * so_far)
-    return corrections.where(F.col("sign").isNotNull()).select(*spans.columns, "change")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from spokeflow.catalog import IS_PEAK_STATION, TRAILING_FEATURES, WINDOW_COUNTS, Feature
 from spokeflow.functions.columns import each_step
 from spokeflow.functions.times import HALF_HOUR, instant, shifted, window_end
-from spokeflow.operators.joins import lookup, narrowed_to, table_bytes
+from spokeflow.operators.joins import lookup, narrowed_to
 from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.reshape import to_tall
+from spokeflow.sources.folders import materialize
 
 
 def tumbling(events: DataFrame, features: Sequence[Feature] = WINDOW_COUNTS) -> DataFrame:
@@ -47,7 +48,7 @@ def changed_since(events: DataFrame, last_run: datetime) -> DataFrame:
     earlier = events.where(F.col("station_id").isNotNull() & (F.col("ts_iso") < cut))
     closed = _in_windows(earlier, WINDOW_COUNTS).where(F.col("as_of") <= cut)
     window, seen = ["station_id", "_feature", "as_of"], F.col("ingested_at") < cut
-    affected = narrowed_to(closed, closed.where(~seen).select(*window))
+    affected = narrowed_to(closed, materialize(closed.where(~seen).select(*window).distinct()))
     counts = affected.groupBy(*window).agg(
         F.count_if(seen).cast("double").alias("old_value"),
         F.count("*").cast("double").alias("value"),
@@ -103,17 +104,16 @@ def flag_peaks(counts: DataFrame, stations: DataFrame) -> DataFrame:
     """Every listed station with its ``counts``, flagged 1 if it is busier than its city's mean.
 
     A city's totals come from an aggregate, not a window, which would put the city in one task.
+    The stations' rows are written out first, so that this second use scans no event again.
     """
     listed = stations.select("station_id", "city_id").join(counts, "station_id", "left")
-    listed = listed.fillna({"event_count": 0})
+    listed = materialize(listed.fillna({"event_count": 0}))
     cities = listed.groupBy("city_id").agg(
         F.expr("sum(event_count) div count(*)").alias("_whole_mean")
     )
     # A whole number is above a mean exactly if it is above that mean's whole part.
     is_peak = (F.col("event_count") > F.col("_whole_mean")).cast("double")
-    # The cities are measured from the stations alone, which spares a second pass over the events.
-    size = table_bytes(stations.groupBy("city_id").count())
-    flagged = lookup(listed, cities, ["city_id"], size).withColumn(IS_PEAK_STATION.column, is_peak)
+    flagged = lookup(listed, cities, ["city_id"]).withColumn(IS_PEAK_STATION.column, is_peak)
     return flagged.drop("_whole_mean")
 
 

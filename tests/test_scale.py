@@ -1,16 +1,17 @@
 """The paths that large or skewed inputs take give the same results, and spread their work."""
 
 import random
+from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.operators import joins, reshape
+from spokeflow.operators import joins, labels, reshape, windows
 from spokeflow.operators.running import running_totals
 from spokeflow.plans import events, feature_store, features, forecasts
 from spokeflow.sources.feature_table import FeatureTable
-from tests.builders import at, data_files, feature, features_table
+from tests.builders import at, data_files, event, events_table, feature, features_table
 from tests.comparison import assert_rows, physical_plan, rows_of
 
 
@@ -79,6 +80,21 @@ def test_window_counts_read_three_columns_once_and_shuffle_once(spark, data_root
     assert "partial_count" in plan
 
 
+def test_the_feature_catalog_scans_the_events_once(spark, data_root, monkeypatch):
+    plans, materialize = [], windows.materialize
+    monkeypatch.setattr(windows, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    plans.append(features.feature_catalog_run(spark, f"{data_root}/sf0.001"))
+    assert "".join(map(physical_plan, plans)).count("ts_iso:timestamp") == 1
+
+
+def test_a_busy_hour_is_reduced_to_its_pieces_and_never_sorted(spark):
+    rush = [event("hub", at("10:00") + timedelta(seconds=n), "dropoff") for n in range(3600)]
+    edges = events_table(spark, [event("hub", at("10:45"))]).selectExpr("station_id", "ts_iso edge")
+    pieces = labels.changes_between(edges, events_table(spark, rush).repartition(4))
+    assert_rows(pieces.select("since", "change"), [(at("10:00"), 2700), (at("10:45"), 900)])
+    assert "partial_sum" in physical_plan(pieces) and "Sort" not in physical_plan(pieces)
+
+
 @pytest.mark.parametrize(
     ("query", "sign"),
     [
