@@ -92,6 +92,7 @@ def both_counts(window_len: str) -> tuple[Feature, Feature]:
 INFLOW_VELOCITY = Feature("inflow_velocity", "15m", (DROPOFF,), "per_minute")
 AVG_DELTA_PICKUP = Feature("avg_delta_pickup", "24h", (PICKUP,), "mean_delta")
 HOURLY_NET_CHANGE = Feature("net_change", "60m", (PICKUP, DROPOFF), "net_change")
+LIVE_NET_CHANGE = Feature("net_change", "5m", (PICKUP, DROPOFF), "net_change")
 IS_PEAK_STATION = Feature("is_peak_station", "all_time")
 
 WINDOW_COUNTS = (pickup_count("30m"), dropoff_count("60m"))

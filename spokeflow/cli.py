@@ -63,14 +63,20 @@ JOBS = (
     classification.cross_validate_forest,
     classification.review_logged_classes,
     forecasts.run_nightly_forecast,
+    forecasts.train_nightly_model,
+    forecasts.predict_next_day,
     forecasts.train_hourly_forecast,
     forecasts.predict_hourly_forecast,
     forecasts.run_regional_forecast,
     forecasts.backtest_city_forecasts,
+    forecasts.train_count_models,
+    forecasts.predict_from_counts,
     forecast_streams.run_forecast_cycle,
     predictions.archive_predictions,
     predictions.publish_predictions,
     predictions.measure_accuracy,
+    predictions.measure_scheduled_forecasts,
+    predictions.plan_rebalancing,
 )
 
 STREAMS = (

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
-from spokeflow.functions.times import DAY, as_utc
+from spokeflow.functions.numbers import is_finite
+from spokeflow.functions.times import DAY, EPOCH, HOUR, MICROSECOND, as_utc, floor_time, instant
+from spokeflow.models import counts
 from spokeflow.models.errors import UnusableModelError
 from spokeflow.models.forecast import (
+    BLEND,
     Outlook,
     apply_forecaster,
     fit_forecaster,
@@ -16,15 +19,17 @@ from spokeflow.models.forecast import (
     forecast_errors,
     forecast_inputs,
     history_from_events,
+    training_examples,
 )
+from spokeflow.operators.labels import hourly_examples
 from spokeflow.operators.predictions import region_or_unknown, with_batch_name
-from spokeflow.sources.folders import cached, materialize, staged
+from spokeflow.sources.folders import Folder, cached, materialize, staged
 from spokeflow.sources.forecast_models import ForecastModels
-from spokeflow.sources.formats import write_avro, write_json, write_parquet
+from spokeflow.sources.formats import read_json, write_avro, write_json, write_parquet
 from spokeflow.sources.predictions import HOURLY_PREDICTION, PREDICTION, write_by_region_day
 from spokeflow.sources.tables import read_table, small_table
 
-NIGHTLY_MODEL = "intercept double, coef array<double>, train_rows bigint, env string"
+NIGHTLY_MODEL = "intercept double, coef array<double>, train_rows bigint"
 MODEL_METADATA = "env string, trained_at timestamp, validation_date date, description string"
 
 
@@ -33,28 +38,54 @@ def run_nightly_forecast(
 ) -> None:
     """Train on past events, then predict each station's net change for the next 24 hours.
 
-    The last day is kept out of training to validate the model on. Each environment has its own
-    folder in ``models``, ``metadata``, ``metrics`` and ``predictions`` under ``home``. If training
-    fails, the previous model stays and nothing is predicted.
+    Each environment has its own folder in ``models``, ``metadata``, ``metrics`` and ``predictions``
+    under ``home``. If training fails, the previous model stays and nothing is predicted.
     """
+    train_nightly_model(spark, event_table, stations, home, env, run_time)
+    predict_next_day(spark, event_table, stations, home, env, run_time)
+
+
+def train_nightly_model(
+    spark: SparkSession, event_table: str, stations: str, home: str, env: str, run_time: datetime
+) -> None:
+    """Validate a next-day model on the last day, then fit it on all days and save it."""
     if not env:
         raise ValueError("a run needs an environment")
     run_time = as_utc(run_time)
-    validation_day = F.lit(run_time.date() - DAY).alias("dt")
-    outlook = Outlook(run_time, periods=1, period=DAY, held_out=1)
+    outlook = Outlook(run_time, periods=1, period=DAY)
     listed = read_table(spark, stations, schemas.STATIONS)
-    with cached(_inputs(event_table, listed, outlook)) as inputs:
-        last_day = outlook.is_test_period()
-        fitted = fit_forecaster(inputs.where(~last_day), per_city=False).drop("city_id")
-        write_parquet(fitted.withColumn("env", F.lit(env)), f"{home}/models", folders=["env"])
-        _save_metadata(spark, f"{home}/metadata", env, run_time)
-
-        model = read_table(spark, f"{home}/models", NIGHTLY_MODEL).where(F.col("env") == env)
-        validated = apply_forecaster(inputs.where(last_day), model, per_city=False)
-        metrics = validated.groupBy("env", validation_day).agg(*forecast_errors())
+    folders = F.lit(env).alias("env"), F.lit(run_time.date() - DAY).alias("dt")
+    with staged(training_examples(_history(spark, event_table, outlook), listed, outlook)) as days:
+        trial = fit_forecaster(days.where("period < -1"), listed, per_city=False)
+        validated = apply_forecaster(days.where("period = -1"), trial, per_city=False)
+        metrics = validated.groupBy(*folders).agg(*forecast_errors())
         write_json(metrics, f"{home}/metrics", folders=["env", "dt"])
-        predictions = with_batch_name(forecast(inputs, model, outlook, run_time, per_city=False))
-        write_avro(predictions, f"{home}/predictions", PREDICTION, ["env", "batch_name"])
+        model = fit_forecaster(days, listed, per_city=False).drop("city_id")
+        write_parquet(model.withColumn("env", F.lit(env)), f"{home}/models", folders=["env"])
+    _save_metadata(spark, f"{home}/metadata", env, run_time)
+
+
+def predict_next_day(
+    spark: SparkSession, event_table: str, stations: str, home: str, env: str, run_time: datetime
+) -> datetime | None:
+    """Predict the next 24 hours with an environment's saved model, and tell when that was trained.
+
+    Each run is one Avro batch named by its minute. A missing or unfitted model is refused.
+    """
+    listed = read_table(spark, stations, schemas.STATIONS)
+    complete = (F.size("coef") == len(BLEND.features)) & F.forall("coef", is_finite)
+    model = _saved_models(spark, f"{home}/models", NIGHTLY_MODEL, env)
+    model = model.where(complete & is_finite(F.col("intercept")))
+    if model.isEmpty() and not listed.isEmpty():
+        raise UnusableModelError(f"environment {env!r} has no fitted model in {home}")
+    metadata = read_json(spark, f"{home}/metadata", f"{MODEL_METADATA}, environment string")
+    trained = metadata.where(metadata.environment == env).select(F.unix_micros("trained_at")).first()
+
+    outlook = Outlook(run_time, periods=1, period=DAY)
+    inputs = forecast_inputs(_history(spark, event_table, outlook), listed, outlook)
+    predictions = with_batch_name(forecast(inputs, model, outlook, per_city=False))
+    write_avro(predictions, f"{home}/predictions", PREDICTION, ["env", "batch_name"])
+    return EPOCH + trained[0] * MICROSECOND if trained else None
 
 
 def train_hourly_forecast(
@@ -67,9 +98,9 @@ def train_hourly_forecast(
     per_city: bool = False,
 ) -> None:
     """Train one hourly model for all cities, or one for each, and add it to the model table."""
-    listed = read_table(spark, stations, schemas.STATIONS)
-    inputs = _inputs(event_table, listed, Outlook(run_time, hours))
-    ForecastModels(spark, model_table).publish(fit_forecaster(inputs, per_city), run_time)
+    listed, outlook = read_table(spark, stations, schemas.STATIONS), Outlook(run_time, hours)
+    examples = training_examples(_history(spark, event_table, outlook), listed, outlook)
+    ForecastModels(spark, model_table).publish(fit_forecaster(examples, listed, per_city), run_time)
 
 
 def predict_hourly_forecast(
@@ -90,8 +121,8 @@ def predict_hourly_forecast(
     if model.isEmpty() and not listed.isEmpty():
         raise UnusableModelError(f"{model_table} has no model for all cities as of {run_time}")
     outlook = Outlook(run_time, hours)
-    inputs = _inputs(event_table, listed, outlook)
-    predictions = with_batch_name(forecast(inputs, model, outlook, run_time, per_city=False))
+    inputs = forecast_inputs(_history(spark, event_table, outlook), listed, outlook)
+    predictions = with_batch_name(forecast(inputs, model, outlook, per_city=False))
     write_avro(predictions, output, HOURLY_PREDICTION, folders=["dt", "batch_name"])
 
 
@@ -116,10 +147,12 @@ def run_regional_forecast(
         listed = listed.join(listed.where(in_region).select("city_id").distinct(), "city_id")
     outlook = Outlook(run_time, hours)
     models = ForecastModels(spark, model_table)
-    with cached(_inputs(event_table, listed, outlook)) as inputs:
-        models.publish(fit_forecaster(inputs, per_city=True), run_time)
-        predictions = forecast(inputs, models.current(run_time), outlook, run_time, per_city=True)
-        write_by_region_day(predictions.where(in_region), output, HOURLY_PREDICTION)
+    with staged(_history(spark, event_table, outlook)) as history:
+        examples = training_examples(history, listed, outlook)
+        models.publish(fit_forecaster(examples, listed, per_city=True), run_time)
+        inputs = forecast_inputs(history, listed.where(in_region), outlook)
+        predictions = forecast(inputs, models.current(run_time), outlook, per_city=True)
+        write_by_region_day(predictions, output, HOURLY_PREDICTION)
 
 
 def backtest_city_forecasts(
@@ -130,21 +163,73 @@ def backtest_city_forecasts(
     hours: int = 3,
     test_days: int = 2,
 ) -> DataFrame:
-    """Each city's hourly errors over the last days, under a model trained on the days before."""
-    listed = read_table(spark, stations, schemas.STATIONS)
-    outlook = Outlook(run_time, hours, held_out=24 * test_days)
-    tested = outlook.is_test_period()
+    """Each city's hourly errors over the last days, under a model trained on the days before.
+
+    Every station with any history is tested on all those hours, even on a day of silence.
+    """
+    listed, outlook = read_table(spark, stations, schemas.STATIONS), Outlook(run_time, hours)
+    tested = F.col("period") >= -outlook.per_day * test_days
+    each_day = F.explode(F.lit([-1, *range(-outlook.per_day * test_days, 0, outlook.per_day)]))
+    history = materialize(_history(spark, event_table, outlook))
+    markers = history.select("station_id").distinct().withColumn("period", each_day)
+    history = history.unionByName(markers, allowMissingColumns=True)
     with (
-        cached(_inputs(event_table, listed, outlook)) as inputs,
-        staged(fit_forecaster(inputs.where(~tested), per_city=True)) as models,
+        cached(training_examples(history, listed, outlook)) as past,
+        staged(fit_forecaster(past.where(~tested), listed, per_city=True)) as models,
     ):
-        predicted = apply_forecaster(inputs.where(tested), models, per_city=True)
+        predicted = apply_forecaster(past.where(tested), models, per_city=True)
         return materialize(predicted.groupBy("city_id").agg(*forecast_errors()))
 
 
-def _inputs(event_table: str, stations: DataFrame, outlook: Outlook) -> DataFrame:
-    events = read_table(stations.sparkSession, event_table, schemas.RAW_EVENTS)
-    return forecast_inputs(history_from_events(events, outlook), stations, outlook)
+def train_count_models(
+    spark: SparkSession,
+    event_table: str,
+    stations: str,
+    model_location: str,
+    env: str,
+    first: datetime,
+    run_time: datetime,
+    hours: int = 3,
+) -> None:
+    """Fit a model of the latest counts per city and horizon, and save them as the environment's.
+
+    The examples are the hours from ``first`` on whose outcome is complete at the run time, as far
+    as their events were ingested by then.
+    """
+    events = read_table(spark, event_table, schemas.RAW_EVENTS)
+    known = events.where(F.col("ingested_at") < instant(run_time))
+    listed = read_table(spark, stations, schemas.STATIONS)
+    last = floor_time(run_time, HOUR) - hours * HOUR
+    examples = hourly_examples(known, listed, first, last, hours, only_known=False)
+    models = counts.fit_count_models(examples, hours).withColumn("env", F.lit(env))
+    write_parquet(models, model_location, folders=["env"])
+
+
+def predict_from_counts(
+    spark: SparkSession,
+    feature_table: str,
+    stations: str,
+    model_location: str,
+    env: str,
+    run_time: datetime,
+) -> DataFrame:
+    """Apply the saved count models to the feature table. Every listed city must have some."""
+    listed = read_table(spark, stations, schemas.STATIONS)
+    models = _saved_models(spark, model_location, counts.COUNT_MODELS, env)
+    if unserved := listed.join(models, "city_id", "left_anti").first():
+        raise UnusableModelError(f"environment {env!r} has no count models for {unserved.city_id}")
+    stored = read_table(spark, feature_table, schemas.STATION_FEATURES)
+    return counts.apply_count_models(counts.current_counts(stored, listed, run_time), models)
+
+
+def _history(spark: SparkSession, event_table: str, outlook: Outlook) -> DataFrame:
+    return history_from_events(read_table(spark, event_table, schemas.RAW_EVENTS), outlook)
+
+
+def _saved_models(spark: SparkSession, path: str, schema: str, env: str) -> DataFrame:
+    if not Folder(spark, path).exists():
+        raise UnusableModelError(f"no model was saved in {path}")
+    return read_table(spark, path, f"{schema}, env string").where(F.col("env") == env)
 
 
 def _save_metadata(spark: SparkSession, path: str, env: str, run_time: datetime) -> None:

@@ -1,15 +1,17 @@
 """Jobs that store past predictions and measure them against what happened."""
 
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
+from spokeflow.functions.times import DAY, HOUR
 from spokeflow.operators import predictions as operators
-from spokeflow.sources.folders import run_folder
+from spokeflow.sources.folders import materialize, run_folder
 from spokeflow.sources.formats import write_json, write_parquet
-from spokeflow.sources.predictions import write_batches, write_by_region_day
+from spokeflow.sources.predictions import read_predictions, write_batches, write_by_region_day
 from spokeflow.sources.tables import read_table
 
 ACCURACY = "region string, dt date, prediction_count bigint, bias double, mae double, rmse double"
@@ -48,11 +50,44 @@ def measure_accuracy(
     output: str,
     hours: int = 6,
 ) -> None:
-    """Write the errors of past predictions per region as JSON, in one folder per day."""
-    metrics = operators.daily_accuracy(
-        read_table(spark, predictions, schemas.STATION_PREDICTIONS),
-        read_table(spark, event_table, schemas.RAW_EVENTS),
-        read_table(spark, stations, schemas.STATIONS),
-        hours,
-    )
-    write_json(metrics, output, folders=["dt"])
+    """Write the errors of past predictions per region as JSON, in one folder per day.
+
+    They may be Parquet or Avro. Those that are not hourly cover ``hours`` from their time.
+    """
+    rows = read_predictions(spark, predictions).withColumn("hours", F.lit(hours))
+    compared = _with_actuals(rows, event_table, stations)
+    write_json(operators.accuracy(compared, "region", "dt"), output, folders=["dt"])
+
+
+def measure_scheduled_forecasts(
+    spark: SparkSession,
+    nightly: str,
+    six_hour: str,
+    regional: str,
+    event_table: str,
+    stations: str,
+    output: str,
+) -> DataFrame:
+    """Measure the Avro of the three forecast jobs, and return each prediction with its actual.
+
+    The errors per job and region are written as JSON, in one folder per day.
+    """
+    paths = {"nightly": nightly, "six_hour": six_hour, "regional": regional}
+    named = (read_predictions(spark, paths[job]).withColumn("job", F.lit(job)) for job in paths)
+    rows = reduce(DataFrame.union, named).withColumn("hours", F.lit(DAY // HOUR))
+    compared = materialize(_with_actuals(rows, event_table, stations))
+    write_json(operators.accuracy(compared, "job", "region", "dt"), output, folders=["dt"])
+    return compared
+
+
+def plan_rebalancing(spark: SparkSession, predictions: str, stations: str, top: int = 5) -> DataFrame:
+    """Each city's most urgent stations under their latest predictions, in Parquet or Avro."""
+    runs = operators.whole_runs(read_predictions(spark, predictions))
+    listed = read_table(spark, stations, schemas.STATIONS)
+    return operators.rebalancing_priorities(runs, listed, top)
+
+
+def _with_actuals(predictions: DataFrame, event_table: str, stations: str) -> DataFrame:
+    events = read_table(predictions.sparkSession, event_table, schemas.RAW_EVENTS)
+    listed = read_table(predictions.sparkSession, stations, schemas.STATIONS)
+    return operators.with_actuals(predictions, events, listed)

@@ -3,45 +3,44 @@
 The forecast for a period is a linear blend of three things known beforehand: the station's mean
 net change at that time of day, its mean on days of the same type (weekday or weekend), and how far
 it strayed from its usual one horizon earlier. The inputs carry each station's own scale, so one
-set of weights serves a city or the whole network. Training and prediction share
-``forecast_inputs``, so they cannot drift apart.
+set of weights serves a city or the whole network.
+
+The means cover all of a station's history at its real values, over the days on which the station
+reported a pickup or dropoff. Days of silence are not taken for days without demand.
 """
 
 import calendar
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.catalog import HOURLY_NET_CHANGE, signed_delta
+from spokeflow.catalog import LIVE_NET_CHANGE, signed_delta
+from spokeflow.functions.columns import each_step
 from spokeflow.functions.numbers import is_finite
 from spokeflow.functions.times import (
     DAY,
     HOUR,
     as_utc,
-    days_between,
+    floor_time,
     instant,
     iso_text,
+    midnight,
     shifted,
-    utc_date,
     window_index,
 )
 from spokeflow.models.least_squares import Regression
 from spokeflow.operators.joins import attach_each, lookup
-from spokeflow.operators.labels import fill_gaps, movements
+from spokeflow.operators.labels import movements
+from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.predictions import region_or_unknown
 
-BLEND = Regression(("usual", "usual_on_like_days", "recent_surprise"), "plausible")
+BLEND = Regression(("usual", "usual_on_like_days", "recent_surprise"), "actual")
 # Where the examples do not determine the weights, the forecast is the station's usual change.
 DEFAULT_WEIGHTS = [1.0, 0.0, 0.0]
 # The mean of fewer days than this is too noisy to learn weights from.
 MIN_DAYS_SEEN = 3
-# A change is believed up to this many times the normal one, plus this many bikes.
-PLAUSIBLE_FACTOR = 2
-PLAUSIBLE_BIKES = 10
-
-FROM_COUNTS = Regression(("pickups_30m", "dropoffs_60m"), "target")
 
 _INT_MAX = 2**31 - 1
 
@@ -50,31 +49,37 @@ _INT_MAX = 2**31 - 1
 class Outlook:
     """A forecast of ``periods`` consecutive periods from ``start``, which is period 0.
 
-    The last ``held_out`` periods of the history are kept for testing; nothing is learned from them.
+    A period belongs to the UTC day on which it starts, and that of period 0 is day 0.
     """
 
     start: datetime
     periods: int
     period: timedelta = HOUR
-    history: timedelta = 28 * DAY
-    held_out: int = 0
 
     def __post_init__(self):
         if self.periods < 1 or DAY % self.period:
             raise ValueError("an outlook needs at least one period, and periods that divide a day")
 
-    def history_days(self) -> list[date]:
-        """The UTC days that the history reaches into."""
-        start = as_utc(self.start)
-        return days_between((start - self.history).date(), start.date())
+    @property
+    def first_day(self) -> date:
+        return as_utc(self.start).date()
+
+    @property
+    def per_day(self) -> int:
+        return DAY // self.period
 
-    def is_training_period(self) -> Column:
-        """Whether a row's ``period`` lies before the held-out ones."""
-        return F.col("period") < -self.held_out
+    @property
+    def earlier_today(self) -> int:
+        """How many periods of day 0 lie before the start."""
+        return (as_utc(self.start) - midnight(self.first_day)) // self.period
 
-    def is_test_period(self) -> Column:
-        """Whether a row's ``period`` is held out."""
-        return F.col("period").between(-self.held_out, -1)
+    def day_of(self, period: str | int) -> str:
+        """SQL for the day of a period."""
+        return f"floor(({period} + {self.earlier_today}) / {self.per_day})"
+
+    def is_weekend(self, day: str) -> str:
+        """SQL for whether a day is a Saturday or a Sunday."""
+        return f"(pmod({day} + {self.first_day.weekday()}, 7) >= {calendar.SATURDAY:d})"
 
     def period_start(self) -> Column:
         """The instant at which a row's ``period`` starts."""
@@ -84,34 +89,53 @@ class Outlook:
 def history_from_events(events: DataFrame, outlook: Outlook) -> DataFrame:
     """Net change per station and past ``period``, from the events known at the outlook's start."""
     start = instant(outlook.start)
-    recent = F.col("ts_iso") >= instant(outlook.start, -outlook.history)
-    known = movements(events).where(recent & (F.col("ts_iso") < start))
+    known = movements(events).where((F.col("ts_iso") < start) & (F.col("ingested_at") < start))
     period = window_index("ts_iso", outlook.period, outlook.start).alias("period")
-    periods = known.where(F.col("ingested_at") < start).groupBy("station_id", period)
-    return periods.agg(F.sum(signed_delta()).alias("net_change"))
+    change = F.sum(signed_delta()).cast("double").alias("net_change")
+    return known.groupBy("station_id", period).agg(change)
 
 
 def history_from_features(tall: DataFrame, outlook: Outlook) -> DataFrame:
-    """The same history from stored hourly net changes, for an outlook that starts on the hour."""
-    if outlook.period != HOURLY_NET_CHANGE.length:
-        raise ValueError("stored net changes can only feed an hourly outlook")
-    period = (window_index("as_of", HOUR, outlook.start) - 1).alias("period")
-    oldest = instant(outlook.start, HOUR - outlook.history)
-    closed = tall.where(HOURLY_NET_CHANGE.matches_row() & is_finite(F.col("value")))
-    closed = closed.where(F.col("as_of").between(oldest, instant(outlook.start)))
-    return closed.groupBy("station_id", period).agg(F.max("value").alias("net_change"))
+    """The same history from the stored ``LIVE_NET_CHANGE``."""
+    stored = tall.where(LIVE_NET_CHANGE.matches_row() & is_finite(F.col("value")))
+    closed = stored.where(F.col("as_of") <= instant(outlook.start))
+    periods = closed.groupBy("station_id", period_of_window(outlook))
+    return periods.agg(F.sum("value").alias("net_change"))
 
 
-def forecast_inputs(history: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
-    """The model's inputs for every listed station and period from its first activity onwards.
+def period_of_window(outlook: Outlook) -> Column:
+    """The ``period`` that holds the window of ``LIVE_NET_CHANGE`` which ends at ``as_of``."""
+    step = LIVE_NET_CHANGE.length
+    if outlook.period % step or floor_time(outlook.start, step) != as_utc(outlook.start):
+        raise ValueError(f"stored net changes can only feed an outlook in steps of {step}")
+    return window_index(shifted("as_of", -step), outlook.period, outlook.start).alias("period")
 
-    Past periods also have their ``actual`` net change. Inputs average earlier periods only. A
-    window holds one row per period of the history at most, however busy the station is.
+
+def training_examples(history: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
+    """The inputs and ``actual`` change of every past period of the days a listed station reported.
+
+    Inputs average earlier periods only. The periods without events are filled in after the one
+    shuffle, and a window holds one row per period at most, however busy the station is. A row of
+    the history with a null change adds its day's periods without making it a reported day.
     """
-    earlier_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, -1)
-    change, weekend = F.col("plausible"), F.col("weekend")
-    grid = _period_grid(history, stations, outlook)
-    habits = _with_plausible_change(grid, outlook).withColumns(
+    changes = "collect_list((period, net_change)) FILTER (WHERE net_change IS NOT NULL)"
+    days = (
+        history.repartition(task_count(history), "station_id")
+        .groupBy("station_id", F.expr(f"{outlook.day_of('period')} AS day"))
+        .agg(F.expr(f"map_from_entries({changes}) AS changes"))
+        .join(stations, "station_id")
+    )
+    grid = days.withColumn("time_of_day", each_step(outlook.per_day)).selectExpr(
+        *("station_id", "city_id", "time_of_day"),
+        f"day * {outlook.per_day} + time_of_day - {outlook.earlier_today} AS period",
+        "coalesce(changes[period], 0) AS actual",
+        "if(size(changes) > 0, actual, NULL) AS reported",
+        f"{outlook.is_weekend('day')} AS weekend",
+    )
+    same_time = Window.partitionBy("station_id", "time_of_day").orderBy("period")
+    earlier_days = same_time.rowsBetween(Window.unboundedPreceding, -1)
+    change, weekend = F.col("reported"), F.col("weekend")
+    habits = grid.where("period < 0").withColumns(
         {
             "days_seen": F.count(change).over(earlier_days),
             "usual": F.avg(change).over(earlier_days),
@@ -119,32 +143,76 @@ def forecast_inputs(history: DataFrame, stations: DataFrame, outlook: Outlook) -
             "on_weekdays": F.avg(F.when(~weekend, change)).over(earlier_days),
         }
     )
-    on_like_days = F.when(weekend, F.col("on_weekends")).otherwise(F.col("on_weekdays"))
     timeline = Window.partitionBy("station_id").orderBy("period")
-    surprise = F.lag(change - F.col("usual"), outlook.periods).over(timeline)
-    inputs = habits.select(
-        "station_id",
-        "period",
-        "days_seen",
-        "actual",
-        "plausible",
+    one_horizon_ago = timeline.rangeBetween(-outlook.periods, -outlook.periods)
+    return habits.select(
+        *("station_id", "city_id", "period", "days_seen", "actual"),
         F.zeroifnull("usual").alias("usual"),
-        F.coalesce(on_like_days, "usual", F.lit(0.0)).alias("usual_on_like_days"),
-        F.zeroifnull(surprise).alias("recent_surprise"),
+        F.expr("coalesce(if(weekend, on_weekends, on_weekdays), usual, 0) AS usual_on_like_days"),
+        F.zeroifnull(F.max(change - F.col("usual")).over(one_horizon_ago)).alias("recent_surprise"),
     )
-    return inputs.join(stations.withColumn("region", region_or_unknown()), "station_id")
 
 
-def fit_forecaster(inputs: DataFrame, per_city: bool) -> DataFrame:
-    """One model per city of the inputs, or one for all whose ``city_id`` is null."""
-    city = F.col("city_id") if per_city else F.lit(None).cast("string")
-    teaches = F.col("actual").isNotNull() & (F.col("days_seen") >= MIN_DAYS_SEEN)
-    # Other rows are blanked rather than dropped, so that a city without examples keeps its row.
-    examples = inputs.select(
-        city.alias("city_id"), *(F.when(teaches, F.col(name)).alias(name) for name in BLEND.columns)
+def forecast_inputs(history: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
+    """The inputs of every listed station for the outlook's own periods."""
+    day = f"{outlook.day_of('period')} AS day"
+    sums = history.selectExpr("station_id", "period", "net_change total", "net_change recent", day)
+    return inputs_from_sums(sums, stations, outlook)
+
+
+def inputs_from_sums(sums: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
+    """``forecast_inputs`` by one aggregation over rows that may have been added up beforehand.
+
+    A row has a ``station_id`` and any of three things: a ``total`` net change at the time of week
+    of its ``period``, the ``recent`` net change of that very period, and a reported ``day``.
+    """
+    per_day = outlook.per_day
+
+    def mean(period: int, like_days: bool) -> tuple[str, str]:
+        """SQL for the mean before a period at its time of day, and for the days that it covers."""
+        weekend = outlook.is_weekend(outlook.day_of(period))
+        rows = [f"pmod(period - {period}, {per_day}) = 0"]
+        days = [f"d < {outlook.day_of(min(period, period % per_day))}"]
+        if like_days:
+            rows.append(f"{outlook.is_weekend(outlook.day_of('period'))} = {weekend}")
+            days.append(f"{outlook.is_weekend('d')} = {weekend}")
+        before = f"coalesce(total, 0) - if(period >= {period}, coalesce(recent, 0), 0)"
+        count = f"size(filter(collect_set(day), d -> {' AND '.join(days)}))"
+        return f"try_divide(sum(if({' AND '.join(rows)}, {before}, 0)), {count})", count
+
+    def inputs(period: int) -> str:
+        (usual, days_seen), ago = mean(period, like_days=False), period - outlook.periods
+        surprise = f"sum(if(period = {ago}, coalesce(recent, 0), 0)) - {mean(ago, False)[0]}"
+        reported = f"bool_or(day = {outlook.day_of(ago)})"
+        return f"""struct(
+            {days_seen} AS days_seen,
+            {usual} AS usual,
+            coalesce({mean(period, like_days=True)[0]}, {usual}) AS usual_on_like_days,
+            if({reported}, {surprise}, 0) AS recent_surprise)"""
+
+    ahead = F.expr(f"array({', '.join(map(inputs, range(outlook.periods)))}) AS ahead")
+    listed = stations.join(sums.groupBy("station_id").agg(ahead), "station_id", "left")
+    periods = listed.withColumn("period", each_step(outlook.periods))
+    return periods.select(
+        *("station_id", "city_id", region_or_unknown().alias("region"), "period"),
+        *(F.expr(f"coalesce(ahead[period].{n}, 0) AS {n}") for n in ("days_seen", *BLEND.features)),
     )
+
+
+def fit_forecaster(examples: DataFrame, stations: DataFrame, per_city: bool) -> DataFrame:
+    """One model per city of the stations, or one for all whose ``city_id`` is null.
+
+    This is weighted least squares. A station's errors count relative to the size of its own
+    changes, so that one stuck sensor cannot decide the model of all the others.
+    """
+    city = (F.col("city_id") if per_city else F.lit(None).cast("string")).alias("city_id")
+    size = F.sqrt(1 + F.avg(F.col("actual") ** 2).over(Window.partitionBy("station_id")))
+    teaching = examples.withColumn("size", size).where(F.col("days_seen") >= MIN_DAYS_SEEN)
+    scaled = teaching.select(city, *(F.expr(f"{name} / size AS {name}") for name in BLEND.columns))
+    # A blank row for each station lets a city without examples keep its model.
+    rows = scaled.unionByName(stations.select(city), allowMissingColumns=True)
     unique = F.col("is_unique")
-    return BLEND.fit(examples, ["city_id"]).select(
+    return BLEND.fit(rows, ["city_id"]).select(
         "city_id",
         F.when(unique, F.col("intercept")).otherwise(0.0).alias("intercept"),
         F.when(unique, F.col("coef")).otherwise(F.lit(DEFAULT_WEIGHTS)).alias("coef"),
@@ -166,16 +234,14 @@ def apply_forecaster(inputs: DataFrame, models: DataFrame, per_city: bool) -> Da
     return matched.withColumn("net_change", within_int.cast("int"))
 
 
-def forecast(
-    inputs: DataFrame, models: DataFrame, outlook: Outlook, run_time: datetime, per_city: bool
-) -> DataFrame:
-    """One prediction per station and ``horizon`` from 1, stamped with the run's time and day."""
-    return apply_forecaster(inputs.where(F.col("period") >= 0), models, per_city).withColumns(
+def forecast(inputs: DataFrame, models: DataFrame, outlook: Outlook, per_city: bool) -> DataFrame:
+    """One prediction per station and ``horizon`` from 1, stamped with the outlook's time and day."""
+    return apply_forecaster(inputs, models, per_city).withColumns(
         {
             "horizon": (F.col("period") + 1).cast("int"),
             "hour_start": outlook.period_start(),
-            "prediction_time": F.lit(iso_text(run_time)),
-            "dt": utc_date(instant(run_time)),
+            "prediction_time": F.lit(iso_text(outlook.start)),
+            "dt": F.lit(outlook.first_day),
         }
     )
 
@@ -190,51 +256,3 @@ def forecast_errors() -> list[Column]:
         F.sqrt(F.avg(error**2)).alias("rmse"),
         F.sqrt(F.avg(F.col("actual") ** 2)).alias("no_change_rmse"),
     ]
-
-
-def fit_count_models(examples: DataFrame, horizons: int = 3) -> DataFrame:
-    """Per city and ``horizon``, fit the coming net change on the counts of ``hourly_examples``."""
-    targets = [
-        F.struct(F.lit(horizon).alias("horizon"), F.col(f"net_change_{horizon}").alias("target"))
-        for horizon in range(1, horizons + 1)
-    ]
-    stacked = examples.select("*", F.inline(F.array(*targets)))
-    models = FROM_COUNTS.fit(stacked, ["city_id", "horizon"])
-    return models.select(
-        "city_id",
-        "horizon",
-        "train_rows",
-        "intercept",
-        F.col("coef")[0].alias("coef_pickups"),
-        F.col("coef")[1].alias("coef_dropoffs"),
-    )
-
-
-def _period_grid(history: DataFrame, stations: DataFrame, outlook: Outlook) -> DataFrame:
-    """Every period from a station's first activity, or else the outlook's start, to its end."""
-    openers = stations.select("station_id", F.lit(0).alias("period"))
-    sparse = history.unionByName(openers, allowMissingColumns=True)
-    return fill_gaps(sparse, "period", stop=outlook.periods).select(
-        "station_id",
-        "period",
-        F.when(F.col("period") < 0, F.col("net_change")).cast("double").alias("actual"),
-        F.pmod("period", F.lit(DAY // outlook.period)).alias("time_of_day"),
-        (F.weekday(utc_date(outlook.period_start())) >= calendar.SATURDAY).alias("weekend"),
-    )
-
-
-def _with_plausible_change(grid: DataFrame, outlook: Outlook) -> DataFrame:
-    """Add ``plausible``: the actual change, held within a few times what is normal for its hour.
-
-    Otherwise one stuck sensor, repeating an event for an hour, would decide a whole model. What is
-    normal is taken from all training days, so that a fault on the first day is caught too.
-    """
-    all_days = _same_time_of_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.when(outlook.is_training_period(), F.abs("actual"))
-    normal = F.percentile_approx(size, 0.75, 100).over(all_days)
-    limit = PLAUSIBLE_FACTOR * normal + PLAUSIBLE_BIKES
-    return grid.withColumn("plausible", F.signum("actual") * F.least(F.abs("actual"), limit))
-
-
-def _same_time_of_day() -> WindowSpec:
-    return Window.partitionBy("station_id", "time_of_day").orderBy("period")

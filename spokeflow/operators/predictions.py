@@ -49,23 +49,31 @@ def folder_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
-def daily_accuracy(
-    predictions: DataFrame, events: DataFrame, stations: DataFrame, hours: int = 6
-) -> DataFrame:
-    """Bias, MAE and RMSE per region and day against the net change of the following ``hours``.
+def with_actuals(predictions: DataFrame, events: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each distinct prediction with its ``count`` of copies, ``actual``, ``region`` and ``dt``.
 
-    Equal predictions are counted first, so that their copies do not meet in a join.
+    An hourly prediction covers the hour from its ``hour_start``, and any other as many ``hours``
+    from its time as that column says. Copies are counted first, so that they never meet in a join.
     """
-    start = F.col("predicted_at").alias("start")
-    distinct = materialize(timed(predictions).groupBy("station_id", start, "net_change").count())
-    compared = net_change_over(distinct, events, hours)
-    error = (F.col("net_change") - F.col("actual")).cast("double")
+    spans = timed(predictions).withColumns(
+        {
+            "start": F.coalesce("hour_start", "predicted_at"),
+            "hours": F.when(F.isnull("hour_start"), F.col("hours")).otherwise(1),
+        }
+    )
+    spans = spans.drop("prediction_time", "hour_start")
+    distinct = materialize(spans.groupBy(spans.columns).count())
+    return with_region_and_day(net_change_over(distinct, events, F.col("hours")), stations)
+
+
+def accuracy(compared: DataFrame, *groups: str) -> DataFrame:
+    """Bias, MAE and RMSE of each group of the rows of ``with_actuals``."""
+    error = F.col("net_change").cast("double") - F.col("actual")
 
     def mean(value: Column) -> Column:
         return F.sum(value * F.col("count")) / F.sum("count")
 
-    placed = with_region_and_day(compared.withColumnRenamed("start", "predicted_at"), stations)
-    return placed.groupBy("region", "dt").agg(
+    return compared.groupBy(*groups).agg(
         F.sum("count").alias("prediction_count"),
         mean(error).alias("bias"),
         mean(F.abs(error)).alias("mae"),
@@ -73,6 +81,13 @@ def daily_accuracy(
     )
 
 
+def whole_runs(predictions: DataFrame) -> DataFrame:
+    """Add up the hours of each hourly run, so that every row predicts the whole span of its run."""
+    hourly = predictions.where(F.isnotnull("horizon")).groupBy("station_id", "prediction_time")
+    summed = hourly.agg(F.sum("net_change").alias("net_change"))
+    return predictions.where(F.isnull("horizon")).select(summed.columns).union(summed)
+
+
 def rebalancing_priorities(predictions: DataFrame, stations: DataFrame, top: int = 5) -> DataFrame:
     """Each city's ``top`` stations that are ``emptying`` and ``filling``, by latest prediction.
 

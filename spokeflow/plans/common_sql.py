@@ -76,7 +76,7 @@ def merged_into_features(updates: str) -> str:
         FROM updates ANTI JOIN station_features USING ({KEY})"""
 
 
-def hourly_examples(known: str) -> str:
+def hourly_examples(known: str, events: str = "raw_events") -> str:
     """Every listed station and hour, with the counts of ``known`` events and the next changes."""
 
     def change(hour: int) -> str:
@@ -95,7 +95,7 @@ def hourly_examples(known: str) -> str:
                 TIMESTAMPTZ '2025-09-24 21:00:00+00', INTERVAL 1 HOUR)) AS as_of
             FROM stations
         ) AS grid
-        LEFT JOIN raw_events AS events ON events.station_id = grid.station_id
+        LEFT JOIN {events} AS events ON events.station_id = grid.station_id
             AND ts_iso >= as_of - INTERVAL 1 HOUR AND ts_iso < as_of + INTERVAL 3 HOUR
         GROUP BY ALL"""
 

@@ -5,17 +5,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import HOUR, instant, utc_date
+from spokeflow.functions.times import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    as_utc,
+    floor_time,
+    instant,
+    utc_date,
+)
 from spokeflow.jobs import forecasts as jobs
 from spokeflow.jobs import predictions as prediction_jobs
-from spokeflow.models.forecast import fit_count_models
+from spokeflow.models.counts import fit_count_models
 from spokeflow.operators import labels
 from spokeflow.operators import predictions as operators
+from spokeflow.operators.joins import lookup
 from spokeflow.plans.defaults import FIRST_EXAMPLE, LAST_EXAMPLE, NIGHTLY_RUN_TIME, RUN_TIME
 from spokeflow.plans.working_copies import copy_feature_table
+from spokeflow.sources.feature_table import BY_DAY
 from spokeflow.sources.folders import workspace
 from spokeflow.sources.formats import read_avro, read_json
-from spokeflow.sources.predictions import HOURLY_COLUMNS, read_batches, read_by_region_day
+from spokeflow.sources.predictions import (
+    HOURLY_COLUMNS,
+    read_batches,
+    read_by_region_day,
+    read_live,
+)
 from spokeflow.sources.tables import load_table, table_path
 from spokeflow.streaming import forecasts as streams
 from spokeflow.streaming.replay import deliver, split_at
@@ -74,41 +90,100 @@ def forecast_backtest(
 def messages_to_forecasts(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """The forecasts of two turns of the full cycle, the second at ``run_time``.
+    """The forecasts of the full cycle, for turns at ``run_time`` and 25 minutes before it.
 
-    Before each turn, the messages and events that had arrived by then are delivered.
+    Before each turn, the messages and events that had arrived by then are delivered. A last turn
+    takes in all that arrived afterwards.
     """
-    home, table = workspace(spark, "cycle"), copy_feature_table(spark, data_dir)
+    home, table = workspace(spark, "cycle"), copy_feature_table(spark, data_dir, BY_DAY)
     inboxes, stations = (f"{home}/messages", f"{home}/arrivals"), table_path(data_dir, "stations")
+    messages, events = (load_table(spark, data_dir, n) for n in ("sensor_messages", "raw_events"))
+    arrivals = events.select("ingested_at").union(messages.select("publish_time"))
+    last = arrivals.agg(F.zeroifnull(F.unix_micros(F.max("ingested_at")))).first()[0]
     turns = [run_time - streams.FORECAST_EVERY, run_time]
     cuts = [instant(turn) for turn in turns]
-    messages = split_at(load_table(spark, data_dir, "sensor_messages"), F.col("publish_time"), cuts)
-    events = split_at(load_table(spark, data_dir, "raw_events"), F.col("ingested_at"), cuts)
-    for turn, new_messages, new_events in zip(turns, messages, events):
-        deliver(new_messages, inboxes[0])
-        deliver(new_events, inboxes[1])
+    turns.append(max(as_utc(run_time), EPOCH + last * MICROSECOND) + streams.FORECAST_EVERY)
+    deliveries = [
+        split_at(messages, messages.publish_time, cuts),
+        split_at(events, events.ingested_at, cuts),
+    ]
+    for turn, *arrived in zip(turns, *deliveries, strict=True):
+        for rows, inbox in zip(arrived, inboxes):
+            deliver(rows, inbox)
         streams.run_forecast_cycle(spark, *inboxes, stations, table, home, turn)
-    return streams.open_forecasts(spark, f"{home}/forecasts").read().drop("dt")
+    return read_live(spark, f"{home}/forecasts")
 
 
 def stream_regional_forecasts(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """The forecasts that a stream issues after each of two deliveries of events.
+    """The forecasts that a stream issues as the events arrive in three deliveries.
 
-    The first delivery ends at ``run_time`` and finds models that are two hours old. New ones are
-    published before the second, which brings all remaining events.
+    The first ends two hours before ``run_time`` and the second at it; each finds new models that
+    are an hour old. The third brings all remaining events.
     """
     home, (archive, stations) = workspace(spark, "live-forecasts"), _events_and_stations(data_dir)
     inbox, models, issued = f"{home}/inbox", f"{home}/models", f"{home}/forecasts"
     progress = f"{home}/ledger", f"{home}/state"
-    events = load_table(spark, data_dir, "raw_events")
-    deliveries = split_at(events, events.ingested_at, [instant(run_time)])
-    for trained_for, delivery in zip([run_time - 2 * HOUR, run_time], deliveries):
-        jobs.train_hourly_forecast(spark, archive, stations, models, trained_for, 3, per_city=True)
+    events, ends = load_table(spark, data_dir, "raw_events"), [run_time - 2 * HOUR, run_time]
+    deliveries = split_at(events, events.ingested_at, [instant(end) for end in ends])
+    for end, delivery in zip([*ends, None], deliveries, strict=True):
+        if end:
+            jobs.train_hourly_forecast(spark, archive, stations, models, end - HOUR, 3, True)
         deliver(delivery, inbox)
         finish(streams.refresh_forecasts(spark, inbox, stations, models, issued, *progress))
-    return streams.open_forecasts(spark, issued).read().drop("dt")
+    return read_live(spark, issued)
+
+
+def nightly_predict_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    env: str = "prod",
+    run_time: datetime = NIGHTLY_RUN_TIME,
+    nights: int = 3,
+) -> DataFrame:
+    """The predictions of the nights up to ``run_time``, under a model trained the night before."""
+    home, sources = workspace(spark, "saved-nightly"), _events_and_stations(data_dir)
+    jobs.train_nightly_model(spark, *sources, home, env, run_time - nights * DAY)
+    for night in reversed(range(nights)):
+        trained_at = jobs.predict_next_day(spark, *sources, home, env, run_time - night * DAY)
+    trained = F.lit(trained_at).cast("timestamp").alias("trained_at")
+    written = read_batches(spark, f"{home}/predictions")
+    return written.select("station_id", "prediction_time", "net_change", trained)
+
+
+def forecast_from_stored_counts(
+    spark: SparkSession,
+    data_dir: str,
+    env: str = "prod",
+    first: datetime = FIRST_EXAMPLE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Each station's next three hours, from its city's saved models and its stored counts."""
+    models, (events, stations) = workspace(spark, "count-models"), _events_and_stations(data_dir)
+    jobs.train_count_models(spark, events, stations, models, env, first, run_time)
+    features = table_path(data_dir, "station_features")
+    return jobs.predict_from_counts(spark, features, stations, models, env, run_time)
+
+
+def published_forecast_accuracy(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """What the three forecast jobs of one day published, what happened, and each region's errors."""
+    home, sources = workspace(spark, "published-forecasts"), _events_and_stations(data_dir)
+    published = [f"{home}/{name}" for name in ("predictions", "six_hour", "regional")]
+    jobs.run_nightly_forecast(spark, *sources, home, "prod", floor_time(run_time, DAY))
+    jobs.train_hourly_forecast(spark, *sources, f"{home}/hourly_models", run_time)
+    jobs.predict_hourly_forecast(spark, *sources, f"{home}/hourly_models", published[1], run_time)
+    jobs.run_regional_forecast(spark, *sources, f"{home}/city_models", published[2], run_time)
+
+    output = f"{home}/accuracy"
+    compared = prediction_jobs.measure_scheduled_forecasts(spark, *published, *sources, output)
+    metrics = read_json(spark, output, f"job string, {prediction_jobs.ACCURACY}")
+    return lookup(compared, metrics, ["job", "region", "dt"]).selectExpr(
+        *("job", "region", "station_id", "coalesce(horizon, 1) AS horizon"),
+        *("net_change AS predicted", "actual", "bias", "mae", "rmse"),
+    )
 
 
 def predictions_to_avro(

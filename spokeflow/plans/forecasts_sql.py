@@ -1,6 +1,6 @@
 """What the exact queries of ``forecasts`` return, stated in DuckDB SQL."""
 
-from spokeflow.plans.common_sql import SIGNED_DELTA, hourly_examples, zoned_time
+from spokeflow.plans.common_sql import RUN_TIME, SIGNED_DELTA, hourly_examples, zoned_time
 
 _TIMED = f"""
     SELECT *, {zoned_time("prediction_time")} AS predicted_at
@@ -10,11 +10,13 @@ _PLACED = f"""
            predicted_at::DATE AS dt
     FROM ({_TIMED}) LEFT JOIN stations USING (station_id)"""
 
-FIT_NET_CHANGE_MODELS = f"""
+
+def _count_models(examples: str) -> str:
+    return f"""
     WITH examples AS (
         SELECT city_id, pickups_30m AS p, dropoffs_60m AS d, unnest([1, 2, 3]) AS horizon,
                unnest([net_change_1, net_change_2, net_change_3]) AS y
-        FROM ({hourly_examples(known="true")})
+        FROM ({examples})
     ), moments AS (
         SELECT city_id, horizon, count(*) AS train_rows,
                avg(p) AS mean_p, avg(d) AS mean_d, avg(y) AS mean_y,
@@ -33,6 +35,31 @@ FIT_NET_CHANGE_MODELS = f"""
            coef_pickups, coef_dropoffs
     FROM solved"""
 
+
+def _stored_count(name: str, minutes: int) -> str:
+    return f"""coalesce((
+        SELECT value FROM station_features AS stored
+        WHERE stored.station_id = stations.station_id AND isfinite(value)
+          AND feature_name = '{name}' AND window_len = '{minutes}m'
+          AND as_of <= {RUN_TIME} AND as_of > {RUN_TIME} - INTERVAL {minutes} MINUTE
+        ORDER BY as_of DESC, value DESC LIMIT 1), 0)"""
+
+
+_KNOWN_EXAMPLES = f"""
+    FROM ({hourly_examples("true", f"(FROM raw_events WHERE ingested_at < {RUN_TIME})")})
+    WHERE as_of <= {RUN_TIME} - INTERVAL 3 HOUR"""
+
+FIT_NET_CHANGE_MODELS = _count_models(hourly_examples(known="true"))
+
+FORECAST_FROM_STORED_COUNTS = f"""
+    SELECT city_id, station_id, horizon, pickups_30m, dropoffs_60m,
+           intercept + coef_pickups * pickups_30m + coef_dropoffs * dropoffs_60m AS prediction
+    FROM (
+        SELECT *, {_stored_count("pickup_count", 30)} AS pickups_30m,
+               {_stored_count("dropoff_count", 60)} AS dropoffs_60m
+        FROM stations
+    ) JOIN ({_count_models(_KNOWN_EXAMPLES)}) USING (city_id)"""
+
 PREDICTIONS_TO_AVRO = f"""
     SELECT regexp_replace(prediction_time[:16], '[^0-9]', '', 'g') || '_preds' AS batch_name,
            station_id, net_change, prediction_time

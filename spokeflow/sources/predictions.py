@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import schemas
 from spokeflow.sources.formats import avro_record, read_avro, write_avro
+from spokeflow.sources.tables import read_table
+
+_INSTANT = {"type": "long", "logicalType": "timestamp-micros"}
 
 PREDICTION = avro_record(
     "Prediction", station_id="string", net_change="int", prediction_time="string"
@@ -15,7 +18,12 @@ HOURLY_PREDICTION = avro_record(
     prediction_time="string",
     city_id="string",
     horizon="int",
-    hour_start={"type": "long", "logicalType": "timestamp-micros"},
+    hour_start=_INSTANT,
+)
+LIVE_PREDICTION = avro_record(
+    "LivePrediction",
+    **{field["name"]: field["type"] for field in HOURLY_PREDICTION["fields"]},
+    trained_for=["null", _INSTANT],
 )
 HOURLY_COLUMNS = f"{schemas.STATION_PREDICTIONS}, city_id string, horizon int, hour_start timestamp"
 
@@ -42,3 +50,28 @@ def read_by_region_day(
     rows = read_avro(spark, path, f"{columns}, region string, dt date")
     # No region is written as null, but a folder name cannot tell the empty text from null.
     return rows.fillna({"region": ""})
+
+
+def write_live(predictions: DataFrame, path: str) -> None:
+    """Write one issue of a live forecast into its own ``batch_name`` under each region and day."""
+    write_avro(predictions, path, LIVE_PREDICTION, folders=["region", "dt", "batch_name"])
+
+
+def read_live(spark: SparkSession, path: str) -> DataFrame:
+    """Every forecast that ``write_live`` wrote. ``trained_for`` tells which model made it."""
+    columns = f"{HOURLY_COLUMNS}, trained_for timestamp, batch_name string"
+    return read_by_region_day(spark, path, columns).select(
+        *("prediction_time", "region", "city_id", "station_id"),
+        *("horizon", "hour_start", "net_change", "trained_for"),
+    )
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read predictions from Parquet, or from the Avro of any job here, in whatever folders.
+
+    ``horizon`` and ``hour_start`` are null unless the predictions are hourly.
+    """
+    rows = read_table(spark, path, HOURLY_COLUMNS)
+    if any(file.endswith(".avro") for file in rows.inputFiles()):
+        rows = read_avro(spark, path, HOURLY_COLUMNS)
+    return rows.select("station_id", "net_change", "prediction_time", "horizon", "hour_start")

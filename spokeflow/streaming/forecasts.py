@@ -1,4 +1,9 @@
-"""Forecasts that follow live data: a continuous refresh, and the scheduled full cycle."""
+"""Forecasts that follow live data: a continuous refresh, and the scheduled full cycle.
+
+Live net changes are kept per five minutes. A forecast is issued for such a boundary and covers the
+hours after it. While the whole network has been silent for a day, input is still taken in, but
+nothing is issued.
+"""
 
 import logging
 from datetime import datetime, timedelta
@@ -8,36 +13,79 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
-from spokeflow.catalog import HOURLY_NET_CHANGE, WINDOW_COUNTS
-from spokeflow.functions.times import EPOCH, HOUR, MICROSECOND, as_utc, floor_time
+from spokeflow.catalog import LIVE_NET_CHANGE, WINDOW_COUNTS
+from spokeflow.functions.times import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    floor_time,
+    instant,
+    shifted,
+    window_index,
+)
 from spokeflow.models.forecast import (
     Outlook,
     fit_forecaster,
     forecast,
     forecast_inputs,
     history_from_features,
+    inputs_from_sums,
+    period_of_window,
+    training_examples,
 )
+from spokeflow.operators.predictions import with_batch_name
 from spokeflow.sources.feature_table import FeatureTable
-from spokeflow.sources.folders import cached
+from spokeflow.sources.folders import Folder, staged
 from spokeflow.sources.forecast_models import ForecastModels
-from spokeflow.sources.partitioned import PartitionedTable
+from spokeflow.sources.predictions import write_live
 from spokeflow.sources.tables import read_table
 from spokeflow.streaming.features import count_messages
-from spokeflow.streaming.ledger import FeatureLedger
+from spokeflow.streaming.ledger import FeatureLedger, Ledger
 from spokeflow.streaming.runner import Source, finish, read_stream, start_batches
 
 log = logging.getLogger(__name__)
 
 FORECAST_EVERY = timedelta(minutes=25)
-LIVE_FORECASTS = (
-    "prediction_time string, region string, city_id string, station_id string, horizon int, "
-    "hour_start timestamp, net_change int, trained_for timestamp, dt date"
-)
+WEEKLY_SUMS = "station_id string, as_of timestamp, reported_day bigint, value double"
+
 
+class Rhythms:
+    """What a forecast needs of all history, at a size that hardly grows with it.
 
-def open_forecasts(spark: SparkSession, path: str) -> PartitionedTable:
-    """Every forecast that was issued, by day. ``trained_for`` tells which model made it."""
-    return PartitionedTable(spark, path, LIVE_FORECASTS, "dt")
+    Beside the net changes themselves, of which only the latest are read, it keeps each station's
+    sums per time of the week and the days on which it reported.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.changes = FeatureLedger(spark, f"{path}/changes", [LIVE_NET_CHANGE])
+        self.weekly = Ledger(spark, f"{path}/weekly", WEEKLY_SUMS, ["value"])
+
+    def add_events(self, events: DataFrame, load_id: str) -> None:
+        """Enter a load of events exactly once."""
+        new = self.changes.record_events(events, load_id).where(F.col("load_id") == load_id)
+        in_first_week = F.pmod(F.unix_micros("as_of"), F.lit(7 * DAY // MICROSECOND))
+        sums = new.groupBy("station_id", F.timestamp_micros(in_first_week).alias("as_of"))
+        day = window_index(shifted("as_of", -MICROSECOND), DAY).alias("reported_day")
+        days = new.select("station_id", instant(EPOCH).alias("as_of"), day).distinct()
+        self.weekly.record(_stacked(sums.agg(F.sum("value").alias("value")), days), load_id)
+
+    def changes_after(self, moment: datetime) -> DataFrame:
+        """The entries of the windows that end later, those of sensors with fast clocks included."""
+        days = [day for day in map(int, self.changes.partitions()) if day >= (moment - EPOCH).days]
+        return self.changes.entries(days).where(F.col("as_of") > instant(moment))
+
+    def sums(self, outlook: Outlook) -> DataFrame:
+        """The rows for ``inputs_from_sums``, without what lies after the outlook's start."""
+        period, value = period_of_window(outlook), F.col("value")
+        day = (F.col("reported_day") - (outlook.first_day - EPOCH.date()).days).alias("day")
+        is_past = F.col("as_of") <= instant(outlook.start)
+        recent, undone = F.when(is_past, value), F.when(~is_past, -value)
+        latest = self.changes_after(outlook.start - outlook.periods * outlook.period)
+        return _stacked(
+            self.weekly.read().select("station_id", period, value.alias("total"), day),
+            latest.select("station_id", period, recent.alias("recent"), undone.alias("total")),
+        )
 
 
 def refresh_forecasts(
@@ -45,32 +93,30 @@ def refresh_forecasts(
     source: Source,
     stations: str,
     model_table: str,
-    forecast_table: str,
+    output: str,
     ledger: str,
     checkpoint: str,
     every: str | None = None,
     hours: int = 3,
 ) -> StreamingQuery:
-    """Issue a fresh forecast for every station after each batch of events.
+    """Issue a fresh forecast for every station after each batch of events, by region and day.
 
-    The forecast starts with the hour in which the batch's last event was ingested. Models and
-    stations are looked up anew for each batch, so a city switches as soon as it has a new model.
+    It starts at the first boundary after the batch's last event was ingested. Models and stations
+    are looked up anew for each batch, so a city switches as soon as it has a new model.
     """
-    totals = FeatureLedger(spark, ledger, [HOURLY_NET_CHANGE])
-    models, issued = ForecastModels(spark, model_table), open_forecasts(spark, forecast_table)
-    issued.create_if_absent()
+    rhythms, models = Rhythms(spark, ledger), ForecastModels(spark, model_table)
+    Folder(spark, output).make()
 
     def refresh(batch: DataFrame, load_id: str) -> None:
-        totals.add_events(batch, load_id)
+        rhythms.add_events(batch, load_id)
         newest = batch.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
         if newest is None:
             return
-        now = EPOCH + newest * MICROSECOND
-        outlook = Outlook(floor_time(now, HOUR), hours)
-        features = totals.totals((day - EPOCH.date()).days for day in outlook.history_days())
-        inputs = _inputs(features, stations, outlook)
-        predictions = forecast(inputs, models.current(now), outlook, now, per_city=True)
-        issued.append_once(predictions, load_id)
+        outlook = Outlook(_next_boundary(EPOCH + (newest + 1) * MICROSECOND), hours)
+        if _is_live(rhythms.changes_after(outlook.start - DAY).select(period_of_window(outlook))):
+            listed = read_table(spark, stations, schemas.STATIONS)
+            inputs = inputs_from_sums(rhythms.sums(outlook), listed, outlook)
+            _issue(inputs, models, outlook, output)
 
     return start_batches(read_stream(spark, source, schemas.RAW_EVENTS), refresh, checkpoint, every)
 
@@ -101,22 +147,39 @@ def run_forecast_cycle(
         feature_table=feature_table,
         ledger=f"{home}/ledger",
         checkpoint=f"{home}/checkpoint",
-        features=(*WINDOW_COUNTS, HOURLY_NET_CHANGE),
+        features=(*WINDOW_COUNTS, LIVE_NET_CHANGE),
     )
     finish(ingest)
 
-    outlook = Outlook(floor_time(run_time, HOUR), hours)
-    stored = FeatureTable(spark, feature_table).read_partitions(map(str, outlook.history_days()))
+    now = _next_boundary(run_time)
+    outlook, listed = Outlook(now, hours), read_table(spark, stations, schemas.STATIONS)
     models = ForecastModels(spark, f"{home}/models")
-    with cached(_inputs(stored, stations, outlook)) as inputs:
-        if not models.trained_between(floor_time(run_time, retrain_every), run_time):
-            log.info("Retraining the city models for %s", run_time)
-            models.publish(fit_forecaster(inputs, per_city=True), run_time)
-        predictions = forecast(inputs, models.current(run_time), outlook, run_time, per_city=True)
-        turn = f"{as_utc(run_time):%Y%m%dT%H%M%S%f}"
-        open_forecasts(spark, f"{home}/forecasts").append_once(predictions, turn)
-
-
-def _inputs(features: DataFrame, stations: str, outlook: Outlook) -> DataFrame:
-    listed = read_table(features.sparkSession, stations, schemas.STATIONS)
-    return forecast_inputs(history_from_features(features, outlook), listed, outlook)
+    Folder(spark, f"{home}/forecasts").make()
+    with staged(history_from_features(FeatureTable(spark, feature_table).read(), outlook)) as history:
+        if not _is_live(history):
+            return
+        if not models.trained_between(floor_time(now, retrain_every), now):
+            log.info("Retraining the city models for %s", now)
+            examples = training_examples(history, listed, outlook)
+            models.publish(fit_forecaster(examples, listed, per_city=True), now)
+        _issue(forecast_inputs(history, listed, outlook), models, outlook, f"{home}/forecasts")
+
+
+def _next_boundary(moment: datetime) -> datetime:
+    """The first five-minute boundary at or after a moment."""
+    return floor_time(moment - MICROSECOND, LIVE_NET_CHANGE.length) + LIVE_NET_CHANGE.length
+
+
+def _is_live(hourly: DataFrame) -> bool:
+    if silent := hourly.where(F.col("period").between(-(DAY // HOUR), -1)).isEmpty():
+        log.warning("No station has reported for a day, so no forecast is issued")
+    return not silent
+
+
+def _issue(inputs: DataFrame, models: ForecastModels, outlook: Outlook, output: str) -> None:
+    predictions = forecast(inputs, models.current(outlook.start), outlook, per_city=True)
+    write_live(with_batch_name(predictions), output)
+
+
+def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)

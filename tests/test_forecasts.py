@@ -1,7 +1,8 @@
 """Forecasts beat predicting no change on held-out hours, and see nothing they should not."""
 
 import math
-from datetime import date, timedelta
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,15 @@ from pyspark.sql import functions as F
 from spokeflow import schemas
 from spokeflow.functions.times import HOUR
 from spokeflow.jobs import forecasts as jobs
+from spokeflow.jobs.predictions import measure_accuracy, plan_rebalancing
 from spokeflow.models.errors import UnusableModelError
-from spokeflow.models.forecast import Outlook, forecast_inputs, history_from_events
+from spokeflow.models.forecast import (
+    BLEND,
+    Outlook,
+    forecast_inputs,
+    history_from_events,
+    training_examples,
+)
 from spokeflow.operators.documents import model_metadata
 from spokeflow.plans import forecasts
 from spokeflow.plans.defaults import NIGHTLY_RUN_TIME, RUN_TIME
@@ -18,7 +26,17 @@ from spokeflow.sources.forecast_models import ForecastModels
 from spokeflow.sources.objects import read_texts
 from spokeflow.sources.predictions import HOURLY_COLUMNS, read_batches, read_by_region_day
 from spokeflow.sources.tables import small_table, table_path
-from tests.builders import add_file, at, data_files, event, events_table, fail_once, station
+from tests.builders import (
+    add_file,
+    at,
+    body,
+    data_files,
+    event,
+    events_table,
+    fail_once,
+    message,
+    station,
+)
 from tests.comparison import assert_rows, connect, rows_of
 
 STATIONS = [station("a"), station("b", region=None), station("idle", "c2", "East")]
@@ -80,10 +98,69 @@ def test_scheduled_forecasts_beat_predicting_no_change(spark, data_root, scale):
 def test_live_forecasts_beat_predicting_no_change(spark, data_root, query):
     data_dir = f"{data_root}/sf0.01"
     issued = query(spark, data_dir)
-    per_model = [count for _, count in rows_of(issued.groupBy("trained_for").count())]
-    assert per_model == [3 * station_count(data_dir)] * 2
-    with_actuals = issued.where(F.col("hour_start") < RUN_TIME + 6 * HOUR)
-    assert error_ratio(data_dir, with_actuals, F.col("hour_start"), 1) <= 0.5
+    issues = rows_of(issued.groupBy("prediction_time", "trained_for").count())
+    assert len({model for _, model, _ in issues}) == len(issues) == 2
+    for time, _, count in issues:
+        issue = issued.where(issued.prediction_time == time)
+        assert count == 3 * station_count(data_dir)
+        assert rows_of(issue.agg(F.min("hour_start"))) == [(datetime.fromisoformat(time),)]
+        assert error_ratio(data_dir, issue, F.col("hour_start"), 1) <= 0.5
+
+
+def test_one_saved_model_serves_three_nights(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    predictions = forecasts.nightly_predict_saved_model(spark, data_dir)
+    nights = [f"2025-09-{day}T00:00:00Z" for day in (22, 23, 24)]
+    assert_rows(
+        predictions.groupBy("prediction_time", "trained_at").count(),
+        [(night, at("00:00", 21), station_count(data_dir)) for night in nights],
+    )
+    assert error_ratio(data_dir, predictions, F.to_timestamp("prediction_time"), 24) <= 0.5
+
+
+def test_published_forecasts_are_measured_and_acted_on(spark, home, sources):
+    add_file(sources[0], [event("b", at("19:59:59.999999"), delta=3)], schemas.RAW_EVENTS)
+    measured = forecasts.published_forecast_accuracy(spark, home)
+    assert measured.count() == (1 + 6 + 3) * len(STATIONS)
+    assert_rows(
+        measured.where("station_id = 'b' AND actual != 0"),
+        [
+            (job, "unknown", "b", horizon, -2, -3, 1 / rows, 1 / rows, rows**-0.5)
+            for job, horizon, rows in [("nightly", 1, 1), ("six_hour", 2, 6), ("regional", 2, 3)]
+        ],
+    )
+
+    jobs.run_regional_forecast(spark, *sources, f"{home}/models", f"{home}/avro", RUN_TIME)
+    measure_accuracy(spark, f"{home}/avro", *sources, f"{home}/metrics")
+    metrics = spark.read.json(f"{home}/metrics").select("region", "bias")
+    assert_rows(metrics, [("East", 0.0), ("West", -995 / 3), ("unknown", 1 / 3)])
+    urgent = plan_rebalancing(spark, f"{home}/avro", sources[1])
+    assert_rows(urgent.select("direction", "station_id"), [("filling", "a"), ("emptying", "b")])
+
+
+def test_prediction_refuses_missing_and_unfitted_models(spark, home, sources):
+    with pytest.raises(UnusableModelError):
+        jobs.predict_from_counts(spark, home, sources[1], f"{home}/models", "dev", RUN_TIME)
+    add_file(f"{home}/models/env=dev", [{"intercept": 1.0}], jobs.NIGHTLY_MODEL)
+    for env in ("dev", "prod"):
+        with pytest.raises(UnusableModelError):
+            jobs.predict_next_day(spark, *sources, home, env, RUN_TIME)
+
+
+def test_the_largest_deltas_stop_no_forecast_and_spoil_no_other_station(spark, home, sources):
+    extremes = [2**63 - 1, 2, -(2**63), -(2**63)]
+    rows = [event(name, at("10:00", 23), delta=n) for name in ("idle", "x") for n in extremes]
+    add_file(sources[0], rows, schemas.RAW_EVENTS)
+    bodies = [message(i, body(station_id='"idle"', delta=str(n))) for i, n in enumerate(extremes)]
+    add_file(table_path(home, "sensor_messages"), bodies, schemas.SENSOR_MESSAGES)
+    add_file(table_path(home, "station_features"), [], schemas.STATION_FEATURES)
+
+    scheduled = forecasts.published_forecast_accuracy(spark, home)
+    assert scheduled.dropna().count() == (1 + 6 + 3) * len(STATIONS)
+    assert_rows(scheduled.where("station_id = 'a' AND horizon = 1").select("predicted"), [(5,)] * 3)
+    for query in (forecasts.messages_to_forecasts, forecasts.stream_regional_forecasts):
+        issues = query(spark, home).groupBy("prediction_time").count().collect()
+        assert {issue["count"] for issue in issues} == {3 * len(STATIONS)}
 
 
 def test_the_backtest_covers_every_city(spark, data_root):
@@ -94,39 +171,47 @@ def test_the_backtest_covers_every_city(spark, data_root):
     assert all(0 < city.mae <= city.rmse < city.no_change_rmse for city in cities)
 
 
-def test_inputs_average_earlier_days_only(spark):
+def inputs_of(make, spark, rows, outlook):
+    history = history_from_events(events_table(spark, rows), outlook)
+    return make(history, small_table(spark, STATIONS[:1], schemas.STATIONS), outlook)
+
+
+def test_inputs_average_the_earlier_days_on_which_the_station_reported(spark):
     changes = {19: 2, 20: 10, 22: 6, 23: 100}
     rows = [event("a", at("18:30", day), "dropoff", change) for day, change in changes.items()]
-    outlook = Outlook(RUN_TIME, periods=1)
-    history = history_from_events(events_table(spark, rows), outlook)
-    inputs = forecast_inputs(history, small_table(spark, STATIONS[:1], schemas.STATIONS), outlook)
-    evenings = inputs.where("period IN (-72, -24, 0)")
-    # The 20th and 21st are a weekend, and the 21st had no events. A change of 10 is normal, so
-    # the 100 enters the means as 2 * 10 + 10.
+    rows.append(event("a", at("09:00", 21)))
+    outlook, columns = Outlook(RUN_TIME, periods=1), ["days_seen", "usual", "usual_on_like_days"]
+    # The 20th and 21st are a weekend, and the 21st had no events in the evening.
+    evenings = inputs_of(training_examples, spark, rows, outlook).where("period IN (-72, -24)")
+    assert_rows(evenings.select(*columns, "actual"), [(2, 6.0, 10.0, 0.0), (4, 4.5, 4.0, 100.0)])
+    ahead = inputs_of(forecast_inputs, spark, rows, outlook)
+    assert_rows(ahead.select(columns), [(5, 118 / 5, 108 / 3)])
+
+
+def test_old_events_and_large_changes_count_in_full(spark):
+    rows = [event("a", at("18:30", day), "dropoff", 200) for day in range(18, 24)]
+    rows.append(event("a", at("18:30") - timedelta(days=90), "dropoff", 60))
+    ahead = inputs_of(forecast_inputs, spark, rows, Outlook(RUN_TIME, periods=1))
+    assert_rows(ahead.select("days_seen", "usual"), [(7, 180.0)])
+
+
+def test_prediction_sees_the_inputs_that_training_later_sees(spark):
+    rng = random.Random(4)
+    times = [at("00:00", day) + rng.random() * 24 * HOUR for day in (6, 12, 13, 18, 19, 20) * 60]
+    rows = [event("a", time, "dropoff", rng.randint(-3, 9)) for time in times]
+    start, columns = at("22:35", 19), ["days_seen", *BLEND.features]
+    ahead = inputs_of(forecast_inputs, spark, rows, Outlook(start, periods=3))
+    past = inputs_of(training_examples, spark, rows, Outlook(start + 30 * HOUR, periods=3))
     assert_rows(
-        evenings.select("period", "days_seen", "usual", "usual_on_like_days", "actual"),
-        [(-72, 2, 6.0, 10.0, 0.0), (-24, 4, 4.5, 4.0, 100.0), (0, 5, 48 / 5, 38 / 3, None)],
+        ahead.select("period", *columns),
+        rows_of(past.where("period BETWEEN -30 AND -28").selectExpr("period + 30", *columns)),
     )
 
 
-def test_a_flood_of_copies_does_not_decide_the_forecast(spark):
-    outlook = Outlook(RUN_TIME, periods=1)
-    history = history_from_events(events_table(spark, HABITS + HABITS[:1] * 2000), outlook)
-    inputs = forecast_inputs(history, small_table(spark, STATIONS[:1], schemas.STATIONS), outlook)
-    assert inputs.where("period = 0").first().usual == pytest.approx(5, abs=1.5)
-
-
-def test_held_out_days_do_not_affect_the_training_inputs(spark):
-    outlook = Outlook(RUN_TIME, periods=1, held_out=24 * 7)
-    stations = small_table(spark, STATIONS[:1], schemas.STATIONS)
-
-    def training_inputs(rows):
-        history = history_from_events(events_table(spark, rows), outlook)
-        return forecast_inputs(history, stations, outlook).where(outlook.is_training_period())
-
-    early_flood = HABITS + HABITS[:1] * 50
-    late_rush = [event("a", at("18:10", day), "dropoff", 500) for day in range(17, 24)]
-    assert_rows(training_inputs(early_flood + late_rush), rows_of(training_inputs(early_flood)))
+def test_a_flood_at_one_station_does_not_decide_the_forecast_of_another(spark, home, sources):
+    add_file(sources[0], HABITS[-2:-1] * 2000, schemas.RAW_EVENTS)
+    other = forecasts.six_hour_forecast(spark, home).where("station_id = 'b'").sort("horizon")
+    assert [row.net_change for row in other.collect()] == [0, -2, 0, 0, 0, 0]
 
 
 def test_periods_must_divide_a_day():

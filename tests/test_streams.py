@@ -12,6 +12,7 @@ from spokeflow.sources.event_table import open_events, open_message_archive, ope
 from spokeflow.sources.feature_table import FeatureTable
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.forecast_models import FORECAST_MODELS, ForecastModels
+from spokeflow.sources.predictions import read_live
 from spokeflow.sources.tables import load_table, read_table, small_table, table_path
 from spokeflow.streaming import features, forecasts, ingest, ledger, models
 from spokeflow.streaming.runner import finish, run_then_drain
@@ -285,25 +286,25 @@ def test_a_model_is_saved_after_each_delivery_and_counts_it_once(spark, home, st
 
 def test_live_forecasts_switch_to_a_newly_published_city_model(spark, home, stream):
     add_file(f"{home}/stations", [station("a"), station("b", "c2")], schemas.STATIONS)
-    outputs = "stations", "model_table", "forecast_table", "ledger"
+    outputs = "stations", "model_table", "output", "ledger"
     job = stream(forecasts.refresh_forecasts, schemas.RAW_EVENTS, *outputs, hours=1)
-    yesterday = [event(name, at("18:10", 23), "dropoff", 4) for name in "ab"]
-    job.process([*yesterday, event("a", at("18:01"), "heartbeat")])
+    yesterday = [event(name, at("18:30", 23), "dropoff", 4) for name in "ab"]
+    job.process([*yesterday, event("a", at("18:30", 25), ingested_at=at("18:01"))])
     doubling = {"city_id": "c1", "intercept": 0.0, "coef": [2.0, 0.0, 0.0]}
     published = ForecastModels(spark, f"{home}/model_table")
-    published.publish(small_table(spark, [doubling], FORECAST_MODELS), at("18:02"))
+    published.publish(small_table(spark, [doubling], FORECAST_MODELS), at("18:06"))
 
-    job.process([event("b", at("18:20", 23), "dropoff", ingested_at=at("18:03"))])
+    job.process([event("b", at("18:20", 23), "dropoff", ingested_at=at("18:07"))])
     job.replay_last_batch()
 
-    issued = forecasts.open_forecasts(spark, f"{home}/forecast_table").read()
+    issued = read_live(spark, f"{home}/output")
     assert_rows(
         issued.select("prediction_time", "station_id", "net_change", "trained_for"),
         [
-            ("2025-09-24T18:01:00Z", "a", 4, None),
-            ("2025-09-24T18:01:00Z", "b", 4, None),
-            ("2025-09-24T18:03:00Z", "a", 8, at("18:02")),
-            ("2025-09-24T18:03:00Z", "b", 5, None),
+            ("2025-09-24T18:05:00Z", "a", 4, None),
+            ("2025-09-24T18:05:00Z", "b", 4, None),
+            ("2025-09-24T18:10:00Z", "a", 8, at("18:06")),
+            ("2025-09-24T18:10:00Z", "b", 5, None),
         ],
     )
 
@@ -318,6 +319,14 @@ def test_the_cycle_retrains_every_two_hours_and_a_turn_can_be_repeated(spark, ho
     for clock in ("17:10", "17:35", "18:00", "18:00"):
         forecasts.run_forecast_cycle(spark, *locations, at(clock))
 
-    issued = forecasts.open_forecasts(spark, f"{home}/forecasts").read()
-    evening = issued.where(issued.hour_start == at("18:00")).select("trained_for", "net_change")
-    assert_rows(evening, [(at("17:10"), -4), (at("17:10"), -4), (at("18:00"), -4)])
+    issued = read_live(spark, f"{home}/forecasts").where("net_change != 0")
+    assert_rows(
+        issued.select("trained_for", "hour_start", "net_change"),
+        [
+            (at("17:10"), at("18:10"), -4),
+            (at("17:10"), at("17:35"), -4),
+            (at("18:00"), at("18:00"), -4),
+        ],
+    )
+    folders = {path.rpartition("/")[0] for path in data_files(f"{home}/forecasts")}
+    assert "region=West/dt=2025-09-24/batch_name=202509241735_preds" in folders
