@@ -210,7 +210,8 @@ def _character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode tables that the tokenizers library uses."""
     from tokenizers import Regex, pre_tokenizers
 
-    codes = np.r_[:0xD800, 0xE000:0x110000]
+    # Surrogates and the planes from the fifth on hold no letters, numbers or spaces.
+    codes = np.r_[:0xD800, 0xE000:0x40000]
     everything = codes.astype("<u4").tobytes().decode("utf-32-le")
     classes = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):

@@ -13,10 +13,11 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.columns import let, long_array
+from spokeflow.llm.columns import let, long_array, quoted
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.running import running_totals
@@ -128,6 +129,24 @@ def mix(docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: i
     return placed.where("position IS NOT NULL").orderBy("position").select("whole.*")
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """Add or replace ``position``: each row's place, from 0, in the order of files and their rows.
+
+    A scan does not keep the order of files, so this recovers the order in which a mix was written.
+    """
+    try:
+        docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = materialize(docs)
+    row = F.struct(*quoted(docs.drop("position").columns)).alias("row")
+    stored = docs.select(row, docs.metadataColumn("_metadata").alias("at"))
+    stored = stored.select("row", "at.file_path", "at.row_index")
+    with staged(stored.groupBy("file_path").agg(F.expr("max(row_index) + 1 AS rows"))) as files:
+        starts = materialize(running_totals(files, [F.col("file_path")], ["rows"]))
+    located = lookup(stored, starts, ["file_path"])
+    return located.selectExpr("row.*", "rows_through - rows + row_index AS position")
+
+
 def one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     """Earliest deadline first: the ``offset`` in the period of each ``turn`` of each ``lane``."""
     period = sum(shares)
