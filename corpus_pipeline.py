@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm import bpe, tables
 from spokeflow.llm.jaccard_join import drop_near_duplicates
-from spokeflow.llm.mixing import level_mixture, mix
+from spokeflow.llm.mixing import level_mixture, mix, with_stored_position
 from spokeflow.llm.quality_classifier import drop_low_quality, train_text_model
+from spokeflow.llm.steps import Steps
 from spokeflow.llm.substrings import drop_repeats
 from spokeflow.session import build_session
 from spokeflow.sources.folders import materialize
@@ -42,10 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text, a null one counting as empty, by its ids and check that they decode."""
-    encoded = bpe.encode(docs, bpe.load_vocabulary(spark), round_trip=True)
+    """Replace each text, a null one counting as empty, by its ids and check that they decode.
+
+    ``position`` is the order in which the documents were stored, and so that of the mix.
+    """
+    encoded = bpe.encode(with_stored_position(docs), bpe.load_vocabulary(spark), round_trip=True)
     return encoded.select(
-        *("doc_id", "lang", "source", "token_ids"),
+        *("doc_id", "position", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.expr("decoded = coalesce(text, '') AS round_trips"),
     )
@@ -63,9 +67,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. No documents give no rows."""
     docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Steps() as steps:
+        for stage in earlier:
+            docs = steps.save(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
