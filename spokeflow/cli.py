@@ -48,6 +48,7 @@ JOBS = (
     features.backfill_features,
     features.features_from_json_lines,
     features.audit_windows,
+    features.audit_daily_runs,
     files.export_events_csv,
     files.profile_csv_export,
     files.filter_status_lines,
@@ -175,6 +176,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         kind = typing.get_args(kind)[0]
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif kind == Sequence[date]:
+        command.add_argument(flag, type=_CONVERTERS[date], nargs="+", default=parameter.default)
     elif kind in _CONVERTERS and parameter.default is parameter.empty:
         command.add_argument(flag, type=_CONVERTERS[kind], required=True)
     elif kind in _CONVERTERS:

@@ -71,7 +71,8 @@ class FlatObject:
 
     def objects(self, name: str, fields: Sequence[str]) -> Column:
         """For each element of an array member, those of the given fields that it has as strings."""
-        array = F.when(self.text(name).startswith("[") & self.string(name).isNull(), self.text(name))
+        value = self.text(name)
+        array = F.when(value.startswith("[") & self.string(name).isNull(), value)
         schema = ", ".join(f"`{field}` variant" for field in fields)
 
         def strings(element: Column, outline: Column) -> Column:

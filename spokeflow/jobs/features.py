@@ -13,7 +13,14 @@ from spokeflow.functions.times import DAY, as_utc, days_between, instant, midnig
 from spokeflow.operators import audit, upsert, windows
 from spokeflow.operators.messages import parse_event_lines
 from spokeflow.sources.feature_table import FeatureTable, MergeReport
-from spokeflow.sources.folders import Folder, cached, require_locations, run_folder, staged
+from spokeflow.sources.folders import (
+    Folder,
+    ScratchFolder,
+    cached,
+    require_locations,
+    run_folder,
+    staged,
+)
 from spokeflow.sources.formats import write_json, write_parquet
 from spokeflow.sources.objects import read_lines
 from spokeflow.sources.tables import read_table, small_table
@@ -45,7 +52,7 @@ class LinesReport:
 
 @dataclass(frozen=True)
 class AuditReport:
-    """Where an audit was written, and about how many stations it covers."""
+    """Where an audit was written, and the most stations that one of its windows has."""
 
     folder: str
     stations: int
@@ -134,12 +141,46 @@ def audit_windows(
 ) -> AuditReport:
     """Write every window's counts as JSON arrays into a new run folder."""
     events = read_table(spark, event_table, schemas.RAW_EVENTS)
-    stations = events.agg(F.approx_count_distinct("station_id", rsd=0.2)).first()[0]
     folder = run_folder(audit_root, run_time)
-    audit.batch_lines(windows.tumbling(events), stations).write.text(folder)
+    with staged(windows.tumbling(events)) as counts:
+        stations = audit.largest_window(counts)
+        audit.batch_lines(counts, stations).write.text(folder)
     return AuditReport(folder, stations)
 
 
+def audit_daily_runs(
+    spark: SparkSession,
+    event_table: str,
+    audit_root: str,
+    run_time: datetime,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Write the JSON arrays of each day's run, and report from them what later days overwrite.
+
+    A day's run counts the events filed under that day, and gets a new run folder of its own. All
+    days, or those of the given range, are counted in one pass.
+    """
+    day = F.col("event_date")
+    in_range = (day >= (first_day or day)) & (day <= (last_day or day))
+    events = read_table(spark, event_table, schemas.RAW_EVENTS).where(in_range)
+    written, runs = ScratchFolder(Folder(spark, audit_root), "_writing"), []
+    with staged(windows.tumbling(events.withColumn("run_day", day), by=["run_day"])) as counts:
+        lines = audit.batch_lines(counts, audit.largest_window(counts))
+        lines.write.partitionBy("run_day").text(written.path)
+    for folder in written.children():
+        if folder.name.startswith("run_day="):
+            runs.append(Folder(spark, run_folder(audit_root, run_time)))
+            runs[-1].make()
+            folder.move_to(runs[-1] / folder.name)
+    written.remove()
+
+    reader = spark.read.schema("line string").option("recursiveFileLookup", True)
+    files = reader.text([run.path for run in runs])
+    run_day = F.regexp_extract("_metadata.file_path", "/run_day=([^/]+)/[^/]+$", 1).cast("date")
+    return audit.overwritten_counts(files.withColumn("run_day", run_day))
+
+
 def merge_batches(
     spark: SparkSession, batches: str, feature_table: str, refused_root: str, run_time: datetime
 ) -> QueueReport:

@@ -79,7 +79,7 @@ def predict_next_day(
     if model.isEmpty() and not listed.isEmpty():
         raise UnusableModelError(f"environment {env!r} has no fitted model in {home}")
     metadata = read_json(spark, f"{home}/metadata", f"{MODEL_METADATA}, environment string")
-    trained = metadata.where(metadata.environment == env).select(F.unix_micros("trained_at")).first()
+    trained = metadata.where(F.col("environment") == env).select(F.unix_micros("trained_at")).head()
 
     outlook = Outlook(run_time, periods=1, period=DAY)
     inputs = forecast_inputs(_history(spark, event_table, outlook), listed, outlook)

@@ -1,5 +1,6 @@
 """Jobs that lay tables out by day, and keep them that way."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from spokeflow.operators.joins import lookup
 from spokeflow.sources.event_table import open_events
 from spokeflow.sources.feature_table import BY_DAY, BY_EVENT_DATE, BY_HOUR, FeatureTable
 from spokeflow.sources.folders import materialize
+from spokeflow.sources.partitioned import ROWS_PER_FILE
 from spokeflow.sources.tables import load_id_of, read_table
 
 
@@ -47,9 +49,23 @@ def cluster_features(spark: SparkSession, source: str, stations: str, feature_ta
     table.append(features.withColumn("city_id", F.coalesce("city_id", "listed_city")))
 
 
-def compact_events(spark: SparkSession, event_table: str, day: date) -> None:
-    """Rewrite the many small files that a stream leaves for one day as a few large ones."""
-    open_events(spark, event_table).rewrite([day.isoformat()], lambda events: events)
+def compact_events(
+    spark: SparkSession, event_table: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Rewrite the small files of some days, or of all, as few large ones, and count the files.
+
+    A day that has no more files than it needs is left alone, so compacting again changes nothing.
+    """
+    table = open_events(spark, event_table)
+    table.recover()
+    chosen = table.partitions() if days is None else [day and day.isoformat() for day in days]
+    before = materialize(table.file_counts(chosen))
+    fragmented = before.where(F.col("files") > F.ceil(F.col("rows") / ROWS_PER_FILE))
+    if partitions := table.partitions_of(fragmented):
+        table.rewrite(partitions, lambda events: events)
+    before = before.selectExpr("event_date", "files AS files_before")
+    after = table.file_counts(chosen).selectExpr("event_date", "files AS files_after")
+    return materialize(_sums_by_day(before.unionByName(after, allowMissingColumns=True)))
 
 
 def repair_event_partitions(spark: SparkSession, event_table: str) -> DataFrame:

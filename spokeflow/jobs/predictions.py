@@ -80,7 +80,9 @@ def measure_scheduled_forecasts(
     return compared
 
 
-def plan_rebalancing(spark: SparkSession, predictions: str, stations: str, top: int = 5) -> DataFrame:
+def plan_rebalancing(
+    spark: SparkSession, predictions: str, stations: str, top: int = 5
+) -> DataFrame:
     """Each city's most urgent stations under their latest predictions, in Parquet or Avro."""
     runs = operators.whole_runs(read_predictions(spark, predictions))
     listed = read_table(spark, stations, schemas.STATIONS)

@@ -235,7 +235,7 @@ def apply_forecaster(inputs: DataFrame, models: DataFrame, per_city: bool) -> Da
 
 
 def forecast(inputs: DataFrame, models: DataFrame, outlook: Outlook, per_city: bool) -> DataFrame:
-    """One prediction per station and ``horizon`` from 1, stamped with the outlook's time and day."""
+    """One prediction per station and ``horizon`` from 1, stamped with the outlook's start."""
     return apply_forecaster(inputs, models, per_city).withColumns(
         {
             "horizon": (F.col("period") + 1).cast("int"),

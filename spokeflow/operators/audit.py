@@ -18,32 +18,57 @@ _WINDOW = ["feature_name", "window_len", "as_of"]
 def batch_lines(features: DataFrame, stations: int, batch_size: int = BATCH_SIZE) -> DataFrame:
     """One ``line`` per batch: a JSON array of up to ``batch_size`` rows of a window, by station.
 
-    ``stations`` is about how many stations there are. It decides only how the work is spread.
+    ``stations`` is about the most that a window has. It decides only how the work is spread. Rows
+    that differ in a column other than those of a feature row stay apart, and that column is kept.
     """
-    numbered = _with_place(features, F.col("station_id"), stations)
-    batches = numbered.groupBy(*_WINDOW, F.expr(f"place div {batch_size}"))
+    others = features.drop(*FEATURE_COLUMNS).columns
+    numbered = _with_place(features, F.col("station_id"), stations, [*others, *_WINDOW])
+    batches = numbered.groupBy(*others, *_WINDOW, F.expr(f"place div {batch_size}"))
     rows = F.sort_array(F.collect_list(F.struct(*FEATURE_COLUMNS)))
-    return batches.agg(F.to_json(rows, JSON_OPTIONS).alias("line")).select("line")
+    return batches.agg(F.to_json(rows, JSON_OPTIONS).alias("line")).select("line", *others)
+
+
+def largest_window(features: DataFrame) -> int:
+    """The most rows that one window has."""
+    return features.groupBy(_WINDOW).count().agg(F.max("count")).first()[0] or 0
 
 
 def parse_batch_lines(lines: DataFrame, stations: int) -> DataFrame:
     """One row per line of ``batch_lines``: its window, ``batch_no``, stations and values."""
-    rows = F.from_json("line", f"array<struct<{FEATURE_ROWS}>>", TIME_OPTIONS)
-    batches = lines.select(evaluated_once(rows).alias("rows")).select(
+    batches = lines.select(evaluated_once(_rows_of_line()).alias("rows")).select(
         *(F.col("rows")[0][name].alias(name) for name in _WINDOW),
         F.col("rows.station_id").alias("station_ids"),
         F.col("rows.value").alias("counts"),
     )
-    numbered = _with_place(batches, F.col("station_ids")[0], stations)
+    numbered = _with_place(batches, F.col("station_ids")[0], stations, _WINDOW)
     batch_no = F.col("place").cast("int").alias("batch_no")
     return numbered.select(*_WINDOW, batch_no, "station_ids", "counts")
 
 
-def _with_place(rows: DataFrame, station: Column, stations: int) -> DataFrame:
+def overwritten_counts(lines: DataFrame) -> DataFrame:
+    """Per ``run_day`` and window: its entries, their sum, and how many a later run replaces."""
+    entries = lines.select("run_day", F.inline(_rows_of_line()))
+    last_run = F.max("run_day").over(Window.partitionBy("station_id", *_WINDOW))
+    return (
+        entries.withColumn("last_run", last_run)
+        .groupBy("run_day", *_WINDOW)
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum(F.col("value").cast("long")).alias("event_count"),
+            F.expr("count_if(station_id IS NOT NULL AND run_day < last_run) AS overwritten"),
+        )
+    )
+
+
+def _rows_of_line() -> Column:
+    return F.from_json("line", f"array<struct<{FEATURE_ROWS}>>", TIME_OPTIONS)
+
+
+def _with_place(rows: DataFrame, station: Column, stations: int, window: list[str]) -> DataFrame:
     """Add each row's ``place`` within its window, from 0 in the order of ``station``."""
     order = station.asc_nulls_first()
     if stations <= STATIONS_PER_TASK:
-        in_order = Window.partitionBy(*_WINDOW).orderBy(order)
+        in_order = Window.partitionBy(*window).orderBy(order)
         return rows.withColumn("place", F.row_number().over(in_order) - 1)
-    counted = running_totals(rows.withColumn("rows", F.lit(1)), [order], ["rows"], _WINDOW)
+    counted = running_totals(rows.withColumn("rows", F.lit(1)), [order], ["rows"], window)
     return counted.select(*rows.columns, (F.col("rows_through") - 1).alias("place"))

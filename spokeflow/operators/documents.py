@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
-from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.numbers import is_decimal, parse_integer
 from spokeflow.functions.strict_json import FlatObject
 from spokeflow.functions.text import csv_header, csv_record_count
@@ -25,11 +24,12 @@ def roster_people(responses: DataFrame, greeting: str = GREETING) -> DataFrame:
     ``position``. Of a repeated JSON name, the last one counts.
     """
     document = FlatObject(F.col("content"), F.col("parsed"))
-    parsed = responses.withColumn("parsed", FlatObject.parse(F.col("content"), ["number", "people"]))
-    elements = parsed.where(document.is_valid()).withColumn("number", document.exact_integer("number"))
+    parsed = FlatObject.parse(F.col("content"), ["people"])
+    valid = responses.withColumn("parsed", parsed).where(document.is_valid())
     people = F.posexplode(document.objects("people", ["name", "craft"])).alias("position", "person")
     named = (
-        elements.select("object_name", "number", people)
+        valid.withColumn("number", document.exact_integer("number"))
+        .select("object_name", "number", people)
         .select("object_name", "position", "person.name", "person.craft", "number")
         .dropna(subset=["name", "craft"])
     )

@@ -1,5 +1,6 @@
 """Choosing how many tasks share a piece of work."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,3 +34,14 @@ def gather_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(TASKS_PER_FOLDER)))
     return salted.hint("rebalance", *folders, "_salt").drop("_salt")
+
+
+def pack_by(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
+    """Bring the rows of each output folder into as few tasks as their number allows."""
+    name = F.xxhash64(folder)
+    files = {key: math.ceil(n / rows_per_file) for key, n in rows.groupBy(name).count().collect()}
+    shares = F.coalesce(*(F.when(name == key, n) for key, n in files.items() if n > 1), F.lit(1))
+    # The task's number splits even a run of identical rows.
+    numbered = rows.withColumn("_file", F.pmod(F.hash("*", F.spark_partition_id()), shares))
+    tasks = max(task_count(rows), sum(files.values()) - len(files))
+    return numbered.repartition(tasks, folder, "_file").drop("_file")

@@ -20,15 +20,17 @@ from spokeflow.operators.reshape import to_tall
 from spokeflow.sources.folders import materialize
 
 
-def tumbling(events: DataFrame, features: Sequence[Feature] = WINDOW_COUNTS) -> DataFrame:
+def tumbling(
+    events: DataFrame, features: Sequence[Feature] = WINDOW_COUNTS, by: Sequence[str] = ()
+) -> DataFrame:
     """Tall feature rows over epoch-aligned windows.
 
     A window includes its start but not its end, which is its ``as_of``. An empty window gives no
-    row, and events without a time are left out.
+    row, and events without a time are left out. Events that differ in a column of ``by`` are apart.
     """
-    values = _in_windows(events, features).groupBy("station_id", "_feature", "as_of")
+    values = _in_windows(events, features).groupBy("station_id", "_feature", "as_of", *by)
     value = _choose([feature.aggregate(F.lit(True)).cast("double") for feature in features])
-    return _labelled(values.agg(value.alias("value")), features, "value", "as_of")
+    return _labelled(values.agg(value.alias("value")), features, "value", "as_of", *by)
 
 
 def window_of(features: Sequence[Feature] = WINDOW_COUNTS) -> Column:

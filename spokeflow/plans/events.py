@@ -1,10 +1,13 @@
 """Queries that lay out, inspect and monitor the event table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeflow.jobs import layout
 from spokeflow.operators import quality
-from spokeflow.plans.working_copies import copy_event_table
+from spokeflow.operators.joins import lookup
+from spokeflow.operators.stock import daily_needs
+from spokeflow.plans.working_copies import copy_event_table, copy_events_as_ingested
 from spokeflow.schemas import EVENT_COLUMNS
 from spokeflow.sources.event_table import open_events
 from spokeflow.sources.tables import load_table
@@ -20,6 +23,21 @@ def repair_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.repair_event_partitions(spark, copy_event_table(spark, data_dir))
 
 
+def compact_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events after a compaction, each with its day's number of files before and after."""
+    table = copy_events_as_ingested(spark, data_dir)
+    day = F.xxhash64("event_date")
+    files = layout.compact_events(spark, table).withColumn("day", day).drop("event_date")
+    events = open_events(spark, table).read().select(*EVENT_COLUMNS, "ingested_at")
+    return lookup(events.withColumn("day", day), files, ["day"]).drop("day")
+
+
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needed at the start of each day."""
+    events, stations = (load_table(spark, data_dir, name) for name in ("raw_events", "stations"))
+    return daily_needs(events, stations)
+
+
 def recent_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest events."""
     return quality.newest_events(load_table(spark, data_dir, "raw_events"), count)

@@ -1,5 +1,7 @@
 """What the queries of ``events`` return, stated in DuckDB SQL."""
 
+from spokeflow.plans.common_sql import SIGNED_DELTA
+
 LAYOUT_EVENTS_BY_DAY = """
     SELECT event_date, count(*) AS event_count, min(ts_iso) AS first_ts, max(ts_iso) AS last_ts
     FROM raw_events GROUP BY ALL"""
@@ -29,3 +31,22 @@ EVENT_ID_CONFLICTS = """
            count(DISTINCT row(station_id, ts_iso, kind, delta)) AS distinct_events,
            distinct_events > 1 AS reused
     FROM raw_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1"""
+
+COMPACT_EVENT_PARTITIONS = """
+    SELECT *, count(DISTINCT date_trunc('hour', ingested_at)) OVER (PARTITION BY event_date)
+           AS files_before, 1::BIGINT AS files_after
+    FROM raw_events"""
+
+STATION_STOCK_NEEDS = f"""
+    WITH balances AS (
+        SELECT station_id, ts_iso, ts_iso::DATE AS dt, {SIGNED_DELTA} AS change,
+               sum(change) OVER (PARTITION BY station_id, dt ORDER BY ts_iso)::BIGINT AS balance
+        FROM raw_events WHERE kind IN ('pickup', 'dropoff') AND ts_iso IS NOT NULL
+    )
+    SELECT city_id, station_id, dt,
+           greatest(-min(balance), 0) AS bikes_needed,
+           first(ts_iso ORDER BY balance, ts_iso) FILTER (balance < 0) AS emptiest_at,
+           greatest(max(balance), 0) AS free_docks_needed,
+           first(ts_iso ORDER BY balance DESC, ts_iso) FILTER (balance > 0) AS fullest_at,
+           sum(change)::BIGINT AS net_change
+    FROM balances JOIN stations USING (station_id) GROUP BY ALL"""

@@ -12,7 +12,7 @@ from spokeflow.catalog import (
     WINDOW_COUNTS,
     both_counts,
 )
-from spokeflow.jobs.features import audit_windows
+from spokeflow.jobs.features import audit_daily_runs, audit_windows
 from spokeflow.operators import audit, labels, reshape, windows
 from spokeflow.plans.defaults import FIRST_EXAMPLE, LAST_EXAMPLE, PREVIOUS_RUN_TIME, RUN_TIME
 from spokeflow.sources.folders import workspace
@@ -89,6 +89,14 @@ def audit_window_batches(
     return audit.parse_batch_lines(spark.read.text(written.folder).toDF("line"), written.stations)
 
 
+def daily_audit_trail(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """What each daily run's audit files hold per window, and how much later runs overwrite."""
+    events = table_path(data_dir, "raw_events")
+    return audit_daily_runs(spark, events, workspace(spark, "audit"), run_time)
+
+
 def hourly_net_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction target: the bikes that each station gained or lost in each hour."""
     return labels.hourly_net_change(load_table(spark, data_dir, "raw_events"))

@@ -97,6 +97,21 @@ AUDIT_WINDOW_BATCHES = f"""
         FROM ({window_counts()})
     ) GROUP BY ALL"""
 
+DAILY_AUDIT_TRAIL = f"""
+    WITH counts AS (
+        SELECT event_date AS run_day, station_id, feature_name, window_len, as_of, count(*) AS n
+        FROM ({windowed_events("raw_events")}) WHERE event_date IS NOT NULL GROUP BY ALL
+    )
+    SELECT run_day, feature_name, window_len, as_of, count(*) AS entries,
+           sum(n)::BIGINT AS event_count, count(*) FILTER (replaced) AS overwritten
+    FROM (
+        SELECT *, EXISTS (
+            FROM counts AS later
+            WHERE later.station_id = own.station_id AND later.feature_name = own.feature_name
+              AND later.as_of = own.as_of AND later.run_day > own.run_day) AS replaced
+        FROM counts AS own
+    ) GROUP BY ALL"""
+
 HOURLY_NET_CHANGE = f"""
     SELECT station_id, date_trunc('hour', ts_iso) AS hour_start,
            coalesce(sum(delta) FILTER (kind = 'dropoff'), 0)::BIGINT AS bikes_in,

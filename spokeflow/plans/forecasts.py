@@ -169,7 +169,7 @@ def forecast_from_stored_counts(
 def published_forecast_accuracy(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """What the three forecast jobs of one day published, what happened, and each region's errors."""
+    """What a day's three forecast jobs published, what happened, and each region's errors."""
     home, sources = workspace(spark, "published-forecasts"), _events_and_stations(data_dir)
     published = [f"{home}/{name}" for name in ("predictions", "six_hour", "regional")]
     jobs.run_nightly_forecast(spark, *sources, home, "prod", floor_time(run_time, DAY))

@@ -1,7 +1,9 @@
 """Copies of a data folder's tables, for queries that run a job which changes its table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokeflow.functions.times import HOUR, window_index
 from spokeflow.jobs import layout
 from spokeflow.schemas import FEATURE_COLUMNS
 from spokeflow.sources.feature_table import BY_HOUR, FeatureTable
@@ -16,6 +18,16 @@ def copy_event_table(spark: SparkSession, data_dir: str) -> str:
     return table
 
 
+def copy_events_as_ingested(spark: SparkSession, data_dir: str) -> str:
+    """Like ``copy_event_table``, but with separate files for every hour of ingest."""
+    table, events = workspace(spark, "events"), load_table(spark, data_dir, "raw_events")
+    hour = window_index("ingested_at", HOUR)
+    hours = events.agg(F.collect_set(hour)).first()[0] or [0]
+    task = F.array_position(F.lit(hours), hour).cast("int")
+    events.repartitionById(len(hours), task).write.partitionBy("event_date").parquet(table)
+    return table
+
+
 def copy_feature_table(spark: SparkSession, data_dir: str, partition_by: str = BY_HOUR) -> str:
     """Copy the features to a new table that can be merged into, and return its location."""
     table = FeatureTable(spark, workspace(spark, "features"), partition_by)

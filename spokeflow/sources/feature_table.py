@@ -114,7 +114,7 @@ class FeatureTable(PartitionedTable):
         rewritten = {part.partition for part in parts if part.changed_bytes}
         growing = {part.partition for part in parts if part.inserted}
         if rewritten:
-            # A new partition has nothing to copy, so it joins the rewrite and spares a second write.
+            # A new partition has nothing to copy, so it joins the rewrite and spares a write.
             rewritten |= growing - {None, *self.partitions()}
         is_rewritten = one_of(self._partition().cast("string"), rewritten)
 

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.operators.parallelism import gather_by
+from spokeflow.operators.parallelism import gather_by, pack_by
 from spokeflow.sources.folders import Folder, ScratchFolder, require_locations
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 2_000_000
 
 Partition = str | None
 
@@ -117,10 +118,19 @@ class PartitionedTable:
         inside = self._inside(self.folder, partition).children()
         return sum(child.name.startswith("load-") for child in inside)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for. They must not come from this table."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path)
+    def file_counts(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The number of ``files`` and ``rows`` in each of some partitions."""
+        rows = self.read_partitions(partitions).withColumn("file", F.input_file_name())
+        counts = F.count_distinct("file").alias("files"), F.count("*").alias("rows")
+        return rows.groupBy(self.partition_by).agg(*counts)
+
+    def overwrite_partitions(self, rows: DataFrame, packed: bool = False) -> None:
+        """Replace the partitions that ``rows`` has rows for. They must not come from this table.
+
+        With ``packed``, the rows are counted first, so that they take as few files as they need.
+        """
+        writer = self._writer(rows, packed).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
     def rewrite(
         self,
@@ -165,7 +175,7 @@ class PartitionedTable:
 
     def _swap_in(self, staging: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet((staging / "rows").path)
-        self.overwrite_partitions(rows)
+        self.overwrite_partitions(rows, packed=True)
         for partition in self._partitions_under(staging / "emptied"):
             no_rows = rows.drop(self.partition_by).limit(0)
             no_rows.write.mode("overwrite").parquet(self._inside(self.folder, partition).path)
@@ -188,7 +198,7 @@ class PartitionedTable:
             )
         )
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, packed: bool = False) -> DataFrameWriter:
         """Gather each partition into few files, while a large one still spreads over many tasks."""
         rows = self._conformed(rows)
         if self.cluster_by:
@@ -200,6 +210,8 @@ class PartitionedTable:
                 .drop("_origin")
                 .sortWithinPartitions(*order)
             )
+        elif packed:
+            rows = pack_by(rows, self.partition_by, ROWS_PER_FILE)
         else:
             rows = gather_by(rows, [self.partition_by])
         return rows.write.partitionBy(self.partition_by)

@@ -171,7 +171,8 @@ def serve_latest_features(
     column = next((name for name in stored_as if name.startswith("bucket_of_")), None)
     column = column or f"bucket_of_{buckets}"
     bucket = F.pmod(F.xxhash64("station_id"), F.lit(int(column.rpartition("_")[2]))).cast("int")
-    table = PartitionedTable(spark, serving_table, f"{schemas.STAGED_FEATURES}, {column} int", column)
+    schema = f"{schemas.STAGED_FEATURES}, {column} int"
+    table = PartitionedTable(spark, serving_table, schema, column)
     table.create_if_absent()
 
     def update(batch: DataFrame, _: str) -> None:

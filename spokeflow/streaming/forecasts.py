@@ -155,7 +155,8 @@ def run_forecast_cycle(
     outlook, listed = Outlook(now, hours), read_table(spark, stations, schemas.STATIONS)
     models = ForecastModels(spark, f"{home}/models")
     Folder(spark, f"{home}/forecasts").make()
-    with staged(history_from_features(FeatureTable(spark, feature_table).read(), outlook)) as history:
+    stored = FeatureTable(spark, feature_table).read()
+    with staged(history_from_features(stored, outlook)) as history:
         if not _is_live(history):
             return
         if not models.trained_between(floor_time(now, retrain_every), now):

@@ -8,6 +8,7 @@ import pytest
 
 from spokeflow import schemas
 from spokeflow.jobs import layout
+from spokeflow.jobs.features import audit_daily_runs
 from spokeflow.sources.event_table import open_events
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.partitioned import PartitionedTable
@@ -87,7 +88,7 @@ def test_a_load_is_added_once_even_if_it_stops_between_two_days(spark, home, mon
     assert table.read().count() == 6
 
 
-def test_a_load_takes_one_move_a_day_however_many_files_it_has(spark, table, many_tasks, monkeypatch):
+def test_a_load_of_many_files_takes_one_move_a_day(spark, table, many_tasks, monkeypatch):
     before = data_files(table.folder.path)
     fail_once(monkeypatch, Folder, "move_to", after_calls=1)
     table.append_once(events_table(spark, [event("a", at("10:00"))] * 40).repartition(8), "load")
@@ -95,15 +96,34 @@ def test_a_load_takes_one_move_a_day_however_many_files_it_has(spark, table, man
     assert spark.read.parquet(table.folder.path).where("event_date = '2025-09-24'").count() == 41
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, home):
+def test_compaction_keeps_the_rows_in_fewer_files(spark, home, many_tasks, monkeypatch):
     table = open_events(spark, home)
     for name in "abc":
-        table.append_once(events_table(spark, [event(name, at("10:00"))]), name)
+        rows = [event(name, at("10:00", day)) for day in (23, 24)]
+        table.append_once(events_table(spark, rows), name)
+    other_day = {path for path in data_files(home) if "2025-09-23" in path}
+    fail_once(monkeypatch, PartitionedTable, "overwrite_partitions")
+    with pytest.raises(OSError):
+        layout.compact_events(spark, home, [date(2025, 9, 24)])
+
+    layout.compact_events(spark, home, [date(2025, 9, 24)])
+
+    (compacted,) = data_files(home) - other_day
+    assert other_day < data_files(home)
+    report = layout.compact_events(spark, home)
+    assert_rows(report, [(date(2025, 9, 23), 3, 1), (date(2025, 9, 24), 1, 1)])
+    assert compacted in data_files(home)
+    assert_rows(table.read().select("station_id"), [("a",), ("b",), ("c",)] * 2)
 
-    layout.compact_events(spark, home, date(2025, 9, 24))
 
-    assert len(data_files(home)) == 1
-    assert_rows(table.read().select("station_id"), [("a",), ("b",), ("c",)])
+def test_the_audit_of_some_days_opens_no_other_and_gives_each_a_run(spark, home, table):
+    # A made-up damaged file: reading this day would fail.
+    Path(home, "event_date=2025-09-01", "damaged.parquet").write_text("not Parquet")
+    for runs in (2, 4):
+        trail = audit_daily_runs(spark, home, f"{home}/_audit", at("18:00"), date(2025, 9, 2))
+        assert len(list(Path(home, "_audit", "run").glob("20250924T180000Z_*"))) == runs
+    counted = [(date(2025, 9, 21), 2), (date(2025, 9, 24), 1)]
+    assert_rows(trail.select("run_day", "event_count"), counted)
 
 
 def test_a_folder_of_loose_files_is_not_taken_for_a_table(spark, home):
@@ -114,6 +134,6 @@ def test_a_folder_of_loose_files_is_not_taken_for_a_table(spark, home):
 def test_a_rewrite_refuses_to_drop_columns_it_does_not_know(spark, home):
     path = f"{home}/their events"
     rows = events_table(spark, [event("a", at("10:00"))]).selectExpr("*", "7 AS firmware")
-    rows.write.partitionBy("event_date").parquet(path)
+    rows.union(rows).write.option("maxRecordsPerFile", 1).parquet(path, partitionBy="event_date")
     with pytest.raises(ValueError, match="firmware"):
-        layout.compact_events(spark, path, date(2025, 9, 24))
+        layout.compact_events(spark, path)

@@ -90,7 +90,9 @@ def test_a_repeated_key_is_refused_before_anything_is_written(spark, table):
 
 
 @pytest.mark.parametrize(
-    ("table", "folder"), [(BY_HOUR, NOON_FOLDER), (BY_DAY, "as_of_date=2025-09-24")], indirect=["table"]
+    ("table", "folder"),
+    [(BY_HOUR, NOON_FOLDER), (BY_DAY, "as_of_date=2025-09-24")],
+    indirect=["table"],
 )
 def test_only_partitions_with_a_changed_value_are_rewritten(spark, table, folder):
     table.append(features_table(spark, [feature("a", 1.0, at("13:00"))]))

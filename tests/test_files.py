@@ -94,7 +94,7 @@ def test_streamed_csv_agrees_with_the_standard_csv_module(spark, home):
         contents[name] = text.getvalue().removesuffix(rng.choice(["", "\r\n"]))
     objects.lay_out(listing(spark, contents), f"{home}/in")
 
-    finish(load_csv_deliveries(spark, *(f"{home}/{name}" for name in ("in", "out", "bad", "state"))))
+    finish(load_csv_deliveries(spark, f"{home}/in", f"{home}/out", f"{home}/bad", f"{home}/state"))
 
     expected = [
         (name, int(record[0]), record[1] or None, record[2] or None)

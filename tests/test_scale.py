@@ -35,6 +35,16 @@ def test_a_large_dimension_is_joined_with_its_hot_key_spread(spark, many_tasks,
     assert joins.lookup(facts.limit(0), dimension, ["key"]).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_late_windows_are_found_however_many_they_are(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [event(name, at("10:00")) for name in "ab"]
+    rows.append(event("a", at("10:10"), ingested_at=at("13:00")))
+    changed = windows.changed_since(events_table(spark, rows), at("12:00"))
+    assert ("Broadcast" in physical_plan(changed)) == bool(broadcast_bytes)
+    assert_rows(changed.select("station_id", "old_value", "value"), [("a", 1.0, 2.0)])
+
+
 @pytest.mark.parametrize("limit", [1000, 2])
 def test_every_row_meets_every_model_with_or_without_a_shuffle(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "CONSTANT_ROWS", limit)
@@ -81,8 +91,8 @@ def test_window_counts_read_three_columns_once_and_shuffle_once(spark, data_root
 
 
 def test_the_feature_catalog_scans_the_events_once(spark, data_root, monkeypatch):
-    plans, materialize = [], windows.materialize
-    monkeypatch.setattr(windows, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    plans, write = [], windows.materialize
+    monkeypatch.setattr(windows, "materialize", lambda rows: plans.append(rows) or write(rows))
     plans.append(features.feature_catalog_run(spark, f"{data_root}/sf0.001"))
     assert "".join(map(physical_plan, plans)).count("ts_iso:timestamp") == 1
 

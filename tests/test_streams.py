@@ -147,7 +147,7 @@ def test_every_event_is_counted_or_diverted_in_any_order_of_delivery(spark, home
     assert_rows(late, [(at("12:30"),), (at("20:01"),)])
 
 
-def test_a_late_event_rewrites_its_hour_and_the_ledger_stays_small(spark, home, stream, monkeypatch):
+def test_late_events_rewrite_one_hour_and_the_ledger_stays_small(spark, home, stream, monkeypatch):
     monkeypatch.setattr(ledger, "LOADS_PER_DAY", 2)
     job = stream(features.upsert_window_counts, schemas.RAW_EVENTS, "feature_table", "ledger")
     job.process([event("a", at(f"{hour}:10")) for hour in range(10, 14)])
