@@ -50,7 +50,8 @@ class Vocabulary(NamedTuple):
         hidden = [code for code in range(256) if code not in _PRINTABLE]
         unhide, ids = dict(enumerate(hidden, 256)), model["vocab"]
         specials = {token["content"]: token["id"] for token in file["added_tokens"]}
-        by_id = {ids[name]: name.translate(unhide).encode("latin-1") for name in ids.keys() - specials}
+        ordinary = ids.keys() - specials
+        by_id = {ids[name]: name.translate(unhide).encode("latin-1") for name in ordinary}
         by_id |= {number: name.encode() for name, number in specials.items()}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         return cls(
@@ -144,10 +145,8 @@ class Encoder:
         """
         undone = never = len(self.ranks)
         while self.ranks.get((left, right), never) >= undone:
-            (left_rank, _, left_end), (right_rank, right_end, _) = (
-                self.origins[left],
-                self.origins[right],
-            )
+            left_rank, _, left_end = self.origins[left]
+            right_rank, right_end, _ = self.origins[right]
             if left_rank > right_rank:
                 left, undone = left_end, left_rank
             elif right_rank >= 0:

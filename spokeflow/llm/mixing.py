@@ -111,7 +111,8 @@ def interleave(
 
     within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("key"))
     ranked = keyed.withColumn("within", within).join(slices, ["lane", "slice"])
-    return scheduled(ranked.withColumn("rank", F.expr("rows_through - rows + within - 1"))).selectExpr(
+    ranked = ranked.withColumn("rank", F.expr("rows_through - rows + within - 1"))
+    return scheduled(ranked).selectExpr(
         "row.*",
         f"coalesce(share, 0) / {period} AS weight",
         "block",
@@ -122,7 +123,9 @@ def interleave(
     )
 
 
-def mix(docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: int = 0
+) -> DataFrame:
     """The documents that ``interleave`` gives a position, in that order. Columns do not change."""
     packed = docs.select("source", F.struct("*").alias("whole"))
     placed = interleave(packed, mixture, block_rows, seed).select("position", "whole")

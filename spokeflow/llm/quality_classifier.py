@@ -49,8 +49,10 @@ class TextModel(NamedTuple):
         return chunked_udf(score, "double")(text)
 
 
-def train_text_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Fit the column ``quality`` of ``labels``. Without any label, no text is evidence of anything."""
+def train_text_model(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> TextModel:
+    """Fit the column ``quality`` of ``labels``. Without any label, all evidence is 0."""
 
     def listed(texts: Texts) -> pa.Array:
         rows = SparseRows.of(text_features(texts))
@@ -60,7 +62,8 @@ def train_text_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     sample = labelled_sample(docs, labels, ["quality"], features, sample_rows)
     if not len(sample):
         return TextModel(np.zeros(_FEATURES), 0.0, 0.5)
-    matrix, good = from_lists(sample["features"])[0].reshape(-1, _FEATURES), sample["quality"].to_numpy()
+    matrix = from_lists(sample["features"])[0].reshape(-1, _FEATURES)
+    good = sample["quality"].to_numpy()
     centre, scale = matrix.mean(axis=0), matrix.std(axis=0) + 1e-3
     weights, intercept = fit_logistic(SparseRows.of((matrix - centre) / scale), good, RIDGE)
     base_rate = float(good.sum() + 0.5) / (len(good) + 1)

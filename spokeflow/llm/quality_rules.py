@@ -1,4 +1,4 @@
-"""Rejecting documents whose statistics are robust outliers among those of their language and source.
+"""Rejecting documents whose statistics are robust outliers for their language and source.
 
 Two fixed rules come first: a document needs 50 words, and at most half of them may lie in repeated
 phrases. The documents that pass are compared with their peers by minimum covariance determinant
@@ -19,9 +19,10 @@ MAX_REPEAT_PERCENT = 50
 MIN_PEERS = 30
 FALSE_ALARMS = 1e-6
 
+SYMBOLS = "[#*$%&|<>]+"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Each statistic, transformed to be roughly symmetric, and the deviation that is too small to matter.
+# Each statistic, transformed to be roughly symmetric, and a deviation too small to matter.
 STATISTICS = {
     "size": ("ln(n_words)", 0.75),
     "word_length": ("ln(word_chars / n_words)", 0.05),
@@ -46,7 +47,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeat_words(F.col("words")),
@@ -66,8 +67,8 @@ def judge_quality(
     its language. With too few of either it has no distance and is kept.
 
     A null text has no words and fails the fixed rules; a long one counts whole. A null language or
-    source is one of its own. Rows are judged one by one, so null ids and repeated rows pass through.
-    Other columns are ignored, and no rows give no rows.
+    source is one of its own. Rows are judged one by one, so null ids and repeated rows pass
+    through. Other columns are ignored, and no rows give no rows.
     """
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     vectors = materialize(text_counts(docs)).selectExpr(
@@ -89,7 +90,8 @@ def judge_quality(
     distance = F.coalesce("among_peers", "distance")
     limit = mcd.chi_square_quantile(1 - false_alarms, len(STATISTICS)) ** 0.5
     kept = ~F.col("base_failed") & (F.zeroifnull(distance) <= limit)
-    return wide.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), distance.alias("distance"))
+    verdict = kept.alias("kept"), distance.alias("distance")
+    return wide.select("doc_id", *COUNTS, "base_failed", *verdict)
 
 
 def _repeat_words(words: Column) -> Column:

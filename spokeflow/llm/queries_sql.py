@@ -29,7 +29,7 @@ WITH texts AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), repeats AS (
     SELECT doc_id, place, word,
-           width = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS again
+           width = 20 AND rank() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS again
     FROM windows
 ), kept AS (
     SELECT doc_id, place, word FROM repeats

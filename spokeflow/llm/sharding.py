@@ -24,7 +24,7 @@ SHUFFLING_BYTES_PER_ROW = 200
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there. The shards' row counts differ by one at most.
+    """Add each row's ``shard`` and its ``slot`` there. Shards differ by one row at most.
 
     Slots are gapless from 0. The order depends on the rows, the seed and the bucket size, but not
     on how the input is partitioned, so a retried task puts every row where it was. Copies of one
@@ -81,34 +81,38 @@ def fisher_yates(draws: Column) -> Column:
     are traced instead. Place ``i`` receives what lay at ``draws[i]``: that place's own item, unless
     a higher step swapped with it, in which case what lay at the lowest such step, and so on.
     """
+    by_place = F.sort_array(F.flatten(F.transform(draws, _swap_and_marker)))
+    return let(let(by_place, _with_next_visits), _final_items)
 
-    def trace(swaps: Column, last: Column) -> Column:
-        def with_successor(swap: Column, number: Column) -> Column:
-            following = F.get(swaps, number + 1)
-            higher = F.when(following["place"] == swap["place"], following["step"])
-            return F.struct(swap["step"], swap["real"], swap["place"].alias("at"), higher.alias("by"))
 
-        return let(
-            F.sort_array(F.transform(swaps, with_successor)), lambda steps: resolve(steps, last)
-        )
+def _swap_and_marker(draw: Column, step: Column) -> Column:
+    """A step's visit to the place it drew, and a marker ahead of later visits to its own."""
+    fields = "struct<place: int, step: int, is_marker: boolean>"
+    swap, marker = F.struct(draw, step, F.lit(False)), F.struct(step, step, F.lit(True))
+    return F.array(swap.cast(fields), marker.cast(fields))
 
-    def resolve(steps: Column, last: Column) -> Column:
-        places = F.sequence(F.lit(0), last)
-        hops = F.transform(places, lambda place: F.coalesce(steps[2 * place]["by"], place))
-        doublings = F.sequence(F.lit(0), F.log2(last + 1).cast("int"))
-        ends = F.aggregate(doublings, hops, lambda to, _: F.transform(to, lambda place: to[place]))
 
-        def item(swap: Column, origin: Column) -> Column:
-            return F.coalesce(origin[swap["by"]], swap["at"])
+def _with_next_visits(by_place: Column) -> Column:
+    """Each step's marker and then its swap, with the ``next`` higher step to visit their place."""
 
-        return let(ends, lambda origin: F.transform(places, lambda n: item(steps[2 * n + 1], origin)))
+    def linked(visit: Column, number: Column) -> Column:
+        following = F.get(by_place, number + 1)
+        higher = F.when(following["place"] == visit["place"], following["step"])
+        order = 2 * visit["step"] + (~visit["is_marker"]).cast("int")
+        return F.struct(order, visit["place"].alias("place"), higher.alias("next"))
 
-    def swap_and_marker(draw: Column, step: Column) -> Column:
-        """The marker sorts just before the swaps of higher steps with this place."""
-        fields = "struct<place:int, step:int, marker:boolean, real:boolean>"
-        swap = F.struct(draw.cast("int"), step, F.lit(False), F.lit(True))
-        marker = F.struct(step, step, F.lit(True), F.lit(False))
-        return F.array(swap.cast(fields), marker.cast(fields))
+    return F.sort_array(F.transform(by_place, linked))
 
-    by_place = F.sort_array(F.flatten(F.transform(draws, swap_and_marker)))
-    return let(by_place, lambda swaps: trace(swaps, F.shiftright(F.size(swaps), 1) - 1))
+
+def _final_items(by_step: Column) -> Column:
+    """Follow the chains of markers to their ends by pointer doubling, and read off each swap."""
+    steps = F.sequence(F.lit(0), F.shiftright(F.size(by_step), 1) - 1)
+    hops = F.transform(steps, lambda step: F.coalesce(by_step[2 * step]["next"], step))
+    doublings = F.sequence(F.lit(1), F.log2(F.size(by_step)).cast("int"))
+    ends = F.aggregate(doublings, hops, lambda to, _: F.transform(to, lambda step: to[step]))
+
+    def items(origins: Column) -> Column:
+        swaps = F.transform(steps, lambda step: by_step[2 * step + 1])
+        return F.transform(swaps, lambda swap: F.coalesce(origins[swap["next"]], swap["place"]))
+
+    return let(ends, items)

@@ -92,7 +92,7 @@ def score_toxicity(docs: DataFrame, chain: dict[str, Link]) -> DataFrame:
 
     A null or empty text, or any other without a term, has probability 0; a long one counts whole.
     A probability equal to the threshold is not flagged. Rows are scored one by one, so null ids and
-    repeated rows pass through, and no rows give no rows. The new columns replace any of their names.
+    repeated rows pass through, and no rows give no rows. New columns replace any of their names.
     """
 
     def score(texts: Texts) -> pa.Array:

@@ -101,7 +101,7 @@ def judge_urls(
     default: str = ALLOW,
     keys_per_cascade: int = KEYS_PER_CASCADE,
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it and a ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides it and a ``verdict``.
 
     ``rules`` has a ``verdict``, a ``host`` and a ``path``. A rule fits its host and all subdomains
     where the URL's path starts with its own. The longest rule wins; among equally long ones the
@@ -136,7 +136,8 @@ def judge_urls(
             cascade = Cascade.of(keys.where("listed"), keys.where("listed IS NULL"))
             mine = F.filter(candidates, lambda key: bucket_of(passes, key) == number)
             judged = materialize(judged) if number else judged
-            judged = judged.withColumn("fitting", F.concat("fitting", F.filter(mine, cascade.contains)))
+            fitting = F.concat("fitting", F.filter(mine, cascade.contains))
+            judged = judged.withColumn("fitting", fitting)
 
     return judged.withColumn("best", F.array_max("fitting")).select(
         *("page.*", "host", "path"),
@@ -157,7 +158,7 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
 
 
 def _candidates(depths: list[int], lengths: list[int]) -> Column:
-    """Every rule that would fit a row, among those with these numbers of labels and path lengths."""
+    """Every rule that would fit a row, among those of these host depths and path lengths."""
     domains = F.transform(
         long_array(depths),
         lambda depth: F.call_function("substring_index", "host", F.lit("."), -depth.cast("int")),

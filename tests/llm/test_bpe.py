@@ -14,7 +14,8 @@ from spokeflow.llm.bpe_trie import Decoder, Encoder
 from spokeflow.llm.texts import Texts
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, with_clashes
 
-PIECES = [*" \n\t\r\xa0\u2003\x85\x1c'.<|aAé漢1²", "  ", "'s", "'ll", "'re", "re", "ll", "<|endoftext|>"]
+PIECES = [*" \n\t\r\xa0\u2003\x85\x1c'.<|aAé漢1²", "  ", "'s", "'ll", "'re", "re", "ll"]
+PIECES.append("<|endoftext|>")
 
 
 @pytest.fixture(scope="module")

@@ -56,7 +56,8 @@ def test_the_trie_finds_the_similar_pairs_that_it_may(stored, probes, foreign, q
         (a, b)
         for a, left in enumerate(stored)
         for b, right in enumerate(probes)
-        if 4 * len(left & right) >= quarters * len(left | right) and min(left & right) not in foreign
+        if 4 * len(left & right) >= quarters * len(left | right)
+        and min(left & right) not in foreign
     ]
 
 

@@ -54,4 +54,5 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, folder, rows)
     docs = materialize(with_clashes(corpus(spark, rows), *names))
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    assert [len(result.collect()) for result in results] == ([9, 12, 13, 13, 13] if rows else [0] * 5)
+    sizes = [len(result.collect()) for result in results]
+    assert sizes == ([9, 12, 13, 13, 13] if rows else [0] * 5)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.llm import mcd, queries, tables
 from spokeflow.llm.quality_rules import COUNTS, judge_quality
@@ -86,5 +87,5 @@ def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, data_dir, gi
     assert_counts(result.collect(), given_texts)
     assert_built_in_only(result)
     judged = result.where("NOT base_failed").join(tables.labels(spark, data_dir), "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

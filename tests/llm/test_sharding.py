@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_ROWS, assert_built_in_only, corpus, in_order,
 
 def assert_even_and_gapless(rows, shards):
     sizes = Counter(row.shard for row in rows)
-    assert {sizes[shard] for shard in range(shards)} <= {len(rows) // shards, -(-len(rows) // shards)}
+    assert {sizes[shard] - len(rows) // shards for shard in range(shards)} <= {0, 1}
     places = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
     assert sorted((row.shard, row.slot) for row in rows) == places
 

@@ -50,7 +50,8 @@ def test_categories_are_told_apart_among_odd_rows(spark):
     labels += [{"doc_id": 9001, "toxic": 0}, {"doc_id": 9006, "insult": 0}]
     schema = "doc_id long, insult int, threat int, toxic int"
     docs = with_clashes(corpus(spark, rows), "toxic", "p_toxic", "features", "order")
-    chain = train_chain(docs, small_table(spark, labels, schema), ["insult", "threat", "toxic"], 190)
+    categories = ["insult", "threat", "toxic"]
+    chain = train_chain(docs, small_table(spark, labels, schema), categories, sample_rows=190)
     result = score_toxicity(docs, chain).collect()
     assert len(result) == len(rows)
     for row in result:
