@@ -5,6 +5,9 @@
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
 the last return the columns of the documents. A stage's result is written to the shared folder and
 read back, so a lost executor never costs more than the stage that is running.
+
+Every stage takes long texts whole, accepts nulls in any column and gives no rows for no rows. Extra
+columns, whatever their names, pass unchanged through all stages but the last, which drops them.
 """
 
 import argparse
@@ -23,29 +26,42 @@ from spokeflow.sources.folders import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, null and blank texts among them."""
+    """Drop the documents that the quality classifier rejects, null and blank texts among them.
+
+    An even chance is kept, and repeated rows are judged alike.
+    """
     return drop_low_quality(docs, train_text_model(docs, tables.labels(spark, sf_dir)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Texts without words are in no group."""
+    """Keep one row of each group of near duplicates. Texts without words are in no group.
+
+    The smallest id stays, a null one only if there is no other. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 or more words that came earlier, and drop what that leaves empty."""
+    """Cut out passages of 20 or more words that came earlier, and drop what that leaves empty.
+
+    Null and blank texts stay as they are. A null id comes last, and repeated rows are cut alike.
+    """
     return drop_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Hold the largest sources down to an even weight, and put the rest in training order."""
+    """Hold the largest sources down to an even weight, and put the rest in training order.
+
+    Null and tiny sources are pooled. Each row is a document, even a blank or repeated one.
+    """
     return mix(docs, level_mixture(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, a null one counting as empty, by its ids and check that they decode.
 
-    ``position`` is the order in which the documents were stored, and so that of the mix.
+    ``position`` is the order in which the documents were stored, and so that of the mix. Repeated
+    rows each get their own.
     """
     encoded = bpe.encode(with_stored_position(docs), bpe.load_vocabulary(spark), round_trip=True)
     return encoded.select(
