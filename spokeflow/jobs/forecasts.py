@@ -41,28 +41,18 @@ def run_nightly_forecast(
     Each environment has its own folder in ``models``, ``metadata``, ``metrics`` and ``predictions``
     under ``home``. If training fails, the previous model stays and nothing is predicted.
     """
-    train_nightly_model(spark, event_table, stations, home, env, run_time)
-    predict_next_day(spark, event_table, stations, home, env, run_time)
+    listed, outlook = read_table(spark, stations, schemas.STATIONS), _next_day(run_time)
+    with cached(_history(spark, event_table, outlook)) as history:
+        _train_nightly(history, listed, outlook, home, env)
+        _predict_nightly(history, listed, outlook, home, env)
 
 
 def train_nightly_model(
     spark: SparkSession, event_table: str, stations: str, home: str, env: str, run_time: datetime
 ) -> None:
     """Validate a next-day model on the last day, then fit it on all days and save it."""
-    if not env:
-        raise ValueError("a run needs an environment")
-    run_time = as_utc(run_time)
-    outlook = Outlook(run_time, periods=1, period=DAY)
-    listed = read_table(spark, stations, schemas.STATIONS)
-    folders = F.lit(env).alias("env"), F.lit(run_time.date() - DAY).alias("dt")
-    with staged(training_examples(_history(spark, event_table, outlook), listed, outlook)) as days:
-        trial = fit_forecaster(days.where("period < -1"), listed, per_city=False)
-        validated = apply_forecaster(days.where("period = -1"), trial, per_city=False)
-        metrics = validated.groupBy(*folders).agg(*forecast_errors())
-        write_json(metrics, f"{home}/metrics", folders=["env", "dt"])
-        model = fit_forecaster(days, listed, per_city=False).drop("city_id")
-        write_parquet(model.withColumn("env", F.lit(env)), f"{home}/models", folders=["env"])
-    _save_metadata(spark, f"{home}/metadata", env, run_time)
+    listed, outlook = read_table(spark, stations, schemas.STATIONS), _next_day(run_time)
+    _train_nightly(_history(spark, event_table, outlook), listed, outlook, home, env)
 
 
 def predict_next_day(
@@ -72,19 +62,10 @@ def predict_next_day(
 
     Each run is one Avro batch named by its minute. A missing or unfitted model is refused.
     """
-    listed = read_table(spark, stations, schemas.STATIONS)
-    complete = (F.size("coef") == len(BLEND.features)) & F.forall("coef", is_finite)
-    model = _saved_models(spark, f"{home}/models", NIGHTLY_MODEL, env)
-    model = model.where(complete & is_finite(F.col("intercept")))
-    if model.isEmpty() and not listed.isEmpty():
-        raise UnusableModelError(f"environment {env!r} has no fitted model in {home}")
+    listed, outlook = read_table(spark, stations, schemas.STATIONS), _next_day(run_time)
+    _predict_nightly(_history(spark, event_table, outlook), listed, outlook, home, env)
     metadata = read_json(spark, f"{home}/metadata", f"{MODEL_METADATA}, environment string")
     trained = metadata.where(F.col("environment") == env).select(F.unix_micros("trained_at")).head()
-
-    outlook = Outlook(run_time, periods=1, period=DAY)
-    inputs = forecast_inputs(_history(spark, event_table, outlook), listed, outlook)
-    predictions = with_batch_name(forecast(inputs, model, outlook, per_city=False))
-    write_avro(predictions, f"{home}/predictions", PREDICTION, ["env", "batch_name"])
     return EPOCH + trained[0] * MICROSECOND if trained else None
 
 
@@ -222,6 +203,39 @@ def predict_from_counts(
     return counts.apply_count_models(counts.current_counts(stored, listed, run_time), models)
 
 
+def _next_day(run_time: datetime) -> Outlook:
+    return Outlook(as_utc(run_time), periods=1, period=DAY)
+
+
+def _train_nightly(
+    history: DataFrame, listed: DataFrame, outlook: Outlook, home: str, env: str
+) -> None:
+    if not env:
+        raise ValueError("a run needs an environment")
+    folders = F.lit(env).alias("env"), F.lit(outlook.first_day - DAY).alias("dt")
+    with staged(training_examples(history, listed, outlook)) as days:
+        trial = fit_forecaster(days.where("period < -1"), listed, per_city=False)
+        validated = apply_forecaster(days.where("period = -1"), trial, per_city=False)
+        metrics = validated.groupBy(*folders).agg(*forecast_errors())
+        write_json(metrics, f"{home}/metrics", folders=["env", "dt"])
+        model = fit_forecaster(days, listed, per_city=False).drop("city_id")
+        write_parquet(model.withColumn("env", F.lit(env)), f"{home}/models", folders=["env"])
+    _save_metadata(listed.sparkSession, f"{home}/metadata", env, outlook.start)
+
+
+def _predict_nightly(
+    history: DataFrame, listed: DataFrame, outlook: Outlook, home: str, env: str
+) -> None:
+    complete = (F.size("coef") == len(BLEND.features)) & F.forall("coef", is_finite)
+    model = _saved_models(listed.sparkSession, f"{home}/models", NIGHTLY_MODEL, env)
+    model = model.where(complete & is_finite(F.col("intercept")))
+    if model.isEmpty() and not listed.isEmpty():
+        raise UnusableModelError(f"environment {env!r} has no fitted model in {home}")
+    inputs = forecast_inputs(history, listed, outlook)
+    predictions = with_batch_name(forecast(inputs, model, outlook, per_city=False))
+    write_avro(predictions, f"{home}/predictions", PREDICTION, ["env", "batch_name"])
+
+
 def _history(spark: SparkSession, event_table: str, outlook: Outlook) -> DataFrame:
     return history_from_events(read_table(spark, event_table, schemas.RAW_EVENTS), outlook)
 
