@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import spokeflow
+
+# Task code travels with its job, so executors need NumPy and PyArrow but not this library.
+cloudpickle.register_pickle_by_value(spokeflow)

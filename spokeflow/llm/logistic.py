@@ -101,10 +101,9 @@ def labelled_sample(
     present = averaged.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    order = F.xxhash64("doc_id", "text")
-    sample = texts.orderBy(order).limit(rows).repartition("doc_id")
-    table = sample.select(order.alias("order"), features.alias("features"), *targets).toArrow()
-    return table.sort_by("order")
+    order = F.xxhash64("doc_id", "text").alias("order")
+    sample = texts.select(order, features.alias("features"), *targets)
+    return sample.sort("order").limit(rows).toArrow()
 
 
 def _newton_step(
