@@ -13,6 +13,8 @@ SETTINGS = {
     # Streams build the same plans for every micro-batch; these two make that cheaper.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table by hour has many small folders, which need not be listed by one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
 }
 

@@ -12,6 +12,7 @@ from spokeflow import schemas
 from spokeflow.functions.columns import one_of
 from spokeflow.functions.times import HOUR, MICROSECOND, shifted, utc_date, window_index
 from spokeflow.operators.joins import row_bytes
+from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.upsert import match_updates, set_values
 from spokeflow.schemas import FEATURE_KEY
 from spokeflow.sources.folders import Folder, require_locations, staged
@@ -102,6 +103,13 @@ class FeatureTable(PartitionedTable):
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return super()._conformed(rows.withColumn(self.partition_by, self._partition()))
 
+    def _in_ranges(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Keep all tasks for rows of very many hours, whose files take time however small."""
+        tasks = task_count(rows)
+        if self.partition_by == BY_HOUR and len(self.partitions_of(rows)) > 2 * tasks:
+            return rows.repartitionByRange(tasks, *order)
+        return super()._in_ranges(rows, *order)
+
     def _require_days_filled(self) -> None:
         """Refuse a table whose rows a merge would not find, because they are under no day."""
         if self.partition_by != BY_EVENT_DATE:

@@ -204,18 +204,18 @@ class PartitionedTable:
         if self.cluster_by:
             order = [self.partition_by, *self.cluster_by]
             # The last key splits even a run of identical rows.
-            rows = (
-                rows.withColumn("_origin", F.spark_partition_id())
-                .repartitionByRange(*order, "_origin")
-                .drop("_origin")
-                .sortWithinPartitions(*order)
-            )
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = self._in_ranges(rows, *order, "_origin")
+            rows = rows.drop("_origin").sortWithinPartitions(*order)
         elif packed:
             rows = pack_by(rows, self.partition_by, ROWS_PER_FILE)
         else:
             rows = gather_by(rows, [self.partition_by])
         return rows.write.partitionBy(self.partition_by)
 
+    def _in_ranges(self, rows: DataFrame, *order: str) -> DataFrame:
+        return rows.repartitionByRange(*order)
+
     def _partition_names(self) -> Column:
         """An aggregate of the distinct partitions. The struct keeps the null one in the set."""
         values = F.collect_set(F.struct(self.partition_by))[self.partition_by]

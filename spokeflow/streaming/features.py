@@ -148,7 +148,8 @@ def count_trailing_windows(
         entries = slots.entries({number * HALF_HOUR // DAY for number in needed})
         counts = windows.sliding_counts(entries.where(one_of(slot, needed)), length)
         stamps = {"computed_at": F.col("as_of"), "computed_hour": window_index("as_of", HOUR)}
-        table.overwrite_partitions(counts.where(one_of(slot, changed)).withColumns(stamps))
+        with cached(counts.where(one_of(slot, changed)).withColumns(stamps)) as rebuilt:
+            table.overwrite_partitions(rebuilt, packed=True)
 
     return start_batches(read_stream(spark, source, schemas.RAW_EVENTS), update, checkpoint, every)
 
