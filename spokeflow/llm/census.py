@@ -23,7 +23,7 @@ from spokeflow.llm.arrays import from_lists, offsets_of, run_starts, to_lists
 from spokeflow.operators.parallelism import task_count
 
 BLOCK_BYTES = 4 << 20
-SMALLEST_BLOCK_BYTES = 64 << 10
+SMALLEST_BLOCK_BYTES = 512 << 10
 BLOCKS_PER_BUCKET = 2
 BLOCKS_PER_TASK = 4
 
@@ -38,10 +38,10 @@ class Census:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         row_bytes = F.zeroifnull(F.octet_length("text")).cast("long") + 64
         size = docs.agg(F.sum(row_bytes)).first()[0] or 1
-        busy = min(BLOCKS_PER_TASK * task_count(docs), size // SMALLEST_BLOCK_BYTES)
+        busy = min(task_count(docs), size // SMALLEST_BLOCK_BYTES)
         self.blocks = max(math.ceil(size / block_bytes), busy)
         self.buckets = math.ceil(self.blocks / BLOCKS_PER_BUCKET)
-        self.tasks = math.ceil(self.blocks / BLOCKS_PER_TASK)
+        self.tasks = max(math.ceil(self.blocks / BLOCKS_PER_TASK), busy)
 
     def deal(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Shuffle rows by keys. A query that uses the result several times shuffles it once."""
