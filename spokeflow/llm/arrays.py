@@ -77,6 +77,24 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return column.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Lists of non-negative integers as bytes: seven bits each, the eighth set if more follow."""
+    extra = np.zeros(len(values), np.int64)
+    large = np.flatnonzero(values > 127)
+    extra[large] = (np.frexp(values[large])[1] - 1) // 7
+    starts = offsets_of(extra + 1)
+    digits = np.repeat(values, extra + 1) >> 7 * ranges(np.zeros_like(extra), extra + 1)
+    return to_lists((digits & 127 | (digits > 127) << 7).astype(np.int8), starts[offsets])
+
+
+def from_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values that ``to_varints`` was given."""
+    digits = from_lists(column)[0]
+    offsets = np.append(0, np.flatnonzero(digits >= 0) + 1)
+    shifts = 7 * ranges(np.zeros_like(offsets[1:]), np.diff(offsets))
+    return sum_lists((digits & 127) << shifts, offsets)
+
+
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.llm.arrays import from_lists, offsets_of, run_starts, to_lists
+from spokeflow.llm.arrays import (
+    from_lists,
+    from_varints,
+    offsets_of,
+    run_starts,
+    to_lists,
+    to_varints,
+)
 from spokeflow.operators.parallelism import task_count
 
 BLOCK_BYTES = 4 << 20
@@ -28,7 +35,7 @@ BLOCKS_PER_BUCKET = 2
 BLOCKS_PER_TASK = 4
 
 _LOW_BITS = 0xFFFFFFFF
-_TALLIES = "block int, bucket int, cells array<int>, counts array<int>, steps array<int>"
+_TALLIES = "block int, bucket int, cells array<int>, counts array<byte>, steps array<byte>"
 _ANSWERS = "block int, bucket int, cells array<int>, counts array<long>, anchors array<long>"
 
 
@@ -112,8 +119,8 @@ def _tally(block: int, cells: np.ndarray, origins: np.ndarray) -> pa.Table:
             "block": np.full(len(rows), block, np.int32),
             "bucket": (cells[rows] >> 32).astype(np.int32),
             "cells": to_lists(cells.astype(np.int32), offsets),
-            "counts": to_lists(counts[firsts], offsets),
-            "steps": to_lists(steps.astype(np.int32), offsets),
+            "counts": to_varints(counts[firsts], offsets),
+            "steps": to_varints(steps, offsets),
         }
     )
 
@@ -121,13 +128,13 @@ def _tally(block: int, cells: np.ndarray, origins: np.ndarray) -> pa.Table:
 def _answer(tallies: pa.Table) -> pa.Table:
     """Add up one bucket, and return to each block those of its cells that were counted twice."""
     cells, offsets = from_lists(tallies["cells"])
-    climbed = offsets_of(from_lists(tallies["steps"])[0])
+    climbed = offsets_of(from_varints(tallies["steps"]))
     blocks = tallies["block"].to_numpy().astype(np.int64)
     places = climbed[1:] + np.repeat((blocks << 32) - climbed[offsets[:-1]], np.diff(offsets))
 
     order = np.argsort(cells)
     heads = run_starts(cells[order])
-    totals = np.add.reduceat(from_lists(tallies["counts"])[0][order], heads, dtype=np.int64)
+    totals = np.add.reduceat(from_varints(tallies["counts"])[order], heads)
     anchors = np.minimum.reduceat(places[order], heads)
     groups = np.empty(len(cells), np.int32)
     groups[order] = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(cells)))
