@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from spokeflow.functions.columns import each_step
 from spokeflow.llm.arrays import (
     contiguous,
+    from_lists,
     offsets_of,
     owners_of,
     ranges,
@@ -77,13 +78,13 @@ def remove_repeats(
     )
     blocks = census.deal(keyed, "block")
 
-    def search(indexed: pa.Table, streamed: pa.Table) -> pa.Table:
-        return _repeated_intervals(indexed, streamed, min_words)
+    def search(lent: pa.Table, streamed: pa.Table) -> pa.Table:
+        return _repeated_intervals(lent, streamed, min_words)
 
-    indexed = _for_indexing(_shared_passages(blocks, census, min_words), census.blocks)
+    lent = _for_lending(_shared_passages(blocks, census, min_words), census.blocks)
     streamed = _for_streaming(_shared_passages(blocks, census, min_words), census.blocks)
-    indexed, streamed = (census.deal(side, "shard").groupBy("shard") for side in (indexed, streamed))
-    intervals = indexed.cogroup(streamed).applyInArrow(search, _INTERVALS)
+    lent, streamed = (census.deal(side, "shard").groupBy("shard") for side in (lent, streamed))
+    intervals = lent.cogroup(streamed).applyInArrow(search, _INTERVALS)
 
     schema = StructType([keyed.schema["text"], keyed.schema["others"], *added])
     cut = census.side_by_side(blocks, intervals, _cut_out, schema)
@@ -140,9 +141,10 @@ def _shared_passages(blocks: DataFrame, census: Census, width: int) -> DataFrame
     return census.side_by_side(blocks, census.count(blocks, stretches), passages, _PASSAGES)
 
 
-def _for_indexing(passages: DataFrame, shards: int) -> DataFrame:
-    """Each distinct passage at its first place, in every shard that one of its windows needs."""
-    distinct = passages.groupBy("anchor", "passage", "most").agg(
+def _for_lending(passages: DataFrame, shards: int) -> DataFrame:
+    """Each distinct frequent passage at its first place, in every shard that its windows need."""
+    frequent = passages.where(F.col("most") > OCCURRENCES_PER_SHARD)
+    distinct = frequent.groupBy("anchor", "passage", "most").agg(
         F.min(F.struct(*_DOCUMENT, "start")).alias("first")
     )
     copies = distinct.withColumn("salt", each_step(F.ceil(F.col("most") / OCCURRENCES_PER_SHARD)))
@@ -156,21 +158,25 @@ def _for_streaming(passages: DataFrame, shards: int) -> DataFrame:
     return passages.select(shard.alias("shard"), "block", *_DOCUMENT, "start", "passage")
 
 
-def _repeated_intervals(indexed: pa.Table, streamed: pa.Table, width: int) -> pa.Table:
+def _repeated_intervals(lent: pa.Table, streamed: pa.Table, width: int) -> pa.Table:
     """Build one shard's index, and report where streamed passages match ``width`` words or more."""
     places = streamed.select(["block", *_DOCUMENT, "start"])
     if not len(streamed):
         return places.append_column("end", places["start"])
     columns = [*_DOCUMENT, "start", "passage"]
-    sides = [indexed.select(columns), streamed.select(columns)]
+    sides = [lent.select(columns), streamed.select(columns)]
     both = pa.concat_tables(sides, promote_options="default")
     words = contiguous(pc.ascii_split_whitespace(both["passage"]))
     coded = words.flatten().dictionary_encode()
     symbols, offsets = coded.indices.to_numpy() + 1, offsets_of(words.value_lengths().to_numpy())
     order = _document_numbers(both) << 32 | both["start"].to_numpy()
 
-    split, cut = len(indexed), offsets[len(indexed)]
-    index = FMIndex(symbols[:cut], offsets[: split + 1], order[:split], len(coded.dictionary))
+    by_place, texts = np.argsort(order), contiguous(both["passage"]).dictionary_encode().indices
+    distinct = by_place[np.unique(texts.to_numpy()[by_place], return_index=True)[1]]
+    indexed = from_lists(to_lists(symbols, offsets).take(distinct))
+    index = FMIndex(*indexed, order[distinct], len(coded.dictionary))
+
+    split, cut = len(lent), offsets[len(lent)]
     offsets = offsets[split:] - cut
     lengths = index.matching_statistics(symbols[cut:], offsets, order[split:])
 
