@@ -43,7 +43,8 @@ _DOCUMENT = ["doc_order", "text_order"]
 _PLACE = "block int, doc_order long, text_order long, start long"
 _PASSAGES = f"{_PLACE}, passage string, anchor long, fewest long, most long"
 _INTERVALS = f"{_PLACE}, end long"
-_ADDED = "kept_text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_ADDED = f"kept_text string, n_words long, n_removed long, removed {_SPANS}"
 
 
 def remove_repeats(
@@ -98,7 +99,8 @@ def drop_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """
     others = F.struct(*quoted(docs.drop("text").columns)).alias("others")
     cut = remove_repeats(docs.select("doc_id", "text", others), min_words)
-    left = cut.where("n_removed = 0 OR n_removed < n_words").selectExpr("others.*", "kept_text AS text")
+    left = cut.where("n_removed = 0 OR n_removed < n_words")
+    left = left.selectExpr("others.*", "kept_text AS text")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*quoted(docs.columns))
 
 
