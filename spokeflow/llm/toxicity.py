@@ -26,7 +26,8 @@ FEATURE_BITS = 22
 STEM_BYTES = 6
 SHORT_TEXT_TERMS = 50
 TERMS_PER_LINK = 4000
-SIGNIFICANCE = 10.83
+# The G statistic that chance exceeds once in a hundred times.
+SIGNIFICANCE = 6.63
 RIDGE = 0.01
 
 
