@@ -4,8 +4,8 @@
 2. Similar sets must share a shingle early in that order, within their *prefixes*. A set whose
    prefix nobody shares is done. Any other is sent to the anchors of its prefix; near copies have
    few anchors between them, so a set travels about once rather than once per shingle.
-3. An anchor's sets are stored in a trie and carried down it together (``set_trie``). An anchor
-   with many sets is cut into tiles of bounded size.
+3. An anchor's sets are stored in a trie and carried down it together (``set_trie``). Sets that
+   differ only in unshared shingles go as one, and an anchor with many is cut into bounded tiles.
 4. A tile reports a spanning forest and link counts instead of pairs, and the forests are merged.
 
 Shingles are compared by 58 bits of their hash.
@@ -108,29 +108,58 @@ def _link_texts(
     census = Census(docs, block_bytes)
     with Steps() as steps:
         sets = steps.save(_ordered_sets(_distinct_texts(docs, census), census, width, similarity))
-        tiles = census.deal(_tiles(sets, part_sets, steps), "anchor", "low", "high")
-        links = steps.save(
-            tiles.groupBy("anchor", "low", "high").applyInArrow(
-                lambda tile: _join_tile(tile, similarity), _LINKS
-            )
-        )
-        forest = links.where("node != root").selectExpr("node AS a", "root AS b")
-        degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = degrees.join(connected_components(forest, steps), "node")
-        texts = steps.save(sets.drop("shingles", "anchors").join(linked, "node", "left"))
-
-        rank = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
-        leaders = texts.where("label IS NOT NULL").groupBy("label").agg(F.min(rank).alias("leader"))
-        leaders = leaders.selectExpr("label", "leader.first_id AS least", "leader.digest AS leader")
-        texts = texts.withColumn("label", F.coalesce("label", "node"))
-        return materialize(
-            texts.join(steps.save(leaders), "label", "left").selectExpr(
-                *("digest", "first_id", "copies", "n_shingles"),
-                "coalesce(least, first_id) AS component_id",
-                "if(n_shingles > 0, copies - 1 + coalesce(links, 0), 0) AS n_links",
-                "coalesce(leader = digest, true) AS leads",
-            )
+        sets = _with_twins(sets, similarity, steps)
+        linked = _link_sets(sets.where("node = twin"), similarity, part_sets, census, steps)
+        texts = sets.join(linked.withColumnRenamed("node", "twin"), "twin", "left").selectExpr(
+            *("node", "digest", "first_id", "copies", "n_shingles"),
+            "coalesce(label, if(twin_links > 0, twin, NULL)) AS label",
+            "if(n_shingles > 0, copies - 1 + twin_links + coalesce(links, 0), 0) AS n_links",
         )
+        return materialize(_with_leaders(steps.save(texts), steps))
+
+
+def _with_twins(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
+    """Name one ``twin`` to stand for all sets that differ only in shingles nobody else has.
+
+    They all have the same links to other sets, so a template filled in a billion times is joined
+    once, with the ``weight`` of all its rows. ``twin_links`` counts the links among them.
+    """
+    outline = {"rarest": F.coalesce(F.get("shingles", 0), "node"), "all": F.xxhash64("shingles")}
+    sets, keys = sets.withColumns(outline), ["n_shingles", *outline]
+    twins = sets.where("size(shingles) > 0").groupBy(keys)
+    twins = twins.agg(F.min("node").alias("twin"), F.sum("copies").alias("weight"), F.max("node"))
+    twins = steps.save(twins.toDF(*keys, "twin", "weight", "last").where("twin < last"))
+    marked = lookup(sets, twins, keys).withColumns(
+        {"twin": F.coalesce("twin", "node"), "weight": F.coalesce("weight", "copies")}
+    )
+    overlap = F.size("shingles").cast("long")
+    union = 2 * F.col("n_shingles") - overlap
+    similar = overlap * threshold.denominator >= union * threshold.numerator
+    return marked.withColumn("twin_links", F.when(similar, F.expr("weight - copies")).otherwise(0))
+
+
+def _link_sets(
+    sets: DataFrame, threshold: Fraction, part_sets: int, census: Census, steps: Steps
+) -> DataFrame:
+    """Each linked ``node`` with the weight of its ``links`` and the ``label`` of its component."""
+    tile = ["anchor", "low", "high"]
+    tiles = census.deal(_tiles(sets, part_sets, steps), *tile).groupBy(tile)
+    links = steps.save(tiles.applyInArrow(lambda rows: _join_tile(rows, threshold), _LINKS))
+    forest = links.where("node != root").selectExpr("node AS a", "root AS b")
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+    return steps.save(degrees.join(connected_components(forest, steps), "node"))
+
+
+def _with_leaders(texts: DataFrame, steps: Steps) -> DataFrame:
+    """Replace labels by the smallest id of their component, and mark the text that has it."""
+    rank = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
+    leaders = texts.where("label IS NOT NULL").groupBy("label").agg(F.min(rank).alias("leader"))
+    labelled = texts.withColumn("label", F.coalesce("label", "node"))
+    return labelled.join(steps.save(leaders), "label", "left").selectExpr(
+        *("digest", "first_id", "copies", "n_shingles", "n_links"),
+        "coalesce(leader.first_id, first_id) AS component_id",
+        "coalesce(leader.digest = digest, true) AS leads",
+    )
 
 
 def _distinct_texts(docs: DataFrame, census: Census) -> DataFrame:
@@ -206,7 +235,7 @@ def _ordered_sets(blocks: DataFrame, census: Census, width: int, threshold: Frac
 def _tiles(sets: DataFrame, part_sets: int, steps: Steps) -> DataFrame:
     """Send sets to their anchors. A large anchor has parts, and a tile for every two of them."""
     sent = sets.select(
-        *("node", "copies", "n_shingles", "shingles", "anchors"),
+        *("node", "weight", "n_shingles", "shingles", "anchors"),
         F.explode(F.array_distinct("anchors")).alias("anchor"),
     )
     load = F.greatest(F.count("*") / part_sets, F.sum("n_shingles") / PART_SHINGLES)
@@ -228,8 +257,8 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     may_lead = np.zeros(len(universe), bool)
     may_lead[in_prefixes[anchors == tile["anchor"][0].as_py()]] = True
 
-    nodes, copies, sizes, parts, low, high = (
-        tile[name].to_numpy() for name in ("node", "copies", "n_shingles", "part", "low", "high")
+    nodes, weights, sizes, parts, low, high = (
+        tile[name].to_numpy() for name in ("node", "weight", "n_shingles", "part", "low", "high")
     )
     sets = np.split(elements, offsets[1:-1])
     stored, probing = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
@@ -241,8 +270,8 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
             row, partners = stored[number], probing[found]
             if low[0] == high[0]:
                 partners = partners[partners < row]
-            links[row] += copies[partners].sum()
-            links[partners] += copies[row]
+            links[row] += weights[partners].sum()
+            links[partners] += weights[row]
             trees = np.append(roots[partners], roots[row])
             roots[np.isin(roots, trees[trees > trees.min()])] = trees.min()
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokeflow.llm import queries
+from spokeflow.llm import jaccard_join, queries
 from spokeflow.llm.components import connected_components
 from spokeflow.llm.jaccard_join import drop_near_duplicates, link_similar
 from spokeflow.llm.set_trie import SetTrie
@@ -94,6 +94,23 @@ def test_a_group_cut_into_tiles_loses_no_link(spark, width, percent, vocabulary)
     assert in_order(result.select(RESULT).collect()) == brute_force(rows, width, percent)
 
 
+def test_a_filled_in_template_is_joined_once(spark, monkeypatch):
+    def filled(template, numbers, words):
+        return [(n, f"{prose(template, 44)} {prose(n, words, 10**9)}") for n in numbers]
+
+    rows = filled(1, range(10, 400), 1) + filled(1, range(400, 405), 12)
+    rows += filled(2, range(500, 505), 12) + [(600, rows[0][1])]
+    joined, tiles = [], jaccard_join._tiles
+
+    def counting(sets, *others):
+        joined.append(sets.count())
+        return tiles(sets, *others)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    assert in_order(link_similar(corpus(spark, rows)).select(RESULT).collect()) == brute_force(rows)
+    assert joined == [3]
+
+
 def test_a_long_chain_and_a_star_are_two_components(spark):
     edges = spark.range(400).selectExpr("id AS a", "if(id < 200, id + 1, 1000) AS b")
     with Steps() as steps:
