@@ -71,7 +71,7 @@ def link_similar(
     """
     added = ["n_shingles", "component_id", "n_links"]
     texts = _link_texts(docs, width, threshold, block_bytes, part_sets)
-    rows = lookup(_by_digest(docs.drop(*added)), texts.select("digest", *added), ["digest"])
+    rows = _by_digest(docs.drop(*added)).join(texts.select("digest", *added), "digest")
     component = F.expr("if(n_shingles > 0, component_id, row.doc_id)")
     return rows.withColumn("component_id", component).select("row.*", *added)
 
