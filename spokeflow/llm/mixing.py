@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeflow.llm.columns import let, long_array, quoted
+from spokeflow.llm.repeats import with_distinct_keys
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.running import running_totals
@@ -87,10 +88,10 @@ def interleave(
     added = ["weight", "block", "release", "deadline", "slot", "position"]
     spark, period = docs.sparkSession, sum(mixture.lanes)
     keyed = docs.drop(*added).select(
-        F.struct("*").alias("row"),
-        mixture.lane_of(F.col("source")).alias("lane"),
         F.xxhash64(F.lit(seed), F.struct("*").cast("string")).alias("key"),
+        F.struct("*").alias("row"),
     )
+    keyed = with_distinct_keys(keyed).withColumn("lane", mixture.lane_of(F.col("row.source")))
     # Slices are ranges of the key, so a large source is ranked by all tasks and in a fixed order.
     keyed = keyed.withColumn("slice", F.shiftright("key", 62 - task_count(docs).bit_length()))
     with staged(keyed.groupBy("lane", "slice").agg(F.count("*").alias("rows"))) as counts:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.columns import let
+from spokeflow.llm.repeats import with_distinct_keys
 from spokeflow.operators.joins import row_bytes
 from spokeflow.operators.parallelism import task_count
 from spokeflow.operators.running import running_totals
@@ -28,9 +29,9 @@ def shuffle_into_shards(
 
     Slots are gapless from 0. The order depends on the rows, the seed and the bucket size, but not
     on how the input is partitioned, so a retried task puts every row where it was. Copies of one
-    text are scattered like any other rows. Null ids and texts are hashed like values. Rows equal in
-    both id and text all stay, and share a bucket. A text longer than a bucket only enlarges its
-    own. No rows give no rows. The new columns replace any of the same names.
+    text and repeats of a whole row all stay, and are scattered like any other rows. Null ids and
+    texts are hashed like values. A text longer than a bucket only enlarges its own. No rows give no
+    rows. The new columns replace any of the same names.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
@@ -41,7 +42,7 @@ def shuffle_into_shards(
     tasks = max(task_count(docs), math.ceil(buckets / BUCKETS_PER_TASK))
 
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    scattered = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    scattered = with_distinct_keys(docs.select(key.alias("key"), F.struct("*").alias("row")))
     scattered = scattered.withColumn("bucket", F.pmod("key", F.lit(buckets)))
     with staged(scattered.groupBy("bucket").agg(F.count("*").alias("rows"))) as counts:
         starts = materialize(running_totals(counts, [F.col("bucket")], ["rows"]))
