@@ -1,12 +1,14 @@
 """Queries that run the feature streams.
 
-Each replays its table in two deliveries, with a stop and a restart between them.
+Each replays its table in two deliveries, with a stop and a restart between them. A delivery holds
+whole days, so the tables that it fills are partitioned by day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import schemas
 from spokeflow.plans.working_copies import copy_feature_table, stored_features
+from spokeflow.sources.feature_table import BY_DAY
 from spokeflow.sources.folders import workspace
 from spokeflow.sources.tables import load_table, read_table
 from spokeflow.streaming import features as streams
@@ -22,13 +24,14 @@ def stream_tumbling_features(spark: SparkSession, data_dir: str) -> DataFrame:
         feature_table=f"{home}/features",
         late_table=f"{home}/late",
         ledger=f"{home}/ledger",
+        layout=BY_DAY,
     )
     return stored_features(spark, f"{home}/features")
 
 
 def stream_upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after a stream has kept it current, late events included."""
-    table, ledger = copy_feature_table(spark, data_dir), workspace(spark, "ledger")
+    table, ledger = copy_feature_table(spark, data_dir, BY_DAY), workspace(spark, "ledger")
     deliveries = _event_deliveries(spark, data_dir)
     replay(deliveries, streams.upsert_window_counts, feature_table=table, ledger=ledger)
     return stored_features(spark, table)
@@ -36,10 +39,15 @@ def stream_upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's two-hour counts for each half-hourly refresh, as kept by a stream."""
-    table, ledger = workspace(spark, "trailing-counts"), workspace(spark, "ledger")
-    deliveries = _event_deliveries(spark, data_dir)
-    replay(deliveries, streams.count_trailing_windows, counts_table=table, ledger=ledger)
-    return read_table(spark, table, streams.TRAILING_COUNTS).drop("computed_hour")
+    table = workspace(spark, "trailing-counts")
+    replay(
+        _event_deliveries(spark, data_dir),
+        streams.count_trailing_windows,
+        counts_table=table,
+        ledger=workspace(spark, "ledger"),
+        layout=streams.TRAILING_BY_DAY,
+    )
+    return read_table(spark, table, streams.TRAILING_COUNTS).drop(streams.TRAILING_BY_DAY)
 
 
 def stream_messages_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +60,7 @@ def stream_messages_to_features(spark: SparkSession, data_dir: str) -> DataFrame
         quarantine=f"{home}/quarantine",
         feature_table=f"{home}/features",
         ledger=f"{home}/ledger",
+        layout=BY_DAY,
     )
     return stored_features(spark, f"{home}/features")
 

@@ -234,6 +234,13 @@ class PartitionedTable:
         return [None if value == NULL_PARTITION else value for value in values]
 
 
+def stored_layout(spark: SparkSession, path: str) -> str | None:
+    """The column by which a stored table is partitioned; ``None`` if it has no partition yet."""
+    require_locations(table=path)
+    names = (child.name for child in Folder(spark, path).children())
+    return next((name.partition("=")[0] for name in names if "=" in name), None)
+
+
 def _ready(folder: Folder) -> Folder:
     """The marker that says a folder was written in full."""
     return folder / "_READY"

@@ -1,4 +1,9 @@
-"""Streams that keep feature tables current."""
+"""Streams that keep feature tables current.
+
+A ``layout`` says how a new table is partitioned; an existing table keeps its own. Hours suit a live
+stream, whose batches touch few of them. Days suit a rebuild from an archive, whose batches hold
+whole days and would otherwise write 24 times as many files.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -14,9 +19,9 @@ from spokeflow.functions.times import DAY, HALF_HOUR, HOUR, shifted, window_inde
 from spokeflow.operators import reshape, windows
 from spokeflow.operators.messages import accepted, parse_messages, refused
 from spokeflow.sources.event_table import open_events, open_quarantine
-from spokeflow.sources.feature_table import FeatureTable
-from spokeflow.sources.folders import Folder, cached, staged
-from spokeflow.sources.partitioned import PartitionedTable
+from spokeflow.sources.feature_table import BY_HOUR, FeatureTable
+from spokeflow.sources.folders import cached, staged
+from spokeflow.sources.partitioned import PartitionedTable, stored_layout
 from spokeflow.streaming.ingest import first_deliveries
 from spokeflow.streaming.ledger import FeatureLedger, Ledger
 from spokeflow.streaming.runner import Source, read_stream, start_batches
@@ -25,6 +30,8 @@ SLOT_COUNTS = "station_id string, as_of timestamp, pickup_count bigint, dropoff_
 TRAILING_COUNTS = (
     "station_id string, computed_at timestamp, pickup_count bigint, dropoff_count bigint"
 )
+TRAILING_BY_HOUR, TRAILING_BY_DAY = "computed_hour", "computed_day"
+_TRAILING_PERIODS = {TRAILING_BY_HOUR: HOUR, TRAILING_BY_DAY: DAY}
 
 
 def count_closing_windows(
@@ -36,13 +43,15 @@ def count_closing_windows(
     checkpoint: str,
     every: str | None = None,
     close_after: timedelta = 2 * HOUR,
+    layout: str = BY_HOUR,
 ) -> StreamingQuery:
     """Keep the window counts current, closing each window some time after its end.
 
     An event ingested after its window closed goes to ``late_table``, and every other is counted.
     That depends on the row alone, so the source may deliver in any order.
     """
-    features, late_events = FeatureTable(spark, feature_table), open_events(spark, late_table)
+    features = FeatureTable(spark, feature_table, layout)
+    late_events = open_events(spark, late_table)
     features.create_if_absent()
     late_events.create_if_absent()
     totals = FeatureLedger(spark, ledger, WINDOW_COUNTS)
@@ -64,12 +73,14 @@ def upsert_window_counts(
     checkpoint: str,
     every: str | None = None,
     features: Sequence[Feature] = WINDOW_COUNTS,
+    layout: str = BY_HOUR,
 ) -> StreamingQuery:
     """Merge the totals of every window that a batch changes into the feature table.
 
     Every event counts, however late. Totals replace stored values, so a replay changes nothing.
     """
-    table, totals = FeatureTable(spark, feature_table), FeatureLedger(spark, ledger, features)
+    table = FeatureTable(spark, feature_table, layout)
+    totals = FeatureLedger(spark, ledger, features)
     table.create_if_absent()
 
     def update(batch: DataFrame, load_id: str) -> None:
@@ -89,13 +100,15 @@ def count_messages(
     every: str | None = None,
     features: Sequence[Feature] = WINDOW_COUNTS,
     other_events: str | None = None,
+    layout: str = BY_HOUR,
 ) -> StreamingQuery:
     """Go from raw messages to the event and feature tables, counting each message once.
 
     Events that another ingest path delivers to ``other_events`` count towards the same features.
     """
     events, rejects = open_events(spark, event_table), open_quarantine(spark, quarantine)
-    table, totals = FeatureTable(spark, feature_table), FeatureLedger(spark, ledger, features)
+    table = FeatureTable(spark, feature_table, layout)
+    totals = FeatureLedger(spark, ledger, features)
     for each in (events, rejects, table):
         each.create_if_absent()
     arrivals = read_stream(spark, source, schemas.SENSOR_MESSAGES)
@@ -125,15 +138,17 @@ def count_trailing_windows(
     checkpoint: str,
     every: str | None = None,
     length: timedelta = 2 * HOUR,
+    layout: str = TRAILING_BY_HOUR,
 ) -> StreamingQuery:
     """Keep each station's trailing counts current for every half-hourly refresh time.
 
-    Every event counts, however late. The table is partitioned by hour, and the hours that a batch
-    changes are rebuilt from the ledger's half-hour counts, so a replay also mends a write that was
-    cut short.
+    Every event counts, however late. The partitions that a batch changes are rebuilt from the
+    ledger's half-hour counts, so a replay also mends a write that was cut short.
     """
-    schema = f"{TRAILING_COUNTS}, computed_hour bigint"
-    table = PartitionedTable(spark, counts_table, schema, "computed_hour")
+    layout = stored_layout(spark, counts_table) or layout
+    period = _TRAILING_PERIODS[layout]
+    slots_each = period // HALF_HOUR
+    table = PartitionedTable(spark, counts_table, f"{TRAILING_COUNTS}, {layout} bigint", layout)
     table.create_if_absent()
     slots = Ledger(spark, ledger, SLOT_COUNTS, [feature.name for feature in WINDOW_COUNTS])
     slot, reach = window_index("as_of", HALF_HOUR), range(length // HALF_HOUR)
@@ -142,12 +157,12 @@ def count_trailing_windows(
         placed = batch.where(F.col("station_id").isNotNull())
         own = slots.entries(slots.record(windows.slot_counts(placed), load_id))
         touched = own.where(own.load_id == load_id).agg(F.collect_set(slot)).first()[0]
-        hours = {(number + ahead) // 2 for number in touched for ahead in reach}
-        changed = {2 * hour + half for hour in hours for half in (0, 1)}
+        parts = {(number + ahead) // slots_each for number in touched for ahead in reach}
+        changed = {part * slots_each + step for part in parts for step in range(slots_each)}
         needed = {number - back for number in changed for back in reach}
         entries = slots.entries({number * HALF_HOUR // DAY for number in needed})
         counts = windows.sliding_counts(entries.where(one_of(slot, needed)), length)
-        stamps = {"computed_at": F.col("as_of"), "computed_hour": window_index("as_of", HOUR)}
+        stamps = {"computed_at": F.col("as_of"), layout: window_index("as_of", period)}
         with cached(counts.where(one_of(slot, changed)).withColumns(stamps)) as rebuilt:
             table.overwrite_partitions(rebuilt, packed=True)
 
@@ -168,9 +183,7 @@ def serve_latest_features(
     table is split into ``buckets`` by a hash of the station, and keeps that number in its folder
     names. A batch rewrites only the buckets for which it has something newer.
     """
-    stored_as = (child.name.partition("=")[0] for child in Folder(spark, serving_table).children())
-    column = next((name for name in stored_as if name.startswith("bucket_of_")), None)
-    column = column or f"bucket_of_{buckets}"
+    column = stored_layout(spark, serving_table) or f"bucket_of_{buckets}"
     bucket = F.pmod(F.xxhash64("station_id"), F.lit(int(column.rpartition("_")[2]))).cast("int")
     schema = f"{schemas.STAGED_FEATURES}, {column} int"
     table = PartitionedTable(spark, serving_table, schema, column)

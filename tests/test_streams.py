@@ -233,6 +233,24 @@ def test_a_late_event_corrects_trailing_counts_across_midnight(spark, home, stre
     )
 
 
+def test_trailing_counts_that_were_rebuilt_by_day_stay_by_day(spark, home, stream):
+    job = stream(features.count_trailing_windows, schemas.RAW_EVENTS, "counts_table", "ledger")
+    live, job.start = job.start, partial(job.start, layout=features.TRAILING_BY_DAY)
+    job.process([event("a", at("10:10"), "dropoff")])
+    job.start = live
+    job.process([event("a", at("23:10", 23))])
+    counts = read_table(spark, f"{home}/counts_table", features.TRAILING_COUNTS)
+    assert len(list(Path(home, "counts_table").glob(f"{features.TRAILING_BY_DAY}=*"))) == 2
+    assert_rows(
+        counts.select("computed_at", "pickup_count", "dropoff_count"),
+        [
+            (at("23:30", 23), 1, 0),
+            *((at(time), 1, 0) for time in ("00:00", "00:30", "01:00")),
+            *((at(time), 0, 1) for time in ("10:30", "11:00", "11:30", "12:00")),
+        ],
+    )
+
+
 def test_an_older_row_never_replaces_a_served_one(spark, home, stream):
     job = stream(features.serve_latest_features, schemas.STAGED_FEATURES, "serving_table")
     job.process([feature(name, 1.0, at("10:00"), batch_id=5) for name in "abc"])
