@@ -52,7 +52,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Hold the largest sources down to an even weight, and put the rest in training order.
 
-    Null and tiny sources are pooled. Each row is a document, even a blank or repeated one.
+    Sources below that weight are kept whole, and null counts as one source. Each row is a document,
+    even a blank or repeated one.
     """
     return mix(docs, level_mixture(docs))
 

@@ -5,11 +5,14 @@ at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slo
 released block with the earliest deadline. After any number of slots, every source is then less
 than one block away from its target, so a training run may stop anywhere.
 
-Weights are whole shares, so the schedule repeats after as many slots as there are shares. Only
-that period is worked out slot by slot; each document then finds its own slot by arithmetic.
+A weight is a source's quota of documents over the sum of all quotas, so the schedule repeats after
+that many documents. Only one such period is worked out. A slot holds as many documents as a whole
+block; where a quota ends in a short block, the next block in line fills the slot up.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,7 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.columns import let, long_array, quoted
+from spokeflow.llm.columns import long_array, or_empty, quoted
+from spokeflow.llm.pfair import Lane, Period
 from spokeflow.llm.repeats import with_distinct_keys
 from spokeflow.operators.joins import lookup
 from spokeflow.operators.parallelism import task_count
@@ -25,8 +29,6 @@ from spokeflow.operators.running import running_totals
 from spokeflow.sources.folders import materialize, staged
 
 BLOCK_ROWS = 4
-RESOLUTION = 5000
-_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -50,28 +52,72 @@ class Mixture:
         found = F.zeroifnull(F.array_position(names, source))
         return F.pmod(found - 1, F.lit(len(self.lanes))).cast("int")
 
+    def period(self, block_rows: int) -> Period:
+        return Period([Lane(int(share) * block_rows) for share in self.lanes], block_rows)
 
-def level_mixture(docs: DataFrame, used: float = 0.8, block_rows: int = BLOCK_ROWS) -> Mixture:
+    def seats(self, spark: SparkSession) -> DataFrame:
+        """Every ``lane`` and ``member`` that the schedule calls on."""
+        return spark.range(0, len(self.lanes), 1, 1).selectExpr("int(id) AS lane", "0L AS member")
+
+    def seated(self, rows: DataFrame) -> DataFrame:
+        """Add the ``lane`` and ``member`` of each row's source."""
+        return rows.withColumns({"lane": self.lane_of(F.col("source")), "member": F.expr("0L")})
+
+
+@dataclass(frozen=True)
+class Quotas:
+    """Target weights as a number of documents for each source, however many sources there are.
+
+    ``sources`` has the ``lane`` of each source's quota, and which ``member`` of that lane it is.
+    A source that is not in it has weight 0.
+    """
+
+    sources: DataFrame
+    lanes: list[Lane]
+
+    def period(self, block_rows: int) -> Period:
+        return Period([*self.lanes, Lane(0)], block_rows)
+
+    def seats(self, spark: SparkSession) -> DataFrame:
+        """Every ``lane`` and ``member`` that the schedule calls on."""
+        return self.sources.select("lane", "member")
+
+    def seated(self, rows: DataFrame) -> DataFrame:
+        """Add the ``lane`` and ``member`` of each row's source."""
+        keys = {"unnamed": F.isnull("source"), "name": or_empty("source")}
+        sources = self.sources.withColumns(keys).drop("source")
+        found = lookup(rows.withColumns(keys), sources, list(keys))
+        return found.drop(*keys).fillna({"lane": len(self.lanes), "member": 0})
+
+
+def level_mixture(docs: DataFrame, used: float = 0.8, block_rows: int = BLOCK_ROWS) -> Quotas:
     """The most even weights that use a given part of the corpus without repeating a document.
 
-    Small sources are used up, and large ones are held to one common level (the UniMax rule). The
-    shares add up to ``RESOLUTION`` at most. Sources too small for one share, and documents without
-    a source, are pooled.
+    Small sources are used up, and large ones are held to one common level (the UniMax rule): the
+    least number of whole blocks that reaches that part. Every source has a quota of its own, and
+    the documents without a source count as one source. Only the distinct sizes of sources are
+    collected, of which ``n`` documents have fewer than ``sqrt(2 n)``.
     """
     with staged(docs.groupBy("source").agg(F.count("*").alias("rows"))) as sizes:
-        total = sizes.agg(F.sum("rows")).first()[0] or 0
-        unit = block_rows * (total // (block_rows * RESOLUTION) + 1)
-        named = dict(sizes.where(f"source IS NOT NULL AND rows >= {unit}").collect())
-    supply = [rows // unit for rows in (*named.values(), total - sum(named.values()))]
-    level = 1
-    while sum(min(units, level) for units in supply) < min(used, 1) * sum(supply):
-        level += 1
-    *shares, others = (min(units, level) for units in supply)
-    return Mixture(dict(zip(named, shares)), others if named else 1)
+        counts = dict(sizes.groupBy("rows").count().collect()) or {1: 1}
+
+        def supply(blocks: int) -> int:
+            return sum(min(rows, blocks * block_rows) * count for rows, count in counts.items())
+
+        wanted = min(used, 1) * supply(max(counts))
+        level = block_rows * bisect_left(range(max(counts)), wanted, 1, key=supply)
+        members = Counter()
+        for rows in sorted(counts):
+            members[min(rows, level)] += counts[rows]
+        lane = F.array_position(long_array(members), F.least("rows", F.lit(level))) - 1
+        laned = sizes.select("source", lane.cast("int").alias("lane"), F.lit(1).alias("seats"))
+        numbered = running_totals(laned, [F.col("source")], ["seats"], ["lane"])
+        sources = materialize(numbered.selectExpr("source", "lane", "seats_through - 1 AS member"))
+    return Quotas(sources, [Lane(*lane) for lane in members.items()])
 
 
 def interleave(
-    docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: int = 0
+    docs: DataFrame, mixture: Mixture | Quotas, block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:
     """Schedule every document. The new columns replace any of the same names.
 
@@ -81,51 +127,40 @@ def interleave(
       document for its turn, since the weights would not hold any further. The documents left over
       have a null position, and so have those of weight 0, which are never released.
 
-    Equal deadlines go to the source whose name comes first. A null source is one of the others.
+    Equal deadlines go to the source whose name comes first, but under ``Quotas`` to the smaller
+    quota before that. In a ``Mixture``, a null source is one of the others.
+
     The other columns only seed the order within a source, so they may be null, empty or long, and
     each repeated row gets a place of its own. No rows give no rows.
     """
     added = ["weight", "block", "release", "deadline", "slot", "position"]
-    spark, period = docs.sparkSession, sum(mixture.lanes)
+    spark, period, seat = docs.sparkSession, mixture.period(block_rows), ["lane", "member"]
     keyed = docs.drop(*added).select(
         F.xxhash64(F.lit(seed), F.struct("*").cast("string")).alias("key"),
         F.struct("*").alias("row"),
     )
-    keyed = with_distinct_keys(keyed).withColumn("lane", mixture.lane_of(F.col("row.source")))
+    keyed = with_distinct_keys(keyed)
     # Slices are ranges of the key, so a large source is ranked by all tasks and in a fixed order.
-    keyed = keyed.withColumn("slice", F.shiftright("key", 62 - task_count(docs).bit_length()))
-    with staged(keyed.groupBy("lane", "slice").agg(F.count("*").alias("rows"))) as counts:
-        slices = materialize(running_totals(counts, [F.col("slice")], ["rows"], ["lane"]))
-    turns = materialize(one_period(spark, mixture.lanes))
-
-    def scheduled(ranked: DataFrame) -> DataFrame:
-        share = F.nullif(long_array(mixture.lanes)[F.col("lane")], F.lit(0))
-        blocks = ranked.withColumns({"share": share, "block": F.expr(f"rank div {block_rows}")})
-        blocks = blocks.withColumn("turn", F.col("block") % F.col("share"))
-        slots = lookup(blocks, turns, ["lane", "turn"], period * _TURN_BYTES)
-        slots = slots.withColumn("slot", F.expr(f"block div share * {period} + offset"))
-        return slots.withColumn("position", F.expr(f"slot * {block_rows} + rank % {block_rows}"))
-
-    lanes = spark.range(0, len(mixture.lanes), 1, 1).selectExpr("int(id) AS lane", "0L AS rows")
-    sizes = lanes.union(slices.select("lane", "rows")).groupBy("lane")
-    end = scheduled(sizes.agg(F.sum("rows").alias("rank"))).agg(F.min("position")).first()[0]
-
-    within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("key"))
-    ranked = keyed.withColumn("within", within).join(slices, ["lane", "slice"])
-    ranked = ranked.withColumn("rank", F.expr("rows_through - rows + within - 1"))
-    return scheduled(ranked).selectExpr(
-        "row.*",
-        f"coalesce(share, 0) / {period} AS weight",
-        "block",
-        f"block * {period} div share AS release",
-        f"((block + 1) * {period} + share - 1) div share AS deadline",
-        "slot",
-        f"if(position < {end}, position, NULL) AS position",
-    )
+    part = F.shiftright("key", 62 - task_count(docs).bit_length()).alias("slice")
+    seated = mixture.seated(keyed.select("key", "row.source")).select("key", *seat, part)
+    with staged(seated) as keys, staged(period.turns(spark)) as turns:
+        counts = keys.groupBy(*seat, "slice").agg(F.count("*").alias("rows"))
+        slices = materialize(running_totals(counts, [F.col("slice")], ["rows"], seat))
+        sizes = slices.select(*seat, "rows").union(mixture.seats(spark).select(*seat, F.lit(0)))
+        missing = sizes.groupBy(*seat).agg(F.sum("rows").alias("rank"))
+        end = _scheduled(missing, period, turns).agg(F.min("position")).first()[0]
+
+        within = F.row_number().over(Window.partitionBy(*seat, "slice").orderBy("key"))
+        ranked = keys.withColumn("within", within).join(slices, [*seat, "slice"])
+        ranked = ranked.withColumn("rank", F.expr("rows_through - rows + within - 1"))
+        position = F.when(F.col("position") < F.lit(end), F.col("position"))
+        places = _scheduled(ranked, period, turns).withColumn("position", position)
+        places = materialize(places.select("key", *added))
+    return keyed.join(places, "key").select("row.*", *added)
 
 
 def mix(
-    docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: int = 0
+    docs: DataFrame, mixture: Mixture | Quotas, block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:
     """The documents that ``interleave`` gives a position, in that order. Columns do not change."""
     packed = docs.select("source", F.struct("*").alias("whole"))
@@ -151,28 +186,24 @@ def with_stored_position(docs: DataFrame) -> DataFrame:
     return located.selectExpr("row.*", "rows_through - rows + row_index AS position")
 
 
-def one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first: the ``offset`` in the period of each ``turn`` of each ``lane``."""
-    period = sum(shares)
-
-    def claim(share: Column, done: Column, lane: Column, slot: Column) -> Column:
-        released = done * period < (slot + 1) * share
-        deadline = F.call_function("div", (done + 1) * period + share - 1, share)
-        return F.when(released, F.struct(deadline, lane.alias("lane")))
-
-    def grant(state: Column, winner: Column) -> Column:
-        done = F.transform(state["done"], lambda count, lane: count + (lane == winner).cast("long"))
-        return F.struct(done.alias("done"), F.array_append(state["order"], winner).alias("order"))
-
-    def step(state: Column, slot: Column) -> Column:
-        claims = F.transform(
-            long_array(shares), lambda share, lane: claim(share, state["done"][lane], lane, slot)
-        )
-        return let(F.array_min(claims)["lane"], lambda winner: grant(state, winner))
-
-    start = F.struct(long_array([0] * len(shares)), F.array())
-    start = start.cast("struct<done:array<long>, order:array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, step)["order"]
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode(order).alias("offset", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return slots.withColumn("turn", turn.cast("long"))
+def _scheduled(ranked: DataFrame, period: Period, turns: DataFrame) -> DataFrame:
+    """Schedule the document of each ``rank`` within its source, by the turns of one period."""
+    size, lane, quota = period.block_rows, F.col("lane"), F.col("quota")
+    rows = ranked.withColumns(
+        {"quota": F.nullif(period.quotas[lane], F.lit(0)), "members": period.members[lane]}
+    )
+    rows = rows.selectExpr("*", "rank div quota AS lap", f"rank % quota div {size} AS step")
+    # The members of a lane give one block each, in turn. Ranks keep those of weight 0 spread out.
+    before = f"step * {size} * members + member * least({size}, quota - step * {size})"
+    rows = rows.withColumn("turn", F.expr(f"coalesce({before} + rank % quota % {size}, rank)"))
+    start = F.col("lap") * period.slots
+    return rows.join(turns, ["lane", "turn"], "left").withColumns(
+        {
+            "weight": F.zeroifnull(quota) / period.rows,
+            "block": F.expr(f"lap * ((quota + {size - 1}) div {size}) + step"),
+            "release": start + period.release(F.col("step"), quota),
+            "deadline": start + period.deadline(F.col("step"), quota),
+            "slot": start + F.expr(f"offset div {size}"),
+            "position": F.expr(f"lap * {period.rows} + offset"),
+        }
+    )

@@ -8,6 +8,7 @@ import pytest
 
 from spokeflow.llm import queries
 from spokeflow.llm.mixing import Mixture, interleave, level_mixture, mix
+from spokeflow.llm.pfair import Lane, Period
 from tests.llm.corpora import ODD_ROWS, assert_built_in_only, corpus, in_order, with_clashes
 
 
@@ -42,9 +43,48 @@ def test_blocks_run_by_earliest_deadline_and_stay_within_one_block(spark):
     assert [row.source for row in again] == [row.source for row in placed]
 
 
-def test_level_weights_hold_down_a_hot_source_and_pool_tiny_ones(spark):
-    docs = sources(spark, hot=1000, mid=400, small=40, x=3, y=3, z=2)
-    assert level_mixture(docs, used=0.6) == Mixture({"hot": 106, "mid": 100, "small": 10}, others=2)
+def assert_quotas_kept(rows, quotas):
+    """The mix opens with exactly these quotas, each source within a block of its own weight."""
+    total, done = sum(quotas.values()), Counter()
+    for row in in_mix(rows)[:total]:
+        weight = Fraction(quotas[row.source], total)
+        assert (row.weight, row.block) == (float(weight), done[row.source] // 4)
+        assert (row.release, row.deadline) == (row.block // weight, ceil((row.block + 1) / weight))
+        assert row.release <= row.slot == row.position // 4 < row.deadline
+        assert abs(done[row.source] - row.position * weight) < 4
+        done[row.source] += 1
+        assert abs(done[row.source] - (row.position + 1) * weight) < 4
+    assert done == quotas
+
+
+def test_level_weights_hold_down_a_hot_source_and_use_up_tiny_ones(spark):
+    sizes = {"hot": 1000, "mid": 400, "small": 40, "x": 3, "y": 3, "z": 2}
+    docs = sources(spark, **sizes)
+    rows = interleave(docs, level_mixture(docs, used=0.6)).collect()
+    assert_quotas_kept(rows, sizes | {"hot": 424})
+
+
+def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark, many_tasks):
+    small = {f"site{n}": 1 + n % 6 for n in range(6000)} | {"mid": 999, "other": 1}
+    docs = sources(spark, hot=11_000, **small)
+    rows = interleave(docs, level_mixture(docs)).collect()
+    assert sum(row.position is None for row in rows if row.source != "hot") == 0
+    assert_quotas_kept(rows, small | {"hot": 4400})
+
+
+@pytest.mark.parametrize("block_rows", [1, 4])
+def test_spans_join_up_to_the_schedule_played_in_one_go(spark, block_rows):
+    lanes = [Lane(1, 9), Lane(7, 3), Lane(0), Lane(30, 2), Lane(53), Lane(101), Lane(240, 2)]
+    period, waiting, expected = Period(lanes, block_rows), [], []
+    for number, (quota, members) in enumerate(lanes):
+        for turn in range(quota * members):
+            block, weight = turn // (members * block_rows), Fraction(quota, period.rows)
+            waiting.append((ceil((block + 1) / weight), number, turn, block // weight))
+    for offset in range(period.rows):
+        first = min(doc for doc in waiting if doc[3] <= offset // block_rows)
+        waiting.remove(first)
+        expected.append((*first[1:3], offset))
+    assert sorted(period.turns(spark, span_slots=7).collect()) == sorted(expected)
 
 
 def test_odd_rows_each_get_a_place(spark):

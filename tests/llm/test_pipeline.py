@@ -55,5 +55,5 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, folder, rows)
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     sizes = [len(result.collect()) for result in results]
-    # Four texts are blank, one row is repeated, and one is left over after three blocks of four.
-    assert sizes == ([9, 12, 13, 12, 13] if rows else [0] * 5)
+    # Four texts are blank, one row is repeated, and no source is above the level of two blocks.
+    assert sizes == ([9, 12, 13, 13, 13] if rows else [0] * 5)
