@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import count_within_lists, owners_of, scramble, sum_lists
+from spokeflow.llm.columns import or_empty
 from spokeflow.llm.texts import Texts, chunked_udf, in_chunks
+from spokeflow.operators.joins import lookup
+from spokeflow.sources.folders import staged
 
 RAREST_SHARE = 1 / 5000
 COMMONEST_SHARE = 1 / 10
@@ -28,11 +31,12 @@ _NOTHING = "0" * 16
 def build_lexicon(
     docs: DataFrame, rarest: float = RAREST_SHARE, commonest: float = COMMONEST_SHARE
 ) -> np.ndarray:
-    """The sorted hashes of the terms whose share of all documents lies within the band.
+    """The sorted hashes of the terms whose share of all distinct texts lies within the band.
 
     That is an inverse document frequency from ``ln(1 / commonest)`` to ``ln(1 / rarest)``, both
-    included. A term also needs two documents. However large the corpus, the lexicon has no more
-    entries than an average document has distinct terms, divided by ``rarest``: about a million.
+    included. Copies of a text count once, so they cannot push its terms out of the band. A term
+    also needs two texts. However large the corpus, the lexicon has no more entries than an average
+    text has distinct terms, divided by ``rarest``: about a million.
     """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,11 +45,18 @@ def build_lexicon(
             terms, counts = np.unique(terms, return_counts=True)
             yield pa.record_batch({"term": terms.view(np.int64), "documents": counts})
 
-    total = docs.count()
-    counts = docs.select("text").mapInArrow(count_terms, "term long, documents long")
-    frequencies = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
-    band = F.col("documents").between(max(2, math.ceil(rarest * total)), commonest * total)
-    terms = frequencies.where(band).select("term").toArrow()["term"]
+    texts = docs.select(or_empty("text").alias("text")).withColumn("key", F.xxhash64("text"))
+    uses = texts.groupBy("key").agg(F.count("*").alias("uses"))
+    with staged(uses.where("uses > 1")) as shared:
+        # Only texts that share a hash can be copies, so only they are compared.
+        marked = lookup(texts, shared, ["key"])
+        with staged(marked.where("uses IS NOT NULL").select("text").distinct()) as copied:
+            total = docs.count() - (shared.agg(F.sum("uses")).first()[0] or 0) + copied.count()
+            distinct = marked.where("uses IS NULL").select("text").union(copied)
+            counts = distinct.mapInArrow(count_terms, "term long, documents long")
+            frequencies = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
+            band = F.col("documents").between(max(2, math.ceil(rarest * total)), commonest * total)
+            terms = frequencies.where(band).select("term").toArrow()["term"]
     return np.sort(terms.to_numpy().view(np.uint64))
 
 
@@ -53,17 +64,20 @@ def fingerprint_of(text: Column | str, lexicon: np.ndarray, seed: int = 0) -> Co
     """Hexadecimal hashes joined by ``-``: that of the whole lexicon, then one for each subset.
 
     A subset of which the text has no term gives zeros. A text with no term of the lexicon at all is
-    hashed by all its terms instead, so that such texts do not all look alike.
+    hashed by all its terms and their subsets instead, so that such texts do not all look alike and
+    still resemble their near copies.
     """
     keys = np.random.default_rng(seed).integers(0, 2**64, SUBSETS_PER_HALVING, np.uint64)
 
     def hash_texts(texts: Texts) -> pa.Array:
         everything = _term_sets(texts)
         known = np.append(lexicon, np.uint64(0))[np.searchsorted(lexicon, everything[0])]
-        listed = _narrowed(*everything, known == everything[0])
-        hashes = [np.where(np.diff(listed[1]), _hash_sets(*listed), _hash_sets(*everything) | 1)]
+        listed = known == everything[0]
+        unlisted = sum_lists(listed, everything[1], np.int64) == 0
+        chosen = _narrowed(*everything, listed | unlisted[owners_of(everything[1])])
+        hashes = [_hash_sets(*chosen) | unlisted]
         for key in keys:
-            subset = listed
+            subset = chosen
             for bit in range(HALVINGS):
                 subset = _narrowed(*subset, scramble(subset[0] ^ key) >> bit & 1)
                 hashes.append(_hash_sets(*subset))
@@ -78,7 +92,7 @@ def add_fingerprints(docs: DataFrame, lexicon: np.ndarray | None = None) -> Data
 
     Terms are words without ASCII punctuation or upper case, and texts with the same terms have the
     same fingerprint. A null text counts as empty and a long one whole. Null ids and repeated rows
-    pass through, each row counting as a document. No rows give no rows.
+    pass through, and copies of a text count once. No rows give no rows.
     """
     lexicon = build_lexicon(docs) if lexicon is None else lexicon
     return docs.withColumn("fingerprint", fingerprint_of("text", lexicon))

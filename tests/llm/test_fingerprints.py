@@ -22,8 +22,9 @@ def lexicon_of(terms):
 
 
 def test_lexicon_and_equalities_match_brute_force(spark, data_dir, given_texts):
-    frequency = Counter(term for _, text in given_texts for term in terms_in(text))
-    band = {term for term, count in frequency.items() if 5 <= count <= 100}
+    texts = {text or "" for _, text in given_texts}
+    frequency = Counter(term for text in texts for term in terms_in(text))
+    band = {term for term, count in frequency.items() if 5 <= count <= len(texts) / 10}
     docs = tables.documents(spark, data_dir)
     lexicon = build_lexicon(docs.repartition(3), rarest=5 / len(given_texts))
     assert np.array_equal(lexicon, lexicon_of(band))
@@ -48,6 +49,24 @@ def test_likeness_falls_with_the_edits_at_any_length(spark):
         assert same == 1 > close > 0.5 and close > far > 0.1 and other < 0.01
 
 
+def test_copies_of_a_text_do_not_change_the_lexicon(spark):
+    rows = [(number, prose(number, 100, vocabulary=2000)) for number in range(100)]
+    copies = [(100 + number, rows[0][1]) for number in range(50)]
+    lexicon = build_lexicon(corpus(spark, rows))
+    assert np.isin(lexicon_of(rows[0][1].split()), lexicon).mean() > 0.5
+    assert np.array_equal(build_lexicon(corpus(spark, rows + copies)), lexicon)
+
+
+def test_texts_outside_the_lexicon_resemble_their_near_copies_only(spark):
+    lexicon = lexicon_of(["absent"])
+    texts = [prose(seed, 100) for seed in range(21)]
+    records = [{"a": a, "b": f"{a} new", "c": c} for a, c in zip(texts, texts[1:])]
+    a, b, c = (fingerprint_of(name, lexicon) for name in "abc")
+    triples = small_table(spark, records, "a string, b string, c string")
+    near, other = np.transpose(triples.select(likeness(a, b), likeness(a, c)).collect())
+    assert near.min() > 0 and near.mean() > 0.5 and near.max() < 1 and other.mean() < 0.01
+
+
 def test_odd_rows_and_terms_outside_the_lexicon(spark):
     rows = [*ODD_ROWS, (1, "w1 w2 w3"), (2, "W3, w2: serial-77 w1 w1"), (3, "w1 w2")]
     docs = with_clashes(corpus(spark, rows), "fingerprint", "term")
